@@ -1,0 +1,177 @@
+"""Results that are published all at once.
+
+A store is a folder of Parquet or CSV outputs written by Spark, plus a numbered manifest for each
+commit that says which of them are current::
+
+    root/_versions/0000000002.json
+    root/v0000000001-9f3c01ab/ratings/part-....parquet
+    root/v0000000002-5be7d210/ratings/part-....parquet
+
+A commit writes into a folder of its own and creates its manifest last. A job that stops part-way
+therefore changes nothing that a reader can see, and tables committed together always agree.
+Nothing is overwritten or deleted; folders that :meth:`Store.live_folders` does not list can be
+expired by whoever owns the location.
+"""
+
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import deepcopy
+from dataclasses import dataclass
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starcast.sources.filesystem import is_file, publish_text, read_text
+
+MAX_LAYERS = 8
+
+
+@dataclass(frozen=True)
+class Table:
+    """A stored table. With a ``key``, a row replaces the earlier row that has the same key."""
+
+    name: str
+    schema: str
+    key: tuple[str, ...] = ()
+
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+
+class Snapshot:
+    """The outputs that one manifest lists."""
+
+    def __init__(self, spark: SparkSession, root: str, manifest: dict[str, Any]):
+        self.spark = spark
+        self.root = root
+        self._manifest = manifest
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._manifest["version"]
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """Small JSON values kept with the outputs, such as settings, metrics or progress."""
+        return self._manifest["notes"]
+
+    def read(self, table: Table) -> DataFrame:
+        """The current rows of ``table``; none if it was never written."""
+        return self._overlay(table, self._layers(table.name))
+
+    def folder(self, name: str) -> str:
+        """Where the current files of an output written with :meth:`Commit.new_folder` are."""
+        if not self._layers(name):
+            raise FileNotFoundError(f"{self.root} holds no complete output named {name!r}")
+        return f"{self.root}/{self._layers(name)[0]['path']}"
+
+    def live_folders(self) -> list[str]:
+        """Every data folder that this version still reads."""
+        outputs = self._manifest["outputs"].values()
+        return sorted(f"{self.root}/{layer['path']}" for layers in outputs for layer in layers)
+
+    def _layers(self, name: str) -> list[dict[str, Any]]:
+        return self._manifest["outputs"].get(name, [])
+
+    def _overlay(self, table: Table, layers: list[dict[str, Any]]) -> DataFrame:
+        paths = [f"{self.root}/{layer['path']}" for layer in layers]
+        scan = self.spark.read.schema(table.schema).parquet
+        if len(paths) < 2 or not table.key:
+            return scan(*paths)
+        key = list(table.key)
+        changes = scan(paths[1])
+        if len(paths) > 2:
+            tagged = (scan(path).withColumn("_layer", F.lit(n)) for n, path in enumerate(paths[1:]))
+            newest = F.max_by(F.struct(*table.columns), "_layer").alias("_row")
+            changes = reduce(DataFrame.union, tagged).groupBy(key).agg(newest).select("_row.*")
+        return changes.unionByName(scan(paths[0]).join(changes, key, "left_anti"))
+
+
+class Commit(Snapshot):
+    """The next version while it is being written. Reads see the writes made so far."""
+
+    def __init__(self, base: Snapshot):
+        super().__init__(base.spark, base.root, deepcopy(base._manifest))
+        self._manifest["version"] += 1
+        self._prefix = f"v{self.version:010d}-{uuid.uuid4().hex[:8]}"
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``table``."""
+        self._manifest["outputs"][table.name] = self._write(table, rows, table.name)
+
+    def merge(self, table: Table, rows: DataFrame) -> None:
+        """Upsert ``rows`` by the table's key, or append them if it has none.
+
+        Only ``rows`` are written. Small layers are folded together once there are many, and a
+        large one is rewritten only when the changes on top of it have grown as large.
+        """
+        layers = self._layers(table.name) + self._write(table, rows, table.name)
+        if len(layers) > MAX_LAYERS:
+            newest = [layers.pop(-2), layers.pop()]
+            while layers and layers[-1]["rows"] <= sum(layer["rows"] for layer in newest):
+                newest.insert(0, layers.pop())
+            layers += self._write(table, self._overlay(table, newest), f"{table.name}-folded")
+        self._manifest["outputs"][table.name] = layers
+
+    def new_folder(self, name: str) -> str:
+        """A path for the caller to write files to; it replaces the earlier output of that name."""
+        self._manifest["outputs"][name] = [{"path": f"{self._prefix}/{name}"}]
+        return self.folder(name)
+
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> list[dict[str, Any]]:
+        path = f"{self._prefix}/{folder}"
+        size = Observation()
+        rows = rows.select(table.columns).to(StructType.fromDDL(table.schema))
+        rows.observe(size, F.count("*").alias("rows")).write.parquet(f"{self.root}/{path}")
+        return [{"path": path, **size.get}] if size.get["rows"] else []
+
+
+class Store(Snapshot):
+    """The newest complete version under ``root``, as of when it was opened. One writer at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        root = root.rstrip("/")
+        if version := _newest_version(spark, root):
+            manifest = json.loads(read_text(spark, _manifest_path(root, version)))
+        else:
+            manifest = {"version": 0, "outputs": {}, "notes": {}}
+        super().__init__(spark, root, manifest)
+
+    @contextmanager
+    def commit(self, **notes: Any) -> Iterator[Commit]:
+        """Publish everything written within the block as one version, or nothing if it fails.
+
+        A block that changes nothing in an existing store makes no new version.
+        """
+        commit = Commit(self)
+        commit.notes.update(notes)
+        yield commit
+        if self.version and commit._manifest == {**self._manifest, "version": commit.version}:
+            return
+        text = json.dumps(commit._manifest, indent=2)
+        publish_text(self.spark, _manifest_path(self.root, commit.version), text)
+        self._manifest = json.loads(text)
+
+
+def _manifest_path(root: str, version: int) -> str:
+    return f"{root}/_versions/{version:010d}.json"
+
+
+def _newest_version(spark: SparkSession, root: str) -> int:
+    """Versions are consecutive, so a few probes find the last without listing them all."""
+
+    def is_missing(version: int) -> bool:
+        return not is_file(spark, _manifest_path(root, version))
+
+    limit = 1
+    while not is_missing(limit):
+        limit *= 2
+    return bisect_left(range(1, limit), True, key=is_missing)
