@@ -28,47 +28,39 @@ MOMENTS = ("n_corated", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
 _CANCELLATION_NOISE = 1e-13
 
 
-def moment_terms(a: Column, b: Column) -> dict[str, Column]:
-    """What one common rater, who gave the two items ``a`` and ``b`` stars, adds to each moment."""
-    return dict(zip(MOMENTS, (F.lit(1), a, b, a * a, b * b, a * b)))
+def moment_terms(a: str, b: str) -> dict[str, Column]:
+    """What one common rater, whose two ratings are in columns ``a`` and ``b``, adds to each moment."""
+    terms = ("1", a, b, f"{a} * {a}", f"{b} * {b}", f"{a} * {b}")
+    return dict(zip(MOMENTS, map(F.expr, terms)))
 
 
 def raw_weight(mode: str = "diluted") -> Column:
     """The unrounded weight, null where it is undefined.
 
     Reads the ``MOMENTS`` columns, the rater counts ``item_n`` and ``neighbor_n`` and, for
-    ``as_coded``, the greatest common rater's two ratings in the struct ``last``.
+    ``as_coded``, the greatest common rater's stars ``last_a`` and ``last_b``.
     """
     if mode not in MODES:
         raise ValueError(f"unknown weight mode {mode!r}; choose from {', '.join(MODES)}")
-    n, sum_a, sum_b, sum_aa, sum_bb, sum_ab = (F.col(name).cast("double") for name in MOMENTS)
-    if mode == "pearson":
-        size_a = size_b = n
-    else:
-        size_a, size_b = F.col("item_n").cast("double"), F.col("neighbor_n").cast("double")
-
-    # Both parts of the fraction are scaled by size_a * size_b, so nothing is divided before the
-    # last step and whole or half stars give exact zeros and exact ties.
-    product = _difference(size_a * size_b * sum_ab, (size_a + size_b - n) * sum_a * sum_b)
-    if mode == "as_coded":
-        norms = F.abs(
-            _difference(size_a * F.col("last.stars"), sum_a)
-            * _difference(size_b * F.col("last.neighbor_stars"), sum_b)
-        )
-    else:
-        norms = F.sqrt(
-            _difference(size_a * size_a * sum_aa, (2 * size_a - n) * sum_a * sum_a)
-            * _difference(size_b * size_b * sum_bb, (2 * size_b - n) * sum_b * sum_b)
-        )
-    return F.try_divide(product, norms)
-
+    divisors = ("n_corated", "n_corated") if mode == "pearson" else ("item_n", "neighbor_n")
+    a, b = (f"double({name})" for name in divisors)
 
-def _difference(left: Column, right: Column) -> Column:
-    """``left - right``, but exactly 0 if the two differ only by floating-point error."""
-    gap = left - right
-    return F.when(F.abs(gap) > _CANCELLATION_NOISE * F.abs(left), gap).otherwise(0.0)
+    # Both parts of the fraction are scaled by the two means' divisors, so nothing is divided before
+    # the last step and whole or half stars give exact zeros and exact ties.
+    product = _difference(f"{a} * {b} * sum_ab", f"({a} + {b} - n_corated) * sum_a * sum_b")
+    if mode == "as_coded":
+        last_a, last_b = _difference(f"{a} * last_a", "sum_a"), _difference(f"{b} * last_b", "sum_b")
+        return F.expr(f"try_divide({product}, abs({last_a} * {last_b}))")
+    square_a = _difference(f"{a} * {a} * sum_aa", f"(2 * {a} - n_corated) * sum_a * sum_a")
+    square_b = _difference(f"{b} * {b} * sum_bb", f"(2 * {b} - n_corated) * sum_b * sum_b")
+    return F.expr(f"try_divide({product}, sqrt({square_a} * {square_b}))")
 
 
 def settled(weight: Column) -> Column:
     """A raw weight as it is stored and compared: to nine decimals, and 0 where undefined."""
     return F.when(is_finite(weight), to_nine_decimals(weight)).otherwise(0.0)
+
+
+def _difference(left: str, right: str) -> str:
+    """SQL for ``left - right``, but exactly 0 if the two differ only by floating-point error."""
+    return f"if(abs({left} - {right}) > {_CANCELLATION_NOISE} * abs({left}), {left} - {right}, 0D)"

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.jobs.ingestion import REJECTED, read_datasets
 from starcast.operators.als import DEFAULT_SETTINGS, AlsSettings, als_fit, predict_als
-from starcast.operators.co_ratings import RatingMatrix
 from starcast.operators.evaluation import accuracy_report, attach_truth
 from starcast.operators.fallbacks import DEFAULT_STARS
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NEIGHBORS, predict_item_cf
 from starcast.operators.ratings import PAIR, latest_ratings
 from starcast.sources.csv_output import write_predictions

@@ -2,15 +2,18 @@
 
 By definition all of them. For a user with a huge history and many requests that is far too many,
 and :func:`shortlist` finds the few that can matter without changing any result.
+
+Requests are those of ``RatingMatrix.requests``, and all ids are coded.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.co_ratings import RatingMatrix, as_neighbor, is_busy
+from starcast.operators.co_ratings import as_neighbor
 from starcast.operators.joins import fan_out_join, lookup
+from starcast.operators.matrix import RatingMatrix, is_busy
 from starcast.operators.ordering import ranked
-from starcast.operators.ratings import PAIR, of_role
+from starcast.operators.ratings import PAIR
 from starcast.sources.scratch import materialize
 
 CANDIDATE = [*PAIR, "neighbor_id", "neighbor_stars"]
@@ -39,8 +42,7 @@ def _cheaper_from_target(requests: DataFrame, matrix: RatingMatrix) -> DataFrame
     """Busy users' requests where the target's other raters have fewer ratings than the user."""
     reach = matrix.ratings.groupBy("item_id").agg(F.sum("user_n").alias("reach"))
     own = matrix.ratings.where(is_busy()).select(*PAIR, F.col("user_n").alias("own_reach"))
-    busy = lookup(requests, of_role(matrix.means, "user", "n").where(is_busy()), "user_id", "inner")
-    sized = lookup(busy, reach, "item_id").join(own, PAIR, "left")
+    sized = lookup(requests.where(is_busy()), reach, "item_id").join(own, PAIR, "left")
     others = F.zeroifnull("reach") - F.zeroifnull("own_reach")
     return sized.where(others < F.col("user_n")).select(PAIR)
 

@@ -8,78 +8,47 @@ A user with ``d`` ratings has about ``d * d / 2`` of them, and there are two way
   their rating of the other. Its cost does not depend on how busy those raters are.
 
 Callers pair up ordinary users and, when busy users would dominate the work, probe for those.
+Apart from :func:`co_raters`, everything here works on the coded ids of a matrix.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import MOMENTS, moment_terms
 from starcast.operators.joins import fan_out_join, lookup, stripes, tiled_join
-from starcast.operators.means import entity_means
-from starcast.operators.ratings import PAIR, of_role
-from starcast.sources.scratch import discard, materialize, materialize_and_measure
+from starcast.operators.matrix import RatingMatrix
+from starcast.operators.ratings import PAIR
+from starcast.sources.scratch import materialize
 
 ITEM_PAIR = ["item_id", "neighbor_id"]
 SIZED_PAIR = [*ITEM_PAIR, "item_n", "neighbor_n"]
-BUSY_USER_RATINGS = 1_000
 
 _NEIGHBOR_NAMES = {"item_id": "neighbor_id", "item_n": "neighbor_n", "stars": "neighbor_stars"}
 
 
-def is_busy() -> Column:
-    """True where ``user_n`` marks a user whose co-ratings are too many to list casually."""
-    return F.col("user_n") > BUSY_USER_RATINGS
+def co_raters(matrix: RatingMatrix, needed: DataFrame | None = None) -> DataFrame:
+    """``item_id, neighbor_id, user_id, stars, neighbor_stars`` for each common rater of two items.
 
+    Covers every pair of different items, or only the ``needed`` pairs. The smaller id comes first.
+    """
+    if needed is None:
+        rows = all_co_ratings(matrix)
+    else:
+        pairs = distinct_sized_pairs(matrix.encode(needed, *ITEM_PAIR), matrix)
+        rows = probe(pairs, matrix.ratings, matrix.ratings)
+    rows = rows.select(*ITEM_PAIR, "user_id", "stars", "neighbor_stars")
+    return matrix.decode(rows, *ITEM_PAIR, "user_id")
 
-@dataclass(frozen=True)
-class RatingMatrix:
-    """Ratings made ready for neighborhood work. Build it once and use it for many requests.
 
-    ``ratings`` has ``user_id, item_id, stars``, both rating counts ``user_n, item_n`` and
-    ``item_mean``. ``means`` is the ``entity_means`` table. The two costs count the rows that
-    pairing up ordinary and busy users would compare.
-    """
+def all_co_ratings(matrix: RatingMatrix) -> DataFrame:
+    """Every co-rating of two different items once, smaller id first."""
+    ratings = essentials(matrix.ratings)
+    return pair_up(ratings, as_neighbor(ratings), matrix.cost).where("item_id < neighbor_id")
 
-    ratings: DataFrame
-    means: DataFrame
-    n_ratings: int
-    ordinary_cost: float
-    busy_cost: float
-
-    @classmethod
-    def build(cls, ratings: DataFrame, *keep: str) -> "RatingMatrix":
-        """Index ratings that are unique per pair, carrying the columns ``keep`` along."""
-        plain = materialize(ratings.select(*PAIR, "stars", *keep))
-        means = materialize(entity_means(plain))
-        counted = lookup(plain, of_role(means, "item", "n", "mean"), "item_id")
-        counted = lookup(counted, of_role(means, "user", "n"), "user_id")
-        cost = F.col("user_n").cast("double")
-        counted, costs = materialize_and_measure(
-            counted,
-            n_ratings=F.count("*"),
-            ordinary_cost=F.coalesce(F.sum(F.when(~is_busy(), cost)), F.lit(0.0)),
-            busy_cost=F.coalesce(F.sum(F.when(is_busy(), cost)), F.lit(0.0)),
-        )
-        discard(plain)
-        return cls(counted, means, **costs)
-
-    @property
-    def cost(self) -> float:
-        """The rows that pairing up every user would compare."""
-        return self.ordinary_cost + self.busy_cost
-
-    @property
-    def is_lopsided(self) -> bool:
-        """Whether busy users hold most co-ratings. If not, all co-ratings are linear in number."""
-        return self.busy_cost > self.ordinary_cost
-
-    def with_sizes(self, item_pairs: DataFrame) -> DataFrame:
-        """The pairs whose items both have raters, with their counts ``item_n`` and ``neighbor_n``."""
-        sizes = of_role(self.means, "item", "n")
-        sized = lookup(item_pairs, sizes, "item_id", "inner")
-        return lookup(sized, as_neighbor(sizes), "neighbor_id", "inner")
+
+def essentials(ratings: DataFrame, *keep: str) -> DataFrame:
+    """The columns of a matrix's ratings that a co-rating needs."""
+    return ratings.select(*PAIR, "stars", "user_n", "item_n", *keep)
 
 
 def as_neighbor(ratings: DataFrame) -> DataFrame:
@@ -93,59 +62,53 @@ def pair_up(ratings: DataFrame, neighbors: DataFrame, cost: float) -> DataFrame:
     return tiled_join(ratings, neighbors, ["user_id", "user_n"], per_side, per_side, cost)
 
 
+def distinct_sized_pairs(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """Each pair of known items once, smaller id first, as ``SIZED_PAIR`` rows."""
+    sizes = matrix.side("item", "n")
+    sized = lookup(in_id_order(pairs.select(ITEM_PAIR)).distinct(), sizes, "item_id", "inner")
+    return materialize(lookup(sized, as_neighbor(sizes), "neighbor_id", "inner"))
+
+
 def probe(sized_pairs: DataFrame, walked: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The co-ratings of distinct item pairs, from the rarer item's rows in ``walked``."""
+    """The co-ratings of :func:`distinct_sized_pairs`, from the rarer item's rows in ``walked``."""
     rarer_first = _swapped(sized_pairs, ~is_rarer_first())
     raters = fan_out_join(rarer_first, walked.select(*PAIR, "stars"), "item_id")
     others = as_neighbor(ratings.select(*PAIR, "stars"))
     return in_id_order(lookup(raters, others, ["user_id", "neighbor_id"], "inner"))
 
 
-def co_raters(matrix: RatingMatrix, needed: DataFrame | None = None) -> DataFrame:
-    """``item_id, neighbor_id, user_id, stars, neighbor_stars`` for each common rater of two items.
-
-    Covers every pair of different items, or only the ``needed`` pairs. The smaller id comes first.
-    """
-    if needed is None:
-        ratings = essentials(matrix.ratings)
-        rows = pair_up(ratings, as_neighbor(ratings), matrix.cost).where("item_id < neighbor_id")
-    else:
-        pairs = matrix.with_sizes(in_id_order(needed.select(ITEM_PAIR)).distinct())
-        rows = probe(materialize(pairs), matrix.ratings, matrix.ratings)
-    return rows.select(*ITEM_PAIR, "user_id", "stars", "neighbor_stars")
-
-
-def essentials(ratings: DataFrame, *keep: str) -> DataFrame:
-    """The columns of a matrix's ratings that a co-rating needs."""
-    return ratings.select(*PAIR, "stars", "user_n", "item_n", *keep)
-
-
 def moments(co_ratings: DataFrame, *groups: str) -> DataFrame:
     """Sum co-ratings per item pair into what ``raw_weight`` reads. Unread sums cost nothing."""
-    terms = moment_terms(F.col("stars"), F.col("neighbor_stars"))
+    terms = moment_terms("stars", "neighbor_stars")
     return co_ratings.groupBy(*SIZED_PAIR, *groups).agg(
         *(F.sum(term).alias(name) for name, term in terms.items()),
-        F.max(F.struct("user_id", "stars", "neighbor_stars")).alias("last"),
+        *_last_rater("user_id", "stars", "neighbor_stars"),
     )
 
 
 def add_moments(first: DataFrame, second: DataFrame) -> DataFrame:
     """Combine two :func:`moments` tables that were made from different users."""
     sums = (F.sum(name).alias(name) for name in MOMENTS)
-    both = first.unionByName(second, allowMissingColumns=True)
-    combined = both.groupBy(SIZED_PAIR).agg(*sums, F.max("last").alias("last"))
-    return combined.select(first.columns)
+    both = first.unionByName(second).groupBy(SIZED_PAIR)
+    return both.agg(*sums, *_last_rater("last_rater", "last_a", "last_b"))
 
 
 def is_rarer_first() -> Column:
     """True if the pair's first item has the fewer raters, ties to the smaller id."""
-    fewer, as_many = F.col("item_n") < F.col("neighbor_n"), F.col("item_n") == F.col("neighbor_n")
-    return fewer | (as_many & (F.col("item_id") <= F.col("neighbor_id")))
+    return F.expr("item_n < neighbor_n OR (item_n = neighbor_n AND item_id <= neighbor_id)")
 
 
 def in_id_order(pairs: DataFrame) -> DataFrame:
     """Turn each row so that the smaller item id comes first."""
-    return _swapped(pairs, F.col("item_id") > F.col("neighbor_id"))
+    return _swapped(pairs, F.expr("item_id > neighbor_id"))
+
+
+def _last_rater(user: str, a: str, b: str) -> list[Column]:
+    return [
+        F.max(user).alias("last_rater"),
+        F.max_by(a, user).alias("last_a"),
+        F.max_by(b, user).alias("last_b"),
+    ]
 
 
 def _swapped(pairs: DataFrame, condition: Column) -> DataFrame:

@@ -78,14 +78,11 @@ def pooled_mean(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     return cold_start_fill(pairs, ratings).where(F.col("source") == "pooled_mean").drop("source")
 
 
-def neighbor_fallback(
-    pairs: DataFrame, scored: DataFrame, means: DataFrame, default: float = DEFAULT_STARS
-) -> DataFrame:
-    """Predict every row: its neighborhood score, else the user's mean, the item's, or ``default``."""
+def neighbor_fallback(pairs: DataFrame, scored: DataFrame, default: float = DEFAULT_STARS) -> DataFrame:
+    """Predict distinct pairs: their score, else their ``user_mean``, ``item_mean`` or ``default``."""
     scores = scored.select(*PAIR, F.col("prediction").alias("neighbors"))
-    known = with_entities(lookup(pairs, scores, PAIR), means, "mean")
     choices = {name: F.col(name) for name in ("neighbors", "user_mean", "item_mean")}
-    return known.select(*pairs.columns, *first_available(default, **choices))
+    return pairs.join(scores, PAIR, "left").select(*pairs.columns, *first_available(default, **choices))
 
 
 def unscored_pairs(pairs: DataFrame, predictions: DataFrame) -> DataFrame:

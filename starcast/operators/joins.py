@@ -75,25 +75,23 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
     execution cannot do this, since it sees the size of a join's input and not of its output.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    n_left, n_right = F.col("_n_left").cast("double"), F.col("_n_right").cast("double")
-    is_hot = n_left * n_right > TILE_SIDE**2
-    sizes, totals = materialize_and_measure(
-        sides.groupBy(keys).agg(
-            F.count_if("_left").alias("_n_left"), F.count_if(~F.col("_left")).alias("_n_right")
-        ),
-        rows=F.coalesce(F.sum(n_left * n_right + n_left + n_right), F.lit(0.0)),
-        hot_keys=F.count_if(is_hot),
-    )
-    if not totals["hot_keys"]:
-        return tiled_join(left, right, keys, F.lit(1), F.lit(1), totals["rows"])
+    sides = left.selectExpr(*keys, "1D AS _n_left", "0D AS _n_right")
+    sides = sides.union(right.selectExpr(*keys, "0D", "1D"))
+    sizes = sides.groupBy(keys).sum("_n_left", "_n_right").toDF(*sides.columns)
+    n_left, n_right = F.col("_n_left"), F.col("_n_right")
+    work = n_left * n_right + n_left + n_right
+    is_hot = work > TILE_SIDE**2
+    rows, hot_keys = sizes.agg(F.sum(work), F.count_if(is_hot)).first()
+    if not hot_keys:
+        return tiled_join(left, right, keys, F.lit(1), F.lit(1), rows or 0)
 
     def cut(size: Column, other_size: Column) -> Column:
-        return stripes(size, TILE_SIDE**2 / F.least(other_size, F.lit(TILE_SIDE)))
+        return stripes(size + 1, TILE_SIDE**2 / F.least(other_size + 1, F.lit(TILE_SIDE)))
 
     grid = sizes.where(is_hot).select(
         *keys, cut(n_left, n_right).alias("_rows"), cut(n_right, n_left).alias("_columns")
     )
+    grid = materialize(grid)
     counts = (F.coalesce(name, F.lit(1)) for name in ("_rows", "_columns"))
     left, right = lookup(left, grid, keys), lookup(right, grid, keys)
-    return tiled_join(left, right, keys, *counts, totals["rows"]).drop("_rows", "_columns")
+    return tiled_join(left, right, keys, *counts, rows).drop("_rows", "_columns")

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import BILLION, to_nine_decimals
-from starcast.operators.candidates import CANDIDATE, shortlist, whole_histories
-from starcast.operators.co_ratings import RatingMatrix, is_busy
+from starcast.operators.candidates import shortlist, whole_histories
 from starcast.operators.fallbacks import DEFAULT_STARS, neighbor_fallback
 from starcast.operators.joins import lookup, task_count
+from starcast.operators.matrix import RatingMatrix, is_busy
 from starcast.operators.ordering import top_per_group
-from starcast.operators.ratings import PAIR, distinct_pairs
-from starcast.operators.similarity import PairWeigher, for_mode, similar_items
+from starcast.operators.ratings import PAIR
+from starcast.operators.similarity import PairWeigher, coded_similar_items, for_mode
 from starcast.sources.scratch import materialize
 
 NEIGHBORS = 25
@@ -21,10 +21,10 @@ NEIGHBORS = 25
 
 def neighbor_candidates(pairs: DataFrame, matrix: RatingMatrix, mode: str = "diluted") -> DataFrame:
     """Every item the user rated, for each distinct pair, with its ``weight`` toward the target."""
-    requests = materialize(distinct_pairs(pairs))
+    requests = matrix.requests(pairs)
     weigher = PairWeigher(for_mode(matrix, mode))
     weighed = weigher.weigh(whole_histories(requests, matrix), requests, weight=mode)
-    return weighed.select(*CANDIDATE, "weight")
+    return _decoded(weighed, requests, matrix, "neighbor_id", "neighbor_stars", "weight")
 
 
 def top_k_neighbors(candidates: DataFrame, k: int = NEIGHBORS, *groups: str) -> DataFrame:
@@ -55,18 +55,12 @@ def weighted_rating(neighbors: DataFrame) -> DataFrame:
 
 
 def neighborhoods(
-    requests: DataFrame,
-    matrix: RatingMatrix,
-    k: int = NEIGHBORS,
-    mode: str = "diluted",
-    weigher: PairWeigher | None = None,
+    pairs: DataFrame, matrix: RatingMatrix, k: int = NEIGHBORS, mode: str = "diluted"
 ) -> DataFrame:
-    """``user_id, item_id, rank, neighbor_id, neighbor_stars, weight`` for distinct ``requests``."""
-    weigher = weigher or PairWeigher(for_mode(matrix, mode))
-    candidates = weigher.weigh(shortlist(requests, matrix, k), requests, weight=mode)
-    return top_k_neighbors(candidates, k).select(
-        *PAIR, "rank", "neighbor_id", "neighbor_stars", "weight"
-    )
+    """``user_id, item_id, rank, neighbor_id, neighbor_stars, weight`` for each distinct pair."""
+    requests = matrix.requests(pairs)
+    neighbors = _coded_neighborhoods(requests, matrix, k, mode)
+    return _decoded(neighbors, requests, matrix, "rank", "neighbor_id", "neighbor_stars", "weight")
 
 
 def predict_item_cf(
@@ -81,9 +75,9 @@ def predict_item_cf(
 
     Pass a ``weigher`` to use precomputed or sampled weights.
     """
-    requests = materialize(distinct_pairs(pairs))
-    scored = weighted_rating(neighborhoods(requests, matrix, k, mode, weigher))
-    return neighbor_fallback(requests, scored, matrix.means, default)
+    requests = matrix.requests(pairs)
+    scored = weighted_rating(_coded_neighborhoods(requests, matrix, k, mode, weigher))
+    return neighbor_fallback(requests, scored, default).select("asked.*", "prediction", "source")
 
 
 def recommend_item_cf(
@@ -95,7 +89,7 @@ def recommend_item_cf(
     rated items that list one.
     """
     entry = F.struct(F.col("neighbor_id").alias("item_id"), "weight")
-    lists = similar_items(matrix, k, min_corated).groupBy("item_id")
+    lists = coded_similar_items(matrix, k, min_corated, "diluted").groupBy("item_id")
     lists = materialize(lists.agg(F.collect_list(entry).alias("listed")))
 
     def with_lists(users: Column) -> DataFrame:
@@ -105,7 +99,21 @@ def recommend_item_cf(
     # and the ranking. Busy users' votes are shuffled by candidate instead, which spreads them.
     tasks = task_count(lists.sparkSession, matrix.n_ratings * k)
     best = _best_unrated(with_lists(~is_busy()).repartition(tasks, "user_id"), n)
-    return best.union(_best_unrated(with_lists(is_busy()), n)) if matrix.busy_cost else best
+    if matrix.busy_cost:
+        best = best.union(_best_unrated(with_lists(is_busy()), n))
+    return matrix.decode(best, *PAIR)
+
+
+def _coded_neighborhoods(
+    requests: DataFrame, matrix: RatingMatrix, k: int, mode: str, weigher: PairWeigher | None = None
+) -> DataFrame:
+    weigher = weigher or PairWeigher(for_mode(matrix, mode))
+    return top_k_neighbors(weigher.weigh(shortlist(requests, matrix, k), requests, weight=mode), k)
+
+
+def _decoded(rows: DataFrame, requests: DataFrame, matrix: RatingMatrix, *columns: str) -> DataFrame:
+    asked = lookup(rows, requests.select(*PAIR, "asked"), PAIR).select("asked.*", *columns)
+    return matrix.decode(asked, "neighbor_id")
 
 
 def _best_unrated(ratings: DataFrame, n: int) -> DataFrame:

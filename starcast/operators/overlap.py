@@ -7,8 +7,9 @@ Near Duplicate Detection", WWW 2008. It misses no pair.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.co_ratings import SIZED_PAIR, RatingMatrix, as_neighbor, in_id_order
+from starcast.operators.co_ratings import ITEM_PAIR, SIZED_PAIR, as_neighbor, in_id_order
 from starcast.operators.joins import fan_out_join, lookup
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ordering import ranked
 from starcast.operators.ratings import PAIR
 from starcast.sources.scratch import materialize
@@ -39,12 +40,13 @@ def overlapping_items(matrix: RatingMatrix, min_overlap: float, min_corated: int
     in_a_back = _shared(pairs, backs, raters).unionByName(_shared(mirrored, backs, fronts))
     counts = candidates.unionByName(in_id_order(in_a_back).withColumn("n_corated", F.lit(1)))
     combined = F.col("item_n") + F.col("neighbor_n") - F.col("n_corated")
-    return (
+    overlapping = (
         counts.groupBy(SIZED_PAIR)
         .agg(F.sum("n_corated").alias("n_corated"))
-        .select("item_id", "neighbor_id", "n_corated", (F.col("n_corated") / combined).alias("overlap"))
+        .select(*ITEM_PAIR, "n_corated", (F.col("n_corated") / combined).alias("overlap"))
         .where((F.col("n_corated") >= min_corated) & (F.col("overlap") >= min_overlap))
     )
+    return matrix.decode(overlapping, *ITEM_PAIR)
 
 
 def _promising_pairs(fronts: DataFrame, min_overlap: float, min_corated: int) -> DataFrame:

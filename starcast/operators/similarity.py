@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from starcast.functions.weights import raw_weight, settled
 from starcast.operators.co_ratings import (
     ITEM_PAIR,
-    RatingMatrix,
     add_moments,
+    all_co_ratings,
     as_neighbor,
+    distinct_sized_pairs,
     essentials,
     in_id_order,
-    is_busy,
     is_rarer_first,
     moments,
     pair_up,
     probe,
 )
 from starcast.operators.joins import fan_out_join, lookup
+from starcast.operators.matrix import RatingMatrix, is_busy
 from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import PAIR
 from starcast.sources.scratch import materialize
@@ -33,9 +34,17 @@ def with_weights(pair_moments: DataFrame, **modes: str) -> DataFrame:
     return raw.withColumns({name: settled(F.col(name)) for name in modes})
 
 
+def look_up_pairs(pairs: DataFrame, table: DataFrame, values: list[str], *keys: str) -> DataFrame:
+    """Add ``values``, or zeros, from a table that holds each item pair once, smaller id first."""
+    entries = table.selectExpr("item_id AS _low", "neighbor_id AS _high", *keys, *values)
+    keyed = pairs.withColumns({"_low": F.least(*ITEM_PAIR), "_high": F.greatest(*ITEM_PAIR)})
+    added = (f"zeroifnull({name}) AS {name}" for name in values)
+    return lookup(keyed, entries, ["_low", "_high", *keys]).selectExpr(*pairs.columns, *added)
+
+
 @dataclass(frozen=True)
 class PairWeigher:
-    """Weighs given item pairs without ever listing all co-ratings of the users who dominate.
+    """Weighs coded item pairs without ever listing all co-ratings of the users who dominate.
 
     With ``max_raters`` set, the weight of two items that *both* have more raters than that is
     estimated from a hash sample of about that many raters of the less rated one. All other
@@ -48,7 +57,7 @@ class PairWeigher:
 
     def precomputed(self) -> "PairWeigher":
         """Do the self-join now, once, so that many small sets of pairs can be weighed by scans."""
-        return replace(self, _stored_moments=materialize(self._paired_moments().drop("last")))
+        return replace(self, _stored_moments=materialize(self._paired_moments()))
 
     def weigh(self, pairs: DataFrame, targets: DataFrame | None = None, **modes: str) -> DataFrame:
         """Add ``n_corated`` and the :func:`with_weights` columns to rows of ``item_id, neighbor_id``.
@@ -59,8 +68,7 @@ class PairWeigher:
         stored = self._stored_moments
         found = self._paired_moments(targets) if stored is None else stored
         if self.matrix.is_lopsided or stored is not None:
-            needed = in_id_order(pairs.select(ITEM_PAIR)).distinct()
-            needed = materialize(self.matrix.with_sizes(needed))
+            needed = distinct_sized_pairs(pairs, self.matrix)
             found = found.join(needed, ITEM_PAIR, "left_semi")
             if self.matrix.is_lopsided:
                 busy = self.matrix.ratings.where(is_busy())
@@ -69,12 +77,7 @@ class PairWeigher:
         if self.max_raters:
             rate = self._sample_rate(F.least("item_n", "neighbor_n"))
             found = found.withColumns({name: F.col(name) * rate for name in ("item_n", "neighbor_n")})
-        weights = with_weights(found, **modes).select(
-            F.col("item_id").alias("_low"), F.col("neighbor_id").alias("_high"), "n_corated", *modes
-        )
-        keyed = pairs.withColumns({"_low": F.least(*ITEM_PAIR), "_high": F.greatest(*ITEM_PAIR)})
-        added = (F.zeroifnull(name).alias(name) for name in ("n_corated", *modes))
-        return lookup(keyed, weights, ["_low", "_high"]).select(*pairs.columns, *added)
+        return look_up_pairs(pairs, with_weights(found, **modes), ["n_corated", *modes])
 
     def _paired_moments(self, targets: DataFrame | None = None) -> DataFrame:
         ratings, cost = essentials(self.matrix.ratings), self.matrix.cost
@@ -94,8 +97,10 @@ class PairWeigher:
     def _sample(self, ratings: DataFrame) -> DataFrame:
         if not self.max_raters:
             return ratings
-        draw = F.pmod(F.xxhash64("user_id"), F.lit(_DRAWS)) / _DRAWS
-        return ratings.where(draw < self._sample_rate(F.col("item_n")))
+        draw = F.pmod(F.xxhash64("id"), F.lit(_DRAWS)) / _DRAWS
+        draws = self.matrix.entities.where("role = 'user'").select("code", draw).toDF("user_id", "draw")
+        drawn = lookup(ratings, draws, "user_id")
+        return drawn.where(F.col("draw") < self._sample_rate(F.col("item_n"))).drop("draw")
 
     def _sample_rate(self, n_raters: Column) -> Column:
         return F.least(self.max_raters / n_raters, F.lit(1.0))
@@ -113,40 +118,41 @@ def for_mode(matrix: RatingMatrix, mode: str) -> RatingMatrix:
     return replace(matrix, ratings=shifted)
 
 
-def all_moments(matrix: RatingMatrix) -> DataFrame:
-    """The moments of every two items with a common rater, smaller id first.
-
-    Every two items of a user's history are a row of the result, so nothing can be skipped here;
-    the tiles spread a busy user's share over many tasks.
-    """
-    ratings = essentials(matrix.ratings)
-    co_ratings = pair_up(ratings, as_neighbor(ratings), matrix.cost)
-    return moments(co_ratings.where("item_id < neighbor_id"))
-
-
 def item_similarity(
     matrix: RatingMatrix, needed: DataFrame | None = None, mode: str = "diluted"
 ) -> DataFrame:
-    """``item_id, neighbor_id, n_corated, weight``.
+    """``item_id, neighbor_id, n_corated, weight`` for each row of ``needed``, or else for all pairs.
 
-    One row for each row of ``needed``, or else for every two items with a common rater.
+    In the whole table every two items of a user's history are a row, so nothing can be skipped;
+    tiles spread a busy user's share over many tasks.
     """
     matrix = for_mode(matrix, mode)
-    if needed is not None:
-        needed = materialize(needed.select(ITEM_PAIR))
-        return PairWeigher(matrix).weigh(needed, needed, weight=mode)
-    return with_weights(all_moments(matrix), weight=mode).select(*ITEM_PAIR, "n_corated", "weight")
+    if needed is None:
+        weights = with_weights(moments(all_co_ratings(matrix)), weight=mode)
+        return matrix.decode(weights.select(*ITEM_PAIR, "n_corated", "weight"), *ITEM_PAIR)
+    asked = needed.select(*ITEM_PAIR, F.struct(*ITEM_PAIR).alias("asked"))
+    coded = materialize(matrix.encode(asked, *ITEM_PAIR).fillna(-1, ITEM_PAIR))
+    return PairWeigher(matrix).weigh(coded, coded, weight=mode).select("asked.*", "n_corated", "weight")
 
 
 def similar_items(
     matrix: RatingMatrix, k: int = 25, min_corated: int = 3, mode: str = "diluted"
 ) -> DataFrame:
     """Each item's ``k`` best positive weights: ``item_id, rank, neighbor_id, n_corated, weight``."""
-    needed = _pairs_that_may_share(matrix, min_corated) if matrix.is_lopsided else None
-    weights = item_similarity(matrix, needed, mode).where(F.col("n_corated") >= min_corated)
+    return matrix.decode(coded_similar_items(matrix, k, min_corated, mode), *ITEM_PAIR)
+
+
+def coded_similar_items(matrix: RatingMatrix, k: int, min_corated: int, mode: str) -> DataFrame:
+    """:func:`similar_items` under the matrix's codes."""
+    matrix = for_mode(matrix, mode)
+    if matrix.is_lopsided:
+        weights = PairWeigher(matrix).weigh(_pairs_that_may_share(matrix, min_corated), weight=mode)
+    else:
+        weights = with_weights(moments(all_co_ratings(matrix)), weight=mode)
     mirrored = F.struct(F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("neighbor_id"))
     directions = F.when(F.col("weight") > 0, F.array(F.struct(*ITEM_PAIR), mirrored))
-    both_ways = weights.select(F.inline(directions), "n_corated", "weight")
+    supported = weights.where(F.col("n_corated") >= min_corated)
+    both_ways = supported.select(F.inline(directions), "n_corated", "weight")
     best = top_per_group(both_ways, ["item_id"], [F.desc("weight"), "neighbor_id"], k)
     return best.select("item_id", "rank", "neighbor_id", "n_corated", "weight")
 
@@ -160,4 +166,4 @@ def _pairs_that_may_share(matrix: RatingMatrix, n_raters: int) -> DataFrame:
     busiest = top_per_group(matrix.ratings, ["item_id"], [F.desc("user_n"), "user_id"], n_raters - 1)
     rest = materialize(matrix.ratings.join(busiest, PAIR, "left_anti").select(PAIR))
     pairs = fan_out_join(rest, as_neighbor(rest), "user_id").where("item_id < neighbor_id")
-    return pairs.select(ITEM_PAIR).distinct()
+    return materialize(pairs.select(ITEM_PAIR).distinct())

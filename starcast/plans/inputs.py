@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators.co_ratings import RatingMatrix
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import latest_ratings, usable_ratings
 from starcast.sources.scratch import scratch_path
 from starcast.sources.tables import read_table

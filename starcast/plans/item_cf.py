@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators import co_ratings, evaluation, neighbor_tuning, neighbors, similarity
-from starcast.operators.candidates import whole_histories
-from starcast.operators.joins import lookup
+from starcast.operators.joins import fan_out_join, lookup
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import PAIR, distinct_pairs, latest_ratings, of_role
 from starcast.plans.inputs import held_out_rows, train_matrix, train_ratings
 from starcast.sources.scratch import materialize
@@ -51,7 +51,7 @@ def neighbor_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The up to 25 ratings behind each test pair's prediction, best first."""
-    return neighbors.neighborhoods(_requests(spark, data_dir), train_matrix(spark, data_dir))
+    return neighbors.neighborhoods(held_out_rows(spark, data_dir), train_matrix(spark, data_dir))
 
 
 def weighted_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def accuracy_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the model fails: RMSE by fallback branch and by how many ratings the user has."""
     test, matrix = held_out_rows(spark, data_dir), train_matrix(spark, data_dir)
     scored = evaluation.attach_truth(test, neighbors.predict_item_cf(test, matrix))
-    scored = lookup(scored, of_role(matrix.means, "user", "n"), "user_id")
+    scored = lookup(scored, of_role(matrix.entities, "user", "n"), "user_id")
     band = F.greatest(*(F.when(F.zeroifnull("user_n") >= start, start) for start in HISTORY_BANDS))
     return evaluation.accuracy(scored, "source", band.alias("history_from")).drop("mse", "mae")
 
@@ -123,17 +123,13 @@ def recommend_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, NDCG and reach of those lists against new favorites in test."""
-    matrix = train_matrix(spark, data_dir)
     favorites = latest_ratings(held_out_rows(spark, data_dir)).where(F.col("stars") >= FAVORITE_STARS)
-    relevant = favorites.select(PAIR).join(matrix.ratings, PAIR, "left_anti")
-    lists = materialize(neighbors.recommend_item_cf(matrix).select(*PAIR, "rank"))
+    relevant = favorites.select(PAIR).join(train_ratings(spark, data_dir), PAIR, "left_anti")
+    lists = materialize(recommend_item_cf(spark, data_dir).select(*PAIR, "rank"))
     return evaluation.ranking_quality(lists, relevant, cutoffs=(1, 5, 10))
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(distinct_pairs(held_out_rows(spark, data_dir)))
-
-
-def _needed_pairs(spark: SparkSession, data_dir: str, matrix: co_ratings.RatingMatrix) -> DataFrame:
-    candidates = whole_histories(_requests(spark, data_dir), matrix)
+def _needed_pairs(spark: SparkSession, data_dir: str, matrix: RatingMatrix) -> DataFrame:
+    rated = co_ratings.as_neighbor(matrix.decode(matrix.ratings.select(PAIR), *PAIR))
+    candidates = fan_out_join(distinct_pairs(held_out_rows(spark, data_dir)), rated, "user_id")
     return candidates.select(co_ratings.ITEM_PAIR).distinct()

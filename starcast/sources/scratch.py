@@ -37,7 +37,9 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute ``rows`` once and return a scan of the result, in the session ``reader`` if given."""
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    # Without dictionaries a table is written faster, and its size on disk, by which Spark decides
+    # to broadcast, stays close to its size in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     return table

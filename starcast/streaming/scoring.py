@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starcast.functions.validity import has_ids
 from starcast.jobs.saved_models import has_model, put_model, stored_model
 from starcast.operators.als import DEFAULT_SETTINGS, AlsSettings, als_fit, predict_als
-from starcast.operators.co_ratings import RatingMatrix
 from starcast.operators.evaluation import attach_truth
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import predict_item_cf
 from starcast.operators.similarity import PairWeigher
 from starcast.sources.store import Commit, Store, Table
