@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PROBLEMS_AT_ONCE = 2_048
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 512
 _SCORE_NOISE = 1e-9
 
 
@@ -62,7 +62,7 @@ def solve_ridge(ids: pa.Array, n: np.ndarray, grams: np.ndarray, reg: float) ->
         {
             "id": ids,
             "n_ratings": n,
-            "features": to_vectors(features),
+            "features": to_vectors(features.astype(np.float32)),
             "sq_error": np.maximum(stars_square - (features * target).sum(axis=1) - own_penalty, 0),
             "penalty": own_penalty + reg * np.trace(square, axis1=1, axis2=2),
         }
@@ -99,6 +99,8 @@ class CellBounds:
 
     def worth_visiting(self, queries: np.ndarray, floors: np.ndarray, limit: int | None) -> pa.Array:
         """Per query, the most promising ``limit`` cells in which a score could reach its floor."""
+        if limit == 0:
+            return to_lists(self.cells[:0], np.zeros(len(queries)))
         expected = queries @ self.centers.T
         lengths = np.linalg.norm(queries, axis=1, keepdims=True)
         ceilings = np.minimum(expected + lengths * self.radii, lengths * self.norms)
@@ -118,18 +120,15 @@ def scan_page(queries: pa.Table, page: pa.Table, k: int, bounds: CellBounds, lim
     rank = bounds.centers.shape[1]
     page = page.sort_by("id")
     ids, corpus = page["id"].combine_chunks(), to_matrix(page["features"], rank)
+    buffer = np.empty((_QUERIES_AT_ONCE, len(ids)))
     for batch in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
         vectors, excluded = to_matrix(batch["features"], rank), batch["excluded"]
-        scores = vectors @ corpus.T
+        scores = np.matmul(vectors, corpus.T, out=buffer[: len(batch)])
         barred = np.asarray(pc.index_in(pc.list_flatten(excluded), ids))
         scores[np.repeat(np.arange(len(batch)), pc.list_value_length(excluded)), barred] = -np.inf
+        rows, columns, floors = _reaching_floor(scores, np.array(batch["floor"]), k)
 
-        floors = np.array(batch["floor"])
-        full = np.count_nonzero(scores >= floors[:, None], axis=1) >= k
-        if full.any():
-            floors[full] = np.partition(scores[full], -k, axis=1)[:, -k]
-        rows, columns = np.nonzero(scores >= floors[:, None] - _SCORE_NOISE)
-        # A matrix product may round equal vectors differently; summing row by row keeps ties tied.
+        # A matrix product can score equal vectors a last bit apart; row-wise sums keep ties tied.
         exact = (vectors[rows] * corpus[columns]).sum(axis=1)
         best = _best_per_row(rows, columns, exact, k)
         found = np.bincount(rows[best], minlength=len(batch))
@@ -146,6 +145,16 @@ def scan_page(queries: pa.Table, page: pa.Table, k: int, bounds: CellBounds, lim
         yield pa.record_batch(result).filter(found + np.asarray(cells.value_lengths()) > 0)
 
 
+def _reaching_floor(scores: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Raise each row's floor to its k-th best score if it can; return the entries that reach it."""
+    reached = scores >= floors[:, None] - _SCORE_NOISE
+    full = np.flatnonzero(reached.view(np.uint8).sum(axis=1, dtype=np.int32) >= k)
+    if len(full):
+        floors[full] = np.partition(scores[full], -k, axis=1)[:, -k]
+        reached[full] = scores[full] >= floors[full, None] - _SCORE_NOISE
+    return *np.divmod(np.flatnonzero(reached), max(scores.shape[1], 1)), floors
+
+
 def _best_per_row(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
     """Indices of each row's ``k`` greatest entries, best first, ties to the smaller column."""
     order = np.lexsort((columns, -values, rows))

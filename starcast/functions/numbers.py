@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 BILLION = 1e9
 
+_ALWAYS_WHOLE = 2.0**53
+
 
 def is_finite(value: Column) -> Column:
     """True for an ordinary number; false (never null) for null, NaN and the infinities."""
@@ -18,7 +20,7 @@ def billionths(value: Column) -> Column:
     whatever order Spark adds them in.
     """
     raised = F.abs(value) * BILLION + 0.5
-    return F.signum(value) * (raised - raised % 1) + 0.0
+    return F.signum(value) * F.when(raised < _ALWAYS_WHOLE, F.floor(raised)).otherwise(raised) + 0.0
 
 
 def to_nine_decimals(value: Column) -> Column:

@@ -4,25 +4,20 @@ See Zhou et al., "Large-Scale Parallel Collaborative Filtering for the Netflix P
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import dot
+from starcast.operators.concurrency import side_by_side
 from starcast.operators.fallbacks import DEFAULT_STARS, first_available, with_entities
-from starcast.operators.ids import encode_ids
 from starcast.operators.joins import lookup, task_count
 from starcast.operators.least_squares import RidgeProblems, random_features
-from starcast.operators.means import entity_means
-from starcast.operators.ordering import ranked
-from starcast.operators.ratings import OTHER_ROLE, PAIR, ROLES, of_role
-from starcast.sources.scratch import (
-    discard,
-    enable_checkpoints,
-    materialize,
-    materialize_and_measure,
-)
+from starcast.operators.matrix import RatingMatrix
+from starcast.operators.ratings import OTHER_ROLE, ROLES, of_role
+from starcast.sources.scratch import discard, enable_checkpoints, materialize
 
 VECTOR = ["role", "id", "n_ratings", "mean", "features"]
 
@@ -59,56 +54,22 @@ class FactorModel:
         return self.vectors.where(F.col("role") == role).drop("role")
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Ratings with their ``entities`` (``role, id, code, n_ratings, mean``), reusable across fits."""
-
-    ratings: DataFrame
-    entities: DataFrame
-    n_ratings: int
-    n_ids: int
-    most_ratings: int
-
-    @classmethod
-    def build(cls, ratings: DataFrame) -> "TrainingSet":
-        """Prepare ratings that are unique per pair."""
-        ratings = materialize(ratings.select(*PAIR, "stars"))
-        numbered = ranked(entity_means(ratings), ["role"], ["id"], "code")
-        entities, sizes = materialize_and_measure(
-            numbered.select("role", "id", "code", F.col("n").alias("n_ratings"), "mean"),
-            n_ratings=F.sum(F.when(F.col("role") == "user", F.col("n_ratings"))),
-            n_ids=F.max("code"),
-            most_ratings=F.max("n_ratings"),
-        )
-        return cls(ratings, entities, **{name: size or 0 for name, size in sizes.items()})
-
-    @property
-    def suits_estimator(self) -> bool:
-        """Whether Spark's estimator can cope: it needs 32-bit ids and each id within one block."""
-        return 0 < self.n_ids <= ESTIMATOR_MAX_IDS and self.most_ratings <= ESTIMATOR_BLOCK_RATINGS
-
-    def model(self, users: DataFrame, items: DataFrame, key: str, settings: AlsSettings) -> FactorModel:
-        """Assemble a model from ``features`` tables that are keyed by ``id`` or by ``code``."""
-        users, items = (
-            side.select(F.lit(role).alias("role"), key, F.col("features").cast("array<double>"))
-            for role, side in zip(ROLES, (users, items))
-        )
-        vectors = self.entities.join(users.union(items), ["role", key]).select(VECTOR)
-        return FactorModel(materialize(vectors), settings)
-
-
 class Alternation:
-    """Training one iteration at a time, for callers that watch, stop or resume it."""
+    """Training one iteration at a time, for callers that watch, stop or resume it.
+
+    Vectors are tables of ``id, features`` under the matrix's codes.
+    """
 
-    def __init__(self, training: TrainingSet, settings: AlsSettings):
-        self._training = training
+    def __init__(self, matrix: RatingMatrix, settings: AlsSettings):
+        self._matrix = matrix
         self._settings = settings
-        self._users, self._items = (RidgeProblems.build(training.ratings, role) for role in ROLES)
+        layouts = (partial(RidgeProblems.build, matrix.ratings, role) for role in ROLES)
+        self._users, self._items = side_by_side(matrix.ratings.sparkSession, layouts)
 
     def start(self) -> DataFrame:
         """Random item vectors."""
         features = random_features("id", self._settings.rank, self._settings.seed)
-        return self._training.entities.where("role = 'item'").select("id", features.alias("features"))
+        return self._matrix.side("item").toDF("id").withColumn("features", features)
 
     def users_given(self, items: DataFrame) -> DataFrame:
         """The best user vectors for these item vectors."""
@@ -119,15 +80,26 @@ class Alternation:
         return self._items.solve(users, self._settings.rank, self._settings.reg)
 
 
-def als_fit(ratings: DataFrame | TrainingSet, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorModel:
+def als_fit(ratings: DataFrame | RatingMatrix, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Fit the model to ratings that are unique per pair, by alternating least squares.
 
-    Spark's estimator does the work unless one id has too many ratings for a task, or there are
-    too many ids for it. The same loss is then minimized with the popular ids' ratings sliced.
+    Spark's estimator does the work if it can. It needs 32-bit ids and gives all of an id's ratings
+    to one task, so beyond those limits the same loss is minimized with popular ids sliced.
     """
-    training = ratings if isinstance(ratings, TrainingSet) else TrainingSet.build(ratings)
-    fit = _fit_with_estimator if training.suits_estimator else _fit_in_slices
-    return fit(training, settings)
+    matrix = ratings if isinstance(ratings, RatingMatrix) else RatingMatrix.build(ratings)
+    fits = 0 < matrix.n_ids <= ESTIMATOR_MAX_IDS and matrix.most_ratings <= ESTIMATOR_BLOCK_RATINGS
+    users, items = (_fit_with_estimator if fits else _fit_in_slices)(matrix, settings)
+    return decoded_model(matrix, users, items, settings)
+
+
+def decoded_model(
+    matrix: RatingMatrix, users: DataFrame, items: DataFrame, settings: AlsSettings
+) -> FactorModel:
+    """Assemble a model from tables of coded ``id`` and ``features``."""
+    coded = users.select("id", "features").union(items.select("id", "features"))
+    coded = coded.selectExpr("bigint(id) AS code", "cast(features AS array<double>) AS features")
+    vectors = matrix.entities.withColumnRenamed("n", "n_ratings").join(coded, "code")
+    return FactorModel(materialize(vectors.select(VECTOR)), settings)
 
 
 def predict_als(pairs: DataFrame, model: FactorModel, default: float = DEFAULT_STARS) -> DataFrame:
@@ -156,13 +128,13 @@ def fold_in(model: FactorModel, ratings: DataFrame, role: str) -> DataFrame:
     usable = lookup(newcomers, of_role(model.vectors, other), f"{other}_id", "left_semi")
     problems = RidgeProblems.build(materialize(usable), role)
     solved = problems.solve(model.side(other), model.settings.rank, model.settings.reg)
-    return solved.select("id", "n_ratings", "features")
+    return solved.select("id", "n_ratings", F.col("features").cast("array<double>"))
 
 
-def _fit_with_estimator(training: TrainingSet, settings: AlsSettings) -> FactorModel:
-    spark = training.ratings.sparkSession
+def _fit_with_estimator(matrix: RatingMatrix, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+    spark = matrix.ratings.sparkSession
     enable_checkpoints(spark)
-    blocks = task_count(spark, training.n_ratings, ESTIMATOR_BLOCK_RATINGS)
+    blocks = task_count(spark, matrix.n_ratings, ESTIMATOR_BLOCK_RATINGS)
     estimator = ALS(
         rank=settings.rank,
         maxIter=settings.iterations,
@@ -170,22 +142,20 @@ def _fit_with_estimator(training: TrainingSet, settings: AlsSettings) -> FactorM
         seed=settings.seed,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
-        userCol="user_code",
-        itemCol="item_code",
-        ratingCol="stars",
     )
-    fitted = estimator.fit(encode_ids(training.ratings, training.entities))
-    users, items = (side.toDF("code", "features") for side in (fitted.userFactors, fitted.itemFactors))
-    return training.model(users, items, "code", settings)
+    fitted = estimator.fit(
+        matrix.ratings.selectExpr("int(user_id) AS user", "int(item_id) AS item", "stars AS rating")
+    )
+    return fitted.userFactors, fitted.itemFactors
 
 
-def _fit_in_slices(training: TrainingSet, settings: AlsSettings) -> FactorModel:
-    alternation = Alternation(training, settings)
+def _fit_in_slices(matrix: RatingMatrix, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+    alternation = Alternation(matrix, settings)
     users = items = alternation.start()
-    for _ in range(settings.iterations):
+    for _ in range(settings.iterations if matrix.n_ratings else 0):
         spent = (users, items)
         users = materialize(alternation.users_given(items))
         items = materialize(alternation.items_given(users))
         for table in spent:
             discard(table)
-    return training.model(users, items, "id", settings)
+    return users, items

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
-from starcast.operators.ratings import PAIR
+from starcast.operators.matrix import RatingMatrix
 from starcast.sources.scratch import discard, materialize_and_measure
 
 
-def adjusted_means(ratings: DataFrame, damping: float = 5.0, tolerance: float = 2e-4) -> DataFrame:
+def adjusted_means(matrix: RatingMatrix, damping: float = 5.0, tolerance: float = 2e-4) -> DataFrame:
     """``role, id, n, adjusted_mean``: the overall mean plus each id's ridge-regression bias.
 
     The biases minimize the squared error of ``mean + user bias + item bias`` plus ``damping``
@@ -21,33 +21,22 @@ def adjusted_means(ratings: DataFrame, damping: float = 5.0, tolerance: float =
     The system is diagonally dominant by ``damping``, so no bias is off by more than the largest
     residual over ``damping``. Iteration stops once that proves every bias within ``tolerance``.
     """
-    ratings, overall = materialize_and_measure(ratings.select(*PAIR, "stars"), mean=F.avg("stars"))
-    mean = overall["mean"] or 0.0
-    ratings = ratings.withColumn("offset", F.col("stars") - mean)
+    mean = matrix.ratings.agg(F.avg("stars")).first()[0] or 0.0
+    ratings = matrix.ratings.withColumn("offset", F.col("stars") - mean)
     items = _item_biases(ratings, damping, tolerance)
     users = _user_biases(lookup(ratings, items, "item_id"), F.col("offset") - F.col("bias"), damping)
-
-    def labeled(biases: DataFrame, role: str) -> DataFrame:
-        return biases.select(
-            F.lit(role).alias("role"),
-            F.col(f"{role}_id").alias("id"),
-            "n",
-            (F.col("bias") + mean).alias("adjusted_mean"),
-        )
-
-    return labeled(users, "user").union(labeled(items, "item"))
+    biases = matrix.entities.join(users.union(items).toDF("code", "bias"), "code")
+    return biases.select("role", "id", "n", (F.col("bias") + mean).alias("adjusted_mean"))
 
 
 def _user_biases(ratings: DataFrame, value: Column, damping: float) -> DataFrame:
-    n = F.count("*")
-    return ratings.groupBy("user_id").agg(n.alias("n"), (F.sum(value) / (n + damping)).alias("bias"))
+    return ratings.groupBy("user_id").agg((F.sum(value) / (F.count("*") + damping)).alias("bias"))
 
 
 def _left_for_items(ratings: DataFrame, value: Column, damping: float) -> DataFrame:
     """``item_id, n, left``: the sum of ``value`` that remains once user biases absorb their part."""
-    absorbed = _user_biases(ratings, value, damping).select("user_id", "bias")
     return (
-        lookup(ratings, absorbed, "user_id")
+        lookup(ratings, _user_biases(ratings, value, damping), "user_id")
         .groupBy("item_id")
         .agg(F.count("*").alias("n"), F.sum(value - F.col("bias")).alias("left"))
     )
@@ -80,4 +69,4 @@ def _item_biases(ratings: DataFrame, damping: float, tolerance: float) -> DataFr
         reached = items.agg(*(value.alias(name) for name, value in progress.items())).first()
         items = items.withColumn("direction", scaled + reached["size"] / state["size"] * direction)
         state = reached
-    return items.select("item_id", "n", "bias")
+    return items.select("item_id", "bias")

@@ -8,20 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
+from starcast.operators.matrix import RatingMatrix
 from starcast.sources.scratch import discard, materialize, materialize_and_measure
 
 
-def rating_components(ratings: DataFrame) -> DataFrame:
+def rating_components(matrix: RatingMatrix) -> DataFrame:
     """``role, id, component, n_users, n_items``; a component is named by its smallest item id."""
-    # Each user is folded into one of their items first, which leaves a far smaller item graph.
-    anchors = ratings.groupBy("user_id").agg(F.min("item_id").alias("node"))
+    # Each user is first folded into their most rated item, which leaves a far smaller item graph.
+    anchors = matrix.ratings.groupBy("user_id").agg(F.max_by("item_id", "item_n").alias("node"))
     anchors = materialize(anchors)
-    links = lookup(ratings, anchors, "user_id").select("node", F.col("item_id").alias("other"))
+    links = lookup(matrix.ratings, anchors, "user_id").select("node", F.col("item_id").alias("other"))
 
-    items = ratings.select("item_id").distinct()
-    members = anchors.select(F.lit("user").alias("role"), F.col("user_id").alias("id"), "node").union(
-        items.select(F.lit("item"), "item_id", "item_id")
-    )
+    members = matrix.entities.join(anchors.toDF("code", "node"), "code", "left")
+    members = members.select("role", "id", F.coalesce("node", "code").alias("node"))
     members = materialize(_relabeled(members, "node", _labels(links)))
     is_item = F.col("role") == "item"
     components = members.groupBy("node").agg(
@@ -29,7 +28,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
         F.count_if(~is_item).alias("n_users"),
         F.count_if(is_item).alias("n_items"),
     )
-    return lookup(members, components, "node").drop("node")
+    return lookup(members, materialize(components), "node").drop("node")
 
 
 def _labels(links: DataFrame, depth: int = 0) -> DataFrame | None:
@@ -44,10 +43,14 @@ def _labels(links: DataFrame, depth: int = 0) -> DataFrame | None:
     if not size["edges"]:
         return None
 
-    # Every node joins whichever of itself and its neighbors drew the lowest hash in this pass.
-    draws = (F.struct(F.xxhash64(F.lit(depth), end).alias("draw"), F.col(end).alias("id")) for end in ends)
-    choices = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*draws).alias("choice"))
-    merged = materialize(choices.groupBy("node").agg(F.min("choice")["id"].alias("label")))
+    # Every node joins the one with the lowest draw within two steps, so a star collapses at once.
+    def lowest_nearby(offers: DataFrame) -> DataFrame:
+        draw = F.xxhash64(F.lit(depth), "label")
+        return offers.groupBy("node").agg(F.min_by("label", draw).alias("label"))
+
+    neighbors = edges.union(edges.select("other", "node")).toDF("node", "label")
+    first_step = lowest_nearby(neighbors.union(neighbors.select("node", "node")))
+    merged = materialize(lowest_nearby(_relabeled(neighbors, "label", first_step)))
     coarser = _labels(_relabeled(_relabeled(edges, "node", merged), "other", merged), depth + 1)
     discard(edges)
     return _relabeled(merged, "label", coarser)

@@ -100,10 +100,10 @@ def error_quantiles(
 
 
 def ranking_quality(lists: DataFrame, relevant: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
-    """Judge ranked lists (``user_id, rank, item_id``) against distinct ``relevant`` pairs.
+    """Measure ranked lists (``user_id, rank, item_id``) against distinct ``relevant`` pairs.
 
     One row per cutoff: ``k, n_users, precision, recall, ndcg, n_items``. Every user with a
-    relevant item is judged, with or without a list; ``n_items`` is the reach of all lists.
+    relevant item counts, with or without a list; ``n_items`` is the reach of all lists.
     """
     best_gain = F.lit(list(accumulate(1 / math.log2(n + 2) for n in range(max(cutoffs)))))
     users = (

@@ -12,7 +12,6 @@ from starcast.operators.ratings import PAIR, ROLES, of_role
 from starcast.sources.scratch import materialize
 
 DEFAULT_STARS = 3.0
-PREDICTION = [*PAIR, "prediction", "source"]
 
 
 def first_available(default: float, **choices: Column) -> list[Column]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
-from starcast.operators.ordering import ranked
+from starcast.operators.ordering import numbered, ranked
 from starcast.operators.ratings import ROLES, by_role, of_role
 
 
@@ -24,13 +24,11 @@ def id_dictionary(train: DataFrame, test: DataFrame | None = None, shared: bool
         (F.col("role") == "item").alias("is_item"),
     )
     order = ["test_only", "seq", "is_item"]
-    keys = [] if shared else ["role"]
-    if shared:
-        earliest = F.min(F.struct(*order)).alias("first")
-        firsts = firsts.groupBy("id").agg(earliest).select("id", "first.*")
-    return ranked(firsts, keys, order).select(
-        *keys, "id", (F.col("rank") - 1).alias("code"), (~F.col("test_only")).alias("in_train")
-    )
+    entry = ("id", "rank - 1 AS code", "NOT test_only AS in_train")
+    if not shared:
+        return ranked(firsts, ["role"], order).selectExpr("role", *entry)
+    earliest = firsts.groupBy("id").agg(F.min(F.struct(*order)).alias("first"))
+    return numbered(earliest.select("id", "first.*"), order, "rank").selectExpr(*entry)
 
 
 def new_codes(dictionary: DataFrame, rows: DataFrame, order: str) -> DataFrame:

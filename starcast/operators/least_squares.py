@@ -5,7 +5,7 @@ an id's ratings to one task. This step is for the jobs that need more: resuming
 to a trained model, following a stream, and ids too popular for a single task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +21,8 @@ from starcast.sources.scratch import materialize, materialize_and_measure
 RATINGS_PER_BLOCK = 400_000
 RATINGS_PER_SLICE = 100_000
 
-SOLUTION = "id string, n_ratings bigint, features array<double>, sq_error double, penalty double"
-_PARTIAL = "id string, n_ratings bigint, gram array<double>"
+_SOLUTION = "n_ratings bigint, features array<float>, sq_error double, penalty double"
+_PARTIAL = "n_ratings bigint, gram array<double>"
 _DRAWS = 2**32
 
 
@@ -53,16 +53,16 @@ class _Blocks:
         routes = problems.select("block", F.explode("other_ids").alias("id")).groupBy("id")
         return cls(problems, materialize(routes.agg(F.collect_set("block").alias("blocks"))), count)
 
-    def apply(self, others: DataFrame, function, schema: str) -> DataFrame:
+    def apply(self, others: DataFrame, function: Callable[..., pa.Table], columns: str) -> DataFrame:
         """Call ``function(problems, vectors)`` per block. A vector travels to a block only once."""
         vectors = others.join(self.routes, "id").select(
-            F.explode("blocks").alias("block"), "id", "features"
+            F.explode("blocks").alias("block"), "id", F.col("features").cast("array<float>")
         )
         problems, vectors = (
             side.repartitionById(self.count, "block").groupBy("block")
             for side in (self.problems, vectors)
         )
-        return problems.cogroup(vectors).applyInArrow(function, schema)
+        return problems.cogroup(vectors).applyInArrow(function, _after_id(others, columns))
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,8 @@ class RidgeProblems:
         """Minimize ``(stars - u.v)^2 + reg * (|u|^2 + |v|^2)``, summed over each id's ratings.
 
         ``others`` has ``id, features`` for every id of the other role in the ratings. The result
-        has the ``SOLUTION`` columns, where ``sq_error`` and ``penalty`` are that sum's two parts.
+        has ``id, n_ratings, features`` and that sum's two parts, ``sq_error`` and ``penalty``.
+        Vectors travel in single precision and are solved in double.
         """
 
         def solve_block(problems: pa.Table, vectors: pa.Table) -> pa.Table:
@@ -115,16 +116,19 @@ class RidgeProblems:
                 grams = to_matrix(batch["gram"], (rank + 1) ** 2).reshape(-1, rank + 1, rank + 1)
                 yield solve_ridge(batch["id"], np.asarray(batch["n_ratings"]), grams, reg)
 
-        others = others.select("id", "features")
         if self.sliced is None:
-            return self.whole.apply(others, solve_block, SOLUTION)
+            return self.whole.apply(others, solve_block, _SOLUTION)
         others = materialize(others)
         summed = _summed(self.sliced.apply(others, partial_block, _PARTIAL))
-        return self.whole.apply(others, solve_block, SOLUTION).union(
-            summed.mapInArrow(solve_summed, SOLUTION)
+        return self.whole.apply(others, solve_block, _SOLUTION).union(
+            summed.mapInArrow(solve_summed, _after_id(others, _SOLUTION))
         )
 
 
+def _after_id(table: DataFrame, columns: str) -> str:
+    return f"id {table.schema['id'].dataType.simpleString()}, {columns}"
+
+
 def _summed(partials: DataFrame) -> DataFrame:
     """Add up each id's slices entry by entry, which Spark can pre-aggregate."""
     entries = F.sort_array(F.collect_list(F.struct("place", "value")))

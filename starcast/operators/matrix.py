@@ -1,4 +1,4 @@
-"""Ratings in the form that neighborhood work runs on."""
+"""Ratings in the form that the models run on."""
 
 from dataclasses import dataclass
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast.operators.fallbacks import with_entities
 from starcast.operators.joins import lookup
 from starcast.operators.means import entity_means
+from starcast.operators.ordering import numbered
 from starcast.operators.ratings import PAIR, distinct_pairs
 from starcast.sources.scratch import discard, materialize, materialize_and_measure
 
@@ -25,17 +26,20 @@ def is_busy() -> Column:
 class RatingMatrix:
     """Integer-coded ratings with their counts. Build it once and use it for many requests.
 
-    Co-ratings far outnumber ratings, so within the matrix every id is replaced by a 64-bit code
-    that sorts as the id does. Ties break the same way and the large shuffles carry no strings.
+    Models pass over the ratings many times or multiply them into co-ratings, so within the matrix
+    every id is replaced by its place in the sorted list of all ids. Codes then break ties as the
+    ids would, the same ratings always get the same codes, and large shuffles carry no strings.
 
     ``ratings`` has the coded ``user_id, item_id``, and ``stars, user_n, item_n, item_mean``.
-    ``entities`` has ``role, id, code, n, total, mean``. The two costs count the rows that pairing
-    up all ordinary and all busy users would compare.
+    ``entities`` has ``role, id, code, n, total, mean``. ``most_ratings`` is the greatest ``n``, and
+    the two costs count the rows that pairing up all ordinary and all busy users would compare.
     """
 
     ratings: DataFrame
     entities: DataFrame
     n_ratings: int
+    n_ids: int
+    most_ratings: int
     ordinary_cost: float
     busy_cost: float
 
@@ -43,8 +47,7 @@ class RatingMatrix:
     def build(cls, ratings: DataFrame, *keep: str) -> "RatingMatrix":
         """Index ratings that are unique per pair, carrying the columns ``keep`` along."""
         plain = materialize(ratings.select(*PAIR, "stars", *keep))
-        in_order = entity_means(plain).orderBy("role", "id")
-        entities = materialize(in_order.withColumn("code", F.monotonically_increasing_id()))
+        entities = numbered(entity_means(plain), ["role", "id"], "code")
         coded = with_entities(plain, entities, "code", "n", "mean").selectExpr(
             "user_code AS user_id", "item_code AS item_id", "stars", "user_n", "item_n", "item_mean", *keep
         )
@@ -52,6 +55,8 @@ class RatingMatrix:
         coded, sizes = materialize_and_measure(
             coded,
             n_ratings=F.count("*"),
+            n_ids=F.max(F.greatest(*PAIR)),
+            most_ratings=F.max(F.greatest("user_n", "item_n")),
             ordinary_cost=F.sum(F.when(~is_busy(), cost)),
             busy_cost=F.sum(F.when(is_busy(), cost)),
         )

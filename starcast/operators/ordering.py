@@ -9,6 +9,7 @@ that table has at most one row per chunk and is safe to broadcast.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from starcast.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# monotonically_increasing_id puts the partition above these bits and the row number in them.
+_ROW_BITS = 33
+
 
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, **terms: Column) -> DataFrame:
     """Add, for each of ``terms``, its sum over the group's rows up to and including this one."""
@@ -42,12 +46,20 @@ def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, **terms: Co
 
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "rank") -> DataFrame:
-    """Number each group's rows from 1 as a bigint. With no ``keys``, number the whole table."""
-    if not keys:
-        return ranked(rows.withColumn("_all", F.lit(0)), ["_all"], order, name).drop("_all")
+    """Number each group's rows from 1, as a bigint."""
     return running_sums(rows, keys, order, **{name: F.lit(1)})
 
 
+def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number the whole table's rows from 1, as a bigint, with a single shuffle."""
+    places = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    chunk, within_chunk = f"int(shiftright(_place, {_ROW_BITS}))", f"_place % {2**_ROW_BITS}"
+    sizes = dict(places.groupBy(F.expr(chunk)).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    number = F.expr(f"array({', '.join(map(str, starts))})[{chunk}] + {within_chunk}")
+    return places.withColumn(name, number).drop("_place")
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from starcast.jobs.saved_models import load_model, save_model
 from starcast.jobs.training import ModelRegistry, train_with_trace
 from starcast.operators import als, evaluation, factor_lists, fallbacks, model_selection
 from starcast.operators.ratings import PAIR, distinct_pairs, latest_updates, overlay_updates
-from starcast.plans.inputs import held_out_rows, train_ratings, work_folder
+from starcast.plans.inputs import held_out_rows, train_ratings, train_rows, work_folder
 from starcast.sources.scratch import materialize, materialize_and_measure
 from starcast.sources.store import Store
 from starcast.sources.tables import read_table
@@ -160,5 +160,5 @@ def _model(spark: SparkSession, data_dir: str) -> als.FactorModel:
 def _saved_model_and_ratings(
     spark: SparkSession, data_dir: str, work_dir: str | None
 ) -> tuple[als.FactorModel, DataFrame]:
-    training = als.TrainingSet.build(train_ratings(spark, data_dir))
-    return save_model(als.als_fit(training), work_folder(spark, work_dir)), training.ratings
+    model = save_model(_model(spark, data_dir), work_folder(spark, work_dir))
+    return model, train_rows(spark, data_dir)

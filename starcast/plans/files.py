@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.jobs import ingestion, preparation, rating_jobs
 from starcast.operators.concurrency import side_by_side
-from starcast.operators.ordering import ranked
+from starcast.operators.ordering import numbered
 from starcast.operators.ratings import PAIR
 from starcast.plans import baselines
 from starcast.plans.inputs import work_folder
@@ -64,8 +64,8 @@ def export_sorted_predictions(
     """The mean baseline written as sorted CSV, and read back with each line's position."""
     predictions = baselines.scored_rows(spark, data_dir)
     folder = rating_jobs.export_predictions(predictions, work_folder(spark, work_dir), single_file)
-    lines = ranked(csv_output.read_written(spark, folder, "prediction"), [], ["file", "position"])
-    return lines.select(lines["rank"].alias("position"), *PAIR, "prediction")
+    lines = csv_output.read_written(spark, folder, "prediction")
+    return numbered(lines, ["file", "place"], "position").select("position", *PAIR, "prediction")
 
 
 def restored_files(spark: SparkSession, data_dir: str, *datasets: str) -> dict[str, str]:

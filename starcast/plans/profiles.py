@@ -48,7 +48,7 @@ def cold_start_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The islands of the rating graph, between which no model has any evidence."""
-    return rating_components(train_rows(spark, data_dir))
+    return rating_components(train_matrix(spark, data_dir))
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:

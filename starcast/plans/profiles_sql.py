@@ -78,7 +78,7 @@ SELECT role, id, component,
   count(*) FILTER (role = 'item') OVER (PARTITION BY component) AS n_items
 FROM (SELECT DISTINCT role, id, component FROM {both_roles("spread")} WHERE is_final)"""
 
-OVERLAPPING_ITEMS = f"""
+APPROX_OVERLAPPING_ITEMS = f"""
 WITH {INPUTS},
 counted AS (SELECT *, count(*) OVER (PARTITION BY item_id) AS raters FROM train)
 SELECT a.item_id, b.item_id AS neighbor_id, count(*) AS n_corated,

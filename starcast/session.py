@@ -12,6 +12,11 @@ SETTINGS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides a hot key from
     # adaptive execution unless outsized blocks are recorded exactly.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Hash rather than sort a join's sides when every partition has measured below this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # Loops and micro-batches reuse more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

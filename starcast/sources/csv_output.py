@@ -45,9 +45,9 @@ def write_ratings(ratings: DataFrame, path: str) -> None:
 
 
 def read_written(spark: SparkSession, path: str, value: str) -> DataFrame:
-    """Read back a folder written here as ``user_id, item_id, <value>, file, position``.
+    """Read back a folder written here as ``user_id, item_id, <value>, file, place``.
 
-    ``position`` increases through each file.
+    ``place`` increases through each file.
     """
     reader = spark.read.schema(f"user_id string, item_id string, {value} double")
     return (
@@ -56,7 +56,7 @@ def read_written(spark: SparkSession, path: str, value: str) -> DataFrame:
         .select(
             "*",
             F.col("_metadata.file_name").alias("file"),
-            F.monotonically_increasing_id().alias("position"),
+            F.monotonically_increasing_id().alias("place"),
         )
     )
 

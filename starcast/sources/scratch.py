@@ -35,6 +35,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, in the session ``reader`` if given."""
+    if rows in _table_paths and reader is None:
+        return rows
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "table")
     # Without dictionaries a table is written faster, and its size on disk, by which Spark decides
