@@ -21,8 +21,8 @@ from starcast.sources.scratch import discard, enable_checkpoints, materialize
 
 VECTOR = ["role", "id", "n_ratings", "mean", "features"]
 
-ESTIMATOR_BLOCK_RATINGS = 5_000_000
-ESTIMATOR_MAX_IDS = 2**31 - 1
+ESTIMATOR_BLOCK_RATINGS = 2_000_000
+ESTIMATOR_MAX_RATINGS = 1_000_000_000
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,7 @@ def als_fit(ratings: DataFrame | RatingMatrix, settings: AlsSettings = DEFAULT_S
     to one task, so beyond those limits the same loss is minimized with popular ids sliced.
     """
     matrix = ratings if isinstance(ratings, RatingMatrix) else RatingMatrix.build(ratings)
-    fits = 0 < matrix.n_ids <= ESTIMATOR_MAX_IDS and matrix.most_ratings <= ESTIMATOR_BLOCK_RATINGS
+    fits = 0 < matrix.n_ratings <= ESTIMATOR_MAX_RATINGS and matrix.most_ratings <= ESTIMATOR_BLOCK_RATINGS
     users, items = (_fit_with_estimator if fits else _fit_in_slices)(matrix, settings)
     return decoded_model(matrix, users, items, settings)
 

@@ -6,9 +6,11 @@ See Koren, "Factorization Meets the Neighborhood", KDD 2008, section 2.1.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.fallbacks import DEFAULT_STARS, with_entities
 from starcast.operators.joins import lookup
 from starcast.operators.matrix import RatingMatrix
-from starcast.sources.scratch import discard, materialize_and_measure
+from starcast.operators.ratings import ROLES
+from starcast.sources.scratch import discard, materialize, materialize_and_measure
 
 
 def adjusted_means(matrix: RatingMatrix, damping: float = 5.0, tolerance: float = 2e-4) -> DataFrame:
@@ -21,7 +23,7 @@ def adjusted_means(matrix: RatingMatrix, damping: float = 5.0, tolerance: float
     The system is diagonally dominant by ``damping``, so no bias is off by more than the largest
     residual over ``damping``. Iteration stops once that proves every bias within ``tolerance``.
     """
-    mean = matrix.ratings.agg(F.avg("stars")).first()[0] or 0.0
+    mean = matrix.mean_stars
     ratings = matrix.ratings.withColumn("offset", F.col("stars") - mean)
     items = _item_biases(ratings, damping, tolerance)
     users = _user_biases(lookup(ratings, items, "item_id"), F.col("offset") - F.col("bias"), damping)
@@ -29,6 +31,14 @@ def adjusted_means(matrix: RatingMatrix, damping: float = 5.0, tolerance: float
     return biases.select("role", "id", "n", (F.col("bias") + mean).alias("adjusted_mean"))
 
 
+def predict_from_biases(pairs: DataFrame, matrix: RatingMatrix, default: float = DEFAULT_STARS) -> DataFrame:
+    """Add ``prediction``: the overall mean plus both biases, where an unknown side has none."""
+    mean = F.lit(matrix.mean_stars if matrix.n_ratings else float(default))
+    known = with_entities(pairs, materialize(adjusted_means(matrix)), "adjusted_mean")
+    user, item = (F.coalesce(f"{role}_adjusted_mean", mean) for role in ROLES)
+    return known.select(*pairs.columns, (user + item - mean).alias("prediction"))
+
+
 def _user_biases(ratings: DataFrame, value: Column, damping: float) -> DataFrame:
     return ratings.groupBy("user_id").agg((F.sum(value) / (F.count("*") + damping)).alias("bias"))
 

@@ -7,7 +7,8 @@ A user with ``d`` ratings has about ``d * d / 2`` of them, and there are two way
 * :func:`probe` starts from given item pairs, walks the raters of the less rated item and looks up
   their rating of the other. Its cost does not depend on how busy those raters are.
 
-Callers pair up ordinary users and, when busy users would dominate the work, probe for those.
+Callers pair up ordinary users. When busy users would dominate the work, they take whichever way
+is cheaper for those.
 Apart from :func:`co_raters`, everything here works on the coded ids of a matrix.
 """
 
@@ -77,6 +78,13 @@ def probe(sized_pairs: DataFrame, walked: DataFrame, ratings: DataFrame) -> Data
     return in_id_order(lookup(raters, others, ["user_id", "neighbor_id"], "inner"))
 
 
+def probe_cost(sized_pairs: DataFrame, walked: DataFrame) -> float:
+    """How many ratings :func:`probe` would walk."""
+    rarer_first = _swapped(sized_pairs, ~is_rarer_first())
+    raters = lookup(rarer_first, walked.groupBy("item_id").count(), "item_id")
+    return raters.agg(F.sum(F.col("count").cast("double"))).first()[0] or 0.0
+
+
 def moments(co_ratings: DataFrame, *groups: str) -> DataFrame:
     """Sum co-ratings per item pair into what ``raw_weight`` reads. Unread sums cost nothing."""
     terms = moment_terms("stars", "neighbor_stars")
@@ -86,11 +94,10 @@ def moments(co_ratings: DataFrame, *groups: str) -> DataFrame:
     )
 
 
-def add_moments(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Combine two :func:`moments` tables that were made from different users."""
+def summed_moments(parts: DataFrame) -> DataFrame:
+    """Combine rows of :func:`moments` that were made from different users."""
     sums = (F.sum(name).alias(name) for name in MOMENTS)
-    both = first.unionByName(second).groupBy(SIZED_PAIR)
-    return both.agg(*sums, *_last_rater("last_rater", "last_a", "last_b"))
+    return parts.groupBy(SIZED_PAIR).agg(*sums, *_last_rater("last_rater", "last_a", "last_b"))
 
 
 def is_rarer_first() -> Column:

@@ -38,11 +38,12 @@ class _Blocks:
 
     problems: DataFrame
     routes: DataFrame
-    count: int
+    tasks: int
 
     @classmethod
     def pack(cls, ratings: DataFrame, n_ratings: int, *keys: str) -> "_Blocks":
-        count = task_count(ratings.sparkSession, n_ratings, RATINGS_PER_BLOCK)
+        tasks = task_count(ratings.sparkSession, n_ratings, RATINGS_PER_BLOCK)
+        count = max(tasks, n_ratings // RATINGS_PER_BLOCK)
         placed = ratings.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int"))
         entries = F.sort_array(F.collect_list(F.struct("other_id", "stars"))).alias("entries")
         problems = materialize(
@@ -51,7 +52,7 @@ class _Blocks:
             .select("block", "id", F.col("entries.other_id").alias("other_ids"), "entries.stars")
         )
         routes = problems.select("block", F.explode("other_ids").alias("id")).groupBy("id")
-        return cls(problems, materialize(routes.agg(F.collect_set("block").alias("blocks"))), count)
+        return cls(problems, materialize(routes.agg(F.collect_set("block").alias("blocks"))), tasks)
 
     def apply(self, others: DataFrame, function: Callable[..., pa.Table], columns: str) -> DataFrame:
         """Call ``function(problems, vectors)`` per block. A vector travels to a block only once."""
@@ -59,7 +60,7 @@ class _Blocks:
             F.explode("blocks").alias("block"), "id", F.col("features").cast("array<float>")
         )
         problems, vectors = (
-            side.repartitionById(self.count, "block").groupBy("block")
+            side.repartitionById(self.tasks, "block").groupBy("block")
             for side in (self.problems, vectors)
         )
         return problems.cogroup(vectors).applyInArrow(function, _after_id(others, columns))

@@ -38,7 +38,7 @@ class RatingMatrix:
     ratings: DataFrame
     entities: DataFrame
     n_ratings: int
-    n_ids: int
+    mean_stars: float
     most_ratings: int
     ordinary_cost: float
     busy_cost: float
@@ -52,16 +52,16 @@ class RatingMatrix:
             "user_code AS user_id", "item_code AS item_id", "stars", "user_n", "item_n", "item_mean", *keep
         )
         cost = F.col("user_n").cast("double")
-        coded, sizes = materialize_and_measure(
+        coded, figures = materialize_and_measure(
             coded,
             n_ratings=F.count("*"),
-            n_ids=F.max(F.greatest(*PAIR)),
+            mean_stars=F.avg("stars"),
             most_ratings=F.max(F.greatest("user_n", "item_n")),
             ordinary_cost=F.sum(F.when(~is_busy(), cost)),
             busy_cost=F.sum(F.when(is_busy(), cost)),
         )
         discard(plain)
-        return cls(coded, entities, **{name: size or 0 for name, size in sizes.items()})
+        return cls(coded, entities, **{name: figure or 0 for name, figure in figures.items()})
 
     @property
     def cost(self) -> float:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starcast.functions.weights import raw_weight, settled
 from starcast.operators.co_ratings import (
     ITEM_PAIR,
-    add_moments,
     all_co_ratings,
     as_neighbor,
     distinct_sized_pairs,
@@ -18,6 +17,8 @@ from starcast.operators.co_ratings import (
     moments,
     pair_up,
     probe,
+    probe_cost,
+    summed_moments,
 )
 from starcast.operators.joins import fan_out_join, lookup
 from starcast.operators.matrix import RatingMatrix, is_busy
@@ -57,7 +58,7 @@ class PairWeigher:
 
     def precomputed(self) -> "PairWeigher":
         """Do the self-join now, once, so that many small sets of pairs can be weighed by scans."""
-        return replace(self, _stored_moments=materialize(self._paired_moments()))
+        return replace(self, _stored_moments=materialize(self._bulk_moments()))
 
     def weigh(self, pairs: DataFrame, targets: DataFrame | None = None, **modes: str) -> DataFrame:
         """Add ``n_corated`` and the :func:`with_weights` columns to rows of ``item_id, neighbor_id``.
@@ -66,23 +67,33 @@ class PairWeigher:
         ``targets``, a table with every ``item_id`` of the pairs, spares the work on other items.
         """
         stored = self._stored_moments
-        found = self._paired_moments(targets) if stored is None else stored
+        found = self._bulk_moments(targets) if stored is None else stored
         if self.matrix.is_lopsided or stored is not None:
             needed = distinct_sized_pairs(pairs, self.matrix)
-            found = found.join(needed, ITEM_PAIR, "left_semi")
             if self.matrix.is_lopsided:
-                busy = self.matrix.ratings.where(is_busy())
-                found = add_moments(found, moments(probe(needed, self._sample(busy), busy)))
+                found = found.unionByName(self._busy_moments(needed, targets))
+            found = summed_moments(found.join(needed, ITEM_PAIR, "left_semi"))
 
         if self.max_raters:
             rate = self._sample_rate(F.least("item_n", "neighbor_n"))
             found = found.withColumns({name: F.col(name) * rate for name in ("item_n", "neighbor_n")})
         return look_up_pairs(pairs, with_weights(found, **modes), ["n_corated", *modes])
 
-    def _paired_moments(self, targets: DataFrame | None = None) -> DataFrame:
-        ratings, cost = essentials(self.matrix.ratings), self.matrix.cost
+    def _bulk_moments(self, targets: DataFrame | None = None) -> DataFrame:
+        """The moments from all users, or from the ordinary ones if the busy ones dominate."""
         if self.matrix.is_lopsided:
-            ratings, cost = ratings.where(~is_busy()), self.matrix.ordinary_cost
+            return self._paired(self.matrix.ratings.where(~is_busy()), self.matrix.ordinary_cost, targets)
+        return self._paired(self.matrix.ratings, self.matrix.cost, targets)
+
+    def _busy_moments(self, needed: DataFrame, targets: DataFrame | None) -> DataFrame:
+        """The busy users' moments of at least the ``needed`` pairs, by the cheaper way."""
+        busy = self.matrix.ratings.where(is_busy())
+        if probe_cost(needed, self._sample(busy)) < self.matrix.busy_cost:
+            return moments(probe(needed, self._sample(busy), busy))
+        return self._paired(busy, self.matrix.busy_cost, targets)
+
+    def _paired(self, ratings: DataFrame, cost: float, targets: DataFrame | None) -> DataFrame:
+        ratings = essentials(ratings)
         if targets is None:
             ratings = ratings.withColumn("wanted", F.lit(True))
         else:

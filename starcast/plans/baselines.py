@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.validity import has_ids
-from starcast.operators import evaluation, fallbacks, timeline
+from starcast.operators import biases, evaluation, fallbacks, timeline
 from starcast.operators.ratings import PAIR, distinct_pairs
-from starcast.plans.inputs import held_out_rows, train_ratings
+from starcast.plans.inputs import held_out_rows, train_matrix, train_ratings
 from starcast.sources.tables import read_table
 
 ERROR_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
@@ -49,6 +49,16 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_quantiles(scored_rows(spark, data_dir), ERROR_QUANTILES)
 
 
+def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Means that separate an item's quality from its raters' generosity, and the reverse."""
+    return biases.adjusted_means(train_matrix(spark, data_dir))
+
+
+def predict_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test row predicted as the overall mean plus its user's and its item's bias."""
+    return biases.predict_from_biases(held_out_rows(spark, data_dir), train_matrix(spark, data_dir))
+
+
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well averages over all earlier months predict each month's first reviews."""
     return timeline.monthly_backtest(read_table(spark, data_dir, "reviews"))

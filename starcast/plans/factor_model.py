@@ -1,23 +1,21 @@
 """The factor model: training, scoring, top lists, tuning, and comparison with the other predictors."""
 
-from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.validity import has_ids
-from starcast.jobs.saved_models import load_model, save_model
+from starcast.jobs.saved_models import load_model, save_blend, save_model
 from starcast.jobs.training import ModelRegistry, train_with_trace
 from starcast.operators import als, evaluation, factor_lists, fallbacks, model_selection
 from starcast.operators.ratings import PAIR, distinct_pairs, latest_updates, overlay_updates
 from starcast.plans.inputs import held_out_rows, train_ratings, train_rows, work_folder
 from starcast.sources.scratch import materialize, materialize_and_measure
-from starcast.sources.store import Store
 from starcast.sources.tables import read_table
 
 SEARCH_GRID = [als.AlsSettings(rank=rank, reg=reg) for rank in (10, 20) for reg in (0.1, 0.3, 0.5)]
-APPROXIMATE_CELLS = 8
+APPROXIMATE_CELLS = 16
 
 _FACTOR = ["role", "id", "n_ratings", "features"]
 
@@ -122,12 +120,17 @@ def als_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_lists.nearest_items(_model(spark, data_dir))
 
 
+def approx_als_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists with a bounded search per item; an exact search by cosine can skip little."""
+    return factor_lists.nearest_items(_model(spark, data_dir), max_cells=APPROXIMATE_CELLS)
+
+
 def blend_als_item_cf(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every test row predicted by a blend of both models, learned within train and saved."""
     ratings = materialize(train_ratings(spark, data_dir).select(*PAIR, "stars"))
     blend = model_selection.fit_blend(ratings)
-    with Store(spark, work_folder(spark, work_dir)).commit(blend=asdict(blend)):
-        both = model_selection.predict_with_both(held_out_rows(spark, data_dir), ratings)
+    save_blend(spark, blend, work_folder(spark, work_dir))
+    both = model_selection.predict_with_both(held_out_rows(spark, data_dir), ratings)
     return both.select(
         "seq", "stars", "cf_prediction", "als_prediction", blend.prediction().alias("prediction")
     )

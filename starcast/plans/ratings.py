@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.jobs import preparation
-from starcast.operators import biases, ids, means, subsets
+from starcast.operators import ids, means, subsets
 from starcast.operators.ratings import PAIR
-from starcast.plans.inputs import (
-    held_out_rows,
-    review_ratings,
-    train_matrix,
-    train_ratings,
-    train_rows,
-    work_folder,
-)
+from starcast.plans.inputs import held_out_rows, review_ratings, train_ratings, train_rows, work_folder
 from starcast.sources.scratch import materialize
 
 
@@ -32,11 +25,6 @@ def item_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.item_means(train_ratings(spark, data_dir))
 
 
-def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Means that separate an item's quality from its raters' generosity, and the reverse."""
-    return biases.adjusted_means(train_matrix(spark, data_dir))
-
-
 def known_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and items that train knows."""
     return means.known_entities(train_rows(spark, data_dir))

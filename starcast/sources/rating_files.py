@@ -82,8 +82,7 @@ def check_lines(text: DataFrame, root: str, spark: SparkSession) -> DataFrame:
         ),
         spark,
     )
-    # One row per input split: no more than Spark already holds in memory to plan the scan.
-    splits = F.broadcast(_split_offsets(parsed, uri_path(spark, root)))
+    splits = materialize(_split_offsets(parsed, uri_path(spark, root)))
     line_no = F.col("position") + F.col("offset")
     return parsed.join(splits, ["path", "split_start"]).select(
         "file_name",

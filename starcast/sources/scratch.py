@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from starcast.sources.filesystem import hadoop_path
 
 _lock = threading.Lock()
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -91,10 +91,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    application = (spark.sparkContext.applicationId, shared)
     with _lock:
         if application not in _application_folders:
-            folder = f"{shared_folder(spark)}/starcast-{uuid.uuid4().hex}"
+            folder = f"{shared}/starcast-{uuid.uuid4().hex}"
             fs, location = hadoop_path(spark, folder)
             fs.mkdirs(location)
             fs.deleteOnExit(location)

@@ -160,6 +160,11 @@ class Store(Snapshot):
         publish_text(self.spark, _manifest_path(self.root, commit.version), text)
         self._manifest = json.loads(text)
 
+    def note(self, **notes: Any) -> None:
+        """Publish a version that changes only ``notes``."""
+        with self.commit(**notes):
+            pass
+
 
 def _manifest_path(root: str, version: int) -> str:
     return f"{root}/_versions/{version:010d}.json"

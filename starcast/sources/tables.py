@@ -30,7 +30,8 @@ SCHEMAS = {
     "score_requests": REQUESTS,
 }
 
-BYTES_PER_BATCH = 16 * 2**30
+# Micro-batches are bounded in size, and no file is ignored for its age, as Spark would after a week.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 16 * 2**30, "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,5 +46,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         folder, file_name = posixpath.split(path)
         path = f"{folder}/{{{file_name}}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(path)

@@ -21,7 +21,7 @@ def start_stream(
     """Call ``merge(rows, commit)`` for each micro-batch, with exact copies in it removed.
 
     The query works through what has arrived and ends, or runs on at the interval ``every``.
-    Spark replays a batch that was cut short. Its number is committed together with its effects,
+    Spark replays a batch that was cut short. Its identity is committed together with its effects,
     so a replay is applied if the commit was lost and skipped if it was not.
 
     ``prepare`` replaces the removal of copies. It must return rows in the store's session, since
@@ -29,9 +29,11 @@ def start_stream(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.notes.get("batch_id", -1):
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        progress = {"query": query_id, "batch": batch_id}
+        if store.notes.get("progress") == progress:
             return
-        with scratch_scope(store.spark), store.commit(batch_id=batch_id) as commit:
+        with scratch_scope(store.spark), store.commit(progress=progress) as commit:
             rows = prepare(batch) if prepare else materialize(batch.distinct(), store.spark)
             merge(rows, commit)
 

@@ -16,7 +16,7 @@ from starcast.sources.rating_files import (
 )
 from starcast.sources.scratch import materialize
 from starcast.sources.store import Commit, Store, Table
-from starcast.sources.tables import BYTES_PER_BATCH, RATING
+from starcast.sources.tables import RATING, STREAM_OPTIONS
 from starcast.streaming.micro_batches import start_stream
 
 FILE_RATINGS = Table(
@@ -50,7 +50,7 @@ def ingest_folder(
         later = arrived.join(stored, PAIR, "left").where("stored_seq IS NULL OR seq > stored_seq")
         commit.merge(FILE_RATINGS, later.select(*PAIR, "stars", "seq.*"))
 
-    text = scan_text(spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH), folder)
+    text = scan_text(spark.readStream.options(**STREAM_OPTIONS), folder)
     return start_stream(
         text, Store(spark, path), merge, every, prepare=lambda batch: check_lines(batch, folder, spark)
     )

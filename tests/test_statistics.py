@@ -10,7 +10,7 @@ from starcast.operators.biases import adjusted_means
 from starcast.operators.components import rating_components
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.subsets import dense_core, split_ratings
-from starcast.plans import baselines, baselines_sql, profiles, ratings, ratings_sql
+from starcast.plans import baselines, baselines_sql, profiles, ratings_sql
 from starcast.plans.inputs_sql import USABLE
 from starcast.sources.tables import RATING
 from tests.comparing import sql_rows
@@ -79,10 +79,16 @@ def test_most_active_query_counts_repeated_pairs(spark, odd_dir):
 
 def test_biases_match_a_direct_solution(spark, odd_dir):
     exact = exact_adjusted_means([row[:3] for row in sql_rows(ratings_sql.LATEST_RATINGS, odd_dir)])
-    found = {row[:2]: row.adjusted_mean for row in ratings.bias_baseline(spark, odd_dir).collect()}
+    found = {row[:2]: row.adjusted_mean for row in baselines.bias_baseline(spark, odd_dir).collect()}
     assert found == pytest.approx(exact, abs=2e-4)
 
 
+def test_biases_predict_held_out_ratings_better_than_plain_means(spark, small_dir):
+    n, _, plain_rmse = sql_rows(baselines_sql.RMSE, small_dir)[0]
+    found = evaluation.rmse(baselines.predict_bias_baseline(spark, small_dir)).first()
+    assert found.n == n and found.rmse < plain_rmse
+
+
 def test_biases_converge_on_dense_towns_that_barely_touch(spark):
     low, high = (random_ratings(seed, 40, 40, 1_500, stars) for seed, stars in [(1, (1.0, 2.0)), (2, (5.0,))])
     far = [(f"far {user}", f"far {item}", stars) for user, item, stars in high]
@@ -115,7 +121,7 @@ def test_the_split_is_one_in_ten_and_a_salt_makes_it_independent(spark):
 @pytest.mark.parametrize(
     "query",
     [
-        ratings.bias_baseline,
+        baselines.bias_baseline,
         profiles.approx_most_active,
         profiles.approx_distinct_raters,
         baselines.approx_error_quantiles,

@@ -47,10 +47,9 @@ def test_tables_of_one_commit_appear_together_or_not_at_all(spark, tmp_path):
 
 def test_a_second_writer_cannot_overwrite_a_version(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
-    with first.commit(by="first"):
-        pass
-    with pytest.raises(FileExistsError), second.commit(by="second"):
-        pass
+    first.note(by="first")
+    with pytest.raises(FileExistsError):
+        second.note(by="second")
     assert Store(spark, str(tmp_path)).notes == {"by": "first"}
 
 
