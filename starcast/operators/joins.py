@@ -12,6 +12,7 @@ TILE_SIDE = 1_000
 ROWS_PER_TASK = 4_000_000
 MAX_TASKS = 200_000
 MAX_STRIPES = 10_000
+MAX_SALTED_KEYS = 10_000
 
 
 def task_count(spark: SparkSession, rows: float, rows_per_task: int = ROWS_PER_TASK) -> int:
@@ -23,13 +24,17 @@ def task_count(spark: SparkSession, rows: float, rows_per_task: int = ROWS_PER_T
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where a key may be very frequent, to a ``table`` with one row per key.
 
-    Spark broadcasts ``table`` if it measures small. Otherwise adaptive execution splits the hot
+    Spark broadcasts ``table`` if it measures small. Otherwise adaptive execution splits a hot
     key's partition, but only if both sides come straight from a shuffle and no later step relies
-    on the join's partitioning. Joining on a throwaway hash of the key as well guarantees both.
+    on the join's partitioning; joining on a throwaway hash of the key as well ensures both. In a
+    session where Spark could not see a hot key, the hot keys are counted and salted instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    rows, table = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, table))
-    return rows.join(table, ["_key_hash", *keys], how).drop("_key_hash")
+    if _spark_splits_hot_keys(rows.sparkSession):
+        rows, table = (side.withColumn("_salt", F.hash(*keys)) for side in (rows, table))
+    else:
+        rows, table = _salted(materialize(rows), table, keys)
+    return rows.join(table, ["_salt", *keys], how).drop("_salt")
 
 
 def stripes(size: Column, per_stripe: Column | int | None = None) -> Column:
@@ -88,10 +93,40 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
     def cut(size: Column, other_size: Column) -> Column:
         return stripes(size + 1, TILE_SIDE**2 / F.least(other_size + 1, F.lit(TILE_SIDE)))
 
-    grid = sizes.where(is_hot).select(
-        *keys, cut(n_left, n_right).alias("_rows"), cut(n_right, n_left).alias("_columns")
-    )
-    grid = materialize(grid)
-    counts = (F.coalesce(name, F.lit(1)) for name in ("_rows", "_columns"))
+    shape = {"_rows": cut(n_left, n_right), "_columns": cut(n_right, n_left)}
+    grid = materialize(sizes.where(is_hot).withColumns(shape).select(*keys, *shape))
+    counts = (F.coalesce(name, F.lit(1)) for name in shape)
     left, right = lookup(left, grid, keys), lookup(right, grid, keys)
-    return tiled_join(left, right, keys, *counts, rows).drop("_rows", "_columns")
+    return tiled_join(left, right, keys, *counts, rows).drop(*shape)
+
+
+def _spark_splits_hot_keys(spark: SparkSession) -> bool:
+    """Whether skew joins are on and shuffles record their block sizes rather than an average."""
+    setting = spark.conf.get
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    if any(setting(name).lower() != "true" for name in switches):
+        return False
+    if float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0:
+        return True
+    initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or setting("spark.sql.shuffle.partitions"))
+    return partitions <= int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+
+
+def _salted(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Deal each hot key's stored ``rows`` over several values of ``_salt``, and copy its entry to all.
+
+    Only the most frequent keys are salted, which bounds the broadcast. Any other key holds less
+    than ``1 / MAX_SALTED_KEYS`` of the rows and is joined as it is.
+    """
+    counts = rows.groupBy(keys).agg(F.count("*").alias("_size")).where(F.col("_size") > TILE_SIDE**2)
+    hottest = counts.orderBy(F.desc("_size")).limit(MAX_SALTED_KEYS)
+    hot = F.broadcast(materialize(hottest.withColumn("_size", stripes(F.col("_size"), TILE_SIDE**2))))
+    n_salts = F.coalesce("_size", F.lit(1))
+    # Row numbers of a file scan come out the same when a task is run again.
+    one_salt = F.pmod(F.hash(F.monotonically_increasing_id()), n_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return (
+        rows.join(hot, keys, "left").withColumn("_salt", one_salt).drop("_size"),
+        table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_size"),
+    )

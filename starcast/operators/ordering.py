@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import materialize, materialize_and_measure
 
 Order = Sequence[Column | str]
 
@@ -24,7 +24,7 @@ _ROW_BITS = 33
 
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, **terms: Column) -> DataFrame:
     """Add, for each of ``terms``, its sum over the group's rows up to and including this one."""
-    chunks = _chunked(rows, keys, order)
+    chunks, n_chunks = _chunked(rows, keys, order)
     earlier_chunks = (
         Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -42,7 +42,8 @@ def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, **terms: Co
         name: F.sum(term).over(so_far) + F.coalesce(F.col("_carried")[name], F.lit(0))
         for name, term in terms.items()
     }
-    return _with_carry(chunks, keys, totals, carried).withColumns(sums).drop("_chunk", "_carried")
+    joined = _with_carry(chunks, n_chunks, keys, totals, carried)
+    return joined.withColumns(sums).drop("_chunk", "_carried")
 
 
 def ranked(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "rank") -> DataFrame:
@@ -64,14 +65,14 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str
 ) -> DataFrame:
     """Add the value of ``column`` in the group's preceding row, by ascending ``order``."""
-    chunks = _chunked(rows, keys, order)
+    chunks, n_chunks = _chunked(rows, keys, order)
     ends = chunks.groupBy(*keys, "_chunk").agg(F.max_by(column, F.struct(*order)).alias(column))
     carried = F.lag(column).over(Window.partitionBy(*keys).orderBy("_chunk"))
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     previous = F.when(F.row_number().over(in_chunk) == 1, F.col("_carried")).otherwise(
         F.lag(column).over(in_chunk)
     )
-    joined = _with_carry(chunks, keys, ends, carried)
+    joined = _with_carry(chunks, n_chunks, keys, ends, carried)
     return joined.withColumn(name, previous).drop("_chunk", "_carried")
 
 
@@ -88,13 +89,17 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
     return rows.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
 
 
-def _chunked(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    by_range = rows.repartitionByRange(*keys, *order)
-    return materialize(by_range.withColumn("_chunk", F.spark_partition_id()))
+def _chunked(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, int]:
+    by_range = rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
+    chunks, measured = materialize_and_measure(by_range, last=F.max("_chunk"))
+    return chunks, (measured["last"] or 0) + 1
 
 
-def _with_carry(chunks: DataFrame, keys: Sequence[str], summaries: DataFrame, carried: Column):
+def _with_carry(
+    chunks: DataFrame, n_chunks: int, keys: Sequence[str], summaries: DataFrame, carried: Column
+) -> DataFrame:
+    """The chunks, one to a task, with ``carried`` as evaluated over the per-chunk ``summaries``."""
     carry = summaries.select(*keys, "_chunk", carried.alias("_carried"))
     carry = carry.where(F.col("_carried").isNotNull())
-    joined = chunks.join(F.broadcast(carry), [*keys, "_chunk"], "left")
+    joined = chunks.repartitionById(n_chunks, "_chunk").join(F.broadcast(carry), [*keys, "_chunk"], "left")
     return joined.select(*chunks.columns, "_carried")

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
 from starcast.operators.ordering import ranked
-from starcast.operators.ratings import ROLES, by_role, of_role
+from starcast.operators.ratings import PAIR, ROLES, by_role, of_role
 from starcast.sources.scratch import discard, materialize, materialize_and_measure
 
+BROADCAST_BYTES = 16 * 2**20
+
+_ROW_OVERHEAD_BYTES = 32
 _HASH_DIGITS = 8
 
 
@@ -37,20 +40,39 @@ def _among_most_active(ratings: DataFrame, places: Column) -> DataFrame:
 def dense_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
     """The largest subset in which every user and every item has at least ``min_ratings``.
 
-    Users and items below the mark are peeled off in turn until a pass removes nothing.
+    Users and items below the mark are peeled off in turn until none is left. Only the counts are
+    rewritten: each turn finds the ratings of those just peeled and takes them off the other
+    side's counts, so the long tail of small turns costs a scan each and no large shuffle.
     """
-    core, size = materialize_and_measure(ratings, rows=F.count("*"))
-    while True:
-        kept = core
-        for role in ROLES:
-            key = f"{role}_id"
-            weak = kept.groupBy(key).count().where(F.col("count") < min_ratings)
-            kept = lookup(kept, weak.select(key), key, "left_anti")
-        kept, kept_size = materialize_and_measure(kept.select(ratings.columns), rows=F.count("*"))
-        discard(core)
-        if kept_size == size:
-            return kept
-        core, size = kept, kept_size
+    ratings = materialize(ratings)
+    is_weak = F.col("n") < min_ratings
+    # Per id column: the rating counts, and the size of the weak ids that have yet to be peeled.
+    counts, weak_bytes = {}, {}
+
+    def keep_counts(key: str, table: DataFrame) -> None:
+        size = F.sum(F.when(is_weak, F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES))
+        counts[key], measured = materialize_and_measure(table, size=size)
+        weak_bytes[key] = measured["size"] or 0
+
+    for key in PAIR:
+        keep_counts(key, ratings.groupBy(key).agg(F.count("*").alias("n")))
+    while any(weak_bytes.values()):
+        key, other = sorted(PAIR, key=weak_bytes.get, reverse=True)
+        weak = counts[key].where(is_weak).select(key)
+        if weak_bytes[key] <= BROADCAST_BYTES:
+            weak = F.broadcast(weak)
+        losses = lookup(ratings.select(PAIR), weak, key, "left_semi").groupBy(other).count()
+        stale = counts[other]
+        unpeeled = stale if weak_bytes[other] else stale.where(~is_weak)
+        lowered = unpeeled.join(losses, other, "left").selectExpr(other, "n - zeroifnull(count) AS n")
+        keep_counts(other, lowered)
+        discard(stale)
+        weak_bytes[key] = 0
+
+    core = ratings
+    for key in PAIR:
+        core = lookup(core, counts[key].where(~is_weak), key, "left_semi")
+    return core.select(ratings.columns)
 
 
 def split_ratings(ratings: DataFrame, test_fraction: float = 0.1, salt: str = "") -> DataFrame:

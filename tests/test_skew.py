@@ -46,6 +46,16 @@ def test_lookup_lets_spark_split_a_hot_key_even_between_aggregates(spark, sql_se
     assert "skew=true" in regrouped(lookup(rows, sizes, "key"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_lookup_salts_hot_keys_itself_without_adaptive_execution(skewed, sql_settings, low_limits, how):
+    sql_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = skewed.select("key")
+    sizes = skewed.where("key % 2 = 1" if how == "left_anti" else "key % 2 = 0").groupBy("key").count()
+    joined = lookup(rows, sizes, "key", how)
+    assert sorted(joined.collect()) == sorted(rows.join(sizes, "key", how).collect())
+    assert largest_share(joined) < 0.25
+
+
 def test_fan_out_join_tiles_a_hot_key_without_losing_a_match(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "TILE_SIDE", 30)
     monkeypatch.setattr(joins, "task_count", lambda *_: 12)
@@ -66,9 +76,8 @@ def test_running_values_cross_chunk_boundaries(skewed, many_partitions):
     assert sorted(found.collect()) == expected
 
 
-def test_ranking_spreads_a_hot_group(skewed, many_partitions, sql_settings):
-    sql_settings({"spark.sql.shuffle.partitions": "32"})
-    assert largest_share(ranked(skewed, ["key"], ["id"]).where("rank > 0")) < 0.25
+def test_ranking_spreads_a_hot_group_evenly(skewed, many_partitions):
+    assert largest_share(ranked(skewed, ["key"], ["id"]).where("rank > 0")) < 0.16
 
 
 def test_numbering_is_dense_across_partitions(skewed, many_partitions):
