@@ -16,8 +16,8 @@ from starcast.operators.neighbors import NEIGHBORS
 from starcast.operators.ratings import distinct_pairs, latest_ratings
 from starcast.session import build_session
 from starcast.sources.rating_files import MalformedLineError, read_ratings
-from starcast.sources.store import Store
 from starcast.sources.tables import REVIEWS
+from starcast.store import Store
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -15,8 +15,8 @@ from starcast.sources.rating_files import (
     rejected_lines,
     require_well_formed,
 )
-from starcast.sources.store import Store, Table
 from starcast.sources.tables import RATING
+from starcast.store import Store, Table
 
 INGESTED = Table("ratings", f"dataset string, file_name string, line_no bigint, {RATING}")
 REJECTED = Table("rejected", f"dataset string, {REJECTED_LINE}")

@@ -7,11 +7,10 @@ from starcast.jobs.maintenance import RATINGS, MaintainedRatings
 from starcast.jobs.saved_models import VECTORS, put_model, stored_model
 from starcast.operators.als import DEFAULT_SETTINGS, VECTOR, AlsSettings, FactorModel, als_fit
 from starcast.operators.changes import moved_ratings
-from starcast.operators.joins import lookup
 from starcast.operators.least_squares import RidgeProblems, random_features
-from starcast.operators.ratings import PAIR
+from starcast.operators.ratings import PAIR, by_role
 from starcast.sources.scratch import materialize
-from starcast.sources.store import Commit
+from starcast.store import Commit
 
 
 class MaintainedFactors(MaintainedRatings):
@@ -40,28 +39,29 @@ class MaintainedFactors(MaintainedRatings):
         average = (F.avg(F.col("features")[n]) for n in range(self._settings.rank))
         commit.notes["average_item"] = list(model.side("item").agg(*average).first())
 
-    def _propagate(self, commit: Commit, changes: DataFrame, before: DataFrame) -> None:
-        model, changes, ratings = stored_model(commit), moved_ratings(changes), commit.read(RATINGS)
-        settings, average = model.settings, commit.notes["average_item"]
-        old_users, old_items = (model.side(role).select("id", "features") for role in ("user", "item"))
+    def _propagate(self, commit: Commit, changes: DataFrame) -> None:
+        settings, average = stored_model(commit).settings, commit.notes["average_item"]
+        changes = moved_ratings(changes)
 
+        histories = materialize(commit.read_for(RATINGS, changes, "user_id").select(*PAIR, "stars"))
         start = F.lit(average) if any(average) else random_features("id", settings.rank, settings.seed)
-        new_items = changes.select(F.col("item_id").alias("id")).distinct()
-        new_items = new_items.join(old_items, "id", "left_anti").withColumn("features", start)
-        users = _solved("user", changes, ratings, old_items.union(new_items), settings)
-
-        all_users = old_users.join(users, "id", "left_anti").union(users.select("id", "features"))
-        items = _solved("item", changes, ratings, all_users, settings)
-        commit.merge(VECTORS, users.union(items))
-
-
-def _solved(
-    role: str, changes: DataFrame, ratings: DataFrame, others: DataFrame, settings: AlsSettings
-) -> DataFrame:
-    """New ``VECTOR`` rows for the ids of ``role`` that have a change."""
-    key = f"{role}_id"
-    touched = materialize(changes.select(key).distinct())
-    theirs = materialize(lookup(ratings.select(*PAIR, "stars"), touched, key, "left_semi"))
-    solved = RidgeProblems.build(theirs, role).solve(others, settings.rank, settings.reg)
-    means = theirs.groupBy(F.col(key).alias("id")).agg(F.avg("stars").alias("mean"))
+        items = _stored(commit, "item", histories).withColumn("features", F.coalesce("features", start))
+        new_users = _solved("user", histories, items, settings)
+
+        audiences = materialize(commit.read_for(RATINGS, changes, "item_id").select(*PAIR, "stars"))
+        users = _stored(commit, "user", audiences).join(new_users, "id", "left_anti")
+        new_items = _solved("item", audiences, users.union(new_users.select(users.columns)), settings)
+        commit.merge(VECTORS, new_users.union(new_items))
+
+
+def _stored(commit: Commit, role: str, ratings: DataFrame) -> DataFrame:
+    """``id, features`` for each id of ``role`` in ``ratings``, with a null where it has no vector."""
+    ids = by_role(ratings).where(F.col("role") == role).distinct()
+    return ids.join(commit.read_for(VECTORS, ids), ["role", "id"], "left").select("id", "features")
+
+
+def _solved(role: str, ratings: DataFrame, others: DataFrame, settings: AlsSettings) -> DataFrame:
+    """New ``VECTOR`` rows for the ids of ``role``, given all their ratings."""
+    solved = RidgeProblems.build(ratings, role).solve(others, settings.rank, settings.reg)
+    means = ratings.groupBy(F.col(f"{role}_id").alias("id")).agg(F.avg("stars").alias("mean"))
     return materialize(solved.join(means, "id").withColumn("role", F.lit(role)).select(VECTOR))

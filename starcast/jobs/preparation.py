@@ -8,7 +8,7 @@ from starcast.operators.ratings import PAIR, latest_ratings
 from starcast.operators.subsets import ratings_subset, split_ratings
 from starcast.sources.csv_output import read_written, write_ratings
 from starcast.sources.scratch import materialize
-from starcast.sources.store import Store, Table
+from starcast.store import Store, Table
 
 SUBSET_SIZE = 30_000
 

@@ -19,7 +19,7 @@ from starcast.operators.ratings import PAIR, latest_ratings
 from starcast.sources.csv_output import write_predictions
 from starcast.sources.rating_files import accepted_lines, rejected_lines
 from starcast.sources.scratch import materialize
-from starcast.sources.store import Store, Table
+from starcast.store import Store, Table
 
 PREDICTIONS = "predictions"
 REPORT = Table("report", "bucket int, label string, n bigint, n_test bigint, mse double, rmse double")

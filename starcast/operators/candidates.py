@@ -6,11 +6,11 @@ and :func:`shortlist` finds the few that can matter without changing any result.
 Requests are those of ``RatingMatrix.requests``, and all ids are coded.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.co_ratings import as_neighbor
-from starcast.operators.joins import fan_out_join, lookup
+from starcast.operators.joins import fan_out_join, lookup, rows_for
 from starcast.operators.matrix import RatingMatrix, is_busy
 from starcast.operators.ordering import ranked
 from starcast.operators.ratings import PAIR
@@ -23,8 +23,7 @@ _RUN_LENGTH = 32
 
 def whole_histories(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
     """Every distinct request with every rating of its user, as ``CANDIDATE`` rows."""
-    history = as_neighbor(matrix.ratings.select(*PAIR, "stars"))
-    return fan_out_join(requests.select(PAIR), history, "user_id").select(CANDIDATE)
+    return fan_out_join(requests.select(PAIR), _histories(requests, matrix), "user_id").select(CANDIDATE)
 
 
 def shortlist(requests: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
@@ -32,17 +31,23 @@ def shortlist(requests: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
     if not matrix.is_lopsided:
         return whole_histories(requests, matrix)
     from_target = materialize(_cheaper_from_target(requests, matrix))
-    linked = materialize(_linked_by_others(from_target, matrix))
+    linked = materialize(_linked_by_others(from_target, matrix).select(CANDIDATE))
     pruned = linked.union(_first_of_each_kind(from_target, linked, matrix, k)).distinct()
     ordinary = whole_histories(requests.join(from_target, PAIR, "left_anti"), matrix)
     return materialize(ordinary.union(pruned))
 
 
+def _histories(requests: DataFrame, matrix: RatingMatrix, *columns: Column) -> DataFrame:
+    return as_neighbor(rows_for(matrix.ratings, requests, "user_id").select(*PAIR, "stars", *columns))
+
+
 def _cheaper_from_target(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
     """Busy users' requests where the target's other raters have fewer ratings than the user."""
-    reach = matrix.ratings.groupBy("item_id").agg(F.sum("user_n").alias("reach"))
-    own = matrix.ratings.where(is_busy()).select(*PAIR, F.col("user_n").alias("own_reach"))
-    sized = lookup(requests.where(is_busy()), reach, "item_id").join(own, PAIR, "left")
+    busy = requests.where(is_busy())
+    raters = rows_for(matrix.ratings, busy, "item_id")
+    reach = raters.groupBy("item_id").agg(F.sum("user_n").alias("reach"))
+    own = raters.where(is_busy()).select(*PAIR, F.col("user_n").alias("own_reach"))
+    sized = lookup(busy, reach, "item_id").join(own, PAIR, "left")
     others = F.zeroifnull("reach") - F.zeroifnull("own_reach")
     return sized.where(others < F.col("user_n")).select(PAIR)
 
@@ -50,10 +55,11 @@ def _cheaper_from_target(requests: DataFrame, matrix: RatingMatrix) -> DataFrame
 def _linked_by_others(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
     """The user's items that someone else has rated together with the target."""
     rated = matrix.ratings.select(F.col("user_id").alias("rater_id"), "item_id")
-    raters = materialize(fan_out_join(requests, rated, "item_id").where("rater_id != user_id"))
-    reached = fan_out_join(raters, as_neighbor(rated), "rater_id").drop("rater_id").distinct()
-    history = as_neighbor(matrix.ratings.where(is_busy()).select(*PAIR, "stars"))
-    return lookup(reached, history, ["user_id", "neighbor_id"], "inner").select(CANDIDATE)
+    raters = fan_out_join(requests, rows_for(rated, requests, "item_id"), "item_id")
+    raters = materialize(raters.where("rater_id != user_id"))
+    reached = fan_out_join(raters, as_neighbor(rows_for(rated, raters, "rater_id")), "rater_id")
+    reached = reached.drop("rater_id").distinct()
+    return lookup(reached, _histories(requests, matrix), ["user_id", "neighbor_id"], "inner")
 
 
 def _first_of_each_kind(
@@ -66,7 +72,7 @@ def _first_of_each_kind(
     smaller id, so only each kind's first ``k`` items besides the ``linked`` ones can be chosen.
     """
     kind = F.when(F.col("item_n") > 1, F.signum("stars")).otherwise(0).cast("int")
-    history = as_neighbor(matrix.ratings.where(is_busy()).select(*PAIR, "stars", kind.alias("kind")))
+    history = _histories(requests, matrix, kind.alias("kind"))
     runs = ranked(history, ["user_id", "kind"], ["neighbor_id"]).withColumn(
         "run", F.ceil(F.col("rank") / _RUN_LENGTH)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import lookup
+from starcast.operators.joins import lookup, rows_for
 from starcast.operators.ordering import numbered, ranked
 from starcast.operators.ratings import ROLES, by_role, of_role
 
@@ -34,10 +34,10 @@ def id_dictionary(train: DataFrame, test: DataFrame | None = None, shared: bool
 def new_codes(dictionary: DataFrame, rows: DataFrame, order: str) -> DataFrame:
     """``role, id, code`` for the ids of ``rows`` that ``dictionary`` lacks, continuing its codes."""
     firsts = by_role(rows, order).groupBy("role", "id").agg(F.min(order).alias(order))
-    unseen = firsts.join(dictionary, ["role", "id"], "left_anti")
+    unseen = firsts.join(rows_for(dictionary, firsts, ["role", "id"]), ["role", "id"], "left_anti")
     taken = dictionary.groupBy("role").agg(F.count("*").alias("taken"))
-    numbered = ranked(unseen, ["role"], [order, "id"]).join(F.broadcast(taken), "role", "left")
-    return numbered.select("role", "id", (F.zeroifnull("taken") + F.col("rank") - 1).alias("code"))
+    in_order = ranked(unseen, ["role"], [order, "id"]).join(F.broadcast(taken), "role", "left")
+    return in_order.select("role", "id", (F.zeroifnull("taken") + F.col("rank") - 1).alias("code"))
 
 
 def encode_ids(rows: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -37,6 +37,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table, ["_salt", *keys], how).drop("_salt")
 
 
+def rows_for(table: DataFrame, few: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The part of a large ``table`` whose keys occur in ``few``.
+
+    Most joins from a few rows would shuffle the whole table. This semi-join only scans it while
+    ``few`` measures small, and the join that follows then moves just the matches.
+    """
+    return lookup(table, few.select(on).distinct(), on, "left_semi").select(table.columns)
+
+
 def stripes(size: Column, per_stripe: Column | int | None = None) -> Column:
     """Into how many stripes to cut one side of a key that has ``size`` rows there."""
     per_stripe = TILE_SIDE if per_stripe is None else per_stripe

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import lookup
+from starcast.operators.joins import lookup, rows_for
 from starcast.operators.ordering import ranked
 from starcast.operators.ratings import OTHER_ROLE, PAIR, by_role
+from starcast.sources.scratch import materialize
 
 PAGE_SIZE = 1_000
 
@@ -30,6 +31,11 @@ def known_entities(ratings: DataFrame) -> DataFrame:
     return by_role(ratings).distinct()
 
 
+def entities_for(entities: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The part of a large ``role, id`` table that a small batch of ``pairs`` can need."""
+    return materialize(rows_for(entities, by_role(pairs), ["role", "id"]))
+
+
 def user_histories(ratings: DataFrame) -> DataFrame:
     """One row per user: ``item_ids`` ascending, ``item_stars`` alongside, and ``n_items``.
 

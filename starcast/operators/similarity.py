@@ -20,7 +20,7 @@ from starcast.operators.co_ratings import (
     probe_cost,
     summed_moments,
 )
-from starcast.operators.joins import fan_out_join, lookup
+from starcast.operators.joins import fan_out_join, lookup, rows_for
 from starcast.operators.matrix import RatingMatrix, is_busy
 from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import PAIR
@@ -87,7 +87,8 @@ class PairWeigher:
 
     def _busy_moments(self, needed: DataFrame, targets: DataFrame | None) -> DataFrame:
         """The busy users' moments of at least the ``needed`` pairs, by the cheaper way."""
-        busy = self.matrix.ratings.where(is_busy())
+        items = needed.select(F.explode(F.array(*ITEM_PAIR)).alias("item_id"))
+        busy = materialize(rows_for(self.matrix.ratings.where(is_busy()), items, "item_id"))
         if probe_cost(needed, self._sample(busy)) < self.matrix.busy_cost:
             return moments(probe(needed, self._sample(busy), busy))
         return self._paired(busy, self.matrix.busy_cost, targets)

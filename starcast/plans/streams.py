@@ -9,8 +9,8 @@ from starcast.jobs.maintenance import MaintainedMeans, MaintainedRatings
 from starcast.jobs.online_factors import MaintainedFactors
 from starcast.plans.files import restored_files
 from starcast.plans.inputs import train_ratings, train_rows, work_folder
-from starcast.sources.store import Store
 from starcast.sources.tables import stream_table
+from starcast.store import Store
 from starcast.streaming import monitoring, ratings, scoring
 
 

@@ -1 +1 @@
-"""Reading and writing: input tables, rating files, scratch tables and published results."""
+"""Reading and writing: input tables, rating and prediction files, and scratch tables."""

@@ -16,7 +16,7 @@ expired by whoever owns the location.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.operators.joins import lookup, rows_for
 from starcast.sources.filesystem import is_file, publish_text, read_text
 
 MAX_LAYERS = 8
@@ -67,6 +68,14 @@ class Snapshot:
         """The current rows of ``table``; none if it was never written."""
         return self._overlay(table, self._layers(table.name))
 
+    def read_for(self, table: Table, few: DataFrame, *on: str) -> DataFrame:
+        """The current rows that share their key, or its columns ``on``, with a row of ``few``.
+
+        Each layer is narrowed before the layers are combined, so a small batch costs only a scan.
+        """
+        keys = list(on or table.key)
+        return self._overlay(table, self._layers(table.name), lambda rows: rows_for(rows, few, keys))
+
     def folder(self, name: str) -> str:
         """Where the current files of an output written with :meth:`Commit.new_folder` are."""
         if not self._layers(name):
@@ -81,9 +90,16 @@ class Snapshot:
     def _layers(self, name: str) -> list[dict[str, Any]]:
         return self._manifest["outputs"].get(name, [])
 
-    def _overlay(self, table: Table, layers: list[dict[str, Any]]) -> DataFrame:
+    def _overlay(
+        self,
+        table: Table,
+        layers: list[dict[str, Any]],
+        narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        def scan(*paths: str) -> DataFrame:
+            return narrowed(self.spark.read.schema(table.schema).parquet(*paths))
+
         paths = [f"{self.root}/{layer['path']}" for layer in layers]
-        scan = self.spark.read.schema(table.schema).parquet
         if len(paths) < 2 or not table.key:
             return scan(*paths)
         key = list(table.key)
@@ -92,7 +108,7 @@ class Snapshot:
             tagged = (scan(path).withColumn("_layer", F.lit(n)) for n, path in enumerate(paths[1:]))
             newest = F.max_by(F.struct(*table.columns), "_layer").alias("_row")
             changes = reduce(DataFrame.union, tagged).groupBy(key).agg(newest).select("_row.*")
-        return changes.unionByName(scan(paths[0]).join(changes, key, "left_anti"))
+        return changes.unionByName(lookup(scan(paths[0]), changes, key, "left_anti"))
 
 
 class Commit(Snapshot):

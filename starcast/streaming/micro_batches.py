@@ -1,14 +1,13 @@
 """Apply each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starcast.operators.changes import rows_for
 from starcast.sources.scratch import materialize, scratch_scope
-from starcast.sources.store import Commit, Store, Table
+from starcast.store import Commit, Store, Table
 
 
 def start_stream(
@@ -64,9 +63,9 @@ def count_once(rows: DataFrame, commit: Commit, id_column: str) -> DataFrame:
     return fresh
 
 
-def add_totals(batch_totals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``batch_totals`` with the ``stored`` totals of the same keys added, column by column."""
+def add_totals(batch_totals: DataFrame, commit: Commit, table: Table) -> DataFrame:
+    """``batch_totals`` plus what ``table`` holds for the same keys, column by column."""
     batch_totals = materialize(batch_totals)
-    earlier = rows_for(stored, batch_totals, list(keys)).select(batch_totals.columns)
-    sums = (F.sum(name).alias(name) for name in batch_totals.columns if name not in keys)
-    return batch_totals.union(earlier).groupBy(*keys).agg(*sums)
+    earlier = commit.read_for(table, batch_totals).select(batch_totals.columns)
+    sums = (F.sum(name).alias(name) for name in batch_totals.columns if name not in table.key)
+    return batch_totals.union(earlier).groupBy(*table.key).agg(*sums)

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starcast.functions.validity import has_ids, is_update
 from starcast.operators.evaluation import prediction_errors
 from starcast.operators.fallbacks import mark_known, predict_from_means
-from starcast.operators.joins import fan_out_join, lookup
-from starcast.operators.means import entity_means, known_entities
-from starcast.operators.ratings import PAIR, distinct_pairs
+from starcast.operators.joins import fan_out_join, rows_for
+from starcast.operators.means import entities_for, entity_means, known_entities
+from starcast.operators.ratings import PAIR
 from starcast.sources.scratch import materialize
-from starcast.sources.store import Commit, Store, Table
+from starcast.store import Commit, Store, Table
 from starcast.streaming.micro_batches import add_totals, count_once, start_stream
 from starcast.streaming.scoring import Scorer
 
@@ -52,7 +52,7 @@ def track_daily_accuracy(
             .groupBy(F.to_date("rated_at").alias("day"))
             .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in ("sq_error", "abs_error")))
         )
-        totals = add_totals(days, commit.read(DAILY_ACCURACY), DAILY_ACCURACY.key)
+        totals = add_totals(days, commit, DAILY_ACCURACY)
         figures = {"rmse": F.sqrt(F.col("sq_error") / F.col("n")), "mae": F.col("abs_error") / F.col("n")}
         commit.merge(DAILY_ACCURACY, totals.withColumns(figures))
 
@@ -69,7 +69,7 @@ def track_cold_starts(
         fresh = count_once(rows.where(_is_timed_request()), commit, "request_id")
         day = F.to_date("requested_at")
         windows = (
-            mark_known(fresh, known)
+            mark_known(fresh, entities_for(known, fresh))
             .withColumn("window_start", F.explode(F.sequence(day - (WINDOW_DAYS - 1), day)))
             .groupBy("window_start")
             .agg(
@@ -79,7 +79,7 @@ def track_cold_starts(
                 F.count_if(~(F.col("user_known") & F.col("item_known"))).alias("n_cold"),
             )
         )
-        totals = add_totals(windows, commit.read(COLD_START_RATES), COLD_START_RATES.key)
+        totals = add_totals(windows, commit, COLD_START_RATES)
         share = F.col("n_cold") / F.col("n_requests")
         commit.merge(COLD_START_RATES, totals.withColumn("cold_share", share))
 
@@ -105,7 +105,7 @@ def match_outcomes(
         fresh = materialize(rows.join(logged, ["is_request", "id"], "left_anti"))
         commit.merge(_EVENTS, fresh)
         matches = _matches(fresh, fresh.unionByName(logged)).union(_matches(logged, fresh))
-        commit.merge(OUTCOMES, prediction_errors(predict_from_means(matches, means)))
+        commit.merge(OUTCOMES, prediction_errors(predict_from_means(matches, entities_for(means, fresh))))
 
     events = asked.union(rated).toDF(*_EVENTS.columns)
     return start_stream(events, Store(requests.sparkSession, path), merge, every)
@@ -120,7 +120,7 @@ def _logged_near(log: DataFrame, events: DataFrame) -> DataFrame:
     reach = F.lit(timedelta(days=OUTCOME_DAYS))
     span = events.agg((F.min("at") - reach).cast("string"), (F.max("at") + reach).cast("string"))
     start, end = (F.lit(moment).cast("timestamp_ntz") for moment in span.first())
-    return lookup(log.where(F.col("at").between(start, end)), distinct_pairs(events), PAIR, "left_semi")
+    return rows_for(log.where(F.col("at").between(start, end)), events, PAIR)
 
 
 def _matches(with_requests: DataFrame, with_updates: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.jobs.maintenance import MaintainedRatings
-from starcast.operators.changes import rows_for
 from starcast.operators.ratings import PAIR, latest_ratings
 from starcast.sources.rating_files import (
     REJECTED_LINE,
@@ -15,8 +14,8 @@ from starcast.sources.rating_files import (
     scan_text,
 )
 from starcast.sources.scratch import materialize
-from starcast.sources.store import Commit, Store, Table
 from starcast.sources.tables import RATING, STREAM_OPTIONS
+from starcast.store import Commit, Store, Table
 from starcast.streaming.micro_batches import start_stream
 
 FILE_RATINGS = Table(
@@ -44,7 +43,7 @@ def ingest_folder(
     def merge(lines: DataFrame, commit: Commit) -> None:
         commit.merge(REJECTED_LINES, rejected_lines(lines))
         arrived = materialize(latest_ratings(accepted_lines(lines).select(*PAIR, "stars", "seq")))
-        stored = rows_for(commit.read(FILE_RATINGS), arrived, PAIR).select(
+        stored = commit.read_for(FILE_RATINGS, arrived).select(
             *PAIR, F.struct("file_name", "line_no").alias("stored_seq")
         )
         later = arrived.join(stored, PAIR, "left").where("stored_seq IS NULL OR seq > stored_seq")

@@ -1,6 +1,7 @@
 """Answer a stream of prediction requests with a fixed model, each request exactly once."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcast.functions.validity import has_ids
 from starcast.jobs.saved_models import has_model, put_model, stored_model
-from starcast.operators.als import DEFAULT_SETTINGS, AlsSettings, als_fit, predict_als
+from starcast.operators.als import DEFAULT_SETTINGS, AlsSettings, FactorModel, als_fit, predict_als
 from starcast.operators.evaluation import attach_truth
 from starcast.operators.matrix import RatingMatrix
+from starcast.operators.means import entities_for
 from starcast.operators.neighbors import predict_item_cf
 from starcast.operators.similarity import PairWeigher
-from starcast.sources.store import Commit, Store, Table
 from starcast.sources.tables import REQUESTS
+from starcast.store import Commit, Store, Table
 from starcast.streaming.micro_batches import first_deliveries, start_stream
 
 ANSWERS = Table(
@@ -29,7 +31,17 @@ def item_cf_scorer(ratings: DataFrame) -> Scorer:
     """A function that adds ``prediction`` and ``source`` to rows; the self-join is done only once."""
     matrix = RatingMatrix.build(ratings)
     weigher = PairWeigher(matrix).precomputed()
-    return lambda rows: attach_truth(rows, predict_item_cf(rows, matrix, weigher=weigher))
+
+    def score(rows: DataFrame) -> DataFrame:
+        narrowed = replace(matrix, entities=entities_for(matrix.entities, rows))
+        return attach_truth(rows, predict_item_cf(rows, narrowed, weigher=weigher))
+
+    return score
+
+
+def als_scorer(model: FactorModel) -> Scorer:
+    """A function that adds ``prediction`` and ``source`` to rows, moving only the vectors they need."""
+    return lambda rows: predict_als(rows, replace(model, vectors=entities_for(model.vectors, rows)))
 
 
 def answer_with_item_cf(
@@ -54,8 +66,7 @@ def answer_with_als(
     if not has_model(store):
         with store.commit() as commit:
             put_model(commit, als_fit(ratings, settings))
-    model = stored_model(store)
-    return _answer(requests, lambda rows: predict_als(rows, model), store, every)
+    return _answer(requests, als_scorer(stored_model(store)), store, every)
 
 
 def _answer(requests: DataFrame, score: Scorer, store: Store, every: str | None) -> StreamingQuery:

@@ -3,9 +3,9 @@ from contextlib import contextmanager
 
 import pytest
 
+from starcast import store
 from starcast.operators import joins, matrix
 from starcast.session import build_session
-from starcast.sources import store
 from tests.datasets import odd_tables, write_dataset
 
 

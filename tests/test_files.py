@@ -15,8 +15,8 @@ from starcast.jobs import ingestion, preparation, rating_jobs
 from starcast.plans.inputs import held_out_rows, train_rows
 from starcast.sources.csv_output import read_written, write_predictions, write_ratings
 from starcast.sources.rating_files import MalformedLineError, read_lines, read_ratings
-from starcast.sources.store import Store
 from starcast.sources.tables import FILE_LINES, RATING, read_table
+from starcast.store import Store
 from tests.datasets import ODD_IDS, frame
 
 PREDICTED = "user_id string, item_id string, prediction double"

@@ -6,9 +6,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from starcast.sources import store as store_module
+from starcast import store as store_module
 from starcast.sources.scratch import discard, materialize, scratch_scope, shared_folder
-from starcast.sources.store import Store, Table
+from starcast.store import Store, Table
 from tests.datasets import frame
 
 SCHEMA = "key bigint, value string"

@@ -7,12 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from starcast import store
 from starcast.operators.als import AlsSettings
 from starcast.plans import files_sql, streams, streams_sql
 from starcast.plans.inputs import train_ratings
-from starcast.sources import store
-from starcast.sources.store import Store
 from starcast.sources.tables import SCHEMAS, stream_table
+from starcast.store import Store
 from starcast.streaming import ratings, scoring
 from tests.comparing import assert_matches_sql, in_threads, sql_rows
 from tests.datasets import arrow_table, odd_tables

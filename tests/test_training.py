@@ -11,7 +11,7 @@ from starcast.operators.als import AlsSettings, als_fit
 from starcast.operators.model_selection import Blend, least_squares_blend
 from starcast.plans.inputs import train_ratings
 from starcast.sources.scratch import materialize
-from starcast.sources.store import Store
+from starcast.store import Store
 from tests.brute_force import best_vectors, flipped, largest_gap, vectors_by_role
 from tests.datasets import frame
 
