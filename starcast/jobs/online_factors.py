@@ -1,24 +1,35 @@
 """A factor model that follows new ratings between full retrainings."""
 
+from dataclasses import asdict, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.jobs.maintenance import RATINGS, MaintainedRatings
-from starcast.jobs.saved_models import VECTORS, put_model, stored_model
-from starcast.operators.als import DEFAULT_SETTINGS, VECTOR, AlsSettings, FactorModel, als_fit
-from starcast.operators.changes import moved_ratings
+from starcast.jobs.saved_models import VECTORS, stored_model
+from starcast.operators.als import DEFAULT_SETTINGS, AlsSettings, FactorModel, als_fit
+from starcast.operators.changes import changed_means, moved_ratings
 from starcast.operators.least_squares import RidgeProblems, random_features
-from starcast.operators.ratings import PAIR, by_role
+from starcast.operators.ratings import PAIR, by_role, of_role
 from starcast.sources.scratch import materialize
 from starcast.store import Commit
 
+STALE_SHARE = 0.01
+
+# The saved model's table with two more columns, so ``load_model`` can read a running job's store.
+_TRACKED = replace(VECTORS, schema=f"{VECTORS.schema}, total double, backlog bigint")
+_KEY = list(VECTORS.key)
+
 
 class MaintainedFactors(MaintainedRatings):
     """Each batch runs one iteration of alternating least squares on just the ids it names.
 
-    Its users are solved exactly from all their current ratings, and then its items, so the loss
-    over the current ratings can only fall, and there is no learning rate to tune. A new item
-    counts as an average item until its own turn.
+    Users are solved exactly from all their current ratings, and then items, so the loss over the
+    current ratings can only fall and there is no learning rate to tune. A new item counts as an
+    average item until its own turn.
+
+    An id is solved once its ``backlog`` of changes reaches ``STALE_SHARE`` of its ratings. That is
+    at once for most, while a hugely popular item is not read in full for every batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: AlsSettings = DEFAULT_SETTINGS):
@@ -35,33 +46,52 @@ class MaintainedFactors(MaintainedRatings):
 
     def _derive(self, commit: Commit, ratings: DataFrame) -> None:
         model = als_fit(ratings, self._settings)
-        put_model(commit, model)
-        average = (F.avg(F.col("features")[n]) for n in range(self._settings.rank))
-        commit.notes["average_item"] = list(model.side("item").agg(*average).first())
+        tracked = model.vectors.selectExpr("*", "mean * n_ratings AS total", "0 AS backlog")
+        commit.replace(_TRACKED, tracked)
+        average = model.side("item").agg(*(F.avg(F.col("features")[n]) for n in range(self._settings.rank)))
+        commit.notes.update(settings=asdict(self._settings), average_item=list(average.first()))
 
     def _propagate(self, commit: Commit, changes: DataFrame) -> None:
         settings, average = stored_model(commit).settings, commit.notes["average_item"]
-        changes = moved_ratings(changes)
+        touched = materialize(_with_changes(commit, moved_ratings(changes)))
+        due = touched.where(F.col("backlog") >= STALE_SHARE * F.col("n_ratings"))
 
-        histories = materialize(commit.read_for(RATINGS, changes, "user_id").select(*PAIR, "stars"))
+        histories = _ratings_of(commit, due, "user")
         start = F.lit(average) if any(average) else random_features("id", settings.rank, settings.seed)
         items = _stored(commit, "item", histories).withColumn("features", F.coalesce("features", start))
         new_users = _solved("user", histories, items, settings)
 
-        audiences = materialize(commit.read_for(RATINGS, changes, "item_id").select(*PAIR, "stars"))
-        users = _stored(commit, "user", audiences).join(new_users, "id", "left_anti")
-        new_items = _solved("item", audiences, users.union(new_users.select(users.columns)), settings)
-        commit.merge(VECTORS, new_users.union(new_items))
+        audiences = _ratings_of(commit, due, "item")
+        users = _stored(commit, "user", audiences).join(new_users, _KEY, "left_anti").union(new_users)
+        solved = new_users.union(_solved("item", audiences, users, settings))
+
+        updated = touched.join(solved.withColumnRenamed("features", "solved"), _KEY, "left").withColumns(
+            {"features": F.coalesce("solved", "features"), "backlog": F.expr("nvl2(solved, 0, backlog)")}
+        )
+        commit.merge(_TRACKED, updated)
+
+
+def _with_changes(commit: Commit, changes: DataFrame) -> DataFrame:
+    """The tracked rows of the ids that have a change, with counts, means and backlog advanced."""
+    stored = commit.read_for(_TRACKED, by_role(changes)).withColumnRenamed("n_ratings", "n")
+    return (
+        changed_means(changes, stored)
+        .join(by_role(changes).groupBy(_KEY).count(), _KEY)
+        .withColumn("backlog", F.zeroifnull("backlog") + F.col("count"))
+        .withColumnRenamed("n", "n_ratings")
+    )
+
+
+def _ratings_of(commit: Commit, ids: DataFrame, role: str) -> DataFrame:
+    return materialize(commit.read_for(RATINGS, of_role(ids, role), f"{role}_id").select(*PAIR, "stars"))
 
 
 def _stored(commit: Commit, role: str, ratings: DataFrame) -> DataFrame:
-    """``id, features`` for each id of ``role`` in ``ratings``, with a null where it has no vector."""
+    """``role, id, features`` for each id of ``role`` in ``ratings``; null where it has no vector."""
     ids = by_role(ratings).where(F.col("role") == role).distinct()
-    return ids.join(commit.read_for(VECTORS, ids), ["role", "id"], "left").select("id", "features")
+    return ids.join(commit.read_for(VECTORS, ids), _KEY, "left").select(*_KEY, "features")
 
 
 def _solved(role: str, ratings: DataFrame, others: DataFrame, settings: AlsSettings) -> DataFrame:
-    """New ``VECTOR`` rows for the ids of ``role``, given all their ratings."""
     solved = RidgeProblems.build(ratings, role).solve(others, settings.rank, settings.reg)
-    means = ratings.groupBy(F.col(f"{role}_id").alias("id")).agg(F.avg("stars").alias("mean"))
-    return materialize(solved.join(means, "id").withColumn("role", F.lit(role)).select(VECTOR))
+    return materialize(solved.select(F.lit(role).alias("role"), "id", "features"))

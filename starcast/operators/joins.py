@@ -16,9 +16,12 @@ MAX_SALTED_KEYS = 10_000
 
 
 def task_count(spark: SparkSession, rows: float, rows_per_task: int = ROWS_PER_TASK) -> int:
-    """How many tasks should share ``rows`` rows: enough to bound each and to use every core."""
-    needed = min(math.ceil(rows / rows_per_task), MAX_TASKS)
-    return max(needed, spark.sparkContext.defaultParallelism)
+    """How many tasks should share ``rows`` rows: enough to bound each and to fill the cores.
+
+    A small batch is not spread so thin that a task gets under a fortieth of ``rows_per_task``.
+    """
+    worthwhile = min(math.ceil(40 * rows / rows_per_task), spark.sparkContext.defaultParallelism)
+    return max(min(math.ceil(rows / rows_per_task), MAX_TASKS), worthwhile, 1)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

@@ -1,6 +1,6 @@
 """The factor model: training, scoring, top lists, tuning, and comparison with the other predictors."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,9 +128,10 @@ def approx_als_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_als_item_cf(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every test row predicted by a blend of both models, learned within train and saved."""
     ratings = materialize(train_ratings(spark, data_dir).select(*PAIR, "stars"))
-    blend = model_selection.fit_blend(ratings)
+    learn = partial(model_selection.fit_blend, ratings)
+    predict = partial(model_selection.predict_with_both, held_out_rows(spark, data_dir), ratings)
+    blend, both = side_by_side(spark, [learn, predict])
     save_blend(spark, blend, work_folder(spark, work_dir))
-    both = model_selection.predict_with_both(held_out_rows(spark, data_dir), ratings)
     return both.select(
         "seq", "stars", "cf_prediction", "als_prediction", blend.prediction().alias("prediction")
     )

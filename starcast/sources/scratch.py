@@ -19,6 +19,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starcast.session import is_local
 from starcast.sources.filesystem import hadoop_path
 
 _lock = threading.Lock()
@@ -82,10 +83,9 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
-    context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
