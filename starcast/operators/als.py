@@ -87,7 +87,8 @@ def als_fit(ratings: DataFrame | RatingMatrix, settings: AlsSettings = DEFAULT_S
     to one task, so beyond those limits the same loss is minimized with popular ids sliced.
     """
     matrix = ratings if isinstance(ratings, RatingMatrix) else RatingMatrix.build(ratings)
-    fits = 0 < matrix.n_ratings <= ESTIMATOR_MAX_RATINGS and matrix.most_ratings <= ESTIMATOR_BLOCK_RATINGS
+    most_ratings = max(matrix.longest_history, matrix.most_raters)
+    fits = 0 < matrix.n_ratings <= ESTIMATOR_MAX_RATINGS and most_ratings <= ESTIMATOR_BLOCK_RATINGS
     users, items = (_fit_with_estimator if fits else _fit_in_slices)(matrix, settings)
     return decoded_model(matrix, users, items, settings)
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.session import memory_per_core
 from starcast.sources.scratch import materialize
 
 TILE_SIDE = 1_000
@@ -14,6 +15,8 @@ MAX_TASKS = 200_000
 MAX_STRIPES = 10_000
 MAX_SALTED_KEYS = 10_000
 
+_HASHED_ROW_BYTES = 128
+
 
 def task_count(spark: SparkSession, rows: float, rows_per_task: int = ROWS_PER_TASK) -> int:
     """How many tasks should share ``rows`` rows: enough to bound each and to fill the cores.
@@ -40,6 +43,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table, ["_salt", *keys], how).drop("_salt")
 
 
+def hashed_if_it_fits(table: DataFrame, most_rows: float) -> DataFrame:
+    """Have a narrow lookup ``table`` hashed rather than sorted, if each partition surely fits."""
+    spark = table.sparkSession
+    partition_bytes = most_rows * _HASHED_ROW_BYTES / _shuffle_partitions(spark)
+    # Adaptive execution may merge small partitions, up to about ROWS_PER_TASK narrow rows.
+    merged_bytes = min(most_rows / spark.sparkContext.defaultParallelism, ROWS_PER_TASK) * _HASHED_ROW_BYTES
+    fits = max(partition_bytes, merged_bytes) <= memory_per_core(spark) / 3
+    return table.hint("shuffle_hash") if fits else table
+
+
 def rows_for(table: DataFrame, few: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The part of a large ``table`` whose keys occur in ``few``.
 
@@ -120,9 +133,13 @@ def _spark_splits_hot_keys(spark: SparkSession) -> bool:
         return False
     if float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0:
         return True
-    initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(initial or setting("spark.sql.shuffle.partitions"))
-    return partitions <= int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    exact_up_to = int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    return _shuffle_partitions(spark) <= exact_up_to
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _salted(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

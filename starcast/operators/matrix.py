@@ -31,15 +31,16 @@ class RatingMatrix:
     ids would, the same ratings always get the same codes, and large shuffles carry no strings.
 
     ``ratings`` has the coded ``user_id, item_id``, and ``stars, user_n, item_n, item_mean``.
-    ``entities`` has ``role, id, code, n, total, mean``. ``most_ratings`` is the greatest ``n``, and
-    the two costs count the rows that pairing up all ordinary and all busy users would compare.
+    ``entities`` has ``role, id, code, n, total, mean``. The two costs count the rows that pairing
+    up all ordinary and all busy users would compare.
     """
 
     ratings: DataFrame
     entities: DataFrame
     n_ratings: int
     mean_stars: float
-    most_ratings: int
+    longest_history: int
+    most_raters: int
     ordinary_cost: float
     busy_cost: float
 
@@ -56,7 +57,8 @@ class RatingMatrix:
             coded,
             n_ratings=F.count("*"),
             mean_stars=F.avg("stars"),
-            most_ratings=F.max(F.greatest("user_n", "item_n")),
+            longest_history=F.max("user_n"),
+            most_raters=F.max("item_n"),
             ordinary_cost=F.sum(F.when(~is_busy(), cost)),
             busy_cost=F.sum(F.when(is_busy(), cost)),
         )
@@ -68,6 +70,11 @@ class RatingMatrix:
         """The rows that pairing up every user would compare."""
         return self.ordinary_cost + self.busy_cost
 
+    @property
+    def most_item_pairs(self) -> float:
+        """An upper bound on the item pairs that have a common rater."""
+        return (self.cost + self.n_ratings) / 2
+
     @property
     def is_lopsided(self) -> bool:
         """Whether busy users hold most co-ratings. If not, all co-ratings are linear in number."""

@@ -17,6 +17,7 @@ from starcast.operators.similarity import PairWeigher, coded_similar_items, for_
 from starcast.sources.scratch import materialize
 
 NEIGHBORS = 25
+GATHERED_HISTORY = 20_000
 
 
 def neighbor_candidates(pairs: DataFrame, matrix: RatingMatrix, mode: str = "diluted") -> DataFrame:
@@ -27,6 +28,14 @@ def neighbor_candidates(pairs: DataFrame, matrix: RatingMatrix, mode: str = "dil
     return _decoded(weighed, requests, matrix, "neighbor_id", "neighbor_stars", "weight")
 
 
+def by_request(candidates: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """Bring each request's candidates together, provided that the longest history fits a task.
+
+    Ranking would otherwise sort them before the shuffle too, to trim lists that are rarely long.
+    """
+    return candidates.repartition(*PAIR) if matrix.longest_history <= GATHERED_HISTORY else candidates
+
+
 def top_k_neighbors(candidates: DataFrame, k: int = NEIGHBORS, *groups: str) -> DataFrame:
     """Each request's ``k`` candidates of greatest signed weight, with their ``rank``.
 
@@ -108,7 +117,8 @@ def _coded_neighborhoods(
     requests: DataFrame, matrix: RatingMatrix, k: int, mode: str, weigher: PairWeigher | None = None
 ) -> DataFrame:
     weigher = weigher or PairWeigher(for_mode(matrix, mode))
-    return top_k_neighbors(weigher.weigh(shortlist(requests, matrix, k), requests, weight=mode), k)
+    weighed = weigher.weigh(shortlist(requests, matrix, k), requests, weight=mode)
+    return top_k_neighbors(by_request(weighed, matrix), k)
 
 
 def _decoded(rows: DataFrame, requests: DataFrame, matrix: RatingMatrix, *columns: str) -> DataFrame:

@@ -20,7 +20,7 @@ from starcast.operators.co_ratings import (
     probe_cost,
     summed_moments,
 )
-from starcast.operators.joins import fan_out_join, lookup, rows_for
+from starcast.operators.joins import fan_out_join, hashed_if_it_fits, lookup, rows_for
 from starcast.operators.matrix import RatingMatrix, is_busy
 from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import PAIR
@@ -77,7 +77,8 @@ class PairWeigher:
         if self.max_raters:
             rate = self._sample_rate(F.least("item_n", "neighbor_n"))
             found = found.withColumns({name: F.col(name) * rate for name in ("item_n", "neighbor_n")})
-        return look_up_pairs(pairs, with_weights(found, **modes), ["n_corated", *modes])
+        weights = hashed_if_it_fits(with_weights(found, **modes), self.matrix.most_item_pairs)
+        return look_up_pairs(pairs, weights, ["n_corated", *modes])
 
     def _bulk_moments(self, targets: DataFrame | None = None) -> DataFrame:
         """The moments from all users, or from the ordinary ones if the busy ones dominate."""

@@ -12,8 +12,6 @@ SETTINGS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides a hot key from
     # adaptive execution unless outsized blocks are recorded exactly.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Hash rather than sort a join's sides when every partition has measured below this size.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # Loops and micro-batches reuse more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,3 +30,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def memory_per_core(spark: SparkSession) -> float:
+    """The bytes of heap for each running task, or 0 if the session does not say."""
+    context = spark.sparkContext
+    if is_local(spark):
+        runtime = spark._jvm.java.lang.Runtime.getRuntime()
+        return runtime.maxMemory() / max(runtime.availableProcessors(), context.defaultParallelism)
+    cores = spark.conf.get("spark.executor.cores", None)
+    return context._jsc.sc().executorMemory() * 2**20 / int(cores) if cores else 0

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from starcast.functions.weights import MODES
+from starcast.operators import neighbors, similarity
 from starcast.operators.candidates import shortlist, whole_histories
 from starcast.operators.co_ratings import co_raters
 from starcast.operators.matrix import RatingMatrix
@@ -140,6 +141,17 @@ def test_busy_users_get_exact_neighborhoods_from_a_fraction_of_the_candidates(
     in_threads({**checks, "precomputed": check_precomputed, "saving": check_saving})
 
 
+def test_many_busy_users_are_paired_up_when_probing_would_cost_more(spark, low_limits, monkeypatch):
+    monkeypatch.setattr(similarity, "probe", lambda *_: pytest.fail("probed at the higher cost"))
+    monkeypatch.setattr(neighbors, "GATHERED_HISTORY", 10)
+    ratings = random_ratings(5, n_users=40, n_items=120, n_ratings=700)
+    asked, exact = [(f"u{n % 40}", f"i{n % 121}") for n in range(600)], Neighborhoods(ratings)
+    matrix = RatingMatrix.build(frame(spark, ratings, RATING))
+    assert matrix.is_lopsided
+    found = by_pair(predict_item_cf(frame(spark, asked, PAIRS), matrix, k=5), "prediction")
+    assert found == pytest.approx({pair: exact.predict(*pair, k=5) for pair in asked})
+
+
 def test_item_tables_are_whole_with_busy_users(spark, low_limits, lopsided_ratings, tmp_path):
     folder = write_dataset(tmp_path, {"train_ratings": [(n, *row) for n, row in enumerate(lopsided_ratings)]})
     stated = {

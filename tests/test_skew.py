@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators import joins
-from starcast.operators.joins import fan_out_join, lookup
+from starcast.operators.joins import fan_out_join, hashed_if_it_fits, lookup
 from starcast.operators.ordering import numbered, ranked, running_sums, top_per_group, with_previous
-from starcast.plans import ratings
+from starcast.plans import item_cf, item_cf_sql, ratings
 from starcast.sources.csv_output import sort_predictions
+from tests.comparing import assert_matches_sql
 
 
 def final_plan(rows):
@@ -56,6 +57,19 @@ def test_lookup_salts_hot_keys_itself_without_adaptive_execution(skewed, sql_set
     assert largest_share(joined) < 0.25
 
 
+def test_queries_are_whole_when_their_lookups_are_salted(spark, odd_dir, sql_settings, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_SIDE", 3)
+    sql_settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    assert_matches_sql(item_cf.attach_truth(spark, odd_dir), item_cf_sql.ATTACH_TRUTH, odd_dir)
+
+
+def test_a_table_is_hashed_only_while_its_partitions_fit_in_memory(skewed, sql_settings):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sizes = skewed.groupBy("key").count()
+    assert "ShuffledHashJoin" in final_plan(lookup(skewed, hashed_if_it_fits(sizes, 101), "key"))
+    assert "ShuffledHashJoin" not in final_plan(lookup(skewed, hashed_if_it_fits(sizes, 1e12), "key"))
+
+
 def test_fan_out_join_tiles_a_hot_key_without_losing_a_match(spark, skewed, monkeypatch):
     monkeypatch.setattr(joins, "TILE_SIDE", 30)
     monkeypatch.setattr(joins, "task_count", lambda *_: 12)
