@@ -42,7 +42,7 @@ def dense_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
 
     Users and items below the mark are peeled off in turn until none is left. Only the counts are
     rewritten: each turn finds the ratings of those just peeled and takes them off the other
-    side's counts, so the long tail of small turns costs a scan each and no large shuffle.
+    side's counts, so the long tail of small turns scans the ratings without shuffling them.
     """
     ratings = materialize(ratings)
     is_weak = F.col("n") < min_ratings

@@ -5,19 +5,23 @@ Called again with the same ``work_dir``, a query takes up only what has arrived
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.jobs.ingestion import restore_files
 from starcast.jobs.maintenance import MaintainedMeans, MaintainedRatings
 from starcast.jobs.online_factors import MaintainedFactors
-from starcast.plans.files import restored_files
 from starcast.plans.inputs import train_ratings, train_rows, work_folder
-from starcast.sources.tables import stream_table
+from starcast.sources.tables import read_table, stream_table
 from starcast.store import Store
 from starcast.streaming import monitoring, ratings, scoring
 
 
-def stream_ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current ratings from the train files, restored to a folder that is watched."""
-    folder, path = restored_files(spark, data_dir, "train")["train"], work_folder(spark, None)
-    ratings.ingest_folder(spark, folder, path).awaitTermination()
+def stream_ingest_rating_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The current ratings from the train files, which are restored once to a watched folder."""
+    path = work_folder(spark, work_dir)
+    inbox = Store(spark, f"{path}/inbox")
+    if not inbox.version:
+        with inbox.commit() as commit:
+            restore_files(read_table(spark, data_dir, "train_lines"), commit.new_folder("files"))
+    ratings.ingest_folder(spark, inbox.folder("files"), path).awaitTermination()
     return Store(spark, path).read(ratings.FILE_RATINGS).drop("line_no")
 
 

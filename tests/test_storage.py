@@ -32,6 +32,8 @@ def test_upserts_and_appends_read_the_same_after_layers_are_folded(spark, tmp_pa
     assert store.version == len(batches)
     assert sorted(store.read(KEYED).collect()) == sorted(dict(everything).items())
     assert sorted(store.read(LOG).collect()) == sorted(everything)
+    some = store.read_for(KEYED, frame(spark, zip([1, 1, 40, 104, 999]), "key bigint"))
+    assert sorted(some.collect()) == [(1, "v4"), (40, "first"), (104, None)]
     assert len(store.live_folders()) <= 6
     assert sum("/v0000000001-" in folder for folder in store.live_folders()) == 2
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starcast import store
+from starcast.jobs.maintenance import MaintainedRatings
 from starcast.operators.als import AlsSettings
 from starcast.plans import files_sql, streams, streams_sql
 from starcast.plans.inputs import train_ratings
@@ -45,7 +46,9 @@ class GrowingDataset:
             self._write(name, part, f"{name}.parquet/{number}.parquet")
 
     def _write(self, name, rows, file):
-        pq.write_table(arrow_table(rows, SCHEMAS[name]), f"{self.path}/{file}")
+        draft = Path(self.path, "draft")
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), draft)
+        draft.rename(Path(self.path, file))
 
 
 @pytest.fixture
@@ -85,6 +88,19 @@ def test_feeds_end_at_the_batch_result(spark, odd_dir, tmp_path, stops):
     in_threads({query: partial(check, query) for query in STREAMS})
 
 
+def test_a_running_query_takes_up_deliveries_as_they_come(spark, odd_dir, tmp_path):
+    dataset, current = GrowingDataset(tmp_path / "data"), MaintainedRatings(spark, str(tmp_path / "work"))
+    query = ratings.follow_updates(stream_table(spark, dataset.path, "rating_updates"), current, "1 second")
+    try:
+        for number in range(2):
+            dataset.deliver(number)
+            while current.store.version <= number:
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(current.result().drop("previous_stars"), streams_sql.STREAM_LATEST_RATINGS, odd_dir)
+
+
 def test_a_restart_answers_with_the_same_model_and_sets_bad_requests_aside(spark, odd_dir, tmp_path, stops):
     dataset, path = GrowingDataset(tmp_path / "data"), str(tmp_path / "work")
 

@@ -38,6 +38,14 @@ def test_slicing_popular_ids_changes_no_vector(ratings, monkeypatch):
     assert max(largest_gap(sliced[role], whole[role]) for role in ("user", "item")) < 1e-5
 
 
+def test_new_items_can_be_folded_in_from_their_known_raters(ratings):
+    model = als_fit(ratings.where("item_id > 'i2'"), QUICK)
+    users = vectors_by_role(model.vectors.collect())["user"]
+    theirs = [row for row in ratings.where("item_id <= 'i2'").collect() if row.user_id in users]
+    folded = {row.id: np.array(row.features) for row in als.fold_in(model, ratings, "item").collect()}
+    assert largest_gap(folded, best_vectors(flipped(theirs), users)) < 1e-5
+
+
 @pytest.mark.parametrize("wrong", [{"rank": 0}, {"iterations": 0}, {"reg": 0}])
 def test_senseless_settings_are_refused(wrong):
     with pytest.raises(ValueError):
