@@ -13,7 +13,8 @@ PARALLELISM = 3
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
     """The results of ``steps``, in order. One step's stages fill the cores that another leaves idle."""
-    in_same_job_group = inheritable_thread_target(spark)
+    # Each step is wrapped afresh, because one wrapper would share its mutable job properties.
+    in_same_job_group = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(PARALLELISM) as pool:
-        running = [pool.submit(copy_context().run, in_same_job_group(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in in_same_job_group]
         return [step.result() for step in running]
