@@ -3,12 +3,12 @@
 See Koren, "Factorization Meets the Neighborhood", KDD 2008, section 2.1.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.fallbacks import DEFAULT_STARS, with_entities
 from starcast.operators.joins import lookup
-from starcast.operators.matrix import RatingMatrix
+from starcast.operators.matrix import RatingMatrix, is_busy
 from starcast.operators.ratings import ROLES
 from starcast.sources.scratch import discard, materialize, materialize_and_measure
 
@@ -25,7 +25,7 @@ def adjusted_means(matrix: RatingMatrix, damping: float = 5.0, tolerance: float
     """
     mean = matrix.mean_stars
     ratings = matrix.ratings.withColumn("offset", F.col("stars") - mean)
-    items = _item_biases(ratings, damping, tolerance)
+    items = _item_biases(ratings, damping, tolerance, matrix.busy_cost > 0)
     users = _user_biases(lookup(ratings, items, "item_id"), F.col("offset") - F.col("bias"), damping)
     biases = matrix.entities.join(users.union(items).toDF("code", "bias"), "code")
     return biases.select("role", "id", "n", (F.col("bias") + mean).alias("adjusted_mean"))
@@ -43,26 +43,31 @@ def _user_biases(ratings: DataFrame, value: Column, damping: float) -> DataFrame
     return ratings.groupBy("user_id").agg((F.sum(value) / (F.count("*") + damping)).alias("bias"))
 
 
-def _left_for_items(ratings: DataFrame, value: Column, damping: float) -> DataFrame:
-    """``item_id, n, left``: the sum of ``value`` that remains once user biases absorb their part."""
-    return (
-        lookup(ratings, _user_biases(ratings, value, damping), "user_id")
-        .groupBy("item_id")
-        .agg(F.count("*").alias("n"), F.sum(value - F.col("bias")).alias("left"))
-    )
+def _left_for_items(ratings: DataFrame, value: Column, damping: float, has_busy_users: bool) -> DataFrame:
+    """``item_id, n, left``: the sum of ``value`` that remains once user biases absorb their part.
+
+    An ordinary user's ratings are summed in place by a window, which saves a shuffle and a join.
+    """
+    bias = F.sum(value).over(Window.partitionBy("user_id")) / (F.col("user_n") + damping)
+    with_bias = ratings.where(~is_busy()).withColumn("bias", bias)
+    if has_busy_users:
+        busy = ratings.where(is_busy())
+        with_bias = with_bias.unionByName(lookup(busy, _user_biases(busy, value, damping), "user_id"))
+    left = F.sum(value - F.col("bias"))
+    return with_bias.groupBy("item_id").agg(F.count("*").alias("n"), left.alias("left"))
 
 
-def _item_biases(ratings: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _item_biases(ratings: DataFrame, damping: float, tolerance: float, has_busy_users: bool) -> DataFrame:
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     scaled = residual / (F.col("n") + damping)
     progress = {"size": F.sum(residual * scaled), "worst": F.max(F.abs(residual))}
 
-    start = _left_for_items(ratings, F.col("offset"), damping).withColumnRenamed("left", "residual")
-    stored, state = materialize_and_measure(start, **progress)
+    start = _left_for_items(ratings, F.col("offset"), damping, has_busy_users)
+    stored, state = materialize_and_measure(start.withColumnRenamed("left", "residual"), **progress)
     items = stored.withColumns({"bias": F.lit(0.0), "direction": scaled})
     while (state["worst"] or 0.0) > tolerance * damping:
         moved = lookup(ratings, items.select("item_id", "direction"), "item_id")
-        images = _left_for_items(moved, direction, damping).select("item_id", "left")
+        images = _left_for_items(moved, direction, damping, has_busy_users).select("item_id", "left")
         stepped, curve = materialize_and_measure(
             items.join(images, "item_id").select(
                 *items.columns, (F.col("left") + damping * direction).alias("image")

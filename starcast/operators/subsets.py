@@ -1,6 +1,6 @@
 """Cut a sparse set of ratings down to a denser one, and split it into train and test."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
@@ -25,12 +25,23 @@ def most_active_share(ratings: DataFrame, one_in: int) -> DataFrame:
 
 
 def _among_most_active(ratings: DataFrame, places: Column) -> DataFrame:
+    """Only the ids that tie at the cut are sorted; a histogram of counts settles all others."""
     ratings = materialize(ratings)
-    activity = by_role(ratings).groupBy("role", "id").count()
-    standings = ranked(activity, ["role"], [F.desc("count"), "id"])
-    role_sizes = standings.groupBy("role").agg(F.count("*").alias("n_ids"))
-    chosen = standings.join(F.broadcast(role_sizes), "role").where(F.col("rank") <= places)
-    chosen = materialize(chosen.select("role", "id"))
+    activity = materialize(by_role(ratings).groupBy("role", "id").count())
+    whole_role = Window.partitionBy("role")
+    busier = whole_role.orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
+    cuts = materialize(
+        activity.groupBy("role", "count")
+        .agg(F.count("*").alias("tied"))
+        .withColumn("n_ids", F.sum("tied").over(whole_role))
+        .withColumn("room", places - F.zeroifnull(F.sum("tied").over(busier)))
+        .where("room > 0")
+        .groupBy("role")
+        .agg(F.min("count").alias("cut"), F.min("room").alias("room"))
+    )
+    placed = activity.join(F.broadcast(cuts), "role")
+    last_in = ranked(placed.where("count = cut"), ["role"], ["id"]).where("rank <= room").drop("rank")
+    chosen = materialize(placed.where("count > cut").union(last_in).select("role", "id"))
     kept = ratings
     for role in ROLES:
         kept = lookup(kept, of_role(chosen, role), f"{role}_id", "left_semi")
@@ -89,7 +100,7 @@ def split_ratings(ratings: DataFrame, test_fraction: float = 0.1, salt: str = ""
 
 def split_newest_per_user(ratings: DataFrame, newest_first: list[Column], one_in: int) -> DataFrame:
     """Add ``is_test`` for each user's newest ``1 / one_in`` of ratings, rounded down."""
-    numbered = ranked(ratings, ["user_id"], newest_first)
-    sizes = numbered.groupBy("user_id").count()
+    in_order = ranked(ratings, ["user_id"], newest_first)
+    sizes = in_order.groupBy("user_id").count()
     is_test = F.col("rank") * one_in <= F.col("count")
-    return lookup(numbered, sizes, "user_id").select(*ratings.columns, is_test.alias("is_test"))
+    return lookup(in_order, sizes, "user_id").select(*ratings.columns, is_test.alias("is_test"))

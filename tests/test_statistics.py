@@ -77,7 +77,7 @@ def test_most_active_query_counts_repeated_pairs(spark, odd_dir):
     assert {row[:2]: row.approx_rows for row in found} == counts
 
 
-def test_biases_match_a_direct_solution(spark, odd_dir):
+def test_biases_match_a_direct_solution(spark, odd_dir, low_limits):
     exact = exact_adjusted_means([row[:3] for row in sql_rows(ratings_sql.LATEST_RATINGS, odd_dir)])
     found = {row[:2]: row.adjusted_mean for row in baselines.bias_baseline(spark, odd_dir).collect()}
     assert found == pytest.approx(exact, abs=2e-4)
