@@ -27,6 +27,14 @@ def task_count(spark: SparkSession, rows: float, rows_per_task: int = ROWS_PER_T
     return max(min(math.ceil(rows / rows_per_task), MAX_TASKS), worthwhile, 1)
 
 
+def join_task_count(spark: SparkSession, rows: float, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """:func:`task_count` for the input of a join, which must not fall below the session's default.
+
+    Spark would widen the shuffle itself, and then no longer split hot keys in the lookups before it.
+    """
+    return max(task_count(spark, rows, rows_per_task), _shuffle_partitions(spark))
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where a key may be very frequent, to a ``table`` with one row per key.
 
@@ -90,7 +98,7 @@ def tiled_join(
             F.pmod(F.hash(*side.columns), own_count).alias(own),
             F.explode(F.sequence(F.lit(0), other_count - 1)).alias(other),
         )
-        return tiled.repartition(task_count(side.sparkSession, rows), *tile)
+        return tiled.repartition(join_task_count(side.sparkSession, rows), *tile)
 
     tile = [*on, "_row", "_column"]
     left = spread(left, "_row", left_stripes, "_column", right_stripes)

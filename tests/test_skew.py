@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators import joins
-from starcast.operators.joins import fan_out_join, hashed_if_it_fits, lookup
+from starcast.operators.joins import fan_out_join, hashed_if_it_fits, lookup, rows_for
 from starcast.operators.ordering import numbered, ranked, running_sums, top_per_group, with_previous
 from starcast.plans import item_cf, item_cf_sql, ratings
 from starcast.sources.csv_output import sort_predictions
@@ -29,7 +29,9 @@ def skewed(spark):
     return spark.range(3_000, numPartitions=8).selectExpr("if(id % 3 = 0, id % 101, 50) AS key", "id")
 
 
-def test_lookup_lets_spark_split_a_hot_key_even_between_aggregates(spark, sql_settings):
+@pytest.fixture
+def splittable(spark, sql_settings):
+    """Rows with one hot key, in a session that broadcasts nothing and splits small partitions."""
     sql_settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -37,8 +39,11 @@ def test_lookup_lets_spark_split_a_hot_key_even_between_aggregates(spark, sql_se
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 5 = 0, id, -1) AS key", "id")
-    sizes = rows.groupBy("key").count()
+    return spark.range(60_000, numPartitions=8).selectExpr("if(id % 5 = 0, id, -1) AS key", "id")
+
+
+def test_lookup_lets_spark_split_a_hot_key_even_between_aggregates(splittable):
+    rows, sizes = splittable, splittable.groupBy("key").count()
 
     def regrouped(joined):
         return final_plan(joined.groupBy("key", "id").sum("count"))
@@ -47,6 +52,14 @@ def test_lookup_lets_spark_split_a_hot_key_even_between_aggregates(spark, sql_se
     assert "skew=true" in regrouped(lookup(rows, sizes, "key"))
 
 
+@pytest.mark.parametrize("tasks", [1, 2, 20])
+def test_a_lookup_is_still_split_when_a_tiled_join_follows(spark, splittable, monkeypatch, tasks):
+    monkeypatch.setattr(joins, "task_count", lambda *_: tasks)
+    few = spark.range(-1, 50).toDF("key")
+    matches = fan_out_join(few, rows_for(splittable, few, "key"), "key")
+    assert "skew=true" in final_plan(matches.groupBy("id").count())
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_salts_hot_keys_itself_without_adaptive_execution(skewed, sql_settings, low_limits, how):
     sql_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
