@@ -21,7 +21,7 @@ def rating_components(matrix: RatingMatrix) -> DataFrame:
 
     members = matrix.entities.join(anchors.toDF("code", "node"), "code", "left")
     members = members.select("role", "id", F.coalesce("node", "code").alias("node"))
-    members = materialize(_relabeled(members, "node", _labels(links)))
+    members = materialize(relabeled(members, "node", component_labels(links)))
     is_item = F.col("role") == "item"
     components = members.groupBy("node").agg(
         F.min(F.when(is_item, F.col("id"))).alias("component"),
@@ -31,8 +31,11 @@ def rating_components(matrix: RatingMatrix) -> DataFrame:
     return lookup(members, materialize(components), "node").drop("node")
 
 
-def _labels(links: DataFrame, depth: int = 0) -> DataFrame | None:
-    """``node, label``, with equal labels for connected nodes; None if no two nodes are linked."""
+def component_labels(links: DataFrame, depth: int = 0) -> DataFrame | None:
+    """``node, label`` for the links ``node, other``; None if no two nodes are linked.
+
+    Connected nodes get the same label, which is one of them.
+    """
     ends = ("node", "other")
     edges, size = materialize_and_measure(
         links.where("node != other")
@@ -50,13 +53,14 @@ def _labels(links: DataFrame, depth: int = 0) -> DataFrame | None:
 
     neighbors = edges.union(edges.select("other", "node")).toDF("node", "label")
     first_step = lowest_nearby(neighbors.union(neighbors.select("node", "node")))
-    merged = materialize(lowest_nearby(_relabeled(neighbors, "label", first_step)))
-    coarser = _labels(_relabeled(_relabeled(edges, "node", merged), "other", merged), depth + 1)
+    merged = materialize(lowest_nearby(relabeled(neighbors, "label", first_step)))
+    coarser = component_labels(relabeled(relabeled(edges, "node", merged), "other", merged), depth + 1)
     discard(edges)
-    return _relabeled(merged, "label", coarser)
+    return relabeled(merged, "label", coarser)
 
 
-def _relabeled(rows: DataFrame, column: str, labels: DataFrame | None) -> DataFrame:
+def relabeled(rows: DataFrame, column: str, labels: DataFrame | None) -> DataFrame:
+    """Replace each node in ``column`` by its label, if it has one."""
     if labels is None:
         return rows
     joined = lookup(rows, labels.select("node", "label").toDF(column, "_label"), column)

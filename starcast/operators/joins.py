@@ -14,6 +14,7 @@ ROWS_PER_TASK = 4_000_000
 MAX_TASKS = 200_000
 MAX_STRIPES = 10_000
 MAX_SALTED_KEYS = 10_000
+MAX_BROADCAST_ROWS = 2_000_000
 
 _HASHED_ROW_BYTES = 128
 
@@ -61,6 +62,11 @@ def hashed_if_it_fits(table: DataFrame, most_rows: float) -> DataFrame:
     return table.hint("shuffle_hash") if fits else table
 
 
+def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
+    """Have a ``table`` of a few numbers per row broadcast if its counted rows allow, else shuffled."""
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
+
+
 def rows_for(table: DataFrame, few: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The part of a large ``table`` whose keys occur in ``few``.
 

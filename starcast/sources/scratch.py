@@ -75,6 +75,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _remove(spark, folder)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as the query ends.
+
+    Otherwise they wait for a garbage collection, and a job that writes one table after another
+    needs disk for all its shuffles rather than for the largest.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Give Spark's iterative algorithms a shared checkpoint folder unless they have one."""
     if spark.sparkContext.getCheckpointDir() is None:
