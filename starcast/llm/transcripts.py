@@ -73,6 +73,7 @@ class TranscriptModel:
 @dataclass(frozen=True)
 class _Line:
     number: int
+    end: int
     marker_length: int
     features: tuple[int, int, int]
 
@@ -101,7 +102,7 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFra
     """Add ``turns``, structs of ``role, text``, and their rendering ``chat`` to each ``transcript``.
 
     Every line goes to exactly one turn. A turn loses its speaker marker and the blank lines around
-    it, and line ends become ``\\n``. Nothing between code fences is a marker. A transcript that is
+    it, and line ends become ``\\n``. No turn starts between two code fences. A transcript that is
     null or blank has no turns and an empty chat. Repeated rows stay, and no rows give no rows.
     """
     parse = batch_udf(partial(_parse, model), "array<struct<role string, text string>>")
@@ -124,27 +125,25 @@ def _readable(transcript: str) -> Column:
 
 
 def _observe(lines: list[str]) -> list[_Line]:
-    """What the model sees of each line that is not blank."""
-    seen, in_fence, after_blank = [], False, True
-    for number, line in enumerate(lines):
-        if line.strip():
-            marker = None if in_fence else _MARKER.match(line)
-            name = marker[marker.lastindex].lower() if marker else None
-            seen.append((number, name, marker.end() if marker else 0, after_blank and not in_fence))
-            in_fence ^= line.count(_FENCE) % 2 == 1
-        after_blank = not line.strip()
-
-    markers = _markers_by_name([name for _, name, _, _ in seen if name])
+    """What the model sees of each line that is not blank. A code block is part of its opening line."""
+    fences = [number for number, line in enumerate(lines) if line.count(_FENCE) % 2]
+    closing = dict(zip(fences[::2], fences[1::2]))
+    fenced = {number for start, end in closing.items() for number in range(start + 1, end + 1)}
+    found = {n: _MARKER.match(line) for n, line in enumerate(lines) if line.strip() and n not in fenced}
+    names = {number: match[match.lastindex].lower() for number, match in found.items() if match}
+    markers = _markers_by_name(list(names.values()))
+
     observed = []
-    for number, name, marker_length, after_blank in seen:
-        marker_length = marker_length if name in markers else 0
+    for number, match in found.items():
+        marker = markers.get(names.get(number), _UNMARKED)
+        marker_length = 0 if marker == _UNMARKED else match.end()
         text = lines[number][marker_length:].rstrip()
         features = (
-            2 * markers.get(name, _UNMARKED) + after_blank,
+            2 * marker + (number == 0 or not lines[number - 1].strip()),
             bisect(_LENGTH_STEPS, len(text)),
             _ENDINGS.find(text[-1:] or " ") + 1,
         )
-        observed.append(_Line(number, marker_length, features))
+        observed.append(_Line(number, closing.get(number, number) + 1, marker_length, features))
     return observed
 
 
@@ -185,7 +184,7 @@ def _parse(model: TranscriptModel, transcripts: pa.Array) -> pa.Array:
         openings = [n for n, state in enumerate(states) if state % 2 == 0]
         for start, end in zip(openings, [*openings[1:], len(states)]):
             first, last = observed[start], observed[end - 1]
-            text = "\n".join(lines[first.number : last.number + 1])[first.marker_length :]
+            text = "\n".join(lines[first.number : last.end])[first.marker_length :]
             yield {"role": ROLES[states[start] // 2], "text": text.lstrip("\n")}
 
     turn = pa.struct({"role": pa.string(), "text": pa.string()})
