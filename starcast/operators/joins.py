@@ -15,6 +15,7 @@ MAX_TASKS = 200_000
 MAX_STRIPES = 10_000
 MAX_SALTED_KEYS = 10_000
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_PUSHED_VALUES = 500
 
 _HASHED_ROW_BYTES = 128
 
@@ -76,6 +77,18 @@ def rows_for(table: DataFrame, few: DataFrame, on: str | Sequence[str]) -> DataF
     return lookup(table, few.select(on).distinct(), on, "left_semi").select(table.columns)
 
 
+def pushed_filter(few: DataFrame, column: str) -> Column:
+    """A condition that all values of ``column`` in ``few`` meet, and by which Parquet can skip data.
+
+    It lists the values if there are not many, and otherwise gives their range.
+    """
+    values = few.select(column).where(F.isnotnull(column))
+    listed = [value for (value,) in values.distinct().limit(MAX_PUSHED_VALUES + 1).collect()]
+    if len(listed) <= MAX_PUSHED_VALUES:
+        return F.col(column).isin(listed)
+    return F.col(column).between(*values.agg(F.min(column), F.max(column)).first())
+
+
 def stripes(size: Column, per_stripe: Column | int | None = None) -> Column:
     """Into how many stripes to cut one side of a key that has ``size`` rows there."""
     per_stripe = TILE_SIDE if per_stripe is None else per_stripe

@@ -23,6 +23,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.isFile(location)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in ``folder``; none if it does not exist."""
+    fs, location = hadoop_path(spark, folder)
+    return [entry.getPath().getName() for entry in fs.listStatus(location)] if fs.exists(location) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` unless it exists."""
+    fs, location = hadoop_path(spark, path)
+    fs.mkdirs(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     fs, location = hadoop_path(spark, path)
@@ -35,12 +47,18 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is left alone."""
-    fs, target = hadoop_path(spark, path)
-    _, draft = hadoop_path(spark, f"{path}.draft-{uuid.uuid4().hex}")
-    stream = fs.create(draft, False)
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
+    fs, location = hadoop_path(spark, draft)
+    stream = fs.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if fs.exists(target) or not fs.rename(draft, target):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that was just written its final name, which must be free."""
+    fs, target = hadoop_path(spark, path)
+    if fs.exists(target) or not fs.rename(hadoop_path(spark, draft)[1], target):
         raise FileExistsError(f"{path} was already published by another writer")

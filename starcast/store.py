@@ -9,11 +9,12 @@ commit that says which of them are current::
 
 A commit writes into a folder of its own and creates its manifest last. A job that stops part-way
 therefore changes nothing that a reader can see, and tables committed together always agree.
-Nothing is overwritten or deleted; folders that :meth:`Store.live_folders` does not list can be
-expired by whoever owns the location.
+Nothing is overwritten or deleted; whoever owns the location can expire the folders that
+:meth:`Store.superseded_folders` lists.
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
@@ -27,19 +28,25 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.operators.joins import lookup, rows_for
-from starcast.sources.filesystem import is_file, publish_text, read_text
+from starcast.operators.joins import lookup, pushed_filter, rows_for
+from starcast.sources.filesystem import is_file, list_names, publish_text, read_text
 
 MAX_LAYERS = 8
 
+_COMMIT_FOLDER = re.compile("v[0-9]{10}-[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a ``key``, a row replaces the earlier row that has the same key."""
+    """A stored table. With a ``key``, a row replaces the earlier row that has the same key.
+
+    Files hold ranges of ``sorted_by``, so a read for a few values of its first column skips most.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -71,10 +78,12 @@ class Snapshot:
     def read_for(self, table: Table, few: DataFrame, *on: str) -> DataFrame:
         """The current rows that share their key, or its columns ``on``, with a row of ``few``.
 
-        Each layer is narrowed before the layers are combined, so a small batch costs only a scan.
+        Each layer is narrowed before the layers are combined, so a small batch costs at most a scan.
         """
-        keys = list(on or table.key)
-        return self._overlay(table, self._layers(table.name), lambda rows: rows_for(rows, few, keys))
+        keys, layers = list(on or table.key), self._layers(table.name)
+        can_skip = layers and table.sorted_by and table.sorted_by[0] in keys
+        nearby = pushed_filter(few, table.sorted_by[0]) if can_skip else F.lit(True)
+        return self._overlay(table, layers, lambda rows: rows_for(rows.where(nearby), few, keys))
 
     def folder(self, name: str) -> str:
         """Where the current files of an output written with :meth:`Commit.new_folder` are."""
@@ -87,6 +96,13 @@ class Snapshot:
         outputs = self._manifest["outputs"].values()
         return sorted(f"{self.root}/{layer['path']}" for layers in outputs for layer in layers)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders of earlier commits, finished or not, that this version no longer reads."""
+        names = (name for name in list_names(self.spark, self.root) if _COMMIT_FOLDER.fullmatch(name))
+        commits = [f"{self.root}/{name}" for name in names if int(name[1:].partition("-")[0]) <= self.version]
+        written = {f"{commit}/{name}" for commit in commits for name in list_names(self.spark, commit)}
+        return sorted(written.difference(self.live_folders()))
+
     def _layers(self, name: str) -> list[dict[str, Any]]:
         return self._manifest["outputs"].get(name, [])
 
@@ -146,6 +162,7 @@ class Commit(Snapshot):
         path = f"{self._prefix}/{folder}"
         size = Observation()
         rows = rows.select(table.columns).to(StructType.fromDDL(table.schema))
+        rows = rows.orderBy(*table.sorted_by) if table.sorted_by else rows
         rows.observe(size, F.count("*").alias("rows")).write.parquet(f"{self.root}/{path}")
         return [{"path": path, **size.get}] if size.get["rows"] else []
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starcast.operators.joins import pushed_filter, rows_for
 from starcast.sources.scratch import materialize, scratch_scope
 from starcast.store import Commit, Store, Table
 
@@ -48,11 +49,11 @@ def start_stream(
 def first_deliveries(rows: DataFrame, delivered: DataFrame, id_column: str) -> DataFrame:
     """The rows whose id is not among those ``delivered`` before.
 
-    Only the batch's range of ids is read, which skips most of a long history when ids tend to rise.
+    Only files that can hold the batch's ids are read, which skips most of a long history when ids
+    tend to rise. However late an id is, nothing but the repeated ids leaves the scan.
     """
-    low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
-    in_range = delivered.select(id_column).where(F.col(id_column).between(low, high))
-    return materialize(rows.join(in_range, id_column, "left_anti"))
+    nearby = delivered.select(id_column).where(pushed_filter(rows, id_column))
+    return materialize(rows.join(rows_for(nearby, rows, id_column), id_column, "left_anti"))
 
 
 def count_once(rows: DataFrame, commit: Commit, id_column: str) -> DataFrame:

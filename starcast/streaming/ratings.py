@@ -19,7 +19,7 @@ from starcast.store import Commit, Store, Table
 from starcast.streaming.micro_batches import start_stream
 
 FILE_RATINGS = Table(
-    "ratings", f"{RATING}, file_name string, line_no bigint", key=("user_id", "item_id")
+    "ratings", f"{RATING}, file_name string, line_no bigint", key=tuple(PAIR), sorted_by=tuple(PAIR)
 )
 REJECTED_LINES = Table("rejected", REJECTED_LINE)
 

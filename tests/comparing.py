@@ -1,6 +1,9 @@
 """Compare query results with what their SQL returns."""
 
+import uuid
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -44,6 +47,23 @@ def in_threads(steps):
         return {name: step.result() for name, step in running.items()}
 
 
+@contextmanager
+def measuring(spark):
+    """After the block, the counter has the rows that its jobs read from files and wrote to shuffles."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}:
+        figures = engine.statusStore().lastStageAttempt(stage)
+        totals.update(inputRecords=figures.inputRecords(), shuffleWriteRecords=figures.shuffleWriteRecords())
+
+
 def _sorted(table):
     plain = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(plain, key=lambda field: pa.types.is_floating(field.type))

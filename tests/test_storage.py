@@ -9,6 +9,8 @@ import pytest
 from starcast import store as store_module
 from starcast.sources.scratch import discard, materialize, scratch_scope, shared_folder
 from starcast.store import Store, Table
+from starcast.streaming.micro_batches import first_deliveries
+from tests.comparing import measuring
 from tests.datasets import frame
 
 SCHEMA = "key bigint, value string"
@@ -36,6 +38,19 @@ def test_upserts_and_appends_read_the_same_after_layers_are_folded(spark, tmp_pa
     assert sorted(some.collect()) == [(1, "v4"), (40, "first"), (104, None)]
     assert len(store.live_folders()) <= 6
     assert sum("/v0000000001-" in folder for folder in store.live_folders()) == 2
+    written = sorted(map(str, tmp_path.glob("v*/*")))
+    assert sorted(store.live_folders() + store.superseded_folders()) == written
+
+
+def test_a_small_batch_skips_most_of_a_sorted_table_and_of_a_ledger(spark, tmp_path, many_partitions):
+    table, store = Table("sorted", SCHEMA, key=("key",), sorted_by=("key",)), Store(spark, str(tmp_path))
+    with store.commit() as commit:
+        commit.replace(table, spark.range(400_000).selectExpr("id * 7919 % 400000 AS key", "'v' AS value"))
+    far_apart = materialize(frame(spark, zip([3, 399_990, 400_001]), "key bigint"))
+    with measuring(spark) as totals:
+        assert sorted(store.read_for(table, far_apart).collect()) == [(3, "v"), (399_990, "v")]
+        assert first_deliveries(far_apart, store.read(table), "key").collect() == [(400_001,)]
+    assert totals["inputRecords"] < 100_000
 
 
 def test_tables_of_one_commit_appear_together_or_not_at_all(spark, tmp_path):
