@@ -14,10 +14,8 @@ from starcast.operators.ratings import PAIR, by_role, of_role
 from starcast.sources.scratch import materialize
 from starcast.store import Commit
 
-STALE_SHARE = 0.01
-
-# The saved model's table with two more columns, so ``load_model`` can read a running job's store.
-_TRACKED = replace(VECTORS, schema=f"{VECTORS.schema}, total double, backlog bigint")
+# The saved model's table with one more column, so ``load_model`` can read a running job's store.
+_TRACKED = replace(VECTORS, schema=f"{VECTORS.schema}, total double")
 _KEY = list(VECTORS.key)
 
 
@@ -26,10 +24,7 @@ class MaintainedFactors(MaintainedRatings):
 
     Users are solved exactly from all their current ratings, and then items, so the loss over the
     current ratings can only fall and there is no learning rate to tune. A new item counts as an
-    average item until its own turn.
-
-    An id is solved once its ``backlog`` of changes reaches ``STALE_SHARE`` of its ratings. That is
-    at once for most, while a hugely popular item is not read in full for every batch.
+    average item until its own turn. A very popular id is solved in slices by many tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: AlsSettings = DEFAULT_SETTINGS):
@@ -46,40 +41,29 @@ class MaintainedFactors(MaintainedRatings):
 
     def _derive(self, commit: Commit, ratings: DataFrame) -> None:
         model = als_fit(ratings, self._settings)
-        tracked = model.vectors.selectExpr("*", "mean * n_ratings AS total", "0 AS backlog")
-        commit.replace(_TRACKED, tracked)
+        commit.replace(_TRACKED, model.vectors.selectExpr("*", "mean * n_ratings AS total"))
         average = model.side("item").agg(*(F.avg(F.col("features")[n]) for n in range(self._settings.rank)))
         commit.notes.update(settings=asdict(self._settings), average_item=list(average.first()))
 
     def _propagate(self, commit: Commit, changes: DataFrame) -> None:
         settings, average = stored_model(commit).settings, commit.notes["average_item"]
         touched = materialize(_with_changes(commit, moved_ratings(changes)))
-        due = touched.where(F.col("backlog") >= STALE_SHARE * F.col("n_ratings"))
 
-        histories = _ratings_of(commit, due, "user")
+        histories = _ratings_of(commit, touched, "user")
         start = F.lit(average) if any(average) else random_features("id", settings.rank, settings.seed)
         items = _stored(commit, "item", histories).withColumn("features", F.coalesce("features", start))
         new_users = _solved("user", histories, items, settings)
 
-        audiences = _ratings_of(commit, due, "item")
+        audiences = _ratings_of(commit, touched, "item")
         users = _stored(commit, "user", audiences).join(new_users, _KEY, "left_anti").union(new_users)
         solved = new_users.union(_solved("item", audiences, users, settings))
-
-        updated = touched.join(solved.withColumnRenamed("features", "solved"), _KEY, "left").withColumns(
-            {"features": F.coalesce("solved", "features"), "backlog": F.expr("nvl2(solved, 0, backlog)")}
-        )
-        commit.merge(_TRACKED, updated)
+        commit.merge(_TRACKED, touched.drop("features").join(solved, _KEY))
 
 
 def _with_changes(commit: Commit, changes: DataFrame) -> DataFrame:
-    """The tracked rows of the ids that have a change, with counts, means and backlog advanced."""
+    """The tracked rows of the ids that have a change, with counts and means advanced."""
     stored = commit.read_for(_TRACKED, by_role(changes)).withColumnRenamed("n_ratings", "n")
-    return (
-        changed_means(changes, stored)
-        .join(by_role(changes).groupBy(_KEY).count(), _KEY)
-        .withColumn("backlog", F.zeroifnull("backlog") + F.col("count"))
-        .withColumnRenamed("n", "n_ratings")
-    )
+    return changed_means(changes, stored).withColumnRenamed("n", "n_ratings")
 
 
 def _ratings_of(commit: Commit, ids: DataFrame, role: str) -> DataFrame:
