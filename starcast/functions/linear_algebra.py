@@ -4,7 +4,8 @@ This module is shipped by value, so executors need numpy and pyarrow but not thi
 """
 
 import sys
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PROBLEMS_AT_ONCE = 2_048
 _QUERIES_AT_ONCE = 512
+_SCORES_AT_ONCE = 2**22
 _SCORE_NOISE = 1e-9
 
 
@@ -33,59 +35,74 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def gram_matrices(problems: pa.Table, others: pa.Table, rank: int):
-    """Yield ``(ids, n, grams)`` for batches of problems that have ``n`` ratings each.
+def design_matrices(problems: pa.Table, others: pa.Table, rank: int):
+    """Yield ``(rows, stacked)`` for batches of the problems that have equally many ratings.
 
-    A problem is a row of ``id, other_ids, stars``. Its Gram matrix is that of the vectors which
-    ``others`` gives for ``other_ids``, each extended by its stars.
+    A problem is a row of ``id, other_ids, stars``. Its matrix holds the vectors which ``others``
+    gives for ``other_ids``, each extended by its stars.
     """
     places = pc.index_in(pc.list_flatten(problems["other_ids"]), others["id"].combine_chunks())
     stars = np.asarray(pc.list_flatten(problems["stars"]))
     design = np.column_stack([to_matrix(others["features"], rank)[np.asarray(places)], stars])
     counts = np.asarray(pc.list_value_length(problems["stars"]))
     starts = np.cumsum(counts) - counts
-    ids = problems["id"].combine_chunks()
     for n in np.unique(counts):
         alike = np.flatnonzero(counts == n)
-        for rows in np.split(alike, range(_PROBLEMS_AT_ONCE, len(alike), _PROBLEMS_AT_ONCE)):
-            stacked = design[starts[rows, None] + np.arange(n)]
-            yield ids.take(rows), np.full(len(rows), n, np.int64), stacked.mT @ stacked
+        for first in range(0, len(alike), _PROBLEMS_AT_ONCE):
+            rows = alike[first : first + _PROBLEMS_AT_ONCE]
+            yield rows, design[starts[rows, None] + np.arange(n)]
+
+
+def solve_block(problems: pa.Table, others: pa.Table, rank: int, reg: float) -> pa.Table:
+    """The columns of :func:`solve_ridge` for whole problems, and their ``blocks`` if they have any."""
+    counts = np.asarray(pc.list_value_length(problems["stars"])).astype(np.int64)
+    features, with_stars = np.empty((len(counts), rank)), np.empty((len(counts), rank + 1))
+    squares = np.empty(len(counts))
+    for rows, stacked in design_matrices(problems, others, rank):
+        vectors, stars, n = stacked[:, :, :-1], stacked[:, :, -1:], stacked.shape[1]
+        products = stacked.mT @ stars
+        # With fewer ratings than dimensions, the same solution comes from a smaller system.
+        if n < rank:
+            solved = vectors.mT @ np.linalg.solve(vectors @ vectors.mT + reg * n * np.eye(n), stars)
+        else:
+            solved = np.linalg.solve(vectors.mT @ vectors + reg * n * np.eye(rank), products[:, :-1])
+        features[rows], with_stars[rows] = solved[:, :, 0], products[:, :, 0]
+        squares[rows] = np.einsum("ijk,ijk->i", vectors, vectors)
+    columns = _solution(counts, features, with_stars, squares, reg)
+    passed_on = {name: problems[name] for name in problems.column_names if name == "blocks"}
+    return pa.table({"id": problems["id"], **columns, **passed_on}).combine_chunks()
 
 
 def solve_ridge(ids: pa.Array, n: np.ndarray, grams: np.ndarray, reg: float) -> pa.RecordBatch:
-    """``id, n_ratings, features, sq_error, penalty``: the least-loss vectors and their loss."""
-    square, target, stars_square = grams[:, :-1, :-1], grams[:, :-1, -1], grams[:, -1, -1]
+    """``id, n_ratings, features, sq_error, penalty`` from the Gram matrices of :func:`design_matrices`."""
+    square, with_stars = grams[:, :-1, :-1], grams[:, :, -1]
     ridge = reg * n[:, None, None] * np.eye(square.shape[1])
-    features = np.linalg.solve(square + ridge, target[:, :, None])[:, :, 0]
+    features = np.linalg.solve(square + ridge, with_stars[:, :-1, None])[:, :, 0]
+    squares = np.trace(square, axis1=1, axis2=2)
+    return pa.record_batch({"id": ids, **_solution(n, features, with_stars, squares, reg)})
+
+
+def _solution(n: np.ndarray, features: np.ndarray, with_stars: np.ndarray, squares: np.ndarray, reg: float):
+    """Least-loss vectors with their loss, given the summed ``squares`` of the opposite vectors."""
     own_penalty = reg * n * np.square(features).sum(axis=1)
-    return pa.record_batch(
-        {
-            "id": ids,
-            "n_ratings": n,
-            "features": to_vectors(features.astype(np.float32)),
-            "sq_error": np.maximum(stars_square - (features * target).sum(axis=1) - own_penalty, 0),
-            "penalty": own_penalty + reg * np.trace(square, axis1=1, axis2=2),
-        }
-    )
+    explained = (features * with_stars[:, :-1]).sum(axis=1)
+    return {
+        "n_ratings": n,
+        "features": to_vectors(features.astype(np.float32)),
+        "sq_error": np.maximum(with_stars[:, -1] - explained - own_penalty, 0),
+        "penalty": own_penalty + reg * squares,
+    }
 
 
 def nearest_centers(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The index of the center closest to each point."""
-    half_squares = np.square(centers).sum(axis=1) / 2
-    batches = np.split(points, range(_QUERIES_AT_ONCE, len(points), _QUERIES_AT_ONCE))
+    half_squares, step = np.square(centers).sum(axis=1) / 2, _rows_at_once(len(centers))
+    batches = np.split(points, range(step, len(points), step))
     return np.concatenate([(batch @ centers.T - half_squares).argmax(axis=1) for batch in batches])
 
 
-def k_means(points: np.ndarray, k: int, iterations: int = 8) -> np.ndarray:
-    """``k`` centers by Lloyd's algorithm, starting from the first ``k`` points."""
-    centers = points[:k].copy()
-    for _ in range(iterations):
-        nearest = nearest_centers(points, centers)
-        sums = np.zeros_like(centers)
-        np.add.at(sums, nearest, points)
-        sizes = np.bincount(nearest, minlength=len(centers))[:, None]
-        centers = np.where(sizes > 0, sums / np.maximum(sizes, 1), centers)
-    return centers
+def _rows_at_once(n_columns: int) -> int:
+    return max(min(_QUERIES_AT_ONCE, _SCORES_AT_ONCE // max(n_columns, 1)), 1)
 
 
 @dataclass(frozen=True)
@@ -97,27 +114,47 @@ class CellBounds:
     radii: np.ndarray
     norms: np.ndarray
 
-    def worth_visiting(self, queries: np.ndarray, floors: np.ndarray, limit: int | None) -> pa.Array:
-        """Per query, the most promising ``limit`` cells in which a score could reach its floor."""
-        if limit == 0:
-            return to_lists(self.cells[:0], np.zeros(len(queries)))
-        expected = queries @ self.centers.T
-        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-        ceilings = np.minimum(expected + lengths * self.radii, lengths * self.norms)
-        rows, columns = np.nonzero(ceilings >= floors[:, None] - _SCORE_NOISE)
-        if limit is not None:
-            kept = _best_per_row(rows, columns, expected[rows, columns], limit)
-            rows, columns = rows[kept], columns[kept]
-        return to_lists(self.cells[columns], np.bincount(rows, minlength=len(queries)))
-
-
-def scan_page(queries: pa.Table, page: pa.Table, k: int, bounds: CellBounds, limit: int | None):
+    def ceilings(self, at_centers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The most that queries of the given ``lengths`` and scores ``at_centers`` can score inside.
+
+        The last bound holds because no vector is nearer than the ball. For vectors of equal length
+        it limits their angle to the query.
+        """
+        squared_distances = lengths**2 + np.square(self.centers).sum(axis=1) - 2 * at_centers
+        gaps = np.maximum(np.sqrt(np.maximum(squared_distances, 0)) - self.radii, 0)
+        by_ball_and_norm = np.minimum(at_centers + lengths * self.radii, lengths * self.norms)
+        return np.minimum(by_ball_and_norm, (lengths**2 + self.norms**2 - gaps**2) / 2)
+
+    def worth_visiting(self, queries: np.ndarray, floors: np.ndarray, only_best: bool = False) -> pa.Array:
+        """Per query, the cells in which a score could reach its floor, or the most promising of them."""
+        if len(queries) > _rows_at_once(len(self.cells)):
+            halves = zip(np.array_split(queries, 2), np.array_split(floors, 2))
+            return pa.concat_arrays([self.worth_visiting(*half, only_best) for half in halves])
+        at_centers = queries @ self.centers.T
+        ceilings = self.ceilings(at_centers, np.linalg.norm(queries, axis=1, keepdims=True))
+        worthwhile = ceilings >= floors[:, None] - _SCORE_NOISE
+        if only_best and len(self.cells):
+            best, has_any = np.where(worthwhile, at_centers, -np.inf).argmax(axis=1), worthwhile.any(axis=1)
+            return to_lists(self.cells[best[has_any]], has_any)
+        return to_lists(self.cells[np.nonzero(worthwhile)[1]], worthwhile.sum(axis=1))
+
+    def shrunk_to_keep(self, share: float, queries: np.ndarray, floors: np.ndarray, cells: np.ndarray):
+        """These bounds with the smallest balls that leave ``share`` of the given visits worthwhile."""
+        visited = CellBounds(*(values[np.searchsorted(self.cells, cells)] for values in vars(self).values()))
+        at_centers, lengths = (queries * visited.centers).sum(axis=1), np.linalg.norm(queries, axis=1)
+        for scale in np.linspace(0, 1, 51):
+            ceilings = replace(visited, radii=scale * visited.radii).ceilings(at_centers, lengths)
+            if np.mean(ceilings >= floors - _SCORE_NOISE) >= share:
+                return replace(self, radii=scale * self.radii)
+        return self
+
+
+def scan_page(queries: pa.Table, page: pa.Table, rank: int, k: int, next_cells: Callable | None):
     """Score ``queries`` (``query, features, floor, excluded``) against a page of ``id, features``.
 
     Yields batches of ``query, features, floor, ids, scores, cells``: the up to ``k`` best matches
-    that reach the floor, the floor raised by them, and up to ``limit`` cells to visit next.
+    that reach the floor, the floor raised by them, and the cells that ``next_cells`` chooses then.
     """
-    rank = bounds.centers.shape[1]
     page = page.sort_by("id")
     ids, corpus = page["id"].combine_chunks(), to_matrix(page["features"], rank)
     buffer = np.empty((_QUERIES_AT_ONCE, len(ids)))
@@ -133,7 +170,7 @@ def scan_page(queries: pa.Table, page: pa.Table, k: int, bounds: CellBounds, lim
         best = _best_per_row(rows, columns, exact, k)
         found = np.bincount(rows[best], minlength=len(batch))
 
-        cells = bounds.worth_visiting(vectors, floors, limit)
+        cells = next_cells(vectors, floors) if next_cells else to_lists(np.zeros(0, np.int32), 0 * found)
         result = {
             "query": batch["query"],
             "features": batch["features"],

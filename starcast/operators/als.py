@@ -5,24 +5,24 @@ See Zhou et al., "Large-Scale Parallel Collaborative Filtering for the Netflix P
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import dot
 from starcast.operators.concurrency import side_by_side
 from starcast.operators.fallbacks import DEFAULT_STARS, first_available, with_entities
-from starcast.operators.joins import lookup, task_count
+from starcast.operators.joins import lookup
 from starcast.operators.least_squares import RidgeProblems, random_features
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import OTHER_ROLE, ROLES, of_role
-from starcast.sources.scratch import discard, enable_checkpoints, materialize
+from starcast.sources.scratch import discard, materialize, scratch_scope
 
 VECTOR = ["role", "id", "n_ratings", "mean", "features"]
 
-ESTIMATOR_BLOCK_RATINGS = 2_000_000
-ESTIMATOR_MAX_RATINGS = 1_000_000_000
+# Losing an executor repeats at most this many iterations.
+ITERATIONS_PER_WRITE = 4
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class FactorModel:
 
 
 class Alternation:
-    """Training one iteration at a time, for callers that watch, stop or resume it.
+    """Training one role at a time. The ratings stay laid out in their tasks within a ``with`` block.
 
     Vectors are tables of ``id, features`` under the matrix's codes.
     """
@@ -63,34 +63,48 @@ class Alternation:
     def __init__(self, matrix: RatingMatrix, settings: AlsSettings):
         self._matrix = matrix
         self._settings = settings
-        layouts = (partial(RidgeProblems.build, matrix.ratings, role) for role in ROLES)
-        self._users, self._items = side_by_side(matrix.ratings.sparkSession, layouts)
+
+    def __enter__(self) -> Self:
+        ratings, spark = self._matrix.ratings, self._matrix.ratings.sparkSession
+        users, items = side_by_side(spark, (partial(RidgeProblems.build, ratings, role) for role in ROLES))
+        pinned = side_by_side(spark, [partial(users.pinned, items), partial(items.pinned, users)])
+        self._problems = dict(zip(ROLES, pinned))
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for problems in self._problems.values():
+            for table in problems.tables:
+                table.unpersist()
 
     def start(self) -> DataFrame:
         """Random item vectors."""
         features = random_features("id", self._settings.rank, self._settings.seed)
         return self._matrix.side("item").toDF("id").withColumn("features", features)
 
-    def users_given(self, items: DataFrame) -> DataFrame:
-        """The best user vectors for these item vectors."""
-        return self._users.solve(items, self._settings.rank, self._settings.reg)
-
-    def items_given(self, users: DataFrame) -> DataFrame:
-        """The best item vectors for these user vectors."""
-        return self._items.solve(users, self._settings.rank, self._settings.reg)
+    def solve(self, role: str, others: DataFrame) -> DataFrame:
+        """The best vectors of ``role`` for these vectors of the other role."""
+        return self._problems[role].solve(others, self._settings.rank, self._settings.reg)
 
 
 def als_fit(ratings: DataFrame | RatingMatrix, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Fit the model to ratings that are unique per pair, by alternating least squares.
 
-    Spark's estimator does the work if it can. It needs 32-bit ids and gives all of an id's ratings
-    to one task, so beyond those limits the same loss is minimized with popular ids sliced.
+    Each iteration solves the users and then the items. The result depends on the ratings and the
+    settings alone, whatever their size and however they are partitioned.
     """
     matrix = ratings if isinstance(ratings, RatingMatrix) else RatingMatrix.build(ratings)
-    most_ratings = max(matrix.longest_history, matrix.most_raters)
-    fits = 0 < matrix.n_ratings <= ESTIMATOR_MAX_RATINGS and most_ratings <= ESTIMATOR_BLOCK_RATINGS
-    users, items = (_fit_with_estimator if fits else _fit_in_slices)(matrix, settings)
-    return decoded_model(matrix, users, items, settings)
+    spark = matrix.ratings.sparkSession
+    with Alternation(matrix, settings) as alternation:
+        items = written = alternation.start()
+        for done in range(0, settings.iterations, ITERATIONS_PER_WRITE):
+            with scratch_scope(spark) as keep:
+                users = alternation.solve("user", items)
+                for _ in range(min(ITERATIONS_PER_WRITE, settings.iterations - done) - 1):
+                    users = alternation.solve("user", alternation.solve("item", users))
+                earlier, written = written, keep(users)
+            discard(earlier)
+            items = alternation.solve("item", written)
+        return decoded_model(matrix, written, items, settings)
 
 
 def decoded_model(
@@ -130,33 +144,3 @@ def fold_in(model: FactorModel, ratings: DataFrame, role: str) -> DataFrame:
     problems = RidgeProblems.build(materialize(usable), role)
     solved = problems.solve(model.side(other), model.settings.rank, model.settings.reg)
     return solved.select("id", "n_ratings", F.col("features").cast("array<double>"))
-
-
-def _fit_with_estimator(matrix: RatingMatrix, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-    spark = matrix.ratings.sparkSession
-    enable_checkpoints(spark)
-    blocks = task_count(spark, matrix.n_ratings, ESTIMATOR_BLOCK_RATINGS)
-    estimator = ALS(
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.reg,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    )
-    fitted = estimator.fit(
-        matrix.ratings.selectExpr("int(user_id) AS user", "int(item_id) AS item", "stars AS rating")
-    )
-    return fitted.userFactors, fitted.itemFactors
-
-
-def _fit_in_slices(matrix: RatingMatrix, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-    alternation = Alternation(matrix, settings)
-    users = items = alternation.start()
-    for _ in range(settings.iterations if matrix.n_ratings else 0):
-        spent = (users, items)
-        users = materialize(alternation.users_given(items))
-        items = materialize(alternation.items_given(users))
-        for table in spent:
-            discard(table)
-    return users, items

@@ -1,20 +1,21 @@
 """Half a pass of alternating least squares: the best vectors of one role, given the other's.
 
 Spark's ALS estimator only trains from scratch, shows nothing until it is done, and gives all of
-an id's ratings to one task. This step is for the jobs that need more: resuming a run, adding users
-to a trained model, following a stream, and ids too popular for a single task.
+an id's ratings to one task. This step also serves to resume a run, to add users to a trained model
+and to follow a stream, and it slices ids that are too popular for a single task.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.linear_algebra import gram_matrices, solve_ridge, to_matrix, to_vectors
-from starcast.operators.joins import lookup, task_count
+from starcast.functions.linear_algebra import design_matrices, solve_block, solve_ridge, to_matrix, to_vectors
+from starcast.operators.joins import lookup, rows_for, task_count
 from starcast.operators.ratings import OTHER_ROLE
 from starcast.sources.scratch import materialize, materialize_and_measure
 
@@ -24,46 +25,51 @@ RATINGS_PER_SLICE = 100_000
 _SOLUTION = "n_ratings bigint, features array<float>, sq_error double, penalty double"
 _PARTIAL = "n_ratings bigint, gram array<double>"
 _DRAWS = 2**32
+_TRIES_PER_BLOCK = 64
 
 
 def random_features(id_column: str, rank: int, seed: int) -> Column:
     """A random start of about unit length that depends only on the id and the seed."""
-    draws = (F.pmod(F.xxhash64(F.lit(seed), F.lit(n), id_column), F.lit(_DRAWS)) for n in range(rank))
-    return F.array(*(draw / _DRAWS * (3 / rank) ** 0.5 for draw in draws))
+    draw = f"pmod(xxhash64({seed}, n, {id_column}), {_DRAWS})"
+    return F.expr(f"transform(sequence(0, {rank - 1}), n -> {draw} / {_DRAWS} * {(3 / rank) ** 0.5}D)")
 
 
 @dataclass(frozen=True)
 class _Blocks:
-    """Problems packed into blocks, and for each id of the other role the blocks that need it."""
+    """Rows of ``block, id, other_ids, stars``, and the number of tasks that share the blocks."""
 
     problems: DataFrame
-    routes: DataFrame
     tasks: int
 
     @classmethod
     def pack(cls, ratings: DataFrame, n_ratings: int, *keys: str) -> "_Blocks":
-        tasks = task_count(ratings.sparkSession, n_ratings, RATINGS_PER_BLOCK)
+        """Blocks of whole problems get positive numbers, and blocks of slices negative ones."""
+        spark = ratings.sparkSession
+        tasks = task_count(spark, n_ratings, RATINGS_PER_BLOCK)
         count = max(tasks, n_ratings // RATINGS_PER_BLOCK)
-        placed = ratings.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int"))
+        # Blocks go to tasks by hash, so they take numbers whose hashes leave no task idle.
+        numbers = spark.range(1, _TRIES_PER_BLOCK * count, 1, tasks)
+        numbers = numbers.selectExpr(f"int({-1 if 'slice' in keys else 1} * id) AS block")
+        blocks = numbers.groupBy(F.pmod(F.hash("block"), F.lit(count))).min("block").toDF("slot", "block")
+
         entries = F.sort_array(F.collect_list(F.struct("other_id", "stars"))).alias("entries")
-        problems = materialize(
-            placed.groupBy("block", *keys)
-            .agg(entries)
-            .select("block", "id", F.col("entries.other_id").alias("other_ids"), "entries.stars")
-        )
-        routes = problems.select("block", F.explode("other_ids").alias("id")).groupBy("id")
-        return cls(problems, materialize(routes.agg(F.collect_set("block").alias("blocks"))), tasks)
+        slot = F.pmod(F.xxhash64(*keys), F.lit(count))
+        problems = ratings.groupBy(*keys).agg(entries).withColumn("slot", slot)
+        columns = ("block", "id", "entries.other_id AS other_ids", "entries.stars")
+        return cls(materialize(problems.join(blocks, "slot").selectExpr(*columns)), tasks)
 
-    def apply(self, others: DataFrame, function: Callable[..., pa.Table], columns: str) -> DataFrame:
-        """Call ``function(problems, vectors)`` per block. A vector travels to a block only once."""
-        vectors = others.join(self.routes, "id").select(
-            F.explode("blocks").alias("block"), "id", F.col("features").cast("array<float>")
-        )
-        problems, vectors = (
-            side.repartitionById(self.tasks, "block").groupBy("block")
-            for side in (self.problems, vectors)
-        )
-        return problems.cogroup(vectors).applyInArrow(function, _after_id(others, columns))
+    def cached(self) -> "_Blocks":
+        """The blocks held in their tasks. Only once the cache is filled does Spark rely on its layout."""
+        problems = self.problems.repartition(self.tasks, "block").sortWithinPartitions("block").persist()
+        problems.count()
+        return replace(self, problems=problems)
+
+    def apply(self, vectors: DataFrame, function: Callable[..., pa.Table], columns: str) -> DataFrame:
+        """Call ``function(problems, vectors)`` per block. Cached problems are not shuffled again."""
+        # Renaming tells these columns from those of the same table earlier in a chain of half passes.
+        problems = self.problems.toDF(*self.problems.columns).groupBy("block")
+        blocks = problems.cogroup(vectors.repartition(self.tasks, "block").groupBy("block"))
+        return blocks.applyInArrow(function, _after_id(self.problems, columns))
 
 
 @dataclass(frozen=True)
@@ -72,6 +78,8 @@ class RidgeProblems:
 
     whole: _Blocks
     sliced: _Blocks | None
+    # Once pinned: the routes of the other role's sliced ids, which are too many to list in a row.
+    _sliced_routes: DataFrame | None = None
 
     @classmethod
     def build(cls, ratings: DataFrame, role: str) -> "RidgeProblems":
@@ -94,36 +102,74 @@ class RidgeProblems:
             _Blocks.pack(marked.where(is_hot).withColumn("slice", part), sizes["sliced"], "id", "slice"),
         )
 
+    @property
+    def tables(self) -> list[DataFrame]:
+        """The whole problems, and the slices if there are any."""
+        return [blocks.problems for blocks in (self.whole, self.sliced) if blocks]
+
+    def routes(self) -> DataFrame:
+        """``block, id``: each block with each id of the other role whose vector it needs."""
+        needs = (problems.select("block", F.explode("other_ids").alias("id")) for problems in self.tables)
+        return reduce(DataFrame.union, needs).distinct()
+
+    def pinned(self, opposite: "RidgeProblems") -> "RidgeProblems":
+        """These problems cached in their tasks, to be solved in turn with the ``opposite`` ones.
+
+        Each solution then lists the ``blocks`` that need it next, so half a pass is a single shuffle
+        of vectors alone. A lost cache is rebuilt from the written layout. Unpersist ``tables`` when done.
+        """
+        addresses = lookup(opposite.routes(), self.whole.problems.select("id"), "id", "left_semi")
+        addresses = addresses.groupBy("id").agg(F.collect_list("block").alias("blocks"))
+        return RidgeProblems(
+            replace(self.whole, problems=materialize(self.whole.problems.join(addresses, "id"))).cached(),
+            self.sliced and self.sliced.cached(),
+            opposite.sliced and materialize(rows_for(self.routes(), opposite.sliced.problems, "id")),
+        )
+
     def solve(self, others: DataFrame, rank: int, reg: float) -> DataFrame:
         """Minimize ``(stars - u.v)^2 + reg * (|u|^2 + |v|^2)``, summed over each id's ratings.
 
         ``others`` has ``id, features`` for every id of the other role in the ratings. The result
         has ``id, n_ratings, features`` and that sum's two parts, ``sq_error`` and ``penalty``.
-        Vectors travel in single precision and are solved in double.
+        Vectors travel in single precision, once to each block, and are solved in double.
         """
 
-        def solve_block(problems: pa.Table, vectors: pa.Table) -> pa.Table:
-            batches = [solve_ridge(*batch, reg) for batch in gram_matrices(problems, vectors, rank)]
-            return pa.Table.from_batches(batches).combine_chunks()
+        def whole_block(problems: pa.Table, vectors: pa.Table) -> pa.Table:
+            return solve_block(problems, vectors, rank, reg)
 
         def partial_block(problems: pa.Table, vectors: pa.Table) -> pa.Table:
-            return pa.concat_tables(
-                pa.table({"id": ids, "n_ratings": n, "gram": to_vectors(grams.reshape(len(n), -1))})
-                for ids, n, grams in gram_matrices(problems, vectors, rank)
-            )
+            def partial(rows: np.ndarray, stacked: np.ndarray) -> pa.Table:
+                grams = to_vectors((stacked.mT @ stacked).reshape(len(rows), -1))
+                n = np.full(len(rows), stacked.shape[1])
+                return pa.table({"id": problems["id"].take(rows), "n_ratings": n, "gram": grams})
+
+            return pa.concat_tables(partial(*batch) for batch in design_matrices(problems, vectors, rank))
 
         def solve_summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 grams = to_matrix(batch["gram"], (rank + 1) ** 2).reshape(-1, rank + 1, rank + 1)
                 yield solve_ridge(batch["id"], np.asarray(batch["n_ratings"]), grams, reg)
 
+        vectors = self._delivered(others)
+        columns = _SOLUTION + ", blocks array<int>" * ("blocks" in self.whole.problems.columns)
+        solved = self.whole.apply(vectors.where("block > 0"), whole_block, columns)
         if self.sliced is None:
-            return self.whole.apply(others, solve_block, _SOLUTION)
-        others = materialize(others)
-        summed = _summed(self.sliced.apply(others, partial_block, _PARTIAL))
-        return self.whole.apply(others, solve_block, _SOLUTION).union(
-            summed.mapInArrow(solve_summed, _after_id(others, _SOLUTION))
-        )
+            return solved
+        summed = _summed(self.sliced.apply(vectors.where("block < 0"), partial_block, _PARTIAL))
+        return solved.unionByName(summed.mapInArrow(solve_summed, _after_id(others, _SOLUTION)), True)
+
+    def _delivered(self, others: DataFrame) -> DataFrame:
+        """``block, id, features``: each of ``others`` once for every block that needs it."""
+        vector = ("id", "CAST(features AS array<float>) AS features")
+        if self.sliced or self._sliced_routes:
+            others = materialize(others)
+        if "blocks" not in others.columns:
+            return lookup(self.routes(), others, "id", "inner").selectExpr("block", *vector)
+        addressed = others.selectExpr("explode_outer(blocks) AS block", *vector)
+        if self._sliced_routes is None:
+            return addressed
+        routed = lookup(self._sliced_routes, others.where("blocks IS NULL"), "id", "inner")
+        return addressed.union(routed.selectExpr("block", *vector))
 
 
 def _after_id(table: DataFrame, columns: str) -> str:

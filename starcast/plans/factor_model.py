@@ -16,7 +16,7 @@ from starcast.sources.scratch import materialize, materialize_and_measure
 from starcast.sources.tables import read_table
 
 SEARCH_GRID = [als.AlsSettings(rank=rank, reg=reg) for rank in (10, 20) for reg in (0.1, 0.3, 0.5)]
-APPROXIMATE_CELLS = 16
+APPROXIMATE_RECALL = 0.95
 
 _FACTOR = ["role", "id", "n_ratings", "features"]
 
@@ -42,8 +42,10 @@ def als_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unscored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test rows for which the factor model has no prediction."""
-    return fallbacks.unscored_pairs(held_out_rows(spark, data_dir), als_score(spark, data_dir))
+    """The test rows for which a factor model has no prediction, since train lacks their user or item."""
+    test = held_out_rows(spark, data_dir)
+    classes = fallbacks.cold_start_class(test, train_rows(spark, data_dir))
+    return classes.where("NOT (user_known AND item_known)").select(test.columns)
 
 
 def union_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +94,13 @@ def als_retrain_and_promote(spark: SparkSession, data_dir: str, work_dir: str |
     """Retrain with the updates, and let the new version serve only if its test RMSE is lower."""
     ratings, test = train_ratings(spark, data_dir), held_out_rows(spark, data_dir)
     updates = read_table(spark, data_dir, "rating_updates")
-    versions = {"current": ratings, "candidate": overlay_updates(ratings, updates)}
     registry = ModelRegistry(spark, work_folder(spark, work_dir))
-    for name, learned_from in versions.items():
-        registry.train(name, learned_from, test)
-        registry.promote_if_better(name, test)
-    return registry.describe(*versions)
+    current = registry.train("current", ratings, test)
+    if registry.serving_name is None:
+        registry.serve_best(current)
+    candidate = registry.train("candidate", overlay_updates(ratings, updates), test)
+    registry.serve_best(current, candidate)
+    return registry.describe(current, candidate)
 
 
 def recommend_als(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -106,9 +109,9 @@ def recommend_als(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def approx_recommend_als(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The same lists with a bounded search per user, for catalogs of any size."""
+    """The same lists from a shorter search, which aims at 95% of the best items in any catalog."""
     model, ratings = _saved_model_and_ratings(spark, data_dir, work_dir)
-    return factor_lists.recommend_items(model, ratings, max_cells=APPROXIMATE_CELLS)
+    return factor_lists.recommend_items(model, ratings, recall=APPROXIMATE_RECALL)
 
 
 def als_item_audiences(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -122,8 +125,8 @@ def als_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_als_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same lists with a bounded search per item; an exact search by cosine can skip little."""
-    return factor_lists.nearest_items(_model(spark, data_dir), max_cells=APPROXIMATE_CELLS)
+    """The same lists from a shorter search, which aims at 95% of the true neighbors in any catalog."""
+    return factor_lists.nearest_items(_model(spark, data_dir), recall=APPROXIMATE_RECALL)
 
 
 def blend_als_item_cf(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -11,9 +11,9 @@ application ends. Nothing outside that folder is ever removed.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -64,12 +64,15 @@ def discard(table: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made within the block, so long-running jobs do not pile them up."""
-    folder = scratch_path(spark, "scope")
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch tables made within the block, so long-running jobs do not pile them up.
+
+    The block is given a form of :func:`materialize` for results that must outlast it.
+    """
+    folder, outside = scratch_path(spark, "scope"), copy_context()
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield lambda rows: outside.run(materialize, rows.select("*"))
     finally:
         _scope_folder.reset(token)
         _remove(spark, folder)
@@ -91,12 +94,6 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Give Spark's iterative algorithms a shared checkpoint folder unless they have one."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{_application_folder(spark)}/checkpoints")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
     if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():

@@ -1,5 +1,7 @@
 """Fitting with sliced ids, and training jobs that are stopped and run again."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,13 +9,16 @@ from pyspark.sql import functions as F
 from starcast.jobs.saved_models import load_model, save_model
 from starcast.jobs.training import ModelRegistry, read_trace, train_with_trace
 from starcast.operators import als, least_squares
-from starcast.operators.als import AlsSettings, als_fit
+from starcast.operators.als import AlsSettings, Alternation, als_fit
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.model_selection import Blend, least_squares_blend
+from starcast.plans.factor_model import als_retrain_and_promote
 from starcast.plans.inputs import train_ratings
 from starcast.sources.scratch import materialize
 from starcast.store import Store
-from tests.brute_force import best_vectors, flipped, largest_gap, vectors_by_role
-from tests.datasets import frame
+from tests.brute_force import best_vectors, flipped, largest_gap, mean_loss, vectors_by_role
+from tests.comparing import in_threads, measuring
+from tests.datasets import frame, odd_tables, write_dataset
 
 QUICK = AlsSettings(rank=3, iterations=2)
 
@@ -25,19 +30,43 @@ def ratings(spark, odd_dir):
 
 def test_awkward_ids_each_keep_their_own_vector(ratings):
     vectors = vectors_by_role(als_fit(ratings, QUICK).vectors.collect())
-    assert largest_gap(vectors["user"], best_vectors(ratings.collect(), vectors["item"])) < 1e-4
+    assert largest_gap(vectors["item"], best_vectors(flipped(ratings.collect()), vectors["user"])) < 1e-4
 
 
 def test_slicing_popular_ids_changes_no_vector(ratings, monkeypatch):
-    monkeypatch.setattr(als, "ESTIMATOR_BLOCK_RATINGS", 10)
     whole = vectors_by_role(als_fit(ratings, QUICK).vectors.collect())
     monkeypatch.setattr(least_squares, "RATINGS_PER_SLICE", 6)
+    monkeypatch.setattr(least_squares, "RATINGS_PER_BLOCK", 100)
     sliced = vectors_by_role(als_fit(ratings, QUICK).vectors.collect())
 
     assert largest_gap(sliced["item"], best_vectors(flipped(ratings.collect()), sliced["user"])) < 1e-5
     assert max(largest_gap(sliced[role], whole[role]) for role in ("user", "item")) < 1e-5
 
 
+def test_a_full_fit_converges_with_its_most_rated_item_in_slices(spark, small_dir, monkeypatch):
+    ratings = train_ratings(spark, small_dir).select("user_id", "item_id", "stars")
+    most_raters = ratings.groupBy("item_id").count().agg(F.max("count")).first()[0]
+    monkeypatch.setattr(least_squares, "RATINGS_PER_SLICE", most_raters // 2)
+    rows, vectors = ratings.collect(), vectors_by_role(als_fit(ratings).vectors.collect())
+    users, items = vectors["user"], vectors["item"]
+
+    assert largest_gap(items, best_vectors(flipped(rows), users)) < 1e-3
+    next_users = best_vectors(rows, items)
+    next_loss = mean_loss(rows, next_users, best_vectors(flipped(rows), next_users))
+    assert next_loss > 0.99 * mean_loss(rows, users, items)
+    assert mean_loss(rows, users, items, reg=0) ** 0.5 < 0.8 * np.std([row.stars for row in rows])
+
+
+def test_half_a_pass_shuffles_only_vectors(spark, ratings, monkeypatch):
+    monkeypatch.setattr(least_squares, "RATINGS_PER_BLOCK", ratings.count() // 2 + 1)
+    monkeypatch.setattr(least_squares, "task_count", lambda *_: 2)
+    with Alternation(RatingMatrix.build(ratings), QUICK) as alternation:
+        items = materialize(alternation.solve("item", alternation.solve("user", alternation.start())))
+        with measuring(spark) as totals:
+            materialize(alternation.solve("user", items))
+    assert 0 < totals["shuffleWriteRecords"] <= 2 * items.count()
+
+
 def test_new_items_can_be_folded_in_from_their_known_raters(ratings):
     model = als_fit(ratings.where("item_id > 'i2'"), QUICK)
     users = vectors_by_role(model.vectors.collect())["user"]
@@ -89,22 +118,34 @@ def test_only_a_better_version_takes_over_and_only_once_it_is_recorded(
     registry = ModelRegistry(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         registry.promote_if_better("poor", test)
-    registry.train("poor", inflated, test, QUICK)
-    assert registry.promote_if_better("poor", test)
+    poor = registry.train("poor", inflated, test, QUICK)
+    assert registry.promote_if_better(poor, test)
 
     with stop_before_publishing(after=1):
-        registry.train("good", ratings, test, QUICK)
-        registry.promote_if_better("good", test)
-    assert registry.serving_name == "poor"
-
-    registry.train("good", ratings, test, QUICK)
-    assert Store(spark, f"{tmp_path}/models/good").version == 1
-    assert registry.promote_if_better("good", test)
-    assert not registry.promote_if_better("poor", test.where("stars < 5"))
-    assert [row.serving for row in registry.describe("poor", "good").collect()] == [False, True]
+        registry.promote_if_better(registry.train("good", ratings, test, QUICK), test)
+    assert registry.serving_name == poor
+
+    good = registry.train("good", ratings, test, QUICK)
+    assert Store(spark, f"{tmp_path}/models/{good}").version == 1
+    assert registry.promote_if_better(good, test)
+    assert not registry.promote_if_better(poor, test.where("stars < 5"))
+    assert [row.serving for row in registry.describe(poor, good).collect()] == [False, True]
     assert registry.serving_model().settings == QUICK
 
 
+def test_a_rerun_retrains_when_the_feed_has_grown_and_otherwise_writes_nothing(spark, odd_dir, tmp_path):
+    def run(data_dir, work):
+        return als_retrain_and_promote(spark, data_dir, str(tmp_path / work)).collect()
+
+    tables = odd_tables()
+    earlier_dir = write_dataset(tmp_path, tables | {"rating_updates": tables["rating_updates"][:10]})
+    first = in_threads({"old": partial(run, earlier_dir, "kept"), "fresh": partial(run, odd_dir, "fresh")})
+    rerun, written = run(odd_dir, "kept"), sorted((tmp_path / "kept").rglob("*"))
+    assert [tuple(row) for row in rerun] == [pytest.approx(tuple(row)) for row in first["fresh"]]
+    assert rerun[1].n_ratings > first["old"][1].n_ratings
+    assert run(odd_dir, "kept") == rerun and sorted((tmp_path / "kept").rglob("*")) == written
+
+
 def test_blend_recovers_planted_coefficients_and_averages_without_evidence(spark):
     schema = "als_prediction double, cf_prediction double, stars double"
     rows = [(a, c, 0.25 + 0.75 * a + 0.125 * c) for a in (1.0, 3.0, 4.0) for c in (2.0, 5.0)]
