@@ -1,5 +1,6 @@
 """Check rating CSV files and load them into a typed table."""
 
+import uuid
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -7,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.concurrency import side_by_side
+from starcast.operators.joins import lookup
 from starcast.operators.ordering import ranked
+from starcast.sources.filesystem import make_folder, publish
 from starcast.sources.rating_files import (
     REJECTED_LINE,
     accepted_lines,
+    pieced_file_names,
     read_lines,
     rejected_lines,
     require_well_formed,
 )
+from starcast.sources.scratch import materialize
 from starcast.sources.tables import RATING
 from starcast.store import Store, Table
 
@@ -73,3 +78,17 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
     ordered = pieces.sortWithinPartitions(*piece, "line_no").select(*piece, "line")
     ordered.write.partitionBy(*piece).option("maxRecordsPerFile", 0).text(folder)
     return folder
+
+
+def restore_new_files(archive: DataFrame, path: str) -> str:
+    """Restore the files whose names earlier calls have not seen; return the folder that has them all.
+
+    They are written aside and then appear together, so a stream on that folder sees no half file.
+    """
+    spark, folder, delivery = archive.sparkSession, f"{path}/files", uuid.uuid4().hex
+    make_folder(spark, folder)
+    unseen = materialize(archive.select("file_name").distinct().subtract(pieced_file_names(spark, folder)))
+    if not unseen.isEmpty():
+        draft = restore_files(lookup(archive, unseen, "file_name", "left_semi"), f"{path}/drafts/{delivery}")
+        publish(spark, draft, f"{folder}/{delivery}")
+    return folder

@@ -45,6 +45,13 @@ def read_ratings(spark: SparkSession, path: str, strict: bool = True) -> DataFra
     return accepted_lines(lines).select("user_id", "item_id", "stars", "seq")
 
 
+def pieced_file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each piece of a file under ``folder``. No content is read."""
+    pieces = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    encoded_twice = F.regexp_extract("_metadata.file_path", _PIECE, 1)
+    return pieces.select(_percent_decoded(_percent_decoded(encoded_twice)).alias("file_name"))
+
+
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """``line, path, split_start`` for every line under ``path``, as a batch or as a stream."""
     return (
