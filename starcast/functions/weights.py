@@ -8,7 +8,9 @@ mean and in the norm:
     weight is the cosine of the lowered vectors. On sparse data the means are near zero and the
     weights positive, which keeps a weighted average of stars within the rating scale.
 ``pearson``
-    The textbook correlation: the mean is taken over the common raters only.
+    The textbook correlation: the mean is taken over the common raters only. It ignores a shift of
+    either item's stars, so it reads sums of stars that were moved near zero, which stay exact on
+    any rating scale.
 ``as_coded``
     The ``diluted`` numerator over norms taken from a single common rater, the one with the
     greatest id. Its size is unbounded. It exists to reproduce results made with that formula.
@@ -24,6 +26,7 @@ from starcast.functions.numbers import is_finite, to_nine_decimals
 
 MODES = ("diluted", "pearson", "as_coded")
 MOMENTS = ("n_corated", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
+CENTERED_MOMENTS = tuple(f"centered_{name}" for name in MOMENTS[1:])
 
 _CANCELLATION_NOISE = 1e-13
 
@@ -37,22 +40,23 @@ def moment_terms(a: str, b: str) -> dict[str, Column]:
 def raw_weight(mode: str = "diluted") -> Column:
     """The unrounded weight, null where it is undefined.
 
-    Reads the ``MOMENTS`` columns, the rater counts ``item_n`` and ``neighbor_n`` and, for
-    ``as_coded``, the greatest common rater's stars ``last_a`` and ``last_b``.
+    Reads the ``MOMENTS`` or ``CENTERED_MOMENTS``, the rater counts ``item_n`` and ``neighbor_n``
+    and, for ``as_coded``, the greatest common rater's stars ``last_a`` and ``last_b``.
     """
     if mode not in MODES:
         raise ValueError(f"unknown weight mode {mode!r}; choose from {', '.join(MODES)}")
     divisors = ("n_corated", "n_corated") if mode == "pearson" else ("item_n", "neighbor_n")
     a, b = (f"double({name})" for name in divisors)
+    sum_a, sum_b, sum_aa, sum_bb, sum_ab = CENTERED_MOMENTS if mode == "pearson" else MOMENTS[1:]
 
     # Both parts of the fraction are scaled by the two means' divisors, so nothing is divided before
     # the last step and whole or half stars give exact zeros and exact ties.
-    product = _difference(f"{a} * {b} * sum_ab", f"({a} + {b} - n_corated) * sum_a * sum_b")
+    product = _difference(f"{a} * {b} * {sum_ab}", f"({a} + {b} - n_corated) * {sum_a} * {sum_b}")
     if mode == "as_coded":
-        last_a, last_b = _difference(f"{a} * last_a", "sum_a"), _difference(f"{b} * last_b", "sum_b")
+        last_a, last_b = _difference(f"{a} * last_a", sum_a), _difference(f"{b} * last_b", sum_b)
         return F.expr(f"try_divide({product}, abs({last_a} * {last_b}))")
-    square_a = _difference(f"{a} * {a} * sum_aa", f"(2 * {a} - n_corated) * sum_a * sum_a")
-    square_b = _difference(f"{b} * {b} * sum_bb", f"(2 * {b} - n_corated) * sum_b * sum_b")
+    square_a = _difference(f"{a} * {a} * {sum_aa}", f"(2 * {a} - n_corated) * {sum_a} * {sum_a}")
+    square_b = _difference(f"{b} * {b} * {sum_bb}", f"(2 * {b} - n_corated) * {sum_b} * {sum_b}")
     return F.expr(f"try_divide({product}, sqrt({square_a} * {square_b}))")
 
 

@@ -15,7 +15,7 @@ Apart from :func:`co_raters`, everything here works on the coded ids of a matrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.weights import MOMENTS, moment_terms
+from starcast.functions.weights import CENTERED_MOMENTS, MOMENTS, moment_terms
 from starcast.operators.joins import fan_out_join, lookup, stripes, tiled_join
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import PAIR
@@ -24,7 +24,12 @@ from starcast.sources.scratch import materialize
 ITEM_PAIR = ["item_id", "neighbor_id"]
 SIZED_PAIR = [*ITEM_PAIR, "item_n", "neighbor_n"]
 
-_NEIGHBOR_NAMES = {"item_id": "neighbor_id", "item_n": "neighbor_n", "stars": "neighbor_stars"}
+_NEIGHBOR_NAMES = {
+    "item_id": "neighbor_id",
+    "item_n": "neighbor_n",
+    "stars": "neighbor_stars",
+    "centered": "neighbor_centered",
+}
 
 
 def co_raters(matrix: RatingMatrix, needed: DataFrame | None = None) -> DataFrame:
@@ -36,7 +41,7 @@ def co_raters(matrix: RatingMatrix, needed: DataFrame | None = None) -> DataFram
         rows = all_co_ratings(matrix)
     else:
         pairs = distinct_sized_pairs(matrix.encode(needed, *ITEM_PAIR), matrix)
-        rows = probe(pairs, matrix.ratings, matrix.ratings)
+        rows = probe(pairs, matrix.ratings)
     rows = rows.select(*ITEM_PAIR, "user_id", "stars", "neighbor_stars")
     return matrix.decode(rows, *ITEM_PAIR, "user_id")
 
@@ -49,7 +54,7 @@ def all_co_ratings(matrix: RatingMatrix) -> DataFrame:
 
 def essentials(ratings: DataFrame, *keep: str) -> DataFrame:
     """The columns of a matrix's ratings that a co-rating needs."""
-    return ratings.select(*PAIR, "stars", "user_n", "item_n", *keep)
+    return ratings.select(*PAIR, "stars", "centered", "user_n", "item_n", *keep)
 
 
 def as_neighbor(ratings: DataFrame) -> DataFrame:
@@ -70,11 +75,11 @@ def distinct_sized_pairs(pairs: DataFrame, matrix: RatingMatrix) -> DataFrame:
     return materialize(lookup(sized, as_neighbor(sizes), "neighbor_id", "inner"))
 
 
-def probe(sized_pairs: DataFrame, walked: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The co-ratings of :func:`distinct_sized_pairs`, from the rarer item's rows in ``walked``."""
+def probe(sized_pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The co-ratings of :func:`distinct_sized_pairs`, found by walking the rarer item's ``ratings``."""
     rarer_first = _swapped(sized_pairs, ~is_rarer_first())
-    raters = fan_out_join(rarer_first, walked.select(*PAIR, "stars"), "item_id")
-    others = as_neighbor(ratings.select(*PAIR, "stars"))
+    raters = fan_out_join(rarer_first, ratings.select(*PAIR, "stars", "centered"), "item_id")
+    others = as_neighbor(ratings.select(*PAIR, "stars", "centered"))
     return in_id_order(lookup(raters, others, ["user_id", "neighbor_id"], "inner"))
 
 
@@ -87,7 +92,8 @@ def probe_cost(sized_pairs: DataFrame, walked: DataFrame) -> float:
 
 def moments(co_ratings: DataFrame, *groups: str) -> DataFrame:
     """Sum co-ratings per item pair into what ``raw_weight`` reads. Unread sums cost nothing."""
-    terms = moment_terms("stars", "neighbor_stars")
+    _, *centered = moment_terms("centered", "neighbor_centered").values()
+    terms = moment_terms("stars", "neighbor_stars") | dict(zip(CENTERED_MOMENTS, centered))
     return co_ratings.groupBy(*SIZED_PAIR, *groups).agg(
         *(F.sum(term).alias(name) for name, term in terms.items()),
         *_last_rater("user_id", "stars", "neighbor_stars"),
@@ -96,7 +102,7 @@ def moments(co_ratings: DataFrame, *groups: str) -> DataFrame:
 
 def summed_moments(parts: DataFrame) -> DataFrame:
     """Combine rows of :func:`moments` that were made from different users."""
-    sums = (F.sum(name).alias(name) for name in MOMENTS)
+    sums = (F.sum(name).alias(name) for name in (*MOMENTS, *CENTERED_MOMENTS))
     return parts.groupBy(SIZED_PAIR).agg(*sums, *_last_rater("last_rater", "last_a", "last_b"))
 
 

@@ -30,9 +30,9 @@ class RatingMatrix:
     every id is replaced by its place in the sorted list of all ids. Codes then break ties as the
     ids would, the same ratings always get the same codes, and large shuffles carry no strings.
 
-    ``ratings`` has the coded ``user_id, item_id``, and ``stars, user_n, item_n, item_mean``.
-    ``entities`` has ``role, id, code, n, total, mean``. The two costs count the rows that pairing
-    up all ordinary and all busy users would compare.
+    ``ratings`` has the coded ``user_id, item_id``, ``stars, user_n, item_n``, and as ``centered``
+    the stars less their item's rounded mean. ``entities`` has ``role, id, code, n, total, mean``.
+    The two costs count the rows that pairing up all ordinary and all busy users would compare.
     """
 
     ratings: DataFrame
@@ -40,7 +40,6 @@ class RatingMatrix:
     n_ratings: int
     mean_stars: float
     longest_history: int
-    most_raters: int
     ordinary_cost: float
     busy_cost: float
 
@@ -50,7 +49,13 @@ class RatingMatrix:
         plain = materialize(ratings.select(*PAIR, "stars", *keep))
         entities = numbered(entity_means(plain), ["role", "id"], "code")
         coded = with_entities(plain, entities, "code", "n", "mean").selectExpr(
-            "user_code AS user_id", "item_code AS item_id", "stars", "user_n", "item_n", "item_mean", *keep
+            "user_code AS user_id",
+            "item_code AS item_id",
+            "stars",
+            "user_n",
+            "item_n",
+            "stars - rint(item_mean) AS centered",
+            *keep,
         )
         cost = F.col("user_n").cast("double")
         coded, figures = materialize_and_measure(
@@ -58,7 +63,6 @@ class RatingMatrix:
             n_ratings=F.count("*"),
             mean_stars=F.avg("stars"),
             longest_history=F.max("user_n"),
-            most_raters=F.max("item_n"),
             ordinary_cost=F.sum(F.when(~is_busy(), cost)),
             busy_cost=F.sum(F.when(is_busy(), cost)),
         )

@@ -13,7 +13,7 @@ from starcast.operators.joins import lookup, task_count
 from starcast.operators.matrix import RatingMatrix, is_busy
 from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import PAIR
-from starcast.operators.similarity import PairWeigher, coded_similar_items, for_mode
+from starcast.operators.similarity import coded_similar_items, scope_of_requests, weigh
 from starcast.sources.scratch import materialize
 
 NEIGHBORS = 25
@@ -23,8 +23,8 @@ GATHERED_HISTORY = 20_000
 def neighbor_candidates(pairs: DataFrame, matrix: RatingMatrix, mode: str = "diluted") -> DataFrame:
     """Every item the user rated, for each distinct pair, with its ``weight`` toward the target."""
     requests = matrix.requests(pairs)
-    weigher = PairWeigher(for_mode(matrix, mode))
-    weighed = weigher.weigh(whole_histories(requests, matrix), requests, weight=mode)
+    candidates = whole_histories(requests, matrix)
+    weighed = weigh(candidates, matrix, scope_of_requests(requests, matrix), weight=mode)
     return _decoded(weighed, requests, matrix, "neighbor_id", "neighbor_stars", "weight")
 
 
@@ -78,14 +78,10 @@ def predict_item_cf(
     k: int = NEIGHBORS,
     mode: str = "diluted",
     default: float = DEFAULT_STARS,
-    weigher: PairWeigher | None = None,
 ) -> DataFrame:
-    """``user_id, item_id, prediction, source`` for each distinct pair, with means as fallback.
-
-    Pass a ``weigher`` to use precomputed or sampled weights.
-    """
+    """``user_id, item_id, prediction, source`` for each distinct pair, with means as fallback."""
     requests = matrix.requests(pairs)
-    scored = weighted_rating(_coded_neighborhoods(requests, matrix, k, mode, weigher))
+    scored = weighted_rating(_coded_neighborhoods(requests, matrix, k, mode))
     return neighbor_fallback(requests, scored, default).select("asked.*", "prediction", "source")
 
 
@@ -113,11 +109,8 @@ def recommend_item_cf(
     return matrix.decode(best, *PAIR)
 
 
-def _coded_neighborhoods(
-    requests: DataFrame, matrix: RatingMatrix, k: int, mode: str, weigher: PairWeigher | None = None
-) -> DataFrame:
-    weigher = weigher or PairWeigher(for_mode(matrix, mode))
-    weighed = weigher.weigh(shortlist(requests, matrix, k), requests, weight=mode)
+def _coded_neighborhoods(requests: DataFrame, matrix: RatingMatrix, k: int, mode: str) -> DataFrame:
+    weighed = weigh(shortlist(requests, matrix, k), matrix, scope_of_requests(requests, matrix), weight=mode)
     return top_k_neighbors(by_request(weighed, matrix), k)
 
 

@@ -1,8 +1,6 @@
 """Item-to-item weights: for given pairs, for all pairs, and as each item's best list."""
 
-from dataclasses import dataclass, replace
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import raw_weight, settled
@@ -24,9 +22,7 @@ from starcast.operators.joins import fan_out_join, hashed_if_it_fits, lookup, ro
 from starcast.operators.matrix import RatingMatrix, is_busy
 from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import PAIR
-from starcast.sources.scratch import materialize
-
-_DRAWS = 2**53
+from starcast.sources.scratch import materialize, materialize_and_measure
 
 
 def with_weights(pair_moments: DataFrame, **modes: str) -> DataFrame:
@@ -43,90 +39,60 @@ def look_up_pairs(pairs: DataFrame, table: DataFrame, values: list[str], *keys:
     return lookup(keyed, entries, ["_low", "_high", *keys]).selectExpr(*pairs.columns, *added)
 
 
-@dataclass(frozen=True)
-class PairWeigher:
-    """Weighs coded item pairs without ever listing all co-ratings of the users who dominate.
+def weigh(pairs: DataFrame, matrix: RatingMatrix, scope: DataFrame, **modes: str) -> DataFrame:
+    """Add ``n_corated`` and the :func:`with_weights` columns to coded rows of ``item_id, neighbor_id``.
 
-    With ``max_raters`` set, the weight of two items that *both* have more raters than that is
-    estimated from a hash sample of about that many raters of the less rated one. All other
-    weights stay exact.
+    Rows may repeat a pair, in either direction. Items without a common rater weigh 0. ``scope`` must
+    cover the pairs; no rating outside it is shuffled. Weights are exact, over all common raters,
+    and yet the co-ratings of users who dominate are never listed in full.
     """
+    scope = materialize(scope)
+    if matrix.is_lopsided:
+        needed = distinct_sized_pairs(pairs, matrix)
+        found = _paired(matrix.ratings.where(~is_busy()), scope)
+        found = found.unionByName(_busy_moments(needed, matrix, scope))
+        found = summed_moments(found.join(needed, ITEM_PAIR, "left_semi"))
+    else:
+        found = _paired(matrix.ratings, scope)
+    weights = hashed_if_it_fits(with_weights(found, **modes), matrix.most_item_pairs)
+    return look_up_pairs(pairs, weights, ["n_corated", *modes])
 
-    matrix: RatingMatrix
-    max_raters: int | None = None
-    _stored_moments: DataFrame | None = None
-
-    def precomputed(self) -> "PairWeigher":
-        """Do the self-join now, once, so that many small sets of pairs can be weighed by scans."""
-        return replace(self, _stored_moments=materialize(self._bulk_moments()))
-
-    def weigh(self, pairs: DataFrame, targets: DataFrame | None = None, **modes: str) -> DataFrame:
-        """Add ``n_corated`` and the :func:`with_weights` columns to rows of ``item_id, neighbor_id``.
-
-        Rows may repeat a pair, in either direction. Items without a common rater weigh 0. Giving
-        ``targets``, a table with every ``item_id`` of the pairs, spares the work on other items.
-        """
-        stored = self._stored_moments
-        found = self._bulk_moments(targets) if stored is None else stored
-        if self.matrix.is_lopsided or stored is not None:
-            needed = distinct_sized_pairs(pairs, self.matrix)
-            if self.matrix.is_lopsided:
-                found = found.unionByName(self._busy_moments(needed, targets))
-            found = summed_moments(found.join(needed, ITEM_PAIR, "left_semi"))
-
-        if self.max_raters:
-            rate = self._sample_rate(F.least("item_n", "neighbor_n"))
-            found = found.withColumns({name: F.col(name) * rate for name in ("item_n", "neighbor_n")})
-        weights = hashed_if_it_fits(with_weights(found, **modes), self.matrix.most_item_pairs)
-        return look_up_pairs(pairs, weights, ["n_corated", *modes])
-
-    def _bulk_moments(self, targets: DataFrame | None = None) -> DataFrame:
-        """The moments from all users, or from the ordinary ones if the busy ones dominate."""
-        if self.matrix.is_lopsided:
-            return self._paired(self.matrix.ratings.where(~is_busy()), self.matrix.ordinary_cost, targets)
-        return self._paired(self.matrix.ratings, self.matrix.cost, targets)
-
-    def _busy_moments(self, needed: DataFrame, targets: DataFrame | None) -> DataFrame:
-        """The busy users' moments of at least the ``needed`` pairs, by the cheaper way."""
-        items = needed.select(F.explode(F.array(*ITEM_PAIR)).alias("item_id"))
-        busy = materialize(rows_for(self.matrix.ratings.where(is_busy()), items, "item_id"))
-        if probe_cost(needed, self._sample(busy)) < self.matrix.busy_cost:
-            return moments(probe(needed, self._sample(busy), busy))
-        return self._paired(busy, self.matrix.busy_cost, targets)
-
-    def _paired(self, ratings: DataFrame, cost: float, targets: DataFrame | None) -> DataFrame:
-        ratings = essentials(ratings)
-        if targets is None:
-            ratings = ratings.withColumn("wanted", F.lit(True))
-        else:
-            marks = targets.select("item_id").distinct().withColumn("wanted", F.lit(True))
-            ratings = lookup(ratings, marks, "item_id")
-        neighbors = as_neighbor(ratings).withColumnRenamed("wanted", "neighbor_wanted")
-        co_ratings = pair_up(self._sample(ratings), neighbors, cost).where(
-            is_rarer_first() & (F.col("wanted") | F.col("neighbor_wanted"))
-        )
-        return moments(in_id_order(co_ratings))
-
-    def _sample(self, ratings: DataFrame) -> DataFrame:
-        if not self.max_raters:
-            return ratings
-        draw = F.pmod(F.xxhash64("user_id"), F.lit(_DRAWS)) / _DRAWS
-        return ratings.where(draw < self._sample_rate(F.col("item_n")))
-
-    def _sample_rate(self, n_raters: Column) -> Column:
-        return F.least(self.max_raters / n_raters, F.lit(1.0))
-
-
-def for_mode(matrix: RatingMatrix, mode: str) -> RatingMatrix:
-    """The matrix to take ``mode``'s moments from.
-
-    A correlation ignores a shift of either item's stars, so for ``pearson`` they are moved near
-    zero, which keeps sums of squares exact on any rating scale.
-    """
-    if mode != "pearson":
-        return matrix
-    shifted = matrix.ratings.withColumn("stars", F.col("stars") - F.rint("item_mean"))
-    return replace(matrix, ratings=shifted)
+
+def scope_of(targets: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """``item_id, is_target, is_neighbor`` for pairs of a given ``item_id`` and a given ``neighbor_id``."""
+    sides = targets.selectExpr("item_id", "true AS first").union(neighbors.selectExpr("neighbor_id", "false"))
+    roles = ("any(first) AS is_target", "any(NOT first) AS is_neighbor")
+    return sides.groupBy("item_id").agg(*map(F.expr, roles))
+
+
+def scope_of_requests(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """The :func:`scope_of` the requested items and the items that the requesting users rated."""
+    return scope_of(requests, as_neighbor(rows_for(matrix.ratings, requests, "user_id")))
+
+
+def _busy_moments(needed: DataFrame, matrix: RatingMatrix, scope: DataFrame) -> DataFrame:
+    """The busy users' moments of at least the ``needed`` pairs, by the cheaper way."""
+    items = needed.select(F.explode(F.array(*ITEM_PAIR)).alias("item_id"))
+    busy = materialize(rows_for(matrix.ratings.where(is_busy()), items, "item_id"))
+    if probe_cost(needed, busy) < matrix.busy_cost:
+        return moments(probe(needed, busy))
+    return _paired(busy, scope)
+
+
+def _paired(ratings: DataFrame, scope: DataFrame) -> DataFrame:
+    """The moments between the targets' ratings and their raters' ratings of the neighbors."""
+
+    def side(role: str, other_role: str) -> DataFrame:
+        items = scope.where(role).select("item_id", other_role)
+        return lookup(essentials(ratings), items, "item_id", "inner")
+
+    targets, most = materialize_and_measure(
+        side("is_target", "is_neighbor"), cost=F.sum(F.col("user_n").cast("double"))
+    )
+    neighbors = as_neighbor(rows_for(side("is_neighbor", "is_target"), targets, "user_id"))
+    # Two items that each have both roles meet from both sides, and count from one.
+    once = "item_id <= neighbor_id OR NOT (is_neighbor AND is_target)"
+    return moments(in_id_order(pair_up(targets, neighbors, most["cost"] or 0).where(once)))
 
 
 def item_similarity(
@@ -137,13 +103,12 @@ def item_similarity(
     In the whole table every two items of a user's history are a row, so nothing can be skipped;
     tiles spread a busy user's share over many tasks.
     """
-    matrix = for_mode(matrix, mode)
     if needed is None:
         weights = with_weights(moments(all_co_ratings(matrix)), weight=mode)
         return matrix.decode(weights.select(*ITEM_PAIR, "n_corated", "weight"), *ITEM_PAIR)
     asked = needed.select(*ITEM_PAIR, F.struct(*ITEM_PAIR).alias("asked"))
     coded = materialize(matrix.encode(asked, *ITEM_PAIR).fillna(-1, ITEM_PAIR))
-    return PairWeigher(matrix).weigh(coded, coded, weight=mode).select("asked.*", "n_corated", "weight")
+    return weigh(coded, matrix, scope_of(coded, coded), weight=mode).select("asked.*", "n_corated", "weight")
 
 
 def similar_items(
@@ -155,9 +120,9 @@ def similar_items(
 
 def coded_similar_items(matrix: RatingMatrix, k: int, min_corated: int, mode: str) -> DataFrame:
     """:func:`similar_items` under the matrix's codes."""
-    matrix = for_mode(matrix, mode)
     if matrix.is_lopsided:
-        weights = PairWeigher(matrix).weigh(_pairs_that_may_share(matrix, min_corated), weight=mode)
+        pairs = _pairs_that_may_share(matrix, min_corated)
+        weights = weigh(pairs, matrix, scope_of(pairs, pairs), weight=mode)
     else:
         weights = with_weights(moments(all_co_ratings(matrix)), weight=mode)
     mirrored = F.struct(F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("neighbor_id"))

@@ -4,23 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators import co_ratings, evaluation, neighbor_tuning, neighbors, similarity
-from starcast.operators.joins import fan_out_join, lookup
-from starcast.operators.matrix import RatingMatrix
+from starcast.operators.joins import fan_out_join, lookup, rows_for
 from starcast.operators.ratings import PAIR, distinct_pairs, latest_ratings, of_role
-from starcast.plans.inputs import held_out_rows, train_matrix, train_ratings
+from starcast.plans.inputs import held_out_rows, train_matrix, train_ratings, train_rows
 from starcast.sources.scratch import materialize
 
 HISTORY_BANDS = (0, 1, 5, 25, 100)
 SWEEP_SIZES = (5, 10, 25, 50)
 FOLDS = 10
 FAVORITE_STARS = 4
-SAMPLED_RATERS = 2_000
 
 
 def co_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common raters, with both their ratings, of the item pairs that the test requests need."""
-    matrix = train_matrix(spark, data_dir)
-    return co_ratings.co_raters(matrix, _needed_pairs(spark, data_dir, matrix))
+    return co_ratings.co_raters(train_matrix(spark, data_dir), _needed_pairs(spark, data_dir))
 
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +33,7 @@ def item_similarity_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
 def needed_similarity_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``as_coded`` weight of just the item pairs that the test requests need."""
     matrix = train_matrix(spark, data_dir)
-    return similarity.item_similarity(matrix, _needed_pairs(spark, data_dir, matrix), "as_coded")
+    return similarity.item_similarity(matrix, _needed_pairs(spark, data_dir), "as_coded")
 
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +74,8 @@ def predict_item_cf_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_predict_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions in which weights between two very popular items are estimated from 2,000 raters."""
-    pairs, matrix = held_out_rows(spark, data_dir), train_matrix(spark, data_dir)
-    weigher = similarity.PairWeigher(matrix, max_raters=SAMPLED_RATERS)
-    return neighbors.predict_item_cf(pairs, matrix, weigher=weigher).drop("source")
+    """Predictions for data with very busy users and items. Pruning saves the work, so none is off."""
+    return predict_item_cf(spark, data_dir).drop("source")
 
 
 def attach_truth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +124,8 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ranking_quality(lists, relevant, cutoffs=(1, 5, 10))
 
 
-def _needed_pairs(spark: SparkSession, data_dir: str, matrix: RatingMatrix) -> DataFrame:
-    rated = co_ratings.as_neighbor(matrix.decode(matrix.ratings.select(PAIR), *PAIR))
-    candidates = fan_out_join(distinct_pairs(held_out_rows(spark, data_dir)), rated, "user_id")
+def _needed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = distinct_pairs(held_out_rows(spark, data_dir))
+    rated = distinct_pairs(rows_for(train_rows(spark, data_dir), requests, "user_id"))
+    candidates = fan_out_join(requests, co_ratings.as_neighbor(rated), "user_id")
     return candidates.select(co_ratings.ITEM_PAIR).distinct()

@@ -5,7 +5,7 @@ Called again with the same ``work_dir``, a query takes up only what has arrived
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.jobs.ingestion import restore_files
+from starcast.jobs.ingestion import restore_new_files
 from starcast.jobs.maintenance import MaintainedMeans, MaintainedRatings
 from starcast.jobs.online_factors import MaintainedFactors
 from starcast.plans.inputs import train_ratings, train_rows, work_folder
@@ -15,13 +15,10 @@ from starcast.streaming import monitoring, ratings, scoring
 
 
 def stream_ingest_rating_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The current ratings from the train files, which are restored once to a watched folder."""
+    """The current ratings from the train files, each restored to a watched folder when first seen."""
     path = work_folder(spark, work_dir)
-    inbox = Store(spark, f"{path}/inbox")
-    if not inbox.version:
-        with inbox.commit() as commit:
-            restore_files(read_table(spark, data_dir, "train_lines"), commit.new_folder("files"))
-    ratings.ingest_folder(spark, inbox.folder("files"), path).awaitTermination()
+    inbox = restore_new_files(read_table(spark, data_dir, "train_lines"), f"{path}/inbox")
+    ratings.ingest_folder(spark, inbox, path).awaitTermination()
     return Store(spark, path).read(ratings.FILE_RATINGS).drop("line_no")
 
 
@@ -63,7 +60,7 @@ def stream_score_als(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_daily_accuracy(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The daily error of train's neighborhood model against the ratings that stream in."""
     updates, path = stream_table(spark, data_dir, "rating_updates"), work_folder(spark, work_dir)
-    scorer = scoring.item_cf_scorer(train_ratings(spark, data_dir))
+    scorer = scoring.item_cf_scorer(train_ratings(spark, data_dir), path)
     monitoring.track_daily_accuracy(updates, scorer, path).awaitTermination()
     return Store(spark, path).read(monitoring.DAILY_ACCURACY).drop("sq_error", "abs_error")
 

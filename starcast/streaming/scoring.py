@@ -1,20 +1,18 @@
 """Answer a stream of prediction requests with a fixed model, each request exactly once."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.functions.validity import has_ids
-from starcast.jobs.saved_models import has_model, put_model, stored_model
-from starcast.operators.als import DEFAULT_SETTINGS, AlsSettings, FactorModel, als_fit, predict_als
+from starcast.jobs.saved_models import has_matrix, has_model, matrix_for, model_for, put_matrix, put_model
+from starcast.operators.als import DEFAULT_SETTINGS, AlsSettings, als_fit, predict_als
 from starcast.operators.evaluation import attach_truth
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.means import entities_for
 from starcast.operators.neighbors import predict_item_cf
-from starcast.operators.similarity import PairWeigher
+from starcast.sources.scratch import scratch_scope
 from starcast.sources.tables import REQUESTS
 from starcast.store import Commit, Store, Table
 from starcast.streaming.micro_batches import first_deliveries, start_stream
@@ -27,28 +25,24 @@ REJECTED_REQUESTS = Table("rejected", f"{REQUESTS}, reason string")
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def item_cf_scorer(ratings: DataFrame) -> Scorer:
-    """A function that adds ``prediction`` and ``source`` to rows; the self-join is done only once."""
-    matrix = RatingMatrix.build(ratings)
-    weigher = PairWeigher(matrix).precomputed()
+def item_cf_scorer(ratings: DataFrame, path: str) -> Scorer:
+    """A function that adds ``prediction`` and ``source`` to rows, weighing only the pairs they need.
 
-    def score(rows: DataFrame) -> DataFrame:
-        narrowed = replace(matrix, entities=entities_for(matrix.entities, rows))
-        return attach_truth(rows, predict_item_cf(rows, narrowed, weigher=weigher))
-
-    return score
-
-
-def als_scorer(model: FactorModel) -> Scorer:
-    """A function that adds ``prediction`` and ``source`` to rows, moving only the vectors they need."""
-    return lambda rows: predict_als(rows, replace(model, vectors=entities_for(model.vectors, rows)))
+    The ``ratings`` are indexed once and saved at ``path``; a restart does not read them again.
+    """
+    store = Store(ratings.sparkSession, path)
+    if not has_matrix(store):
+        with scratch_scope(store.spark), store.commit() as commit:
+            put_matrix(commit, RatingMatrix.build(ratings))
+    return lambda rows: attach_truth(rows, predict_item_cf(rows, matrix_for(store, rows)))
 
 
 def answer_with_item_cf(
     requests: DataFrame, ratings: DataFrame, path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append ``ANSWERS`` at ``path`` from the item-neighborhood model of ``ratings``."""
-    return _answer(requests, item_cf_scorer(ratings), Store(requests.sparkSession, path), every)
+    """Append ``ANSWERS`` at ``path`` from the item-neighborhood model of ``ratings``, saved there too."""
+    score = item_cf_scorer(ratings, path)
+    return _answer(requests, score, Store(requests.sparkSession, path), every)
 
 
 def answer_with_als(
@@ -64,9 +58,9 @@ def answer_with_als(
     """
     store = Store(requests.sparkSession, path)
     if not has_model(store):
-        with store.commit() as commit:
+        with scratch_scope(store.spark), store.commit() as commit:
             put_model(commit, als_fit(ratings, settings))
-    return _answer(requests, als_scorer(stored_model(store)), store, every)
+    return _answer(requests, lambda rows: predict_als(rows, model_for(store, rows)), store, every)
 
 
 def _answer(requests: DataFrame, score: Scorer, store: Store, every: str | None) -> StreamingQuery:

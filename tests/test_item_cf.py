@@ -12,13 +12,13 @@ from starcast.operators import neighbors, similarity
 from starcast.operators.candidates import shortlist, whole_histories
 from starcast.operators.co_ratings import co_raters
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.neighbor_tuning import out_of_fold_predictions
+from starcast.operators.neighbor_tuning import neighborhood_sweep, out_of_fold_predictions
 from starcast.operators.neighbors import neighborhoods, predict_item_cf
-from starcast.operators.similarity import PairWeigher, item_similarity
+from starcast.operators.similarity import item_similarity
 from starcast.plans import item_cf, item_cf_sql, profiles, profiles_sql
 from starcast.sources.tables import RATING
 from tests.brute_force import Neighborhoods
-from tests.comparing import assert_matches_sql, in_threads, sql_rows
+from tests.comparing import assert_matches_sql, in_threads, measuring, sql_rows
 from tests.datasets import frame, random_ratings, write_dataset
 
 PAIRS = "user_id string, item_id string"
@@ -129,16 +129,12 @@ def test_busy_users_get_exact_neighborhoods_from_a_fraction_of_the_candidates(
             for rank, neighbor in enumerate(exact.neighbors(*pair, 30, mode), start=1)
         )
 
-    def check_precomputed():
-        predictions = predict_item_cf(pairs, matrix, weigher=PairWeigher(matrix).precomputed())
-        assert by_pair(predictions, "prediction") == pytest.approx({p: exact.predict(*p) for p in asked})
-
     def check_saving():
         requests = matrix.requests(pairs)
         assert shortlist(requests, matrix, 30).count() < whole_histories(requests, matrix).count() / 2
 
     checks = {mode: partial(check, mode) for mode in MODES}
-    in_threads({**checks, "precomputed": check_precomputed, "saving": check_saving})
+    in_threads({**checks, "saving": check_saving})
 
 
 def test_many_busy_users_are_paired_up_when_probing_would_cost_more(spark, low_limits, monkeypatch):
@@ -176,17 +172,40 @@ def test_cross_validation_with_busy_users(spark, low_limits, lopsided_ratings):
     assert by_pair(found, "prediction") == pytest.approx(expected)
 
 
-def test_sampled_weights_stay_close_on_dense_data(spark):
-    ratings = random_ratings(4, n_users=30_000, n_items=12, n_ratings=200_000)
-    asked = [(f"u{n}", f"i{n % 12}") for n in range(300)]
-    pairs, matrix = frame(spark, asked, PAIRS), RatingMatrix.build(frame(spark, ratings, RATING))
-    exact, sampled = (
-        by_pair(predict_item_cf(pairs, matrix, weigher=PairWeigher(matrix, max_raters)), "prediction")
-        for max_raters in (None, item_cf.SAMPLED_RATERS)
-    )
-    gaps = np.array([abs(sampled[pair] - exact[pair]) for pair in asked])
-    assert 0 < gaps.mean() <= 0.03
-    assert (gaps <= 0.1).mean() >= 0.95
+def test_approximate_query_keeps_the_few_common_raters_of_very_popular_items(spark, tmp_path):
+    rng, asked = random.Random(4), []
+    ratings = [(f"once{n}", f"i{n % 30}", float(rng.randint(1, 5))) for n in range(30 * 6_000)]
+    for user in range(300):
+        *rated, target = rng.sample(range(30), 4)
+        ratings += [(f"u{user}", f"i{item}", float(rng.randint(1, 5))) for item in rated]
+        asked.append((f"u{user}", f"i{target}", 3.0))
+    tables = {"train_ratings": ratings, "test_ratings": asked}
+    numbered = {name: [(n, *row) for n, row in enumerate(rows)] for name, rows in tables.items()}
+    folder = write_dataset(tmp_path, numbered)
+    exact = Neighborhoods(ratings)
+    found = by_pair(item_cf.approx_predict_item_cf(spark, folder), "prediction")
+    assert found == pytest.approx({row[:2]: exact.predict(*row[:2]) for row in asked})
+
+
+def test_one_request_shuffles_no_unrelated_ratings(spark):
+    ratings = random_ratings(6, n_users=2_000, n_items=200, n_ratings=30_000)
+    ratings += [("asker", f"i{n}", 4.0) for n in range(3)] + [(f"u{n}", "rare", 2.0 + n) for n in range(3)]
+    matrix = RatingMatrix.build(frame(spark, ratings, RATING))
+    pairs = frame(spark, [("asker", "rare")], PAIRS)
+    with measuring(spark) as totals:
+        prediction = predict_item_cf(pairs, matrix).first().prediction
+    assert prediction == pytest.approx(Neighborhoods(ratings).predict("asker", "rare"))
+    assert 0 < totals["shuffleWriteRecords"] < 200
+
+
+def test_the_sweep_agrees_with_the_direct_predictor_on_shifted_stars(spark):
+    ratings = [(user, item, stars + 1e7) for user, item, stars in random_ratings(7, 40, 15, 400)]
+    random.Random(7).shuffle(ratings)
+    test, matrix = frame(spark, ratings[:60], RATING), RatingMatrix.build(frame(spark, ratings[60:], RATING))
+    swept = {row.mode: row for row in neighborhood_sweep(test, matrix, [10]).collect()}["pearson"]
+    direct = predict_item_cf(test, matrix, 10, "pearson").join(test, ["user_id", "item_id"]).collect()
+    assert swept.n_fallback == sum(row.source != "neighbors" for row in direct) < 10
+    assert swept.mae == pytest.approx(np.mean([abs(row.stars - row.prediction) for row in direct]))
 
 
 def test_approximate_query_covers_every_pair_closely(spark, odd_dir):

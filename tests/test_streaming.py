@@ -9,14 +9,16 @@ import pytest
 
 from starcast import store
 from starcast.jobs.maintenance import MaintainedRatings
+from starcast.jobs.online_factors import MaintainedFactors
 from starcast.operators.als import AlsSettings
 from starcast.plans import files_sql, streams, streams_sql
 from starcast.plans.inputs import train_ratings
 from starcast.sources.tables import SCHEMAS, stream_table
 from starcast.store import Store
 from starcast.streaming import ratings, scoring
+from tests.brute_force import largest_gap, vectors_by_role
 from tests.comparing import assert_matches_sql, in_threads, sql_rows
-from tests.datasets import arrow_table, odd_tables
+from tests.datasets import arrow_table, odd_tables, write_dataset
 
 FEEDS = ("rating_updates", "score_requests")
 STREAMS = {
@@ -121,6 +123,47 @@ def test_a_restart_answers_with_the_same_model_and_sets_bad_requests_aside(spark
     assert len({row[1:3] for row in answers}) == len({row[1:] for row in answers})
 
 
+def test_a_restart_scores_from_the_saved_neighborhood_model(spark, odd_dir, tmp_path):
+    dataset, path = GrowingDataset(tmp_path / "data"), str(tmp_path / "work")
+    train = train_ratings(spark, odd_dir)
+    for number, given in enumerate([train, train.where("raise_error('read again') IS NULL")]):
+        dataset.deliver(number)
+        requests = stream_table(spark, dataset.path, "score_requests")
+        scoring.answer_with_item_cf(requests, given, path).awaitTermination()
+    assert_matches_sql(Store(spark, path).read(scoring.ANSWERS), streams_sql.STREAM_SCORE_ITEM_CF, odd_dir)
+
+
+def test_online_factors_end_the_same_with_and_without_stops(spark, odd_dir, tmp_path, stops):
+    def vectors(name):
+        dataset, path = GrowingDataset(tmp_path / name), str(tmp_path / f"{name}-work")
+
+        def run():
+            factors = MaintainedFactors(spark, path, AlsSettings(3, 2))
+            factors.initialize(train_ratings(spark, odd_dir))
+            ratings.follow_updates(stream_table(spark, dataset.path, FEEDS[0]), factors).awaitTermination()
+            return vectors_by_role(factors.result().collect())
+
+        dataset.deliver(0)
+        run()
+        dataset.deliver(1)
+        return stop_twice_then_finish(run, path, stops) if name == "stopped" else run()
+
+    stopped, whole = in_threads({name: partial(vectors, name) for name in ("stopped", "whole")}).values()
+    assert max(largest_gap(stopped[role], whole[role]) for role in whole) < 1e-6
+
+
+def test_a_file_added_to_the_table_of_lines_is_taken_up_once(spark, odd_dir, tmp_path):
+    lines, work = odd_tables()["train_lines"], tmp_path / "work"
+    earlier_dir = write_dataset(tmp_path, {"train_lines": [row for row in lines if row[1] != lines[0][1]]})
+    streams.stream_ingest_rating_files(spark, earlier_dir, str(work))
+    grown = streams.stream_ingest_rating_files(spark, odd_dir, str(work))
+    assert_matches_sql(grown, streams_sql.STREAM_INGEST_RATING_FILES, odd_dir)
+
+    written = sorted(work.rglob("*"))
+    streams.stream_ingest_rating_files(spark, odd_dir, str(work))
+    assert sorted(work.rglob("*")) == written and Store(spark, str(work)).version == 2
+
+
 def test_files_may_arrive_in_any_order(spark, odd_dir, tmp_path, stops):
     folder, path, files = tmp_path / "inbox", str(tmp_path / "work"), {}
     for _, name, line in sorted(odd_tables()["train_lines"]):
