@@ -1,16 +1,20 @@
 """Cut a sparse set of ratings down to a denser one, and split it into train and test."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import lookup
+from starcast.functions.peeling import peel
+from starcast.operators.fallbacks import with_entities
+from starcast.operators.joins import lookup, task_count
 from starcast.operators.ordering import ranked
 from starcast.operators.ratings import PAIR, ROLES, by_role, of_role
 from starcast.sources.scratch import discard, materialize, materialize_and_measure
 
-BROADCAST_BYTES = 16 * 2**20
+RATINGS_PER_PEEL = 1_000_000
 
-_ROW_OVERHEAD_BYTES = 32
+_NEAR_THE_MARK = 4
 _HASH_DIGITS = 8
 
 
@@ -51,39 +55,30 @@ def _among_most_active(ratings: DataFrame, places: Column) -> DataFrame:
 def dense_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
     """The largest subset in which every user and every item has at least ``min_ratings``.
 
-    Users and items below the mark are peeled off in turn until none is left. Only the counts are
-    rewritten: each turn finds the ratings of those just peeled and takes them off the other
-    side's counts, so the long tail of small turns scans the ratings without shuffling them.
+    Each pass counts the ratings that are left. Those of users and items near the mark go to tasks,
+    which peel them for as long as their own share shows someone to be below it. A cascade thus
+    costs a further pass only where it crosses from one task to another.
     """
-    ratings = materialize(ratings)
-    is_weak = F.col("n") < min_ratings
-    # Per id column: the rating counts, and the size of the weak ids that have yet to be peeled.
-    counts, weak_bytes = {}, {}
-
-    def keep_counts(key: str, table: DataFrame) -> None:
-        size = F.sum(F.when(is_weak, F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES))
-        counts[key], measured = materialize_and_measure(table, size=size)
-        weak_bytes[key] = measured["size"] or 0
-
-    for key in PAIR:
-        keep_counts(key, ratings.groupBy(key).agg(F.count("*").alias("n")))
-    while any(weak_bytes.values()):
-        key, other = sorted(PAIR, key=weak_bytes.get, reverse=True)
-        weak = counts[key].where(is_weak).select(key)
-        if weak_bytes[key] <= BROADCAST_BYTES:
-            weak = F.broadcast(weak)
-        losses = lookup(ratings.select(PAIR), weak, key, "left_semi").groupBy(other).count()
-        stale = counts[other]
-        unpeeled = stale if weak_bytes[other] else stale.where(~is_weak)
-        lowered = unpeeled.join(losses, other, "left").selectExpr(other, "n - zeroifnull(count) AS n")
-        keep_counts(other, lowered)
-        discard(stale)
-        weak_bytes[key] = 0
-
-    core = ratings
-    for key in PAIR:
-        core = lookup(core, counts[key].where(~is_weak), key, "left_semi")
-    return core.select(ratings.columns)
+    remaining = materialize(ratings.select("*"))
+    while True:
+        counts = by_role(remaining).groupBy("role", "id").agg(F.count("*").alias("n"))
+        near, measured = materialize_and_measure(
+            counts.where(F.col("n") < _NEAR_THE_MARK * min_ratings), least=F.min("n"), ratings=F.sum("n")
+        )
+        if (measured["least"] or min_ratings) >= min_ratings:
+            return remaining
+
+        counted = with_entities(remaining, near, "n").select(*ratings.columns, "user_n", "item_n")
+        # A rating goes to the task of its weaker end, which has few, so no task gets a hot key.
+        weaker = F.expr("if(item_n IS NULL OR user_n <= item_n, hash(user_id), hash(item_id))")
+        tasks = task_count(ratings.sparkSession, measured["ratings"], RATINGS_PER_PEEL)
+        is_safe = F.expr("user_n IS NULL AND item_n IS NULL")
+        at_risk = counted.where(~is_safe).repartition(tasks, weaker)
+        peeled = at_risk.mapInArrow(partial(peel, min_ratings=min_ratings), counted.schema)
+        left = counted.where(is_safe).union(peeled).select(ratings.columns)
+        before, remaining = remaining, materialize(left)
+        discard(before)
+        discard(near)
 
 
 def split_ratings(ratings: DataFrame, test_fraction: float = 0.1, salt: str = "") -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from starcast.operators import evaluation, profiling
+from starcast.operators import subsets
 from starcast.operators.biases import adjusted_means
 from starcast.operators.components import rating_components
 from starcast.operators.matrix import RatingMatrix
@@ -104,10 +105,22 @@ def test_a_long_chain_is_one_component(spark):
     assert Counter(row[2:] for row in found.collect()) == {("i0000", 2_000, 2_001): 4_001, ("u0", 1, 1): 2}
 
 
-def test_peeling_follows_a_cascade_to_its_end(spark):
+def test_peeling_follows_a_long_cascade_to_its_end_in_one_pass(spark, monkeypatch):
     core = [(user, item, 3.0) for user in "ab" for item in ("i0", "x")]
-    tail = [(f"u{n}", f"i{n + step}", 3.0) for n in range(6) for step in (0, 1)]
+    tail = [(f"u{n}", f"i{n + step}", 3.0) for n in range(1_000) for step in (0, 1)]
+    passes = []
+    monkeypatch.setattr(subsets, "task_count", lambda *_: passes.append(1) or 1)
     assert sorted(dense_core(frame(spark, core + tail, RATING), min_ratings=2).collect()) == core
+    assert len(passes) == 1
+
+
+def test_peeling_in_many_tasks_finds_the_same_core(spark, monkeypatch):
+    monkeypatch.setattr(subsets, "RATINGS_PER_PEEL", 200)
+    core = rows = random_ratings(9, 150, 120, 520) + [(f"u{n}", "hit", 3.0) for n in range(60)]
+    for _ in rows:
+        counts = Counter(key for row in core for key in row[:2])
+        core = [row for row in core if min(counts[row[0]], counts[row[1]]) >= 3]
+    assert core and sorted(dense_core(frame(spark, rows, RATING), min_ratings=3).collect()) == sorted(core)
 
 
 def test_the_split_is_one_in_ten_and_a_salt_makes_it_independent(spark):
