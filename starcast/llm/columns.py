@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITESPACE = " \t\n\x0b\x0c\r"
-SPACE = r"[\x20\x09-\x0D]"
-NOT_SPACE = r"[^\x20\x09-\x0D]"
+# In the JVM's patterns these mean just those six characters, and they match faster than a list.
+SPACE, NOT_SPACE = r"\s", r"\S"
 
 
 def or_empty(text: Column | str) -> Column:

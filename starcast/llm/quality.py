@@ -6,15 +6,16 @@ Jensen-Shannon distance, which runs from 0 to 1. Only built-in expressions are u
 shuffles nothing.
 """
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.columns import NOT_SPACE, let, or_empty, pack, unpack, words_of
+from starcast.llm.columns import NOT_SPACE, SPACE, let, or_empty, pack, unpack, words_of
 from starcast.operators.ordering import top_per_group
 
 # The character classes that prose has few of. The other classes are white space, letters that are
@@ -26,9 +27,10 @@ RARE_CLASSES = {
     "punctuation": r"[\p{P}&&[^#*%&]]",
 }
 CLASSES = ("spaces", "letters", *RARE_CLASSES, "remaining")
-_SPACES_AND_LETTERS = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_SPACES_AND_LETTERS = r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 
-REPEAT_WINDOW = 8
+_WINDOW_LEVELS = 3
+REPEAT_WINDOW = 2**_WINDOW_LEVELS
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _NEAREST = ("nearest_language", "char_distance", "word_distance")
@@ -73,23 +75,18 @@ def fit_language_profiles(
     language needs ``min_documents`` such documents, and only the ``max_languages`` largest get a
     profile, which bounds the result. Rows without a language or a text teach nothing.
     """
-    texts = docs.where(F.col("lang").isNotNull()).select("lang", or_empty("text").alias("text"))
-
-    def if_long_enough(values) -> Column:
-        return let(words_of("text"), lambda words: F.when(F.size(words) >= max(min_words, 1), values(words)))
-
-    def class_shares(words: Column) -> Column:
-        return F.array(let(_class_counts(F.col("text"), words), _class_shares))
+    long_enough = F.col("text").rlike(f"^(?:{SPACE}*+{NOT_SPACE}++){{{max(min_words, 1)}}}")
+    texts = docs.where(F.col("lang").isNotNull() & long_enough).select("lang", "text")
 
     # Rounded shares take few values, so their exact median needs little memory.
-    medians = (F.median(F.rint(F.col("shares")[n] * 1e4)) for n in range(len(CLASSES)))
-    shares = texts.select("lang", F.explode(if_long_enough(class_shares)).alias("shares"))
+    medians = (F.median(F.rint(F.col("col")[n] * 1e4)) for n in range(len(CLASSES)))
+    shares = texts.select("lang", F.explode(F.array(let(_class_counts(F.col("text")), _class_shares))))
     languages = shares.groupBy("lang").agg(F.count("*").alias("n"), F.array(*medians).alias("medians"))
     largest = languages.where(F.col("n") >= min_documents).orderBy(F.desc("n"), "lang").limit(max_languages)
     medians = {row.lang: row.medians for row in largest.collect()}
 
     words = texts.where(F.col("lang").isin(list(medians)))
-    words = words.select("lang", F.explode(if_long_enough(lambda words: words)).alias("word"))
+    words = words.select("lang", F.explode(words_of("text")).alias("word"))
     counts = words.groupBy("lang", "word").count()
     # Each word is counted a second time as the empty word, which thus leads with the language's total.
     candidate = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("word"))
@@ -173,31 +170,35 @@ def _measures(text: Column, words: Column, profiles: Sequence[LanguageProfile])
         nearest = F.when(F.size(words) > 0, _nearest(_class_shares(classes), words, profiles))
         return let(nearest, lambda nearest: F.struct(*counts, *(nearest[n].alias(n) for n in _NEAREST)))
 
-    return let(_class_counts(text, words), with_classes)
+    return let(_class_counts(text), with_classes)
 
 
-def _class_counts(text: Column, words: Column) -> Column:
-    """The characters in each of ``CLASSES`` and in ``total``. Rare ones are set apart first."""
+def _class_counts(text: Column) -> Column:
+    """The characters in each of ``CLASSES`` and in ``total``.
 
-    def count(parts: Column) -> Column:
-        n_rare = F.length(parts["rare"])
-        counts = {
-            name: n_rare - F.length(F.regexp_replace(parts["rare"], f"{characters}+", ""))
-            for name, characters in RARE_CLASSES.items()
-        }
-        counts |= {"spaces": parts["total"] - parts["in_words"], "letters": parts["in_words"] - n_rare}
-        return F.struct(parts["total"].alias("total"), *(n.alias(name) for name, n in counts.items()))
+    Blanks and plain small letters, which are most of any text, are taken out by the cheapest means
+    before the slower Unicode classes are applied to the rest.
+    """
 
-    def with_remaining(counts: Column) -> Column:
-        classified = reduce(add, (counts[name] for name in CLASSES[:-1]))
-        return counts.withField("remaining", counts["total"] - classified)
+    def within(rest: Column, characters: str) -> Column:
+        return F.length(rest) - F.length(F.regexp_replace(rest, f"{characters}+", ""))
 
-    parts = F.struct(
-        F.length(text).alias("total"),
-        F.length(F.concat_ws("", words)).alias("in_words"),
-        F.regexp_replace(text, _SPACES_AND_LETTERS, "").alias("rare"),
-    )
-    return let(let(parts, count), with_remaining)
+    def count(total: Column, n_blanks: Column, rest: Column, rare: Column) -> Column:
+        counts = {"total": total, "n_rare": F.length(rare), "spaces": n_blanks + within(rest, SPACE)}
+        counts |= {name: within(rare, characters) for name, characters in RARE_CLASSES.items()}
+        return F.struct(*(n.alias(name) for name, n in counts.items()))
+
+    def from_rest(rest: Column) -> Column:
+        n_blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        rare = F.regexp_replace(rest, _SPACES_AND_LETTERS, "")
+        return let(rare, lambda rare: count(F.length(text), n_blanks, rest, rare))
+
+    def completed(counts: Column) -> Column:
+        letters = counts["total"] - counts["spaces"] - counts["n_rare"]
+        remaining = counts["n_rare"] - reduce(add, (counts[name] for name in RARE_CLASSES))
+        return counts.withField("letters", letters).withField("remaining", remaining)
+
+    return let(let(F.regexp_replace(text, f"[ {string.ascii_lowercase}]+", ""), from_rest), completed)
 
 
 def _class_shares(counts: Column) -> Column:
@@ -223,8 +224,14 @@ def _repeated_words(words: Column) -> Column:
         has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(has_repeats, let(let(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
+    def doubled(spans: Column, span: int) -> Column:
+        return F.zip_with(spans, F.slice(spans, span + 1, F.size(spans)), lambda a, b: F.xxhash64(a, b))
+
+    # The hash of a window comes from those of its halves, so no word is hashed eight times.
+    hashes = words
+    for level in range(_WINDOW_LEVELS):
+        hashes = let(hashes, partial(doubled, span=2**level))
+    hashes = F.slice(hashes, 1, F.size(words) - (REPEAT_WINDOW - 1))
     return F.when(F.size(words) > REPEAT_WINDOW, let(hashes, count)).otherwise(0)
 
 
