@@ -72,7 +72,8 @@ def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) ->
     If that row is repeated, it stays once. Rows that link with nothing all stay.
     """
     components = jaccard_components(docs, rule).where("doc_id IS NOT NULL AND n_shingles > 0")
-    ids = components.groupBy("doc_id").agg(F.expr("any(doc_id = component_id) AS leads"), F.expr("count(*) AS n"))
+    leads = F.expr("any(doc_id = component_id) AS leads")
+    ids = components.groupBy("doc_id").agg(leads, F.count("*").alias("n"))
     affected, counted = materialize_and_measure(
         ids.where("NOT leads OR n > 1"), ids=F.count("*"), repeated=F.count_if("leads")
     )
@@ -125,7 +126,8 @@ def _blocks(sets: DataFrame, rule: JaccardRule) -> DataFrame:
     )
     postings = materialize(postings)
     blocks = postings.groupBy("token").agg(F.min("node").alias("block"), F.count("*").alias("n"))
-    return lookup(postings, blocks.where("n > 1"), "token", "inner").select("block", "node", "weight").distinct()
+    members = lookup(postings, blocks.where("n > 1"), "token", "inner")
+    return members.select("block", "node", "weight").distinct()
 
 
 def _connect(sets: DataFrame, rule: JaccardRule) -> list[DataFrame | None]:
@@ -190,10 +192,8 @@ def _whole_sets(rule: JaccardRule, texts: pa.Array) -> pa.Array:
 
 
 def _first_prefixes(rule: JaccardRule, sets: pa.Array) -> pa.Array:
-    columns = (column.to_numpy(zero_copy_only=False) for column in sets.flatten())
-    return _as_lists(
-        [prefix(rule.in_order(tokens, counts, 0), rule.least_overlap(n)) for n, tokens, counts in zip(*columns)]
-    )
+    rows = zip(*(column.to_numpy(zero_copy_only=False) for column in sets.flatten()))
+    return _as_lists([prefix(rule.in_order(*shared, 0), rule.least_overlap(size)) for size, *shared in rows])
 
 
 def _lengths(arrays) -> np.ndarray:

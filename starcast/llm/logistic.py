@@ -84,7 +84,8 @@ def fit_logistic(matrix: SparseRows, marks: np.ndarray, scales: np.ndarray, pena
         before = loss(odds, weights)
         while loss(odds + step * change, weights + step * direction) > before:
             step /= 2
-        weights, odds, last_gradient, last_size = weights + step * direction, odds + step * change, gradient, size
+        weights, odds = weights + step * direction, odds + step * change
+        last_gradient, last_size = gradient, size
     weights[-1] += _PRIOR_INTERCEPT
     return weights * scales
 

@@ -30,8 +30,8 @@ def weights_in_turn(weights: Sequence[float]) -> Weights:
     """Deal ``weights`` out again and again to the sources in code point order, with null last."""
 
     def deal(sources: DataFrame) -> DataFrame:
-        turn = F.expr(f"int((place - 1) % {len(weights)})")
-        return numbered(sources, ["source"], "place").withColumn("weight", F.lit([*map(float, weights)])[turn])
+        weight = F.lit([*map(float, weights)])[F.expr(f"int((place - 1) % {len(weights)})")]
+        return numbered(sources, ["source"], "place").withColumn("weight", weight)
 
     return deal
 

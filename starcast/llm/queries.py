@@ -12,7 +12,7 @@ from starcast.llm.jaccard_join import jaccard_components
 from starcast.llm.line_dedup import deduplicate_lines
 from starcast.llm.mixing import mix_sources, weights_in_turn
 from starcast.llm.quality import fit_language_profiles, judge_quality
-from starcast.llm.tables import read_table
+from starcast.llm.tables import read_documents, read_table
 from starcast.llm.token_counts import UnigramVocabulary, count_tokens
 from starcast.llm.toxicity import fit_classifier_chain, score_toxicity
 from starcast.llm.url_templates import Rule, judge_urls, learn_templates, path_of
@@ -52,7 +52,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again; return the token count and a digest of each form."""
     vocabulary = BytePairVocabulary.load(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return decode(encode(docs, vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -70,27 +70,28 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count and log probability under a unigram model of 32,000 pieces."""
     vocabulary = UnigramVocabulary.load(tokenizer_file(PIECES_FILE, tokenizer_dir))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return count_tokens(docs, vocabulary).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document against the corpus's own language profiles, and say whether it is kept."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
     return judge_quality(docs, fit_language_profiles(docs)).drop("text", "lang")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag toxic documents by a chain over the two labelled categories: junk, then toxic."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "1 - quality AS junk", "toxic")
     scored = score_toxicity(docs, fit_classifier_chain(docs, labels, ["junk", "toxic"]))
-    return scored.selectExpr("doc_id", "toxic_probability >= 0.5 AS toxic", "toxic_probability", "junk_probability")
+    toxic = F.expr("toxic_probability >= 0.5 AS toxic")
+    return scored.select("doc_id", toxic, "toxic_probability", "junk_probability")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of 150% of the corpus, by the settings in ``MIX``."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
     mixed = mix_sources(sizes, **MIX, size="size")
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -98,9 +99,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more."""
-    return jaccard_components(read_table(spark, data_dir, "documents"))
+    return jaccard_components(read_documents(spark, data_dir))
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines, of eight words or more, that occurred earlier."""
-    return deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return deduplicate_lines(read_documents(spark, data_dir).select("doc_id", "text"))

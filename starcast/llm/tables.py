@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.operators.joins import task_count
+from starcast.sources.filesystem import hadoop_path
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -10,7 +13,18 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+ROW_GROUP_BYTES = 64 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the corpus. It has the columns in ``SCHEMAS``, perhaps wider and with others."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A lone small file is dealt out, since one task would read its only row group."""
+    docs = read_table(spark, data_dir, "documents")
+    fs, location = hadoop_path(spark, f"{data_dir}/documents.parquet")
+    if fs.isFile(location) and (size := fs.getFileStatus(location).getLen()) <= ROW_GROUP_BYTES:
+        return docs.repartition(task_count(spark, size, ROW_GROUP_BYTES))
+    return docs

@@ -33,7 +33,7 @@ class UnigramVocabulary:
     """Pieces with their log probabilities. A character outside them costs one token per byte."""
 
     def __init__(self, log_probabilities: Mapping[str, float]):
-        pieces = {piece.replace(SPACE_SIGN, " ").encode(): score for piece, score in log_probabilities.items()}
+        pieces = {text.replace(SPACE_SIGN, " ").encode(): score for text, score in log_probabilities.items()}
         unknown = min(pieces.values()) - UNKNOWN_PENALTY
         # The first byte of a character pays for all of it.
         lone_bytes = {bytes([byte]): 0.0 if byte >> 6 == 0b10 else unknown for byte in range(256)}

@@ -69,7 +69,8 @@ def fit_classifier_chain(
 
     cues, strengths = _find_cues(examples, len(categories), folds, max_cues)
     found = batch_udf(partial(_listed_features, cues), "features array<long>, values array<float>")("text")
-    table = examples.select("doc_id", "fold", "marks", found.alias("cues")).toArrow().sort_by("doc_id").flatten()
+    table = examples.select("doc_id", "fold", "marks", found.alias("cues")).toArrow()
+    table = table.sort_by("doc_id").flatten()
     discard(examples)
 
     rows = SparseRows.from_lists(table["cues.features"], table["cues.values"], len(cues))
@@ -90,17 +91,21 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     return unpack(scored.withColumns(columns), *columns)
 
 
-def _find_cues(examples: DataFrame, n_categories: int, folds: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _find_cues(examples: DataFrame, n_categories: int, folds: int, limit: int) -> tuple[np.ndarray, ...]:
     """The cues, and their strengths by category and by fold left out; the last leaves none out."""
     cells = {
         (category, mark, fold): f"n_{category}_{mark}_{fold}"
         for category, mark, fold in np.ndindex(n_categories, 2, folds)
     }
-    counts = [F.expr(f"count_if(marks[{c}] = {m} AND fold = {f}) AS {name}") for (c, m, f), name in cells.items()]
+    counts = [
+        F.expr(f"count_if(marks[{category}] = {mark} AND fold = {fold}) AS {name}")
+        for (category, mark, fold), name in cells.items()
+    ]
     totals = examples.agg(*counts).first()
 
     def judged(category: int, left_out: int) -> Column:
-        names = [[cells[category, mark, fold] for fold in range(folds) if fold != left_out] for mark in (1, 0)]
+        seen = [fold for fold in range(folds) if fold != left_out]
+        names = [[cells[category, mark, fold] for fold in seen] for mark in (1, 0)]
         with_feature = (reduce(add, map(F.col, of_mark)) for of_mark in names)
         return _evidence(*with_feature, *(sum(totals[name] for name in of_mark) for of_mark in names))
 

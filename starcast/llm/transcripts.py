@@ -149,7 +149,7 @@ def _observe(lines: list[str]) -> list[_Line]:
 
 def _markers_by_name(names: list[str]) -> dict[str, int]:
     """Known names mark their role. The most frequent others stand in for the speakers still missing."""
-    markers = {name: role for role, known in enumerate(ROLE_NAMES.values()) for name in known if name in names}
+    markers = {name: n for n, role in enumerate(ROLES) for name in ROLE_NAMES[role] if name in names}
     found = {ROLES[role] for role in markers.values()}
     speakers = {"user": _FIRST_SPEAKER, "assistant": _SECOND_SPEAKER}
     missing = [speaker for role, speaker in speakers.items() if role not in found]

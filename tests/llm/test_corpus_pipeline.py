@@ -30,10 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert len(encoded) == len(texts[3]) and all(row.round_trips and row.token_ids for row in encoded)
 
 
-@pytest.mark.parametrize(
-    ("name", "n_rows"),
-    [("quality_rules", 3), ("line_dedup", 12), ("jaccard_join", 11), ("source_mixing", None), ("byte_bpe", 12)],
-)
+@pytest.mark.parametrize(("name", "n_rows"), list(zip(STAGES, [3, 12, 11, None, 12])))
 def test_every_stage_takes_odd_rows_further_columns_and_no_rows(spark, name, n_rows):
     rng = random.Random(22)
     texts = [*ODD_TEXTS, prose(rng, 50_000), *[prose(rng, 40)] * 2]

@@ -42,7 +42,8 @@ def test_crowds_chains_and_copies_match_all_pairs_across_tiles(spark, monkeypatc
     for _ in range(12):
         chain.append(turned(rng, chain[-1], 0.94))
     crowd = turned(rng, seeds[:1].repeat(150, axis=0), 0.965)
-    vectors = np.vstack([seeds, *chain, crowd, turned(rng, seeds, 0.9301), turned(rng, seeds, 0.9299), seeds[:9]])
+    borderline = [turned(rng, seeds, cosine) for cosine in (0.9301, 0.9299)]
+    vectors = np.vstack([seeds, *chain, crowd, *borderline, seeds[:9]])
     ids = rng.permutation(len(vectors)).tolist()
     rows = [(n, vector, int(n % 7 == 0)) for n, vector in zip(ids, vectors.tolist())]
     found = deduplicate_embeddings(spark.createDataFrame(rows, SCHEMAS["embeddings"]), recall=1 - 1e-7)

@@ -68,8 +68,8 @@ def odd_rows():
     rng = random.Random(11)
     long, counting = prose(rng, 60_000), [f"w{n}" for n in range(104)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\tB", "a b c", "É", "é", "a a a a a", "a " * 50, "a a a a"]
-    texts += [long, edited(rng, long, 500), *(" ".join(part) for part in (counting, counting[:84], counting[21:]))]
-    return [*enumerate(texts), (None, "a b"), (None, "a b"), (99, "twice"), (99, "twice"), (98, "p"), (98, "q")]
+    texts += [long, edited(rng, long, 500), *map(" ".join, (counting, counting[:84], counting[21:]))]
+    return [*enumerate(texts), *[(None, "a b"), (99, "twice")] * 2, (98, "p"), (98, "q")]
 
 
 def test_odd_long_and_repeated_rows_and_pairs_right_at_the_threshold(spark, odd_rows):
@@ -92,7 +92,9 @@ def test_no_rows_give_no_rows(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=14), st.sampled_from([50, 80, 100]))
+@given(
+    st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=14), st.sampled_from([50, 80, 100])
+)
 def test_no_order_ever_filters_out_a_link(sets, percent):
     links = JaccardRule(percent=percent, orders=5).spanning_links(tile_of(sets))
     nodes = range(len(sets))

@@ -20,7 +20,8 @@ def earlier_matches(sequences):
     for n, sequence in enumerate(sequences):
         for offset, first in enumerate(sequence):
             suffix = tuple(sequence[offset:])
-            yield n, offset, max((len(os.path.commonprefix([suffix, seen])) for seen in earlier[first]), default=0)
+            shared = (os.path.commonprefix([suffix, seen]) for seen in earlier[first])
+            yield n, offset, max(map(len, shared), default=0)
             earlier[first].append(suffix)
 
 

@@ -16,7 +16,8 @@ def reshared_targets(sizes):
     while True:
         left, free = 1.5 * sum(sizes.values()) - sum(full.values()), weights.keys() - full.keys()
         shares = {source: left * weights[source] / sum(weights[s] for s in free) for source in free}
-        if not (above := {source: 2 * sizes[source] for source in free if shares[source] > 2 * sizes[source]}):
+        above = {source: 2 * sizes[source] for source in free if shares[source] > 2 * sizes[source]}
+        if not above:
             return full | shares
         full |= above
 

@@ -36,7 +36,8 @@ def chain(spark, corpus):
     odd = [(0, None, None, None), (None, 1, 1, 1), (5_000, 1, 1, 1), (6_000, 0, None, 0), labels[1]]
     docs = docs.union(documents(spark, [None, "", "no id"], [6_000, 6_000, None]))
     labels = spark.createDataFrame(labels[:800] + odd, LABELS)
-    return fit_classifier_chain(with_clashing_columns(docs, "marks", "fold"), labels, CATEGORIES, max_examples=700)
+    docs = with_clashing_columns(docs, "marks", "fold")
+    return fit_classifier_chain(docs, labels, CATEGORIES, max_examples=700)
 
 
 def test_every_category_is_right_on_held_out_documents(corpus, chain):
@@ -58,7 +59,7 @@ def test_a_link_is_trusted_only_as_far_as_it_predicts_unseen_folds(generalizes):
     # With a cue of its own for every row, the first link can only learn the rows by heart.
     rows = SparseRows(each, marks if generalizes else each, np.ones(n), n, n)
     strengths = np.stack([np.full((4, n), 10.0), np.zeros((4, n))])
-    first, second = toxicity._fit_links(rows, np.stack([marks, marks]).astype(float), each % 3, strengths, 1.0)
+    first, second = toxicity._fit_links(rows, np.array([marks, marks], float), each % 3, strengths, 1.0)
     assert ((probabilities(rows, first) > 0.5) == marks).all()
     assert (second[-2] > 4) == generalizes
 

@@ -50,7 +50,7 @@ def test_held_out_transcripts_with_new_names_come_back_whole(spark, model):
 def test_viterbi_finds_the_best_of_all_paths(model):
     def score(states, features):
         moves = sum(model.transitions[move] for move in itertools.pairwise([-1, *states]))
-        seen = ((table[value, state] for table, value in zip(model.emissions, line)) for state, line in zip(states, features))
+        seen = (table[values, states] for table, values in zip(model.emissions, zip(*features)))
         return moves + sum(map(sum, seen))
 
     rng = random.Random(16)

@@ -22,7 +22,8 @@ def crawl(spark):
     # A made-up site: its tag, tags and profile pages are junk, its articles and posts are not.
     rows = [(shop(f"/article/{n}"), n == 0) for n in range(30)]
     rows += [(shop(f"/{section}/{n}"), True) for section in ("tag", "tags") for n in range(3)]
-    rows += [(shop(f"/user/{name}/{page}"), page == "profile") for name in NAMES for page in ("profile", "post")]
+    for page in ("profile", "post"):
+        rows += [(shop(f"/user/{name}/{page}"), page == "profile") for name in NAMES]
     rows += [(shop(f"/forum/{n}"), n < 18) for n in range(30)]
     rows += [(f"https://ads.test/click/{n:032x}", True) for n in range(40)]
     rows += [(f"https://ads.test/mixed/{n}", n < 22) for n in range(40)]
