@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, data_dir)``, where ``docs`` is all that the stage before it kept.
 All but the last return the columns that they were given, with ``n_chars`` brought up to date where
 a text changed. Every stage accepts nulls, repeated rows, further columns and an empty table.
+The stages that run Python set the session's Arrow batches to ``ARROW_BATCH_BYTES``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,12 @@ from starcast.llm.line_dedup import deduplicate_lines
 from starcast.llm.mixing import mix_sources, taken_copies
 from starcast.llm.quality import fit_language_profiles, judge_quality
 from starcast.llm.queries import BYTE_BPE_FILE, MIX, tokenizer_file
-from starcast.llm.tables import read_table
+from starcast.llm.tables import read_documents
 from starcast.sources.scratch import discard, materialize
 
+# Spark's default would have each task hold several copies of 10,000 texts outside the heap.
+ARROW_BATCH_BYTES = 8 * 2**20
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Repeated rows stay."""
@@ -30,12 +34,14 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Texts that were null or empty before stay, as do all repeats of a row that stays.
     """
+    _use_small_batches(spark)
     edited = deduplicate_lines(_only(docs, "doc_id"))
     return _with_new_text(edited.where((F.col("n_deleted_lines") == 0) | F.col("text").rlike(NOT_SPACE)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of near duplicates and repeated rows, keep one with the least id. Rows without words or id stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -49,6 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text counts as empty."""
+    _use_small_batches(spark)
     vocabulary = BytePairVocabulary.load(tokenizer_file(BYTE_BPE_FILE))
     return decode(encode(docs, vocabulary), vocabulary).select(
         "doc_id",
@@ -71,13 +78,17 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the corpus's documents. Each result is written as Parquet and read again."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     for _, stage in STAGES:
         before, docs = docs, materialize(stage(spark, docs, data_dir))
         discard(before)
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def _only(docs: DataFrame, *names: str) -> DataFrame:
     """``text`` and the named columns, with the rest set aside so that no operator replaces them."""
     aside = pack(docs, **{name: F.col(name) for name in ("text", *names)})
