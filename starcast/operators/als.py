@@ -93,13 +93,13 @@ def als_fit(ratings: DataFrame | RatingMatrix, settings: AlsSettings = DEFAULT_S
     settings alone, whatever their size and however they are partitioned.
     """
     matrix = ratings if isinstance(ratings, RatingMatrix) else RatingMatrix.build(ratings)
-    spark = matrix.ratings.sparkSession
+    spark, iterations = matrix.ratings.sparkSession, settings.iterations if matrix.n_ratings else 1
     with Alternation(matrix, settings) as alternation:
         items = written = alternation.start()
-        for done in range(0, settings.iterations, ITERATIONS_PER_WRITE):
+        for done in range(0, iterations, ITERATIONS_PER_WRITE):
             with scratch_scope(spark) as keep:
                 users = alternation.solve("user", items)
-                for _ in range(min(ITERATIONS_PER_WRITE, settings.iterations - done) - 1):
+                for _ in range(min(ITERATIONS_PER_WRITE, iterations - done) - 1):
                     users = alternation.solve("user", alternation.solve("item", users))
                 earlier, written = written, keep(users)
             discard(earlier)
