@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.llm.columns import NOT_SPACE, SPACE, let, or_empty, pack, unpack, words_of
@@ -32,6 +32,9 @@ _SPACES_AND_LETTERS = r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _WINDOW_LEVELS = 3
 REPEAT_WINDOW = 2**_WINDOW_LEVELS
 
+_SHORT_WORD_BYTES = 5
+_BUCKETS = 2_048
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _NEAREST = ("nearest_language", "char_distance", "word_distance")
 
@@ -87,12 +90,10 @@ def fit_language_profiles(
 
     words = texts.where(F.col("lang").isin(list(medians)))
     words = words.select("lang", F.explode(words_of("text")).alias("word"))
-    counts = words.groupBy("lang", "word").count()
-    # Each word is counted a second time as the empty word, which thus leads with the language's total.
-    candidate = F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("word"))
-    counts = counts.withColumn("word", F.explode(F.array_compact(F.array(F.lit(""), candidate))))
-    counts = counts.groupBy("lang", "word").agg(F.sum("count").alias("n"))
-    leading = top_per_group(counts, ["lang"], [F.desc("n"), "word"], n_common_words + 1).collect()
+    # Common words tend to be short. Long ones are told apart only if a whole bucket of them is common.
+    leading = _leading_words(words, F.octet_length("word") <= _SHORT_WORD_BYTES, n_common_words)
+    if any(row.word.startswith("#") for row in leading):
+        leading = _leading_words(words, F.lit(True), n_common_words)
 
     def profile(language: str) -> LanguageProfile:
         total, *common = sorted((row for row in leading if row.lang == language), key=lambda row: row.rank)
@@ -155,6 +156,21 @@ def jensen_shannon_distance(shares: Column, other_shares: Column) -> Column:
     return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)) / 2)
 
 
+def _leading_words(words: DataFrame, told_apart: Column, n: int) -> list[Row]:
+    """``lang, word, n, rank``: each language's total as the empty word, then its ``n`` commonest words.
+
+    Words that are not ``told_apart`` compete in buckets named ``#<number>``, which bound their counts.
+    """
+    word = F.when(told_apart, F.col("word")).otherwise("#").alias("word")
+    bucket = F.when(told_apart, -1).otherwise(F.pmod(F.hash("word"), F.lit(_BUCKETS))).alias("bucket")
+    counts = words.select("lang", word, bucket).groupBy("lang", "word", "bucket").count()
+    name = F.when(F.col("bucket") >= 0, F.concat("word", "bucket"))
+    name = name.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("word"))
+    counts = counts.withColumn("word", F.explode(F.array_compact(F.array(F.lit(""), name))))
+    counts = counts.groupBy("lang", "word").agg(F.sum("count").alias("n"))
+    return top_per_group(counts, ["lang"], [F.desc("n"), "word"], n + 1).collect()
+
+
 def _measures(text: Column, words: Column, profiles: Sequence[LanguageProfile]) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
 

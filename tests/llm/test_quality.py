@@ -62,6 +62,15 @@ def test_profiles_hold_each_languages_common_words_and_ignore_junk(profiles):
         assert profile.class_shares[CLASSES.index("symbols")] == 0
 
 
+def test_long_common_words_are_counted_exactly_too(spark):
+    rng = random.Random(23)
+    texts = [prose(rng, 60).replace(" the ", " notwithstanding ") for _ in range(25)]
+    (profile,) = fit_language_profiles(spark.createDataFrame([(text, "en") for text in texts], SCHEMA))
+    counts = Counter(word for text in texts for word in words(text) if word.isalpha())
+    assert profile.common_words == sorted(counts, key=lambda word: (-counts[word], word))[:24]
+    assert profile.word_shares[0] == counts["notwithstanding"] / (25 * 60)
+
+
 def test_measures_of_odd_long_and_repeated_texts_match_brute_force(spark, profiles):
     rng = random.Random(4)
     few_words = ["".join(rng.choices(["a ", "b ", "a\n"], k=rng.randint(5, 90))) for _ in range(40)]
@@ -81,8 +90,9 @@ def test_measures_of_odd_long_and_repeated_texts_match_brute_force(spark, profil
         profile = next(profile for profile in profiles if profile.language == row.nearest_language)
         classes, counts = Counter(map(class_of, row.text)), Counter(words(row.text))
         common = [counts[word] for word in profile.common_words]
-        assert row.char_distance == pytest.approx(distance([classes[c] for c in CLASSES], profile.class_shares))
-        assert row.word_distance == pytest.approx(distance([*common, row.n_words - sum(common)], profile.word_shares))
+        by_characters = distance([classes[name] for name in CLASSES], profile.class_shares)
+        by_words = distance([*common, row.n_words - sum(common)], profile.word_shares)
+        assert (row.char_distance, row.word_distance) == pytest.approx((by_characters, by_words))
 
 
 def test_divergence_rejects_what_the_base_rules_let_through(spark, profiles):
@@ -93,7 +103,7 @@ def test_divergence_rejects_what_the_base_rules_let_through(spark, profiles):
     junk.append(" ".join(str(rng.random()) for _ in range(100)))
     cases = [(text, lang, False) for text in junk for lang in ("en", None)]
     cases += [(prose(rng, n), "en", True) for n in (20, 21, 30, 60, 200, 3_000) for _ in range(5)]
-    cases += [(prose(rng, 900, "fr"), "en", True), (prose(rng, 900, "fr"), None, True), (keywords, "rare", True)]
+    cases += [(prose(rng, 900, "fr"), lang, True) for lang in ("en", None)] + [(keywords, "rare", True)]
     judged = judge_quality(spark.createDataFrame(cases, f"{SCHEMA}, good boolean"), profiles)
     assert judged.where("base_failed OR kept != good").collect() == []
 
@@ -113,6 +123,6 @@ def test_filtering_runs_in_the_jvm_and_measures_once(spark, small_dir, profiles)
 
 def test_the_query_agrees_with_the_labels(spark, medium_dir):
     verdicts = queries.quality_verdicts(spark, medium_dir).where("n_words >= 20")
-    labelled = verdicts.join(read_table(spark, medium_dir, "labels"), "doc_id").selectExpr("quality", "int(kept)")
-    kept_share = dict(labelled.groupBy("quality").avg("kept").collect())
+    labelled = verdicts.join(read_table(spark, medium_dir, "labels"), "doc_id")
+    kept_share = dict(labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
     assert kept_share[1] >= 0.99 and kept_share[0] <= 0.2
