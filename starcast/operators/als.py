@@ -94,7 +94,7 @@ def als_fit(ratings: DataFrame | RatingMatrix, settings: AlsSettings = DEFAULT_S
     """
     matrix = ratings if isinstance(ratings, RatingMatrix) else RatingMatrix.build(ratings)
     spark, iterations = matrix.ratings.sparkSession, settings.iterations if matrix.n_ratings else 1
-    with Alternation(matrix, settings) as alternation:
+    with scratch_scope(spark) as keep_model, Alternation(matrix, settings) as alternation:
         items = written = alternation.start()
         for done in range(0, iterations, ITERATIONS_PER_WRITE):
             with scratch_scope(spark) as keep:
@@ -104,17 +104,14 @@ def als_fit(ratings: DataFrame | RatingMatrix, settings: AlsSettings = DEFAULT_S
                 earlier, written = written, keep(users)
             discard(earlier)
             items = alternation.solve("item", written)
-        return decoded_model(matrix, written, items, settings)
+        return FactorModel(keep_model(decoded_vectors(matrix, written, items)), settings)
 
 
-def decoded_model(
-    matrix: RatingMatrix, users: DataFrame, items: DataFrame, settings: AlsSettings
-) -> FactorModel:
-    """Assemble a model from tables of coded ``id`` and ``features``."""
+def decoded_vectors(matrix: RatingMatrix, users: DataFrame, items: DataFrame) -> DataFrame:
+    """A model's ``VECTOR`` rows from tables of coded ``id`` and ``features``."""
     coded = users.select("id", "features").union(items.select("id", "features"))
     coded = coded.selectExpr("bigint(id) AS code", "cast(features AS array<double>) AS features")
-    vectors = matrix.entities.withColumnRenamed("n", "n_ratings").join(coded, "code")
-    return FactorModel(materialize(vectors.select(VECTOR)), settings)
+    return matrix.entities.withColumnRenamed("n", "n_ratings").join(coded, "code").select(VECTOR)
 
 
 def predict_als(pairs: DataFrame, model: FactorModel, default: float = DEFAULT_STARS) -> DataFrame:
