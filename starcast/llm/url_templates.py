@@ -18,14 +18,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.columns import or_empty, pack, unpack
-from starcast.operators.joins import lookup
-from starcast.sources.scratch import materialize
+from starcast.operators.joins import lookup, task_count
+from starcast.sources.scratch import materialize, materialize_and_measure
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A UUID or a long hexadecimal digest, and a number that is not part of a percent escape.
 _IDENTIFIER = r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}|\p{XDigit}{16,}"
 _NUMBER = r"(?<!%|%\p{XDigit})[0-9]+"
 
+SEGMENTS_PER_TASK = 1_000_000
+
 _COUNTS = ("n_urls", "n_labelled", "n_bad")
 
 
@@ -77,11 +79,16 @@ def learn_templates(urls: DataFrame, is_bad: Column, settings: TreeSettings = Tr
     shapes = urls.select(host_of("url").alias("host"), _shape("url").alias("shape"), is_bad.alias("bad"))
     shapes = shapes.where("host != ''").groupBy("host", "shape")
     shapes = shapes.agg(F.count("*"), F.count("bad"), F.count_if("bad")).toDF("host", "shape", *_COUNTS)
-    shapes = materialize(_with_wildcards(shapes, settings))
-    merged = _with_similar_branches_merged(_totals(shapes, "host", "template"), settings)
+    shapes, tree = materialize_and_measure(shapes, segments=F.sum(F.size(F.split("shape", "/"))))
+    # The tree is far smaller than the crawl for which the session's shuffles are sized.
+    tasks = task_count(urls.sparkSession, tree["segments"] or 0, SEGMENTS_PER_TASK)
+
+    shapes = materialize(_with_wildcards(shapes, settings, tasks).coalesce(tasks))
+    templates = materialize(_totals(shapes, "host", "template").coalesce(tasks))
+    merged = materialize(_with_similar_branches_merged(templates, settings, tasks).coalesce(tasks))
     rejected = (F.col("purity") >= settings.min_purity) & (F.col("n_labelled") >= settings.min_labels)
     judged = _with_purity(merged, settings).withColumn("rejected", rejected)
-    return materialize(lookup(shapes.drop(*_COUNTS), judged, ["host", "template"]))
+    return materialize(lookup(shapes.drop(*_COUNTS), judged, ["host", "template"]).coalesce(tasks))
 
 
 def judge_urls(urls: DataFrame, templates: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
@@ -113,9 +120,9 @@ def _shape(url: str) -> Column:
     return F.regexp_replace(F.regexp_replace(path_of(url), _IDENTIFIER, "{id}"), _NUMBER, "{n}")
 
 
-def _with_wildcards(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+def _with_wildcards(shapes: DataFrame, settings: TreeSettings, tasks: int) -> DataFrame:
     steps = _steps(shapes, F.split("shape", "/"))
-    segments = materialize(_totals(steps, "host", "depth", "segment"))
+    segments = materialize(_totals(steps, "host", "depth", "segment").coalesce(tasks))
     levels = segments.groupBy("host", "depth").agg(F.count("*").alias("width"), F.sum("n_urls").alias("size"))
     variable = lookup(segments, levels, ["host", "depth"], "inner").where(
         (F.col("width") >= settings.min_variants)
@@ -126,14 +133,14 @@ def _with_wildcards(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     return _renamed_paths(lookup(steps, renames, ["host", "depth", "segment"]), "template")
 
 
-def _with_similar_branches_merged(templates: DataFrame, settings: TreeSettings) -> DataFrame:
+def _with_similar_branches_merged(templates: DataFrame, settings: TreeSettings, tasks: int) -> DataFrame:
     """Graft each branch on its best-labelled sibling that leans the same way, if a z-test allows."""
     steps = _with_nodes(_steps(templates, F.split("template", "/")))
     branches = _totals(steps, "host", "parent", "segment")
     branches = branches.where(F.col("n_labelled") >= max(settings.min_branch_labels, 1))
-    branches = materialize(branches.withColumn("mostly_bad", F.expr("2 * n_bad > n_labelled")))
+    branches = materialize(branches.withColumn("mostly_bad", F.expr("2 * n_bad > n_labelled")).coalesce(tasks))
     siblings = ["host", "parent", "mostly_bad"]
-    leaders = branches.groupBy(siblings).agg(F.max(F.struct("n_labelled", "n_bad", "segment")).alias("leader"))
+    leaders = branches.groupBy(siblings).agg(F.expr("max(struct(n_labelled, n_bad, segment)) AS leader"))
 
     n, bad, leader_n, leader_bad = map(F.col, ("n_labelled", "n_bad", "leader.n_labelled", "leader.n_bad"))
     pooled = (bad + leader_bad) / (n + leader_n)
@@ -154,14 +161,15 @@ def _with_purity(merged: DataFrame, settings: TreeSettings) -> DataFrame:
 
     def outside_next(node: Column, n: Column) -> Column:
         inner = F.get("steps", n + 1)
-        return F.struct(*((node[c] - F.coalesce(inner[c], F.lit(0))).alias(c) for c in ("n_labelled", "n_bad")))
+        counts = ("n_labelled", "n_bad")
+        return F.struct(*((node[name] - F.coalesce(inner[name], F.lit(0))).alias(name) for name in counts))
 
     def updated(prior: Column, seen: Column) -> Column:
         return (seen["n_bad"] + settings.smoothing * prior) / (seen["n_labelled"] + settings.smoothing)
 
     purity = F.aggregate(F.transform("steps", outside_next), F.lit(0.5), updated)
-    n_labelled = F.element_at("steps", -2)["n_labelled"]
-    return walks.select("host", "template", "merged_template", n_labelled.alias("n_labelled"), purity.alias("purity"))
+    n_labelled = F.element_at("steps", -2)["n_labelled"].alias("n_labelled")
+    return walks.select("host", "template", "merged_template", n_labelled, purity.alias("purity"))
 
 
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:
@@ -170,7 +178,7 @@ def _totals(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _steps(paths: DataFrame, segments: Column) -> DataFrame:
     """One row per segment. Only the first carries the whole path's row, which keeps this linear."""
-    numbered = materialize(paths.withColumn("path_id", F.monotonically_increasing_id()))
+    numbered = paths.withColumn("path_id", F.xxhash64(segments))
     steps = numbered.select("*", F.posexplode(segments).alias("depth", "segment"))
     whole = F.when(F.col("depth") == 0, F.struct(*paths.columns))
     return steps.select("path_id", "host", "depth", "segment", *_COUNTS, whole.alias("whole"))
@@ -178,14 +186,14 @@ def _steps(paths: DataFrame, segments: Column) -> DataFrame:
 
 def _with_nodes(steps: DataFrame) -> DataFrame:
     own = F.xxhash64("depth", "segment")
-    node = F.bit_xor(own).over(Window.partitionBy("path_id").orderBy("depth"))
+    node = F.bit_xor(own).over(Window.partitionBy("host", "path_id").orderBy("depth"))
     return steps.withColumn("node", node).withColumn("parent", F.col("node").bitwiseXOR(own))
 
 
 def _paths(steps: DataFrame, *values: Column | str) -> DataFrame:
     """The inverse of :func:`_steps`, with ``values`` of each step in the array ``steps``."""
     gathered = F.sort_array(F.collect_list(F.struct("depth", *values)))
-    paths = steps.groupBy("path_id").agg(F.max("whole").alias("whole"), gathered.alias("steps"))
+    paths = steps.groupBy("host", "path_id").agg(F.max("whole").alias("whole"), gathered.alias("steps"))
     return paths.select("whole.*", "steps")
 
 
