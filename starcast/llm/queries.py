@@ -46,7 +46,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = labels.groupBy("doc_id").agg(F.expr("any(quality = 0 OR toxic = 1) AS bad"))
     shown = F.reverse(F.regexp_extract(F.reverse(path_of("url")), "[0-9]+", 0)).try_cast("long")
     templates = learn_templates(lookup(pages.withColumn("doc_id", shown), labels, "doc_id"), F.col("bad"))
-    return judge_urls(pages, templates, URL_RULES)
+    return judge_urls(pages, templates, URL_RULES).drop("url")
 
 
 def byte_bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

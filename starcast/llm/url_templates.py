@@ -138,7 +138,7 @@ def _with_similar_branches_merged(templates: DataFrame, settings: TreeSettings,
     steps = _with_nodes(_steps(templates, F.split("template", "/")))
     branches = _totals(steps, "host", "parent", "segment")
     branches = branches.where(F.col("n_labelled") >= max(settings.min_branch_labels, 1))
-    branches = materialize(branches.withColumn("mostly_bad", F.expr("2 * n_bad > n_labelled")).coalesce(tasks))
+    branches = materialize(branches.selectExpr("*", "2 * n_bad > n_labelled AS mostly_bad").coalesce(tasks))
     siblings = ["host", "parent", "mostly_bad"]
     leaders = branches.groupBy(siblings).agg(F.expr("max(struct(n_labelled, n_bad, segment)) AS leader"))
 

@@ -94,4 +94,5 @@ def test_no_rows_give_no_rows(spark):
 def test_the_query_judges_every_page(spark, small_dir):
     rows = queries.url_verdicts(spark, small_dir).collect()
     assert bag([row.page_id] for row in rows) == bag(read_table(spark, small_dir, "pages").select("page_id"))
+    assert list(rows[0].asDict())[:5] == ["page_id", "host", "path", "rule", "verdict"]
     assert {row.verdict for row in rows} == {"allow", "block"} and all("{n}" in row.template for row in rows)
