@@ -11,7 +11,6 @@ from starcast.operators.co_ratings import (
     distinct_sized_pairs,
     essentials,
     in_id_order,
-    is_rarer_first,
     moments,
     pair_up,
     probe,

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Loops and micro-batches reuse more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A plan is described anew after each of its stages, which is dear in the long form.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
