@@ -12,6 +12,7 @@ import numpy as np
 
 _ROTATION_PASSES = 3
 _TRIAL_PAIRS = 4_000
+_FEWEST_AXES = 2
 
 
 def padded_width(dimensions: int) -> int:
@@ -21,10 +22,14 @@ def padded_width(dimensions: int) -> int:
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    """``tables`` independent keys, each made of ``hashes`` signed axes and tried in ``probes`` ways."""
+    """``tables`` independent keys, each tried in ``probes`` ways.
+
+    A key has one signed axis for each entry of ``axes``, chosen among that many. The last entry of
+    several may be below ``width``, so the number of buckets grows with the data in small steps.
+    """
 
     width: int
-    hashes: int
+    axes: tuple[int, ...]
     probes: int
     tables: int
     seed: int
@@ -38,8 +43,10 @@ class CrossPolytopeHash:
         How often one table finds such a pair is measured on random pairs. Rotation makes that rate
         hold for any data, and closer pairs are found more often.
         """
-        hashes = max(math.ceil(math.log(n_buckets, 2 * width)), 1)
-        one_table = cls(width, hashes, probes=2 * hashes + 1, tables=1, seed=seed)
+        axes = [width]
+        while (n_buckets := n_buckets / (2 * axes[-1])) > 1:
+            axes.append(min(max(math.ceil(n_buckets / 2), _FEWEST_AXES), width))
+        one_table = cls(width, tuple(axes), probes=2 * len(axes) + 1, tables=1, seed=seed)
         first, aside = np.random.default_rng(seed).normal(size=(2, _TRIAL_PAIRS, width))
         first = unit_rows(first)
         aside = unit_rows(aside - (aside * first).sum(axis=1, keepdims=True) * first)
@@ -51,7 +58,7 @@ class CrossPolytopeHash:
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """The keys by vector, table and probe. The first probe is the vector's own bucket."""
-        shape = (self.tables, self.hashes, _ROTATION_PASSES, self.width, 1)
+        shape = (self.tables, len(self.axes), _ROTATION_PASSES, self.width, 1)
         signs = np.random.default_rng(self.seed).choice([-1.0, 1.0], shape)
         columns = np.pad(unit_rows(vectors).T, ((0, self.width - vectors.shape[1]), (0, 0)))
         return np.stack([self._probes(columns, of_table) for of_table in signs], axis=1)
@@ -59,11 +66,11 @@ class CrossPolytopeHash:
     def _probes(self, columns: np.ndarray, signs: np.ndarray) -> np.ndarray:
         n = columns.shape[1]
         keys, costs = np.zeros((n, 1), np.int64), np.zeros((n, 1))
-        for of_hash in signs:
+        for of_hash, n_axes in zip(signs, self.axes):
             rotated = columns
             for flips in of_hash:
                 rotated = hadamard(rotated * flips)
-            axes = np.argsort(-np.abs(rotated.T), axis=1, kind="stable")[:, : self.probes]
+            axes = np.argsort(-np.abs(rotated[:n_axes].T), axis=1, kind="stable")[:, : self.probes]
             along = np.take_along_axis(rotated.T, axes, axis=1)
             corners, detours = 2 * axes + (along < 0), (np.abs(along[:, :1]) - np.abs(along)) ** 2
 

@@ -2,8 +2,13 @@
 
 Identical vectors are folded into one. Each goes to its own bucket and to a few likely ones in
 several cross-polytope hash tables. Two vectors are candidates if either visits the other's bucket,
-and link if their exact cosine says so. Large buckets are cut into tiles. A tile returns a link
-count and a group for each vector, never pairs, and a pair counts only where it first meets.
+and link if their exact cosine says so.
+
+Those visits are first made by a sketch of 32 bytes. The vector itself follows only to the buckets
+where its sketch met a close one, so a vector without a near copy is as a rule sent to none.
+
+Large buckets are cut into tiles. A tile returns a link count and a group for each vector, never
+pairs, and a pair counts only where it first meets.
 """
 
 from collections.abc import Mapping
@@ -15,20 +20,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.linear_algebra import to_matrix, to_vectors
+from starcast.functions.linear_algebra import to_lists, to_matrix, to_vectors
 from starcast.llm.arrays import batch_udf
 from starcast.llm.columns import pack, unpack
 from starcast.llm.cross_polytope import CrossPolytopeHash, padded_width, unit_rows, visits
 from starcast.llm.groups import in_tiles, with_component_ids
+from starcast.llm.sign_sketch import SKETCH_WORDS, SignSketch
 from starcast.operators.components import component_labels, relabeled
 from starcast.operators.joins import lookup
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import discard, materialize, materialize_and_measure, short_lived_shuffles
 
 # Keys grow longer with the data so that a bucket stays about this large on average.
-VECTORS_PER_BUCKET = 128
+VECTORS_PER_BUCKET = 64
 VECTORS_PER_STRIPE = 768
+# Small buckets are screened together, about this many sketches at a time.
+SKETCHES_AT_ONCE = 4_000
+
+# The part of the allowed misses that the sketches may cause. The rest is left to the hash tables.
+_SKETCH_MISSES = 0.01
 
 _BUCKET = ["label", "dimensions", "table", "key"]
+_VISIT = {"node": "long", "bucket": "long", "table": "int", "probe": "int"}
 
 
 def deduplicate_embeddings(
@@ -56,9 +68,9 @@ def deduplicate_embeddings(
         F.first("vector").alias("vector"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
     )
     nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size("vector")})
-    nodes = materialize(nodes)
-
-    found = materialize(_search(nodes, _hashes_for(nodes, min_cosine, recall, seed), min_cosine))
+    with short_lived_shuffles(embeddings.sparkSession):
+        nodes = materialize(nodes)
+        found = _search(nodes, min_cosine, recall, seed)
     grouped = relabeled(nodes.withColumn("group", F.col("node")), "group", component_labels(found))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     outcomes = with_component_ids(grouped).join(degrees, "node", "left")
@@ -83,36 +95,78 @@ def _hashes_for(nodes: DataFrame, cosine: float, recall: float, seed: int) -> di
     }
 
 
-def _search(nodes: DataFrame, hashes: Mapping[int, CrossPolytopeHash], min_cosine: float) -> DataFrame:
+def _search(nodes: DataFrame, min_cosine: float, recall: float, seed: int) -> DataFrame:
     """``node, other, n_links``: per tile, a node's links and a node that they connect it with."""
-    probes = batch_udf(partial(_probes, hashes), "array<array<long>>")(F.col("vector"))
+    sketch_misses = _SKETCH_MISSES * (1 - recall)
+    sketch = SignSketch.for_recall(min_cosine, 1 - sketch_misses, seed)
+    hashes = _hashes_for(nodes, min_cosine, recall + sketch_misses, seed)
+    hashing = batch_udf(partial(_hash, hashes, sketch), "probes array<array<long>>, sketch array<long>")
+    hashed = nodes.withColumn("hashed", hashing("vector")).select("node", "label", "dimensions", "hashed.*")
+    hashed, counted = materialize_and_measure(hashed, visits=F.sum(F.size(F.flatten("probes"))))
+    promising = materialize(_promising_visits(hashed, counted["visits"] or 0, sketch))
+
+    visitors = _striped(promising).join(hashed, "node").join(nodes.select("node", "copies", "vector"), "node")
+    tiles = in_tiles(visitors.withColumn("key", F.expr("probes[table][probe]")), F.col("n_stripes"))
+    tiles = tiles.drop("bucket", "sketch", "n_stripes").groupBy(*_BUCKET, "low", "high")
+    found = tiles.applyInArrow(lambda tile: _verify(tile, min_cosine), "node long, other long, n_links long")
+    found = materialize(found)
+    for table in (hashed, promising):
+        discard(table)
+    return found
+
+
+def _promising_visits(hashed: DataFrame, n_visits: int, sketch: SignSketch) -> DataFrame:
+    """The ``_VISIT`` rows on which a node meets a candidate whose sketch is close to its own."""
     visitors = (
-        nodes.select("node", "label", "dimensions", "copies", "vector", probes.alias("probes"))
-        .select("*", F.posexplode("probes").alias("table", "keys"))
+        hashed.select("*", F.posexplode("probes").alias("table", "keys"))
         .select("*", F.posexplode("keys").alias("probe", "key"))
+        .withColumn("bucket", F.xxhash64(*_BUCKET))
+        .select(*_VISIT, "sketch")
     )
+    batch = F.pmod("bucket", F.lit(n_visits // SKETCHES_AT_ONCE + 1)).alias("batch")
+    tiles = in_tiles(_striped(visitors), F.col("n_stripes")).select(*_VISIT, "sketch", batch, "low", "high")
+    schema = ", ".join(map(" ".join, _VISIT.items()))
+    return tiles.groupBy("batch", "low", "high").applyInArrow(lambda t: _screen(t, sketch), schema).distinct()
+
+
+def _striped(visitors: DataFrame) -> DataFrame:
+    """Add each visitor's ``stripe`` among its bucket's ``n_stripes``."""
     n_stripes = F.ceil(F.count("*") / VECTORS_PER_STRIPE) * F.bool_or(F.col("probe") == 0).cast("int")
-    sizes = visitors.groupBy(_BUCKET).agg(F.count("*").alias("size"), n_stripes.alias("n_stripes"))
+    sizes = visitors.groupBy("bucket").agg(F.count("*").alias("size"), n_stripes.alias("n_stripes"))
     # A large bucket that has only guests gets no stripes at all.
     large = materialize(sizes.where(F.col("size") > VECTORS_PER_STRIPE).drop("size"))
-
-    n_stripes = F.coalesce("n_stripes", F.lit(1))
-    striped = lookup(visitors, large, _BUCKET).where(n_stripes > 0)
-    striped = striped.withColumn("stripe", F.pmod(F.xxhash64("node"), n_stripes))
-    tiles = in_tiles(striped, n_stripes).drop("keys", "n_stripes").groupBy(*_BUCKET, "low", "high")
-    return tiles.applyInArrow(lambda tile: _verify(tile, min_cosine), "node long, other long, n_links long")
+    striped = lookup(visitors, large, "bucket").fillna({"n_stripes": 1}).where("n_stripes > 0")
+    return striped.withColumn("stripe", F.pmod(F.xxhash64("node"), "n_stripes"))
 
 
-def _probes(hashes: Mapping[int, CrossPolytopeHash], vectors: pa.Array) -> pa.Array:
+def _hash(hashes: Mapping[int, CrossPolytopeHash], sketch: SignSketch, vectors: pa.Array) -> pa.Array:
     lengths = np.asarray(vectors.value_lengths())
     by_length = []
     for length in np.unique(lengths).tolist():
-        keys = hashes[padded_width(length)].keys(to_matrix(vectors.filter(lengths == length), length))
-        offsets = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
-        by_length.append(pa.ListArray.from_arrays(offsets, to_vectors(keys.reshape(-1, keys.shape[2]))))
+        matrix = to_matrix(vectors.filter(lengths == length), length)
+        keys = hashes[padded_width(length)].keys(matrix)
+        probes = to_lists(to_vectors(keys.reshape(-1, keys.shape[2])), np.full(len(keys), keys.shape[1]))
+        columns = [probes, to_vectors(sketch.of(matrix))]
+        by_length.append(pa.StructArray.from_arrays(columns, ["probes", "sketch"]))
     return pa.concat_arrays(by_length).take(np.argsort(np.argsort(lengths, kind="stable")))
 
 
+def _screen(visitors: pa.Table, sketch: SignSketch) -> pa.Table:
+    visitors = visitors.sort_by([("bucket", "ascending"), ("probe", "ascending")])
+    sketches = to_matrix(visitors["sketch"], SKETCH_WORDS)
+    _, starts, sizes = np.unique(visitors["bucket"], return_index=True, return_counts=True)
+    n_hosts = np.add.reduceat(np.asarray(visitors["probe"]) == 0, starts, dtype=np.int64)
+    bounds = np.column_stack([starts, starts + n_hosts, starts + sizes])
+
+    promising = np.zeros(len(visitors), bool)
+    for start, first_guest, end in bounds[(n_hosts > 0) & (sizes > 1)].tolist():
+        close = sketch.close(sketches[start:first_guest], sketches[start:end])
+        np.fill_diagonal(close, False)
+        promising[start:end] = close.any(axis=0)
+        promising[start:first_guest] |= close.any(axis=1)
+    return visitors.select(list(_VISIT)).filter(promising)
+
+
 def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
     tile = tile.sort_by("node")
     node, copies, stripe, probe = (np.asarray(tile[name]) for name in ("node", "copies", "stripe", "probe"))

@@ -6,6 +6,7 @@ import pytest
 from starcast.llm import embedding_dedup, queries
 from starcast.llm.cross_polytope import CrossPolytopeHash, hadamard, unit_rows, visits
 from starcast.llm.embedding_dedup import deduplicate_embeddings
+from starcast.llm.sign_sketch import SignSketch
 from starcast.llm.tables import SCHEMAS, read_table
 from tests.llm.corpora import bag, least_reachable, with_clashing_columns
 
@@ -80,6 +81,40 @@ def test_recall_at_the_threshold_holds_for_any_number_of_buckets(n_buckets):
     assert share_found(theirs[:, ::-1]) < max(20 / n_buckets, 0.05)
 
 
+@pytest.mark.parametrize("n_buckets", [129, 2_000, 16_385, 10**6, 10**9])
+def test_the_number_of_buckets_follows_the_data_in_small_steps(n_buckets):
+    family = CrossPolytopeHash.for_recall(64, n_buckets, 0.93, recall=0.9, seed=0)
+    assert n_buckets <= math.prod(2 * n_axes for n_axes in family.axes) <= 4 * n_buckets
+
+
+def test_sketches_let_pairs_at_the_threshold_through_and_stop_distant_ones():
+    rng, sketch = np.random.default_rng(24), SignSketch.for_recall(0.93, recall=0.999, seed=0)
+    vectors = unit_rows(rng.exponential(size=(3_000, 64)) ** 4)
+
+    def share_close(others):
+        return sketch.close(sketch.of(vectors), sketch.of(others)).diagonal().mean()
+
+    assert share_close(turned(rng, vectors, 0.93)) >= 0.997
+    assert share_close(turned(rng, vectors, 0.5)) == share_close(-vectors) == 0
+
+
+def test_only_vectors_with_a_near_copy_are_sent_to_be_verified(spark, monkeypatch):
+    rng, sent = np.random.default_rng(25), set()
+    vectors = unit_rows(rng.normal(size=(5_000, 64)))
+    vectors[:10] = turned(rng, vectors[10:20], 0.96)
+    screen = embedding_dedup._promising_visits
+
+    def recording(*arguments):
+        sent.update(row.node for row in screen(*arguments).collect())
+        return screen(*arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_promising_visits", recording)
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    linked = deduplicate_embeddings(spark.createDataFrame(rows, SCHEMAS["embeddings"])).where("n_links > 0")
+    assert bag(linked.select(RESULT)) == bag((n, 1, n % 10, n < 10) for n in range(20))
+    assert len(sent) < 30
+
+
 def test_the_fast_transform_is_the_hadamard_matrix():
     signs = [[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)]
     np.testing.assert_allclose(hadamard(np.eye(16)), np.array(signs) / 4)
