@@ -9,7 +9,7 @@ in a category than outside it. Spark counts them; they too are chosen anew for e
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
@@ -22,15 +22,23 @@ from pyspark.sql import functions as F
 
 from starcast.functions.linear_algebra import to_lists, to_matrix
 from starcast.llm.arrays import batch_udf, hash_strings, split_words
-from starcast.llm.columns import pack, unpack
+from starcast.llm.columns import pack, unpack, word_count
 from starcast.llm.logistic import SparseRows, fit_logistic, probabilities
 from starcast.sources.scratch import discard, materialize
 
 # A cue must reach this G statistic, which chance gives to about one feature in 20,000.
 MIN_EVIDENCE = 15.0
+# As evidence, the counts of a longer text are scaled down to this many words, and no text
+# gives one cue more than so many votes. Otherwise a few long or repetitive texts would decide.
+_VOTING_WORDS = 200
+_MOST_VOTES = 3
 _PREFIX_LENGTHS = (4, 6)
 _ENDING_LENGTH = 2
 _FEATURE_BITS = 40
+_LISTED = "features array<long>, values array<float>"
+
+# A feature's value in a text, from how often it occurs there and the text's number of words.
+_Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -68,7 +76,7 @@ def fit_classifier_chain(
     examples = materialize(examples.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(folds))))
 
     cues, strengths = _find_cues(examples, len(categories), folds, max_cues)
-    found = batch_udf(partial(_listed_features, cues), "features array<long>, values array<float>")("text")
+    found = batch_udf(partial(_listed_features, cues, _prominence), _LISTED)("text")
     table = examples.select("doc_id", "fold", "marks", found.alias("cues")).toArrow()
     table = table.sort_by("doc_id").flatten()
     discard(examples)
@@ -98,10 +106,11 @@ def _find_cues(examples: DataFrame, n_categories: int, folds: int, limit: int) -
         for category, mark, fold in np.ndindex(n_categories, 2, folds)
     }
     counts = [
-        F.expr(f"count_if(marks[{category}] = {mark} AND fold = {fold}) AS {name}")
+        F.expr(f"nvl(sum(votes) FILTER (WHERE marks[{category}] = {mark} AND fold = {fold}), 0) AS {name}")
         for (category, mark, fold), name in cells.items()
     ]
-    totals = examples.agg(*counts).first()
+    totals = examples.withColumn("votes", F.least(word_count("text"), F.lit(_VOTING_WORDS)))
+    totals = totals.agg(*counts).first()
 
     def judged(category: int, left_out: int) -> Column:
         seen = [fold for fold in range(folds) if fold != left_out]
@@ -109,8 +118,10 @@ def _find_cues(examples: DataFrame, n_categories: int, folds: int, limit: int) -
         with_feature = (reduce(add, map(F.col, of_mark)) for of_mark in names)
         return _evidence(*with_feature, *(sum(totals[name] for name in of_mark) for of_mark in names))
 
-    features = batch_udf(lambda texts: _listed_features(None, texts).field("features"), "array<long>")
-    occurrences = examples.select("marks", "fold", F.explode(features("text")).alias("feature"))
+    listed = batch_udf(partial(_listed_features, None, _votes), _LISTED)("text")
+    occurrences = examples.withColumn("listed", listed).selectExpr(
+        "marks", "fold", "inline(arrays_zip(listed.features, listed.values)) AS (feature, votes)"
+    )
     tests = F.array(*(judged(*model) for model in np.ndindex(n_categories, folds + 1)))
     tested = occurrences.groupBy("feature").agg(*counts).select("feature", tests.alias("tests"))
     best = F.array_max("tests.evidence")
@@ -153,14 +164,23 @@ def _fit_links(
 
 
 def _score(chain: ClassifierChain, texts: pa.Array) -> pa.Array:
-    rows, scores = SparseRows(*_features(chain.cues, texts), len(texts), len(chain.cues)), []
+    rows, scores = SparseRows(*_features(chain.cues, _prominence, texts), len(texts), len(chain.cues)), []
     for weights in chain.weights:
         scores.append(probabilities(rows, weights))
         rows = rows.with_column(scores[-1])
     return to_lists(np.column_stack(scores).ravel(), np.full(len(texts), len(scores)))
 
 
-def _features(cues: np.ndarray | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _prominence(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Halfway between presence and density: length neither drowns a few cues nor piles up stray ones."""
+    return np.sqrt(counts / np.sqrt(n_words))
+
+
+def _votes(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    return np.minimum(counts * np.minimum(_VOTING_WORDS / n_words, 1), _MOST_VOTES)
+
+
+def _features(cues: np.ndarray | None, measure: _Measure, texts: pa.Array) -> tuple[np.ndarray, ...]:
     """``text, feature, value`` in order of text. Given ``cues``, only those count, by their index."""
     words, text = split_words(texts)
     words = words.dictionary_encode()
@@ -178,12 +198,11 @@ def _features(cues: np.ndarray | None, texts: pa.Array) -> tuple[np.ndarray, np.
     keys, counts = np.unique(np.concatenate(keys), return_counts=True)
     n_words = np.bincount(text, minlength=len(texts))
     text, features = np.divmod(keys, 2**_FEATURE_BITS)
-    # Halfway between presence and density: length neither drowns a few cues nor piles up stray ones.
-    return text, features, np.sqrt(counts / np.sqrt(n_words[text])).astype(np.float32)
+    return text, features, measure(counts, n_words[text]).astype(np.float32)
 
 
-def _listed_features(cues: np.ndarray | None, texts: pa.Array) -> pa.Array:
-    text, features, values = _features(cues, texts)
+def _listed_features(cues: np.ndarray | None, measure: _Measure, texts: pa.Array) -> pa.Array:
+    text, features, values = _features(cues, measure, texts)
     lengths = np.bincount(text, minlength=len(texts))
     columns = [to_lists(features, lengths), to_lists(values, lengths)]
     return pa.StructArray.from_arrays(columns, ["features", "values"])
