@@ -91,13 +91,31 @@ def learn_templates(urls: DataFrame, is_bad: Column, settings: TreeSettings = Tr
     return materialize(lookup(shapes.drop(*_COUNTS), judged, ["host", "template"]).coalesce(tasks))
 
 
+def extend_templates(templates: DataFrame, urls: DataFrame) -> DataFrame:
+    """Add the shapes of later ``url`` values that fit a learned template, so that it judges them too.
+
+    A segment that no template of its host has at that depth is read as a wildcard. Nothing is learned
+    anew: a URL that is null, known already or fits no template adds no row, and a repeated one adds one.
+    """
+    shapes = urls.select(host_of("url").alias("host"), _shape("url").alias("shape")).distinct()
+    unseen = shapes.join(templates, ["host", "shape"], "left_anti")
+    steps = _steps(unseen.withColumns(dict.fromkeys(_COUNTS, F.lit(0))), F.split("shape", "/"))
+
+    verdicts = templates.drop("shape").distinct()
+    named = verdicts.select("host", F.posexplode(F.split("template", "/")).alias("depth", "segment"))
+    steps = lookup(steps, named.distinct().withColumn("renamed", F.col("segment")), named.columns)
+    fitted = _renamed_paths(steps.fillna({"renamed": "*"}), "template").drop(*_COUNTS)
+    return materialize(templates.unionByName(lookup(fitted, verdicts, ["host", "template"], "inner")))
+
+
 def judge_urls(urls: DataFrame, templates: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     """Add ``host, path, rule, verdict, template, purity`` for each ``url``.
 
     The longest of the ``rules`` that fits gives the verdict, the earlier of two equally long ones.
     Without one, ``rule`` is null and the URL is blocked if :func:`learn_templates` rejected its
     template. A URL that is null or lacks ``://`` has an empty host and path and is allowed, as is
-    one of a shape that was never seen. Repeated rows stay, and no rows give no rows.
+    one of a shape that ``templates`` lacks; see :func:`extend_templates` for URLs that came later.
+    Repeated rows stay, and no rows give no rows.
     """
     split = pack(urls, host=host_of("url"), path=path_of("url"), shape=_shape("url"))
 

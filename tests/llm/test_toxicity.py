@@ -100,9 +100,10 @@ def test_the_query_agrees_with_the_labels(spark):
 
 
 def test_a_few_hundred_labels_carry_over_to_another_corpus(spark, medium_dir):
-    trained_on = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
-    chain, unseen_dir = fit_classifier_chain(*trained_on, ["toxic"]), f"{os.environ['TEST_DATA_DIR']}/sf0.1"
-    unseen = read_table(spark, unseen_dir, "documents").join(read_table(spark, unseen_dir, "labels"), "doc_id")
+    tables, unseen_dir = ("documents", "labels"), f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    chain = fit_classifier_chain(*(read_table(spark, medium_dir, name) for name in tables), ["toxic"])
+    unseen_docs, unseen_labels = (read_table(spark, unseen_dir, name) for name in tables)
+    unseen = unseen_docs.join(unseen_labels, "doc_id")
     scored = score_toxicity(unseen, chain).selectExpr("toxic", "int(toxic_probability >= 0.5) AS flagged")
     flagged = dict(scored.groupBy("toxic").avg("flagged").collect())
     assert flagged[0] <= 0.01 and flagged[1] >= 0.78

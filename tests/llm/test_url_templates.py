@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm import queries
 from starcast.llm.tables import read_table
-from starcast.llm.url_templates import judge_urls, learn_templates
+from starcast.llm.url_templates import extend_templates, judge_urls, learn_templates
 from tests.llm.corpora import bag, with_clashing_columns
 
 SCHEMA = "url string, bad boolean"
@@ -51,6 +51,21 @@ def test_templates_are_rejected_by_their_own_and_their_merged_labels(crawl, temp
     assert verdicts[shop("/user/newcomer/profile")] == "block" and verdicts[shop("/forum/1")] == "allow"
 
 
+def test_wildcards_take_in_urls_that_come_later(spark, templates):
+    cases = [
+        *[(shop("/user/stranger/profile"), "block", "/user/*/profile")] * 2,
+        (shop("/user/stranger/post"), "allow", "/user/*/post"),
+        (shop("/user/stranger/photos"), "allow", None),
+        (shop("/tag/77"), "block", "/tag/{n}"),
+        ("https://elsewhere.test/user/stranger/profile", "allow", None),
+        (None, "allow", None),
+    ]
+    later = with_clashing_columns(spark.createDataFrame([case[:1] for case in cases], "url string"), "shape")
+    extended = extend_templates(templates, later)
+    assert bag(judge_urls(later, extended).select("url", "verdict", "template")) == bag(cases)
+    assert extended.count() - 2 == templates.count() == extend_templates(templates, later.limit(0)).count()
+
+
 def test_only_siblings_that_cannot_be_told_apart_merge(templates):
     learned = {(row.host, row.template): row for row in templates.collect()}
     tag, mixed = learned["shop.test", "/tag/{n}"], learned["ads.test", "/mixed/{n}"]
