@@ -5,9 +5,6 @@ only the stretches between such lines go into a suffix array. Its LCP intervals
 line, the longest run from there that also starts earlier. Texts are shuffled once, to be rewritten.
 """
 
-from functools import partial
-from itertools import accumulate
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,14 +18,13 @@ from starcast.sources.scratch import discard, materialize
 _LAST_ID = 2**63 - 1
 
 
-def deduplicate_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
+def deduplicate_lines(docs: DataFrame) -> DataFrame:
     """Rewrite ``text`` without its repeated runs, and add ``n_deleted_lines``.
 
-    A run of consecutive lines is deleted if it has at least ``min_words`` words and the same run
-    starts earlier, by ``doc_id`` and then by line, in this document or another. A short line that
-    recurs by chance thus stays, and goes only as part of a longer repeat. Lines are split at ``\\n``
-    and compared by a 64-bit hash, without the white space around them. Blank lines do not break a
-    run and go only from within one.
+    A run of one or more consecutive lines is deleted, however short, if the same run starts earlier,
+    by ``doc_id`` and then by line, in this document or another. Only the first copy of a line thus
+    stays. Lines are split at ``\\n`` and compared by a 64-bit hash, without the white space around
+    them. Blank lines do not break a run and go only from within one.
 
     A null or empty text stays as it is, and a later copy of a whole document becomes empty. A null id
     counts as the last; different texts under one id are ordered by hash. Rows that repeat both id and
@@ -46,7 +42,7 @@ def deduplicate_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     )
     joined = keyed.join(materialize(runs), ["doc_id", "version"], "left")
 
-    delete = batch_udf(partial(_delete_runs, min_words), "text string, n_deleted long")
+    delete = batch_udf(_delete_runs, "text string, n_deleted long")
     affected = F.when(F.isnotnull("runs"), F.col("text").cast("binary"))
     edited = joined.withColumn("edit", delete(F.struct(affected.alias("text"), "runs")))
     edited = edited.withColumns(
@@ -74,24 +70,22 @@ def _repeated_stretches(keyed: DataFrame) -> DataFrame:
     return stretches
 
 
-def _delete_runs(min_words: int, docs: pa.Array) -> pa.Array:
+def _delete_runs(docs: pa.Array) -> pa.Array:
     texts, runs = (column.to_pylist() for column in docs.flatten())
-    texts, counts = zip(*(_without_runs(text, of_text, min_words) for text, of_text in zip(texts, runs)))
+    texts, counts = zip(*(_without_runs(text, of_text) for text, of_text in zip(texts, runs)))
     columns = [pa.array(texts, pa.binary()).view(pa.string()), pa.array(counts, pa.int64())]
     return pa.StructArray.from_arrays(columns, ["text", "n_deleted"])
 
 
-def _without_runs(text: bytes | None, runs: list[list[int]], min_words: int) -> tuple[bytes | None, int]:
+def _without_runs(text: bytes | None, runs: list[list[int]]) -> tuple[bytes | None, int]:
     """The text and how many lines it lost. ``runs`` are ascending ``[start, length]`` in filled lines."""
     if text is None:
         return None, 0
     lines = text.split(b"\n")
     filled = [n for n, line in enumerate(lines) if line.strip()]
-    words_before = list(accumulate((len(lines[n].split(maxsplit=min_words)) for n in filled), initial=0))
     kept, done = [], 0
     for start, length in runs:
-        if words_before[start + length] - words_before[start] >= min_words:
-            kept += lines[done : filled[start]]
-            done = max(done, filled[start + length - 1] + 1)
+        kept += lines[done : filled[start]]
+        done = max(done, filled[start + length - 1] + 1)
     kept += lines[done:]
     return b"\n".join(kept), len(lines) - len(kept)

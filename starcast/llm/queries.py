@@ -103,5 +103,5 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines, of eight words or more, that occurred earlier."""
+    """Each document without the runs of lines that occurred earlier."""
     return deduplicate_lines(read_documents(spark, data_dir).select("doc_id", "text"))

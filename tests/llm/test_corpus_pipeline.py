@@ -30,6 +30,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert len(encoded) == len(texts[3]) and all(row.round_trips and row.token_ids for row in encoded)
 
 
+def test_a_short_footer_goes_and_so_does_a_document_of_nothing_else(spark):
+    # Pages made up for the test.
+    texts = [f"body {n}\nAll rights reserved." for n in range(12)] + ["All rights reserved."]
+    rows = STAGES["line_dedup"](spark, documents(spark, texts), "").orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [texts[0], *(f"body {n}" for n in range(1, 12))]
+
+
 @pytest.mark.parametrize(("name", "n_rows"), list(zip(STAGES, [3, 12, 11, None, 12])))
 def test_every_stage_takes_odd_rows_further_columns_and_no_rows(spark, name, n_rows):
     rng = random.Random(22)

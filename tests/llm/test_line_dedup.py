@@ -47,21 +47,23 @@ def test_matches_are_found_across_the_chunks_of_a_hot_symbol(spark, sequences, m
     assert bag(found.select("place.n", "offset", "length")) == bag(earlier_matches(sequences))
 
 
-def test_later_copies_of_long_enough_runs_go(spark):
+def test_later_copies_of_runs_go(spark):
     unique = "\n".join(f"line {n}" for n in range(50_000))
     cases = [
         (1, f"{LONG_LINE}\nend\nmine", f"{LONG_LINE}\nend\nmine", 0),
         (2, f"before\n\n  {LONG_LINE}\r\n\nend\n\nafter", "before\n\n\nafter", 3),
-        (3, "end\nshort lines stay", "end\nshort lines stay", 0),
+        (3, "end\nnew lines stay", "new lines stay", 1),
         (4, "a b c\nd e f\ng h\ni", "a b c\nd e f\ng h\ni", 0),
-        (5, "a b c\nd e f\nbreak\na b c\nd e f\ng h", "a b c\nd e f\nbreak", 3),
+        (5, "a b c\nd e f\nbreak\na b c\nd e f\ng h", "break", 5),
         (6, f"{LONG_LINE}\nend\nmine", "", 3),
         (7, "p q r s\n" * 5, "p q r s\n", 4),
         (8, f"twice {LONG_LINE}\n{LONG_LINE}", f"twice {LONG_LINE}", 1),
         (8, f"twice {LONG_LINE}\n{LONG_LINE}", f"twice {LONG_LINE}", 1),
         (9, f"{unique}\n{LONG_LINE}", unique, 1),
         (None, f"no id\n{LONG_LINE}", "no id", 1),
-        *((10 + n, text, text, 0) for n, text in enumerate(ODD_TEXTS * 2)),
+        *((10 + n, text, text, 0) for n, text in enumerate(ODD_TEXTS)),
+        *((30 + n, text, text, 0) for n, text in enumerate(ODD_TEXTS) if not words(text)),
+        *((30 + n, text, "", text.count("\n") + 1) for n, text in enumerate(ODD_TEXTS) if words(text)),
     ]
     ids, texts, _, _ = zip(*reversed(cases))
     result = deduplicate_lines(with_clashing_columns(documents(spark, texts, ids), "runs", "version"))
@@ -69,6 +71,14 @@ def test_later_copies_of_long_enough_runs_go(spark):
     assert bag(result.select("doc_id", "text", "n_deleted_lines", "runs")) == bag(expected)
 
 
+def test_a_short_header_and_footer_stay_only_in_the_first_document(spark):
+    # Pages made up for the test.
+    texts = [f"Home\nbody {n}\nAll rights reserved." for n in range(30)] + ["body 7\nlast"]
+    rows = deduplicate_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [texts[0], *(f"body {n}" for n in range(1, 30)), "last"]
+    assert [row.n_deleted_lines for row in rows] == [0, *[2] * 29, 1]
+
+
 @pytest.mark.parametrize("texts", [[], ["nothing", "repeats"]])
 def test_without_repeats_nothing_changes(spark, texts):
     assert sorted(row.text for row in deduplicate_lines(documents(spark, texts)).collect()) == texts
@@ -79,8 +89,7 @@ def test_the_query_matches_brute_force(spark, small_dir):
     lines = [[line.strip() for line in doc.text.split("\n") if words(line)] for doc in docs]
     deleted = set()
     for doc, start, length in earlier_matches(lines):
-        if len(words(" ".join(lines[doc][start : start + length]))) >= 8:
-            deleted.update((doc, n) for n in range(start, start + length))
+        deleted.update((doc, n) for n in range(start, start + length))
     texts = dict(queries.texts_without_repeated_lines(spark, small_dir).select("doc_id", "text").collect())
     assert deleted and len(texts) == len(docs)
     for doc, of_doc in enumerate(lines):
