@@ -25,7 +25,7 @@ ARROW_BATCH_BYTES = 8 * 2**20
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Repeated rows stay."""
-    judged = judge_quality(_only(docs, "lang"), fit_language_profiles(docs))
+    judged = judge_quality(_only(docs), fit_language_profiles(docs))
     return unpack(judged.where("kept"), "text")
 
 

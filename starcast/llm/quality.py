@@ -6,9 +6,11 @@ Jensen-Shannon distance, which runs from 0 to 1. Only built-in expressions are u
 shuffles nothing.
 """
 
+import json
 import string
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from operator import add
 
@@ -37,6 +39,9 @@ _BUCKETS = 2_048
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _NEAREST = ("nearest_language", "char_distance", "word_distance")
+_PROFILE = (
+    "language string, class_shares array<double>, common_words array<string>, word_shares array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -70,13 +75,12 @@ def fit_language_profiles(
     n_common_words: int = 24,
     min_words: int = QualityLimits.min_words,
     min_documents: int = 20,
-    max_languages: int = 256,
 ) -> list[LanguageProfile]:
     """Learn a profile for each ``lang`` from all its documents of at least ``min_words`` words.
 
     Class shares are medians over the documents, so junk among them does not move the profile. A
-    language needs ``min_documents`` such documents, and only the ``max_languages`` largest get a
-    profile, which bounds the result. Rows without a language or a text teach nothing.
+    language needs ``min_documents`` such documents, or a little junk under a tag of its own would
+    become a profile and vouch for itself. Rows without a language or a text teach nothing.
     """
     long_enough = F.col("text").rlike(f"^(?:{SPACE}*+{NOT_SPACE}++){{{max(min_words, 1)}}}")
     texts = docs.where(F.col("lang").isNotNull() & long_enough).select("lang", "text")
@@ -85,8 +89,7 @@ def fit_language_profiles(
     medians = (F.median(F.rint(F.col("col")[n] * 1e4)) for n in range(len(CLASSES)))
     shares = texts.select("lang", F.explode(F.array(let(_class_counts(F.col("text")), _class_shares))))
     languages = shares.groupBy("lang").agg(F.count("*").alias("n"), F.array(*medians).alias("medians"))
-    largest = languages.where(F.col("n") >= min_documents).orderBy(F.desc("n"), "lang").limit(max_languages)
-    medians = {row.lang: row.medians for row in largest.collect()}
+    medians = {row.lang: row.medians for row in languages.where(F.col("n") >= min_documents).collect()}
 
     words = texts.where(F.col("lang").isin(list(medians)))
     words = words.select("lang", F.explode(words_of("text")).alias("word"))
@@ -94,9 +97,12 @@ def fit_language_profiles(
     leading = _leading_words(words, F.octet_length("word") <= _SHORT_WORD_BYTES, n_common_words)
     if any(row.word.startswith("#") for row in leading):
         leading = _leading_words(words, F.lit(True), n_common_words)
+    by_language = defaultdict(list)
+    for row in leading:
+        by_language[row.lang].append(row)
 
     def profile(language: str) -> LanguageProfile:
-        total, *common = sorted((row for row in leading if row.lang == language), key=lambda row: row.rank)
+        total, *common = sorted(by_language[language], key=lambda row: row.rank)
         word_counts = [*(row.n for row in common), total.n - sum(row.n for row in common)]
         return LanguageProfile(
             language,
@@ -118,18 +124,18 @@ def judge_quality(
     - ``n_repeat_words``: words within a run of eight that occurs more than once.
     - ``base_failed``: the text is too short to judge, or too much of it is such repeats.
     - ``nearest_language``, ``char_distance``, ``word_distance``: the profile with the least sum of
-      distances, ties to the smaller name. A wrong or null ``lang`` therefore does no harm.
+      distances, ties to the smaller name.
     - ``kept``: the base rules hold and neither distance is beyond its limit.
 
-    A document whose ``lang`` has no profile is judged by the base rules alone, as are all if there
-    are no profiles. A null text is an empty one: it has no distances and fails. Repeated rows stay
-    and are judged alike, and no rows give no rows.
+    The verdict does not depend on ``lang``, so a wrong, rare or null tag neither harms nor shields a
+    text. Prose unlike every profile is rejected too, so each wanted language needs one. Without any
+    profiles the base rules decide alone. A null text is an empty one: it has no distances and fails.
+    Repeated rows stay and are judged alike, and no rows give no rows.
     """
     text = or_empty("text")
     measures = let(words_of(text), lambda words: _measures(text, words, profiles))
     # A filter cannot be pushed through the generator, so it does not compute the measures again.
-    measured = pack(docs, lang=F.col("lang"), text=F.col("text"))
-    measured = measured.select("row", "lang", F.inline(F.array(measures)))
+    measured = pack(docs, text=F.col("text")).select("row", F.inline(F.array(measures)))
 
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
@@ -140,8 +146,7 @@ def judge_quality(
 
     diverges = beyond("char_distance", limits.char_distance, limits.char_noise)
     diverges |= beyond("word_distance", limits.word_distance, limits.word_noise)
-    comparable = F.isnull("lang") | F.col("lang").isin([profile.language for profile in profiles])
-    kept = ~base_failed & ~F.coalesce(comparable & diverges, F.lit(False))
+    kept = ~base_failed & ~F.coalesce(diverges, F.lit(False))
     judged = measured.withColumns({"base_failed": base_failed, "kept": kept})
     return unpack(judged, *_COUNTS, "base_failed", "kept", *_NEAREST)
 
@@ -255,24 +260,16 @@ def _nearest(class_shares: Column, words: Column, profiles: Sequence[LanguagePro
     """A struct with the fields in ``_NEAREST``, or null without profiles."""
     if not profiles:
         return F.lit(None).cast("struct<nearest_language string, char_distance double, word_distance double>")
-    known = F.array(
-        *(
-            F.struct(
-                F.lit(profile.language).alias("language"),
-                F.lit(list(profile.class_shares)).alias("class_shares"),
-                F.lit(list(profile.common_words)).cast("array<string>").alias("words"),
-                F.lit(list(profile.word_shares)).alias("word_shares"),
-            )
-            for profile in profiles
-        )
-    )
+    # One literal, parsed while planning, keeps the expression small however many profiles there are.
+    as_json = json.dumps([asdict(profile) for profile in profiles], default=list)
+    known = F.from_json(F.lit(as_json), f"array<struct<{_PROFILE}>>")
 
     def word_shares(counts: Column) -> Column:
         rest = F.aggregate(counts, F.size(words), lambda left, n: left - n)
         return F.transform(F.concat(counts, F.array(rest)), lambda n: n / F.size(words))
 
     def compare(tally: Column, profile: Column) -> Column:
-        counts = F.transform(profile["words"], lambda word: F.coalesce(tally[word], F.lit(0)))
+        counts = F.transform(profile["common_words"], lambda word: F.coalesce(tally[word], F.lit(0)))
         values = (
             profile["language"],
             jensen_shannon_distance(class_shares, profile["class_shares"]),

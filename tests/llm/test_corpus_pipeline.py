@@ -30,6 +30,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert len(encoded) == len(texts[3]) and all(row.round_trips and row.token_ids for row in encoded)
 
 
+def test_a_misspelt_language_does_not_shield_junk(spark):
+    rng = random.Random(24)
+    good = [(prose(rng, 100), lang) for lang in ["en"] * 20 + ["enn"]]
+    # Deliberately corrupted text, made up for the test.
+    junk = (prose(rng, 100).replace(" ", "### "), "enn")
+    docs = spark.createDataFrame([*good, junk], "text string, lang string")
+    assert sorted(STAGES["quality_rules"](spark, docs, "").collect()) == sorted(good)
+
+
 def test_a_short_footer_goes_and_so_does_a_document_of_nothing_else(spark):
     # Pages made up for the test.
     texts = [f"body {n}\nAll rights reserved." for n in range(12)] + ["All rights reserved."]

@@ -2,6 +2,7 @@ import math
 import random
 import unicodedata
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -62,6 +63,21 @@ def test_profiles_hold_each_languages_common_words_and_ignore_junk(profiles):
         assert profile.class_shares[CLASSES.index("symbols")] == 0
 
 
+def test_each_of_hundreds_of_languages_gets_a_profile_and_is_judged(spark):
+    # Languages and corrupted text made up for the test. Each language has one common word of its own.
+    languages = ["".join(letters) for letters in product("abcdefé", repeat=3)]
+    texts = {lang: " ".join(f"{lang} w{n}" for n in range(60)) for lang in languages}
+    docs = spark.createDataFrame([(text, lang) for lang, text in texts.items()] * 20, SCHEMA)
+    profiles = fit_language_profiles(docs)
+    assert [profile.language for profile in profiles] == languages
+    last = languages[-1]
+    cases = spark.createDataFrame([(texts[last], last), (texts[last].replace(" ", "### "), last)], SCHEMA)
+    judged = judge_quality(cases, profiles)
+    good, junk = judged.collect()
+    assert good.kept and good.nearest_language == last and not junk.kept and not junk.base_failed
+    assert "JsonToStructs" not in judged._jdf.queryExecution().optimizedPlan().toJSON()
+
+
 def test_long_common_words_are_counted_exactly_too(spark):
     rng = random.Random(23)
     texts = [prose(rng, 60).replace(" the ", " notwithstanding ") for _ in range(25)]
@@ -101,9 +117,9 @@ def test_divergence_rejects_what_the_base_rules_let_through(spark, profiles):
     keywords = " ".join(word for word in prose(rng, 1_500).split() if len(word) > 4)
     junk = [prose(rng, 100).upper(), prose(rng, 100).replace(" ", "### "), keywords]
     junk.append(" ".join(str(rng.random()) for _ in range(100)))
-    cases = [(text, lang, False) for text in junk for lang in ("en", None)]
+    cases = [(text, lang, False) for text in junk for lang in ("en", None, "rare")]
     cases += [(prose(rng, n), "en", True) for n in (20, 21, 30, 60, 200, 3_000) for _ in range(5)]
-    cases += [(prose(rng, 900, "fr"), lang, True) for lang in ("en", None)] + [(keywords, "rare", True)]
+    cases += [(prose(rng, 900, "fr"), lang, True) for lang in ("en", None, "rare")]
     judged = judge_quality(spark.createDataFrame(cases, f"{SCHEMA}, good boolean"), profiles)
     assert judged.where("base_failed OR kept != good").collect() == []
 
