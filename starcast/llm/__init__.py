@@ -1,7 +1,7 @@
 """Operators that turn raw text into training data for language models.
 
 Nothing else in the library depends on this package. Its functions are shipped to tasks by value,
-so executors need numpy, pyarrow, regex and xxhash, but not Starcast itself.
+so executors need numpy, pyarrow, regex, tiktoken and xxhash, but not Starcast itself.
 
 Unless it says otherwise, an operator returns every input row with all its columns. An input column
 that has the name of an output column is replaced; no other name is reserved.

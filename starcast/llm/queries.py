@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.byte_bpe import BytePairVocabulary, decode, encode
-from starcast.llm.columns import word_count
+from starcast.llm.columns import word_count, words_of
 from starcast.llm.embedding_dedup import deduplicate_embeddings
 from starcast.llm.jaccard_join import jaccard_components
 from starcast.llm.line_dedup import deduplicate_lines
 from starcast.llm.mixing import mix_sources, weights_in_turn
+from starcast.llm.packing import cut_into_pieces, load_encoder, pack_pieces
+from starcast.llm.periodic_runs import collapse_periodic_runs
+from starcast.llm.prefix_trie import NODE, build_prefix_trie, end_digests
 from starcast.llm.quality import fit_language_profiles, judge_quality
 from starcast.llm.tables import read_documents, read_table
 from starcast.llm.token_counts import UnigramVocabulary, count_tokens
@@ -28,6 +31,8 @@ URL_RULES = (
 MIX = {"weights": weights_in_turn((5, 2, 1)), "share": 1.5, "max_epochs": 2}
 BYTE_BPE_FILE = "byte_bpe_50k.tiktoken"
 PIECES_FILE = "piece_bpe_32k.model"
+PACKING_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 0
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -105,3 +110,36 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that occurred earlier."""
     return deduplicate_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of each document, with a checksum of its ids and its place in a 2,048-token sequence."""
+    encoder = load_encoder(tokenizer_file(PACKING_FILE, tokenizer_dir))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    pieces = cut_into_pieces(docs, encoder, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+
+
+def prefix_trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' prefix trie, with a digest of the conversations that end there."""
+    trie = build_prefix_trie(turns, conv_ids)
+    nodes = trie.nodes.join(end_digests(trie.ends), NODE, "left")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest, and digests of all runs and of the words kept.
+
+    Of equally long runs the first counts. Without a run, the four columns that describe it are null.
+    """
+    longest = "array_min(transform(runs, run -> struct(-run.length, run.start, run.period, run))).run"
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period))
+    collapsed = collapse_periodic_runs(docs.select("doc_id", "text")).withColumn("longest", F.expr(longest))
+    return collapsed.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(words_of("collapsed"), " "), 256).alias("collapsed_sha256"),
+    )
