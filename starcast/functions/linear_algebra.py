@@ -14,7 +14,6 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PROBLEMS_AT_ONCE = 2_048
 _QUERIES_AT_ONCE = 512
 _SCORES_AT_ONCE = 2**22
 _SCORE_NOISE = 1e-9
@@ -35,65 +34,6 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def design_matrices(problems: pa.Table, others: pa.Table, rank: int):
-    """Yield ``(rows, stacked)`` for batches of the problems that have equally many ratings.
-
-    A problem is a row of ``id, other_ids, stars``. Its matrix holds the vectors which ``others``
-    gives for ``other_ids``, each extended by its stars.
-    """
-    places = pc.index_in(pc.list_flatten(problems["other_ids"]), others["id"].combine_chunks())
-    stars = np.asarray(pc.list_flatten(problems["stars"]))
-    design = np.column_stack([to_matrix(others["features"], rank)[np.asarray(places)], stars])
-    counts = np.asarray(pc.list_value_length(problems["stars"]))
-    starts = np.cumsum(counts) - counts
-    for n in np.unique(counts):
-        alike = np.flatnonzero(counts == n)
-        for first in range(0, len(alike), _PROBLEMS_AT_ONCE):
-            rows = alike[first : first + _PROBLEMS_AT_ONCE]
-            yield rows, design[starts[rows, None] + np.arange(n)]
-
-
-def solve_block(problems: pa.Table, others: pa.Table, rank: int, reg: float) -> pa.Table:
-    """The columns of :func:`solve_ridge` for whole problems, and their ``blocks`` if they have any."""
-    counts = np.asarray(pc.list_value_length(problems["stars"])).astype(np.int64)
-    features, with_stars = np.empty((len(counts), rank)), np.empty((len(counts), rank + 1))
-    squares = np.empty(len(counts))
-    for rows, stacked in design_matrices(problems, others, rank):
-        vectors, stars, n = stacked[:, :, :-1], stacked[:, :, -1:], stacked.shape[1]
-        products = stacked.mT @ stars
-        # With fewer ratings than dimensions, the same solution comes from a smaller system.
-        if n < rank:
-            solved = vectors.mT @ np.linalg.solve(vectors @ vectors.mT + reg * n * np.eye(n), stars)
-        else:
-            solved = np.linalg.solve(vectors.mT @ vectors + reg * n * np.eye(rank), products[:, :-1])
-        features[rows], with_stars[rows] = solved[:, :, 0], products[:, :, 0]
-        squares[rows] = np.einsum("ijk,ijk->i", vectors, vectors)
-    columns = _solution(counts, features, with_stars, squares, reg)
-    passed_on = {name: problems[name] for name in problems.column_names if name == "blocks"}
-    return pa.table({"id": problems["id"], **columns, **passed_on}).combine_chunks()
-
-
-def solve_ridge(ids: pa.Array, n: np.ndarray, grams: np.ndarray, reg: float) -> pa.RecordBatch:
-    """``id, n_ratings, features, sq_error, penalty`` from the Gram matrices of :func:`design_matrices`."""
-    square, with_stars = grams[:, :-1, :-1], grams[:, :, -1]
-    ridge = reg * n[:, None, None] * np.eye(square.shape[1])
-    features = np.linalg.solve(square + ridge, with_stars[:, :-1, None])[:, :, 0]
-    squares = np.trace(square, axis1=1, axis2=2)
-    return pa.record_batch({"id": ids, **_solution(n, features, with_stars, squares, reg)})
-
-
-def _solution(n: np.ndarray, features: np.ndarray, with_stars: np.ndarray, squares: np.ndarray, reg: float):
-    """Least-loss vectors with their loss, given the summed ``squares`` of the opposite vectors."""
-    own_penalty = reg * n * np.square(features).sum(axis=1)
-    explained = (features * with_stars[:, :-1]).sum(axis=1)
-    return {
-        "n_ratings": n,
-        "features": to_vectors(features.astype(np.float32)),
-        "sq_error": np.maximum(with_stars[:, -1] - explained - own_penalty, 0),
-        "penalty": own_penalty + reg * squares,
-    }
-
-
 def nearest_centers(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The index of the center closest to each point."""
     half_squares, step = np.square(centers).sum(axis=1) / 2, _rows_at_once(len(centers))
@@ -101,6 +41,17 @@ def nearest_centers(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.concatenate([(batch @ centers.T - half_squares).argmax(axis=1) for batch in batches])
 
 
+def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """From each point to each of a few centers. Unlike a matrix product, this tells close ones apart."""
+    differences = (points - center for center in centers)
+    return np.column_stack([np.einsum("ij,ij->i", gaps, gaps) for gaps in differences])
+
+
+def cell_totals(points: np.ndarray, weights: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray:
+    """A row for each cell: the weighted sum of its points, followed by their total weight."""
+    return np.column_stack([np.bincount(cells, weights * values, n_cells) for values in (*points.T, 1.0)])
+
+
 def _rows_at_once(n_columns: int) -> int:
     return max(min(_QUERIES_AT_ONCE, _SCORES_AT_ONCE // max(n_columns, 1)), 1)
 

@@ -25,8 +25,13 @@ class MaintainedFactors(MaintainedRatings):
     Users are solved exactly from all their current ratings, and then items, so the loss over the
     current ratings can only fall and there is no learning rate to tune. A new item counts as an
     average item until its own turn. A very popular id is solved in slices by many tasks.
+
+    An erasure drops the users' vectors and solves their items again. What those items had passed on
+    to other vectors fades only with the next full training.
     """
 
+    _derived = (_TRACKED,)
+
     def __init__(self, spark: SparkSession, path: str, settings: AlsSettings = DEFAULT_SETTINGS):
         super().__init__(spark, path)
         self._settings = settings
@@ -57,7 +62,7 @@ class MaintainedFactors(MaintainedRatings):
         audiences = _ratings_of(commit, touched, "item")
         users = _stored(commit, "user", audiences).join(new_users, _KEY, "left_anti").union(new_users)
         solved = new_users.union(_solved("item", audiences, users, settings))
-        commit.merge(_TRACKED, touched.drop("features").join(solved, _KEY))
+        commit.merge(_TRACKED, touched.drop("features").join(solved, _KEY), touched.where("n_ratings = 0"))
 
 
 def _with_changes(commit: Commit, changes: DataFrame) -> DataFrame:
@@ -77,5 +82,5 @@ def _stored(commit: Commit, role: str, ratings: DataFrame) -> DataFrame:
 
 
 def _solved(role: str, ratings: DataFrame, others: DataFrame, settings: AlsSettings) -> DataFrame:
-    solved = RidgeProblems.build(ratings, role).solve(others, settings.rank, settings.reg)
+    solved = RidgeProblems.build(ratings, role).solve(others, settings.ridge)
     return materialize(solved.select(F.lit(role).alias("role"), "id", "features"))

@@ -3,14 +3,16 @@
 See Zhou et al., "Large-Scale Parallel Collaborative Filtering for the Netflix Prize", AAIM 2008.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import dot
+from starcast.functions.ridge import Ridge
 from starcast.operators.concurrency import side_by_side
 from starcast.operators.fallbacks import DEFAULT_STARS, first_available, with_entities
 from starcast.operators.joins import lookup
@@ -38,6 +40,11 @@ class AlsSettings:
         if self.rank < 1 or self.iterations < 1 or self.reg <= 0:
             raise ValueError(f"rank, iterations and reg must be positive: {self}")
 
+    @property
+    def ridge(self) -> Ridge:
+        """The problem that each vector solves."""
+        return Ridge(self.rank, self.reg)
+
 
 DEFAULT_SETTINGS = AlsSettings()
 
@@ -65,25 +72,28 @@ class Alternation:
         self._settings = settings
 
     def __enter__(self) -> Self:
-        ratings, spark = self._matrix.ratings, self._matrix.ratings.sparkSession
-        users, items = side_by_side(spark, (partial(RidgeProblems.build, ratings, role) for role in ROLES))
-        pinned = side_by_side(spark, [partial(users.pinned, items), partial(items.pinned, users)])
-        self._problems = dict(zip(ROLES, pinned))
+        steps = (partial(RidgeProblems.pinned, self._matrix, role) for role in ROLES)
+        self._problems = dict(zip(ROLES, side_by_side(self._matrix.ratings.sparkSession, steps)))
         return self
 
     def __exit__(self, *error: object) -> None:
         for problems in self._problems.values():
-            for table in problems.tables:
-                table.unpersist()
+            problems.layout.unpersist()
 
     def start(self) -> DataFrame:
         """Random item vectors."""
         features = random_features("id", self._settings.rank, self._settings.seed)
         return self._matrix.side("item").toDF("id").withColumn("features", features)
 
-    def solve(self, role: str, others: DataFrame) -> DataFrame:
-        """The best vectors of ``role`` for these vectors of the other role."""
-        return self._problems[role].solve(others, self._settings.rank, self._settings.reg)
+    def solve(self, role: str, others: DataFrame, background: np.ndarray | None = None) -> DataFrame:
+        """The best vectors of ``role`` for these vectors of the other role; see ``Ridge``."""
+        return self._problems[role].solve(others, replace(self._settings.ridge, background=background))
+
+    def users_after(self, iterations: int, items: DataFrame) -> DataFrame:
+        """The user vectors of so many iterations from these items, as one plan that writes nothing."""
+        for role in ROLES * (iterations - 1):
+            items = self._problems[role].pass_on(items, self._settings.ridge)
+        return self.solve("user", items)
 
 
 def als_fit(ratings: DataFrame | RatingMatrix, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorModel:
@@ -97,11 +107,8 @@ def als_fit(ratings: DataFrame | RatingMatrix, settings: AlsSettings = DEFAULT_S
     with scratch_scope(spark) as keep_model, Alternation(matrix, settings) as alternation:
         items = written = alternation.start()
         for done in range(0, iterations, ITERATIONS_PER_WRITE):
-            with scratch_scope(spark) as keep:
-                users = alternation.solve("user", items)
-                for _ in range(min(ITERATIONS_PER_WRITE, iterations - done) - 1):
-                    users = alternation.solve("user", alternation.solve("item", users))
-                earlier, written = written, keep(users)
+            users = alternation.users_after(min(ITERATIONS_PER_WRITE, iterations - done), items)
+            earlier, written = written, materialize(users)
             discard(earlier)
             items = alternation.solve("item", written)
         return FactorModel(keep_model(decoded_vectors(matrix, written, items)), settings)
@@ -139,5 +146,5 @@ def fold_in(model: FactorModel, ratings: DataFrame, role: str) -> DataFrame:
     newcomers = lookup(ratings, of_role(model.vectors, role), f"{role}_id", "left_anti")
     usable = lookup(newcomers, of_role(model.vectors, other), f"{other}_id", "left_semi")
     problems = RidgeProblems.build(materialize(usable), role)
-    solved = problems.solve(model.side(other), model.settings.rank, model.settings.reg)
+    solved = problems.solve(model.side(other), model.settings.ridge)
     return solved.select("id", "n_ratings", F.col("features").cast("array<double>"))

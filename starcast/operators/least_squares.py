@@ -3,29 +3,30 @@
 Spark's ALS estimator only trains from scratch, shows nothing until it is done, and gives all of
 an id's ratings to one task. This step also serves to resume a run, to add users to a trained model
 and to follow a stream, and it slices ids that are too popular for a single task.
+
+Ratings are laid out once, in blocks of bounded size. After that only vectors move: once to each
+block that needs them, in single precision. They are solved in double.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.linear_algebra import design_matrices, solve_block, solve_ridge, to_matrix, to_vectors
-from starcast.operators.joins import lookup, rows_for, task_count
-from starcast.operators.ratings import OTHER_ROLE
+from starcast.functions.ridge import Ridge, lay_out, to_parcels
+from starcast.operators.joins import lookup, task_count
+from starcast.operators.matrix import RatingMatrix
+from starcast.operators.ratings import OTHER_ROLE, PAIR
 from starcast.sources.scratch import materialize, materialize_and_measure
 
 RATINGS_PER_BLOCK = 400_000
 RATINGS_PER_SLICE = 100_000
 
-_SOLUTION = "n_ratings bigint, features array<float>, sq_error double, penalty double"
-_PARTIAL = "n_ratings bigint, gram array<double>"
+_SOLUTION = "id {}, n_ratings long, features array<float>, sq_error double, penalty double, blocks array<int>"
+_PARCEL = "block int, ids array<{}>, vectors array<float>"
 _DRAWS = 2**32
-_TRIES_PER_BLOCK = 64
 
 
 def random_features(id_column: str, rank: int, seed: int) -> Column:
@@ -35,154 +36,115 @@ def random_features(id_column: str, rank: int, seed: int) -> Column:
 
 
 @dataclass(frozen=True)
-class _Blocks:
-    """Rows of ``block, id, other_ids, stars``, and the number of tasks that share the blocks."""
+class RidgeProblems:
+    """One role's least-squares problems, laid out once and solvable for any opposite vectors.
+
+    ``placed`` has each rating with its ``block``, and ``layout`` a single row for each block.
+    """
 
-    problems: DataFrame
+    placed: DataFrame
+    layout: DataFrame
     tasks: int
+    has_slices: bool
+    # Once pinned: the ``blocks`` that need each sliced ``id``, which no single slice knows.
+    sliced_routes: DataFrame | None = None
 
     @classmethod
-    def pack(cls, ratings: DataFrame, n_ratings: int, *keys: str) -> "_Blocks":
-        """Blocks of whole problems get positive numbers, and blocks of slices negative ones."""
-        spark = ratings.sparkSession
-        tasks = task_count(spark, n_ratings, RATINGS_PER_BLOCK)
-        count = max(tasks, n_ratings // RATINGS_PER_BLOCK)
-        # Blocks go to tasks by hash, so they take numbers whose hashes leave no task idle.
-        numbers = spark.range(1, _TRIES_PER_BLOCK * count, 1, tasks)
-        numbers = numbers.selectExpr(f"int({-1 if 'slice' in keys else 1} * id) AS block")
-        blocks = numbers.groupBy(F.pmod(F.hash("block"), F.lit(count))).min("block").toDF("slot", "block")
-
-        entries = F.sort_array(F.collect_list(F.struct("other_id", "stars"))).alias("entries")
-        slot = F.pmod(F.xxhash64(*keys), F.lit(count))
-        problems = ratings.groupBy(*keys).agg(entries).withColumn("slot", slot)
-        columns = ("block", "id", "entries.other_id AS other_ids", "entries.stars")
-        return cls(materialize(problems.join(blocks, "slot").selectExpr(*columns)), tasks)
-
-    def cached(self) -> "_Blocks":
-        """The blocks held in their tasks. Only once the cache is filled does Spark rely on its layout."""
-        problems = self.problems.repartition(self.tasks, "block").sortWithinPartitions("block").persist()
-        problems.count()
-        return replace(self, problems=problems)
-
-    def apply(self, vectors: DataFrame, function: Callable[..., pa.Table], columns: str) -> DataFrame:
-        """Call ``function(problems, vectors)`` per block. Cached problems are not shuffled again."""
-        # Renaming tells these columns from those of the same table earlier in a chain of half passes.
-        problems = self.problems.toDF(*self.problems.columns).groupBy("block")
-        blocks = problems.cogroup(vectors.repartition(self.tasks, "block").groupBy("block"))
-        return blocks.applyInArrow(function, _after_id(self.problems, columns))
-
+    def build(cls, ratings: DataFrame, role: str) -> "RidgeProblems":
+        """Lay out a problem for each id of ``role``. An id with very many ratings is sliced."""
+        key, size = f"{role}_id", f"{role}_n"
+        counts = ratings.groupBy(key).agg(F.count("*").alias(size))
+        counts, sizes = materialize_and_measure(counts, total=F.sum(size), most=F.max(size))
+        sized = lookup(ratings.select(*PAIR, "stars"), counts.where(F.col(size) > RATINGS_PER_SLICE), key)
+        return cls._of(sized.fillna(1, [size]), role, sizes["total"] or 0, sizes["most"] or 0, routed=False)
 
-@dataclass(frozen=True)
-class RidgeProblems:
-    """One role's least-squares problems, laid out once and solvable for any opposite vectors."""
+    @classmethod
+    def pinned(cls, matrix: RatingMatrix, role: str) -> "RidgeProblems":
+        """A matrix's problems cached in their tasks, to be solved in turn with the other role's.
 
-    whole: _Blocks
-    sliced: _Blocks | None
-    # Once pinned: the routes of the other role's sliced ids, which are too many to list in a row.
-    _sliced_routes: DataFrame | None = None
+        Each solution then lists the ``blocks`` that need it next, so half a pass needs no join. A
+        lost part of the cache is rebuilt from the matrix. Unpersist ``layout`` when done.
+        """
+        most = matrix.side(role, "n").agg(F.max(f"{role}_n")).first()[0]
+        problems = cls._of(matrix.ratings, role, matrix.n_ratings, most or 0, routed=True)
+        # Only once the cache is filled does Spark rely on its partitioning.
+        problems.layout.persist().count()
+        if not problems.has_slices:
+            return problems
+        routes = problems.placed.where("is_slice").select("id", "onward").distinct()
+        routes = routes.groupBy("id").agg(F.collect_list("onward").alias("blocks"))
+        return replace(problems, sliced_routes=materialize(routes))
 
     @classmethod
-    def build(cls, ratings: DataFrame, role: str) -> "RidgeProblems":
-        """Lay out a problem for each id of ``role``. An id with very many ratings is sliced."""
-        ratings = ratings.select(
-            F.col(f"{role}_id").alias("id"), F.col(f"{OTHER_ROLE[role]}_id").alias("other_id"), "stars"
-        )
-        is_hot = F.col("count") > RATINGS_PER_SLICE
-        counts, sizes = materialize_and_measure(
-            ratings.groupBy("id").count(),
-            whole=F.coalesce(F.sum(F.when(~is_hot, F.col("count"))), F.lit(0)),
-            sliced=F.sum(F.when(is_hot, F.col("count"))),
-        )
-        if not sizes["sliced"]:
-            return cls(_Blocks.pack(ratings, sizes["whole"], "id"), None)
-        marked = lookup(ratings, counts.where(is_hot), "id")
-        part = F.pmod(F.xxhash64("other_id"), F.ceil(F.col("count") / RATINGS_PER_SLICE))
-        return cls(
-            _Blocks.pack(marked.where(F.col("count").isNull()), sizes["whole"], "id"),
-            _Blocks.pack(marked.where(is_hot).withColumn("slice", part), sizes["sliced"], "id", "slice"),
+    def _of(cls, sized: DataFrame, role: str, n_ratings: int, most: int, routed: bool) -> "RidgeProblems":
+        tasks = task_count(sized.sparkSession, n_ratings, RATINGS_PER_BLOCK)
+        n_blocks, other = max(tasks, n_ratings // RATINGS_PER_BLOCK), OTHER_ROLE[role]
+        placed = sized.selectExpr(
+            f"{_block_of(role, n_blocks)} AS block",
+            f"{role}_id AS id",
+            f"{other}_id AS other_id",
+            "stars",
+            f"{role}_n > {RATINGS_PER_SLICE} AS is_slice",
+            f"{_block_of(other, n_blocks) if routed else 'int(NULL)'} AS onward",
         )
+        blocks = placed.repartitionById(tasks, "block").groupBy("block")
+        layout = blocks.applyInArrow(lay_out, "block int, problems binary")
+        layout = layout.repartitionById(tasks, "block").sortWithinPartitions("block")
+        return cls(placed, layout, tasks, most > RATINGS_PER_SLICE)
+
+    def solve(self, others: DataFrame, ridge: Ridge) -> DataFrame:
+        """``id, n_ratings, features``, and the ``sq_error`` and ``penalty`` summed over its ratings.
 
-    @property
-    def tables(self) -> list[DataFrame]:
-        """The whole problems, and the slices if there are any."""
-        return [blocks.problems for blocks in (self.whole, self.sliced) if blocks]
+        ``others`` has ``id, features`` for every id of the other role in the ratings, or is what the
+        other role's :meth:`pass_on` returned.
+        """
+        return self._solved(others, ridge, lambda solutions: solutions, _SOLUTION)
 
-    def routes(self) -> DataFrame:
-        """``block, id``: each block with each id of the other role whose vector it needs."""
-        needs = (problems.select("block", F.explode("other_ids").alias("id")) for problems in self.tables)
-        return reduce(DataFrame.union, needs).distinct()
+    def pass_on(self, others: DataFrame, ridge: Ridge) -> DataFrame:
+        """Like :meth:`solve` for pinned problems, but packed for the next half pass alone."""
+        return self._solved(others, ridge, to_parcels, _PARCEL)
 
-    def pinned(self, opposite: "RidgeProblems") -> "RidgeProblems":
-        """These problems cached in their tasks, to be solved in turn with the ``opposite`` ones.
+    def _solved(
+        self, others: DataFrame, ridge: Ridge, present: Callable[[pa.Table], pa.Table], columns: str
+    ) -> DataFrame:
+        """Slices are summed in a second stage that the other solutions pass through.
 
-        Each solution then lists the ``blocks`` that need it next, so half a pass is a single shuffle
-        of vectors alone. A lost cache is rebuilt from the written layout. Unpersist ``tables`` when done.
+        That moves each vector once more, but ``others`` is read once, so that half passes can be
+        chained with no table written between them.
         """
-        addresses = lookup(opposite.routes(), self.whole.problems.select("id"), "id", "left_semi")
-        addresses = addresses.groupBy("id").agg(F.collect_list("block").alias("blocks"))
-        return RidgeProblems(
-            replace(self.whole, problems=materialize(self.whole.problems.join(addresses, "id"))).cached(),
-            self.sliced and self.sliced.cached(),
-            opposite.sliced and materialize(rows_for(self.routes(), opposite.sliced.problems, "id")),
-        )
 
-    def solve(self, others: DataFrame, rank: int, reg: float) -> DataFrame:
-        """Minimize ``(stars - u.v)^2 + reg * (|u|^2 + |v|^2)``, summed over each id's ratings.
+        def solve_whole(layout: pa.Table, parcels: pa.Table) -> pa.Table:
+            return present(ridge.solve_block(layout, parcels))
 
-        ``others`` has ``id, features`` for every id of the other role in the ratings. The result
-        has ``id, n_ratings, features`` and that sum's two parts, ``sq_error`` and ``penalty``.
-        Vectors travel in single precision, once to each block, and are solved in double.
-        """
+        def solve_in_part(layout: pa.Table, parcels: pa.Table) -> pa.Table:
+            return ridge.solve_block_in_part(layout, parcels)
 
-        def whole_block(problems: pa.Table, vectors: pa.Table) -> pa.Table:
-            return solve_block(problems, vectors, rank, reg)
-
-        def partial_block(problems: pa.Table, vectors: pa.Table) -> pa.Table:
-            def partial(rows: np.ndarray, stacked: np.ndarray) -> pa.Table:
-                grams = to_vectors((stacked.mT @ stacked).reshape(len(rows), -1))
-                n = np.full(len(rows), stacked.shape[1])
-                return pa.table({"id": problems["id"].take(rows), "n_ratings": n, "gram": grams})
-
-            return pa.concat_tables(partial(*batch) for batch in design_matrices(problems, vectors, rank))
-
-        def solve_summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                grams = to_matrix(batch["gram"], (rank + 1) ** 2).reshape(-1, rank + 1, rank + 1)
-                yield solve_ridge(batch["id"], np.asarray(batch["n_ratings"]), grams, reg)
-
-        vectors = self._delivered(others)
-        columns = _SOLUTION + ", blocks array<int>" * ("blocks" in self.whole.problems.columns)
-        solved = self.whole.apply(vectors.where("block > 0"), whole_block, columns)
-        if self.sliced is None:
-            return solved
-        summed = _summed(self.sliced.apply(vectors.where("block < 0"), partial_block, _PARTIAL))
-        return solved.unionByName(summed.mapInArrow(solve_summed, _after_id(others, _SOLUTION)), True)
-
-    def _delivered(self, others: DataFrame) -> DataFrame:
-        """``block, id, features``: each of ``others`` once for every block that needs it."""
-        vector = ("id", "CAST(features AS array<float>) AS features")
-        if self.sliced or self._sliced_routes:
-            others = materialize(others)
-        if "blocks" not in others.columns:
-            return lookup(self.routes(), others, "id", "inner").selectExpr("block", *vector)
-        addressed = others.selectExpr("explode_outer(blocks) AS block", *vector)
-        if self._sliced_routes is None:
-            return addressed
-        routed = lookup(self._sliced_routes, others.where("blocks IS NULL"), "id", "inner")
-        return addressed.union(routed.selectExpr("block", *vector))
-
-
-def _after_id(table: DataFrame, columns: str) -> str:
-    return f"id {table.schema['id'].dataType.simpleString()}, {columns}"
-
-
-def _summed(partials: DataFrame) -> DataFrame:
-    """Add up each id's slices entry by entry, which Spark can pre-aggregate."""
-    entries = F.sort_array(F.collect_list(F.struct("place", "value")))
-    return (
-        partials.select("id", "n_ratings", F.posexplode("gram").alias("place", "value"))
-        .groupBy("id", "place")
-        .agg(F.sum("n_ratings").alias("n_ratings"), F.sum("value").alias("value"))
-        .groupBy("id", "n_ratings")
-        .agg(entries["value"].alias("gram"))
-    )
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for solutions in filter(len, ridge.finish_slices(batches)):
+                yield from present(solutions).to_batches()
+
+        id_type = self.placed.schema["id"].dataType.simpleString()
+        # Renaming tells these columns from those of the same table earlier in a chain of half passes.
+        blocks = self.layout.toDF("block", "problems").groupBy("block")
+        blocks = blocks.cogroup(self._parcels(others).repartitionById(self.tasks, "block").groupBy("block"))
+        if not self.has_slices:
+            return blocks.applyInArrow(solve_whole, columns.format(id_type))
+        parts = blocks.applyInArrow(solve_in_part, f"{_SOLUTION.format(id_type)}, gram binary")
+        if self.sliced_routes is not None:
+            parts = parts.unionByName(self.sliced_routes, allowMissingColumns=True)
+        return parts.repartition(self.tasks, "id").mapInArrow(finish, columns.format(id_type))
+
+    def _parcels(self, others: DataFrame) -> DataFrame:
+        if "vectors" in others.columns:
+            return others
+        content = ("array(id) AS ids", "CAST(features AS array<float>) AS vectors")
+        if "blocks" in others.columns:
+            return others.selectExpr("explode_outer(blocks) AS block", *content)
+        needs = self.placed.selectExpr("block", "other_id AS id").distinct()
+        return lookup(needs, others, "id", "inner").selectExpr("block", *content)
+
+
+def _block_of(role: str, n_blocks: int) -> str:
+    """SQL for the block that holds a rating among the problems of ``role``; slices take consecutive ones."""
+    part = f"pmod(hash({OTHER_ROLE[role]}_id), ceil({role}_n / {RATINGS_PER_SLICE}))"
+    return f"int((pmod(xxhash64({role}_id), {n_blocks}) + {part}) % {n_blocks})"

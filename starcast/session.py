@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -18,11 +19,15 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Spares each Python task some 40 ms of waiting on TCP. On a cluster it also needs a folder with a
+# short path, in spark.python.unix.domain.socket.dir.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if os.name == "posix" else {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("starcast").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | (LOCAL_SETTINGS if (master or "").startswith("local") else {})
+    builder = SparkSession.builder.appName("starcast").config(map={**defaults, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)

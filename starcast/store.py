@@ -9,7 +9,7 @@ commit that says which of them are current::
 
 A commit writes into a folder of its own and creates its manifest last. A job that stops part-way
 therefore changes nothing that a reader can see, and tables committed together always agree.
-Nothing is overwritten or deleted; whoever owns the location can expire the folders that
+No file is overwritten or deleted; whoever owns the location can expire the folders that
 :meth:`Store.superseded_folders` lists.
 """
 
@@ -34,6 +34,8 @@ from starcast.sources.filesystem import is_file, list_names, publish_text, read_
 MAX_LAYERS = 8
 
 _COMMIT_FOLDER = re.compile("v[0-9]{10}-[0-9a-f]{8}")
+# True in a row that holds only a key and hides that key's earlier row; otherwise null or absent.
+_DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of ``table``; none if it was never written."""
-        return self._overlay(table, self._layers(table.name))
+        return _present(self._overlay(table, self._layers(table.name)))
 
     def read_for(self, table: Table, few: DataFrame, *on: str) -> DataFrame:
         """The current rows that share their key, or its columns ``on``, with a row of ``few``.
@@ -83,7 +85,11 @@ class Snapshot:
         keys, layers = list(on or table.key), self._layers(table.name)
         can_skip = layers and table.sorted_by and table.sorted_by[0] in keys
         nearby = pushed_filter(few, table.sorted_by[0]) if can_skip else F.lit(True)
-        return self._overlay(table, layers, lambda rows: rows_for(rows.where(nearby), few, keys))
+        return _present(self._overlay(table, layers, lambda rows: rows_for(rows.where(nearby), few, keys)))
+
+    def holds(self, table: Table) -> bool:
+        """Whether any rows of ``table`` are stored. No data is read."""
+        return bool(self._layers(table.name))
 
     def folder(self, name: str) -> str:
         """Where the current files of an output written with :meth:`Commit.new_folder` are."""
@@ -113,7 +119,7 @@ class Snapshot:
         narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         def scan(*paths: str) -> DataFrame:
-            return narrowed(self.spark.read.schema(table.schema).parquet(*paths))
+            return narrowed(self.spark.read.schema(f"{table.schema}, {_DELETED} boolean").parquet(*paths))
 
         paths = [f"{self.root}/{layer['path']}" for layer in layers]
         if len(paths) < 2 or not table.key:
@@ -122,7 +128,7 @@ class Snapshot:
         changes = scan(paths[1])
         if len(paths) > 2:
             tagged = (scan(path).withColumn("_layer", F.lit(n)) for n, path in enumerate(paths[1:]))
-            newest = F.max_by(F.struct(*table.columns), "_layer").alias("_row")
+            newest = F.max_by(F.struct(*table.columns, _DELETED), "_layer").alias("_row")
             changes = reduce(DataFrame.union, tagged).groupBy(key).agg(newest).select("_row.*")
         return changes.unionByName(lookup(scan(paths[0]), changes, key, "left_anti"))
 
@@ -139,20 +145,36 @@ class Commit(Snapshot):
         """Make ``rows`` the whole content of ``table``."""
         self._manifest["outputs"][table.name] = self._write(table, rows, table.name)
 
-    def merge(self, table: Table, rows: DataFrame) -> None:
+    def merge(self, table: Table, rows: DataFrame, deleting: DataFrame | None = None) -> None:
         """Upsert ``rows`` by the table's key, or append them if it has none.
 
-        Only ``rows`` are written. Small layers are folded together once there are many, and a
+        The keys of ``deleting``, which must be unique and not among ``rows``, leave the table.
+        Only the changes are written. Small layers are folded together once there are many, and a
         large one is rewritten only when the changes on top of it have grown as large.
         """
+        if deleting is not None:
+            if not table.key:
+                raise ValueError(f"{table.name} has no key to delete by")
+            marks = deleting.select(*table.key, F.lit(True).alias(_DELETED))
+            rows = rows.select(table.columns).unionByName(marks, allowMissingColumns=True)
         layers = self._layers(table.name) + self._write(table, rows, table.name)
         if len(layers) > MAX_LAYERS:
             newest = [layers.pop(-2), layers.pop()]
             while layers and layers[-1]["rows"] <= sum(layer["rows"] for layer in newest):
                 newest.insert(0, layers.pop())
-            layers += self._write(table, self._overlay(table, newest), f"{table.name}-folded")
+            folded = self._overlay(table, newest)
+            layers += self._write(table, folded if layers else _present(folded), f"{table.name}-folded")
         self._manifest["outputs"][table.name] = layers
 
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Take the rows with these unique ``keys`` out of ``table``."""
+        self.merge(table, self._overlay(table, []), deleting=keys)
+
+    def compact(self, table: Table) -> None:
+        """Write ``table`` anew if need be, so that its live files hold no replaced or deleted row."""
+        if len(self._layers(table.name)) > 1:
+            self.replace(table, self.read(table))
+
     def new_folder(self, name: str) -> str:
         """A path for the caller to write files to; it replaces the earlier output of that name."""
         self._manifest["outputs"][name] = [{"path": f"{self._prefix}/{name}"}]
@@ -161,7 +183,8 @@ class Commit(Snapshot):
     def _write(self, table: Table, rows: DataFrame, folder: str) -> list[dict[str, Any]]:
         path = f"{self._prefix}/{folder}"
         size = Observation()
-        rows = rows.select(table.columns).to(StructType.fromDDL(table.schema))
+        schema = StructType.fromDDL(table.schema + f", {_DELETED} boolean" * (_DELETED in rows.columns))
+        rows = rows.select(schema.names).to(schema)
         rows = rows.orderBy(*table.sorted_by) if table.sorted_by else rows
         rows.observe(size, F.count("*").alias("rows")).write.parquet(f"{self.root}/{path}")
         return [{"path": path, **size.get}] if size.get["rows"] else []
@@ -199,6 +222,10 @@ class Store(Snapshot):
             pass
 
 
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(_DELETED)).drop(_DELETED)
+
+
 def _manifest_path(root: str, version: int) -> str:
     return f"{root}/_versions/{version:010d}.json"
 

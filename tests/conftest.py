@@ -76,6 +76,12 @@ def low_limits(monkeypatch):
     monkeypatch.setattr(joins, "TILE_SIDE", 5)
 
 
+@pytest.fixture
+def few_layers(monkeypatch):
+    """Have stored tables fold their changes together after two commits."""
+    monkeypatch.setattr(store, "MAX_LAYERS", 2)
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 

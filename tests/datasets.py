@@ -64,6 +64,14 @@ def write_dataset(folder, tables):
     return str(folder)
 
 
+def deliver(folder, name, rows):
+    """Add one more file to a feed of the dataset in ``folder``."""
+    feed = folder / f"{name}.parquet"
+    feed.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), feed / f"{len(list(feed.iterdir()))}.parquet")
+    return str(folder)
+
+
 def random_ratings(seed, n_users, n_items, n_ratings, stars=(1.0, 2.0, 3.0, 4.0, 5.0)):
     """Ratings that are unique per pair."""
     rng = random.Random(seed)
@@ -71,6 +79,15 @@ def random_ratings(seed, n_users, n_items, n_ratings, stars=(1.0, 2.0, 3.0, 4.0,
     return [(*pair, rng.choice(stars)) for pair in sorted(pairs)]
 
 
+def town_pairs(rng, n_towns):
+    """``user, item`` rows of users who mostly visit their own town's items, and all visit one ``hit``."""
+    for town in range(n_towns):
+        for user in range(40):
+            yield f"{town}/u{user}", "hit"
+            for visited in rng.choices([town, rng.randrange(n_towns)], [19, 1], k=8):
+                yield f"{town}/u{user}", f"{visited}/i{rng.randrange(15)}"
+
+
 def odd_tables(seed=7):
     """All tables, full of awkward ids, unusable rows, repeats, ties in time and very large keys."""
     rng = random.Random(seed)

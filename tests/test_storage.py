@@ -42,6 +42,24 @@ def test_upserts_and_appends_read_the_same_after_layers_are_folded(spark, tmp_pa
     assert sorted(store.live_folders() + store.superseded_folders()) == written
 
 
+def test_deleted_keys_stay_away_through_folds_until_they_are_written_again(spark, tmp_path, few_layers):
+    store, expected = Store(spark, str(tmp_path)), {}
+    steps = [(range(30), [99]), ([40], [1, 2]), ([2], [40, 3]), ([], [4]), (range(50, 90), [5]), ([1], [50])]
+    for version, (written, deleted) in enumerate(steps):
+        rows = {key: f"v{version}" for key in written}
+        with store.commit() as commit:
+            commit.merge(KEYED, frame(spark, rows.items(), SCHEMA), frame(spark, zip(deleted), "key bigint"))
+        expected = {key: value for key, value in (expected | rows).items() if key not in deleted}
+        assert sorted(store.read(KEYED).collect()) == sorted(expected.items())
+    assert sorted(store.read_for(KEYED, spark.range(1, 4).toDF("key")).collect()) == [(1, "v5"), (2, "v2")]
+
+    with store.commit() as commit:
+        commit.compact(KEYED)
+        with pytest.raises(ValueError, match="no key"):
+            commit.delete(LOG, store.read(KEYED))
+    assert sorted(spark.read.parquet(*store.live_folders()).collect()) == sorted(expected.items())
+
+
 def test_a_small_batch_skips_most_of_a_sorted_table_and_of_a_ledger(spark, tmp_path, many_partitions):
     table, store = Table("sorted", SCHEMA, key=("key",), sorted_by=("key",)), Store(spark, str(tmp_path))
     with store.commit() as commit:
