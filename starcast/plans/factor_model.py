@@ -91,16 +91,21 @@ def als_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_retrain_and_promote(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Retrain with the updates, and let the new version serve only if its test RMSE is lower."""
+    """Retrain with the updates, and let the new version serve only if its test RMSE is lower.
+
+    ``serving`` marks the better of this run's two models. It does not displace a version from an
+    earlier run that is better still.
+    """
     ratings, test = train_ratings(spark, data_dir), held_out_rows(spark, data_dir)
     updates = read_table(spark, data_dir, "rating_updates")
     registry = ModelRegistry(spark, work_folder(spark, work_dir))
     current = registry.train("current", ratings, test)
     if registry.serving_name is None:
-        registry.serve_best(current)
+        registry.promote_if_better(current, test)
     candidate = registry.train("candidate", overlay_updates(ratings, updates), test)
-    registry.serve_best(current, candidate)
-    return registry.describe(current, candidate)
+    better = registry.best_of(current, candidate)
+    registry.promote_if_better(better, test)
+    return registry.describe(current, candidate, marked=better)
 
 
 def recommend_als(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from starcast.operators.model_selection import Blend, least_squares_blend
 from starcast.plans.factor_model import als_retrain_and_promote
 from starcast.plans.inputs import train_ratings
 from starcast.sources.scratch import materialize
+from starcast.sources.tables import RATING_LOG
 from starcast.store import Store
 from tests.brute_force import best_vectors, flipped, largest_gap, mean_loss, vectors_by_role
 from tests.comparing import in_threads, measuring
@@ -67,6 +68,14 @@ def test_half_a_pass_shuffles_only_vectors(spark, ratings, monkeypatch):
     assert 0 < totals["shuffleWriteRecords"] <= 2 * items.count()
 
 
+def test_iterations_with_sliced_ids_write_no_table_between_them(spark, ratings, monkeypatch):
+    monkeypatch.setattr(least_squares, "RATINGS_PER_SLICE", 6)
+    with Alternation(RatingMatrix.build(ratings), QUICK) as alternation:
+        with measuring(spark) as totals:
+            users = alternation.users_after(3, alternation.start())
+        assert not totals and users.count() == ratings.select("user_id").distinct().count()
+
+
 def test_new_items_can_be_folded_in_from_their_known_raters(ratings):
     model = als_fit(ratings.where("item_id > 'i2'"), QUICK)
     users = vectors_by_role(model.vectors.collect())["user"]
@@ -146,6 +155,19 @@ def test_a_rerun_retrains_when_the_feed_has_grown_and_otherwise_writes_nothing(s
     assert run(odd_dir, "kept") == rerun and sorted((tmp_path / "kept").rglob("*")) == written
 
 
+def test_a_rerun_with_a_worse_feed_leaves_the_better_version_serving(spark, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "work"))
+    grid = [(f"u{user}", f"i{item}") for user in range(4) for item in range(4)]
+    true, worse = ([(n, *pair, stars) for n, pair in enumerate(grid)] for stars in (4.0, 1.0))
+    test = frame(spark, true[::5], RATING_LOG)
+    good = registry.train("good", frame(spark, true, RATING_LOG), test, QUICK)
+    registry.promote_if_better(good, test)
+
+    worse_dir = write_dataset(tmp_path, {"train_ratings": worse, "test_ratings": true[::5]})
+    rows = als_retrain_and_promote(spark, worse_dir, str(tmp_path / "work")).collect()
+    assert [row.serving for row in rows] == [True, False] and registry.serving_name == good
+
+
 def test_blend_recovers_planted_coefficients_and_averages_without_evidence(spark):
     schema = "als_prediction double, cf_prediction double, stars double"
     rows = [(a, c, 0.25 + 0.75 * a + 0.125 * c) for a in (1.0, 3.0, 4.0) for c in (2.0, 5.0)]
