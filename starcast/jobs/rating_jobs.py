@@ -1,4 +1,4 @@
-"""The two file-to-file jobs: train and test CSV in, sorted predictions and an accuracy report out.
+"""The file-to-file jobs: train and test CSV in, sorted predictions and an accuracy report out.
 
 A run publishes ``predictions`` (CSV), ``report`` and ``rejected`` together as the next version of
 the store at ``output_path``. A rerun thus replaces all three at once, and a stopped run none.
@@ -16,6 +16,7 @@ from starcast.operators.fallbacks import DEFAULT_STARS
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NEIGHBORS, predict_item_cf
 from starcast.operators.ratings import PAIR, latest_ratings
+from starcast.operators.user_neighbors import predict_user_cf
 from starcast.sources.csv_output import write_predictions
 from starcast.sources.rating_files import accepted_lines, rejected_lines
 from starcast.sources.scratch import materialize
@@ -63,6 +64,27 @@ def run_item_cf_job(
     return _run(spark, predict, train_path, test_path, output_path, strict, single_file)
 
 
+def run_user_cf_job(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output_path: str,
+    k: int = NEIGHBORS,
+    default: float = DEFAULT_STARS,
+    strict: bool = False,
+    single_file: bool = False,
+) -> JobResult:
+    """Predict every test line with the user-neighborhood model.
+
+    Malformed lines are set aside, or fail the job before any training if ``strict``.
+    """
+
+    def predict(test: DataFrame, ratings: DataFrame) -> DataFrame:
+        return attach_truth(test, predict_user_cf(test, RatingMatrix.build(ratings), k, default))
+
+    return _run(spark, predict, train_path, test_path, output_path, strict, single_file)
+
+
 def run_als_job(
     spark: SparkSession,
     train_path: str,

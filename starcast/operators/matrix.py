@@ -14,7 +14,7 @@ from starcast.sources.scratch import discard, materialize, materialize_and_measu
 
 BUSY_USER_RATINGS = 1_000
 
-_ROLE_OF = {"user_id": "user", "item_id": "item", "neighbor_id": "item"}
+_ROLE_OF = {"user_id": "user", "rater_id": "user", "item_id": "item", "neighbor_id": "item"}
 
 
 def is_busy() -> Column:

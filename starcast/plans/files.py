@@ -24,6 +24,12 @@ def item_cf_rating_job(spark: SparkSession, data_dir: str, work_dir: str | None
     return rating_jobs.run_item_cf_job(spark, train, test, work_folder(spark, work_dir)).scored
 
 
+def user_cf_rating_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The same job with like-minded users as the neighbors; returns the scored lines."""
+    train, test = restored_files(spark, data_dir, "train", "test").values()
+    return rating_jobs.run_user_cf_job(spark, train, test, work_folder(spark, work_dir)).scored
+
+
 def als_rating_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The factor job from CSV files to sorted predictions and a report; returns the scored lines."""
     train, test = restored_files(spark, data_dir, "train", "test").values()

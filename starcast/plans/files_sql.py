@@ -1,12 +1,16 @@
 """What the exact queries of :mod:`starcast.plans.files` return, in DuckDB SQL."""
 
-from starcast.plans.inputs_sql import FILES, INPUTS, item_cf, mean_baseline
+from starcast.plans.inputs_sql import FILES, INPUTS, item_cf, mean_baseline, user_cf
 from starcast.plans.ratings_sql import HASHED_INTO_TEST, RATINGS_SUBSET
 
 ITEM_CF_RATING_JOB = f"""
 WITH {FILES}
 SELECT user_id, item_id, stars, prediction, source FROM {item_cf("file_test", "file_train")}"""
 
+USER_CF_RATING_JOB = f"""
+WITH {FILES}
+SELECT user_id, item_id, stars, prediction, source FROM {user_cf("file_test", "file_train")}"""
+
 READ_RATINGS = f"""
 WITH {FILES}
 SELECT user_id, item_id, stars, file_name, line_no FROM accepted WHERE dataset = 'train'"""

@@ -134,6 +134,41 @@ def item_cf(
 )"""
 
 
+def like_minded(pairs: str, ratings: str = "train", k: int = 25) -> str:
+    """A subquery with the ``k`` other raters of each pair's item who correlate best with its user."""
+    return f"""(
+  SELECT p.user_id, p.item_id,
+    row_number() OVER (PARTITION BY p.user_id, p.item_id ORDER BY weight DESC, rater_id)::INT AS rank,
+    rater_id, weight, r.stars - m.mean AS deviation
+  FROM (SELECT DISTINCT user_id, item_id FROM {pairs}) p
+  JOIN (
+    SELECT a.user_id, b.user_id AS rater_id, round(corr(a.stars, b.stars), 9) AS weight
+    FROM {ratings} a JOIN {ratings} b USING (item_id)
+    WHERE a.user_id <> b.user_id AND a.user_id IN (SELECT user_id FROM {pairs})
+    GROUP BY ALL HAVING isfinite(weight) AND weight > 0
+  ) w USING (user_id)
+  JOIN {ratings} r ON r.user_id = rater_id AND r.item_id = p.item_id
+  JOIN {means(ratings, "user")} m ON m.user_id = rater_id
+  QUALIFY rank <= {k}
+)"""
+
+
+def user_cf(rows: str, ratings: str = "train") -> str:
+    """A subquery with ``rows`` and their user-neighborhood prediction."""
+    return f"""(
+  SELECT r.*, coalesce(u.mean + s.shift, u.mean, i.mean, 3.0) AS prediction,
+    CASE WHEN s.shift IS NOT NULL THEN 'neighbors' WHEN u.n > 0 THEN 'user_mean'
+         WHEN i.n > 0 THEN 'item_mean' ELSE 'default' END AS source
+  FROM {rows} r
+  LEFT JOIN (
+    SELECT user_id, item_id, sum(weight * deviation) / sum(weight) AS shift
+    FROM {like_minded(rows, ratings)} GROUP BY user_id, item_id
+  ) s USING (user_id, item_id)
+  LEFT JOIN {means(ratings, "user")} u USING (user_id)
+  LEFT JOIN {means(ratings, "item")} i USING (item_id)
+)"""
+
+
 def checked_lines(dataset: str) -> str:
     """A subquery with the number, fields and status of each line of ``<dataset>_lines``."""
     field = '("(?:[^"]|"")*"(?:[^",][^,]*)?|"(?:[^"]|"")*$|[^",][^,]*|)'

@@ -46,6 +46,35 @@ class Neighborhoods:
         return [raters[user] - mean for user in common]
 
 
+class LikeMinded(Neighborhoods):
+    """The user-neighborhood model, which weighs the user against every rater of the item."""
+
+    def mean(self, user):
+        return sum(self.by_user[user].values()) / len(self.by_user[user])
+
+    def correlation(self, user, rater):
+        common = self.by_user[user].keys() & self.by_user[rater].keys()
+        if not common:
+            return 0.0
+        x, y = (self._lowered(self.by_user[who], common, "pearson") for who in (user, rater))
+        norms = math.sqrt(sum(v * v for v in x) * sum(v * v for v in y))
+        return round(float(sum(v * w for v, w in zip(x, y)) / norms), 9) if norms else 0.0
+
+    def neighbors(self, user, item, k=25):
+        """``(rank, rater, weight, deviation)`` rows."""
+        weights = {rater: self.correlation(user, rater) for rater in self.by_item[item] if rater != user}
+        best = [who for who in sorted(weights, key=lambda who: (-weights[who], who)) if weights[who] > 0]
+        return [
+            (rank, rater, weights[rater], float(self.by_item[item][rater] - self.mean(rater)))
+            for rank, rater in enumerate(best[:k], start=1)
+        ]
+
+    def predict(self, user, item, k=25):
+        chosen = self.neighbors(user, item, k)
+        shift = np.average([row[3] for row in chosen], weights=[row[2] for row in chosen]) if chosen else 0
+        return float(self.mean(user)) + shift
+
+
 def vectors_by_role(rows):
     """``{role: {id: vector}}`` from rows of ``role, id, features``."""
     vectors = defaultdict(dict)
