@@ -32,3 +32,16 @@ SELECT role, id,
   row_number() OVER (PARTITION BY role ORDER BY min(seq) NULLS LAST, min(update_id)) - 1 AS code,
   min(seq) IS NULL AS is_new
 FROM {both_roles("seen")} GROUP BY role, id"""
+
+ERASE_USERS = f"""
+WITH {INPUTS},
+suspects AS (SELECT user_id FROM train_ratings WHERE (stars BETWEEN 1 AND 5) IS NOT TRUE),
+remaining AS (FROM train ANTI JOIN suspects USING (user_id))
+SELECT role, id, n, mean,
+  CASE WHEN role = 'item' THEN coalesce(n_neighbors, 0) END AS n_neighbors,
+  CASE WHEN role = 'item' THEN coalesce(weight_total, 0) END AS weight_total
+FROM (SELECT role, id, count(*) AS n, sum(stars) / n AS mean FROM {both_roles("remaining")} GROUP BY role, id)
+LEFT JOIN (
+  SELECT item_id AS id, count(*) AS n_neighbors, sum(abs(weight)) AS weight_total
+  FROM {weights("remaining")} WHERE item_id <> neighbor_id GROUP BY item_id
+) USING (id)"""
