@@ -24,15 +24,19 @@ def attach_truth(test: DataFrame, predictions: DataFrame) -> DataFrame:
     return lookup(test, predictions, PAIR).select(*test.columns, *added)
 
 
-def prediction_errors(scored: DataFrame) -> DataFrame:
-    """Add ``error`` (stars minus prediction), ``abs_error`` and ``sq_error``.
+def error_of(prediction: Column) -> Column:
+    """``stars`` minus the prediction.
 
-    A null or NaN prediction fails the job; averages would otherwise leave it out unnoticed.
+    A null or NaN fails the job; averages would otherwise leave it out unnoticed.
     """
-    error = F.col("stars") - F.col("prediction")
+    error = F.col("stars") - prediction
     failure = F.raise_error("cannot measure a row whose prediction or stars is null or NaN")
-    checked = F.when(error.isNull() | F.isnan(error), failure).otherwise(error)
-    return scored.withColumn("error", checked).withColumns(
+    return F.when(error.isNull() | F.isnan(error), failure).otherwise(error)
+
+
+def prediction_errors(scored: DataFrame) -> DataFrame:
+    """Add the :func:`error_of` the ``prediction`` as ``error``, with ``abs_error`` and ``sq_error``."""
+    return scored.withColumn("error", error_of(F.col("prediction"))).withColumns(
         {"abs_error": F.abs("error"), "sq_error": F.col("error") * F.col("error")}
     )
 
@@ -133,6 +137,13 @@ def ranking_quality(lists: DataFrame, relevant: DataFrame, cutoffs: Sequence[int
     )
 
 
+def list_recall(lists: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of ``n_wanted, n_listed, recall``: how many of the distinct ``wanted`` pairs are listed."""
+    marked = wanted.join(lists.select(*PAIR, F.lit(True).alias("is_listed")), PAIR, "left")
+    counts = marked.agg(F.count("*").alias("n_wanted"), F.count("is_listed").alias("n_listed"))
+    return counts.withColumn("recall", F.try_divide("n_listed", "n_wanted"))
+
+
 def summary_rows(rows: DataFrame, summaries: Sequence[Column]) -> DataFrame:
     """One row per struct of aggregates, all from a single pass and present even without input."""
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
