@@ -22,6 +22,11 @@ def is_update() -> Column:
     return is_rating() & F.col("rated_at").isNotNull()
 
 
+def is_timed_request() -> Column:
+    """True if the row names a pair and says when it was asked for."""
+    return has_ids() & F.col("requested_at").isNotNull()
+
+
 def update_fault() -> Column:
     """Why a row is not a usable update, or null if it is one."""
     return (

@@ -11,7 +11,7 @@ from starcast.jobs.online_factors import MaintainedFactors
 from starcast.plans.inputs import train_ratings, train_rows, work_folder
 from starcast.sources.tables import read_table, stream_table
 from starcast.store import Store
-from starcast.streaming import monitoring, ratings, scoring
+from starcast.streaming import drift, monitoring, ratings, scoring, sessions
 
 
 def stream_ingest_rating_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -80,6 +80,20 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str, work_dir: str |
     return Store(spark, path).read(monitoring.OUTCOMES)
 
 
+def stream_request_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each user's sessions, which end after a pause of over 30 minutes, with their requests and items."""
+    requests, path = stream_table(spark, data_dir, "score_requests"), work_folder(spark, work_dir)
+    sessions.track_sessions(requests, path).awaitTermination()
+    return Store(spark, path).read(sessions.SESSIONS)
+
+
+def stream_item_drift_alarms(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each train item's new stars by day, with an alarm where they keep running above or below its mean."""
+    updates, path = stream_table(spark, data_dir, "rating_updates"), work_folder(spark, work_dir)
+    drift.track_drift(updates, train_ratings(spark, data_dir), path).awaitTermination()
+    return Store(spark, path).read(drift.ITEM_DAYS).drop("total", "baseline")
+
+
 def _followed(maintained: MaintainedRatings, data_dir: str) -> DataFrame:
     updates = stream_table(maintained.store.spark, data_dir, "rating_updates")
     ratings.follow_updates(updates, maintained).awaitTermination()

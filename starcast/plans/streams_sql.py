@@ -1,6 +1,6 @@
 """What the queries of :mod:`starcast.plans.streams` end up with, as batch queries in DuckDB SQL."""
 
-from starcast.plans.inputs_sql import FEEDS, FILES, INPUTS, both_roles, item_cf, mean_baseline
+from starcast.plans.inputs_sql import FEEDS, FILES, INPUTS, both_roles, item_cf, mean_baseline, means
 
 STREAM_INGEST_RATING_FILES = f"WITH {FILES} SELECT user_id, item_id, stars, file_name FROM file_train"
 
@@ -39,3 +39,41 @@ WITH {INPUTS}, {FEEDS}
 SELECT request_id, update_id, stars, prediction, stars - prediction AS error
 FROM {mean_baseline("requests")} JOIN updates USING (user_id, item_id)
 WHERE rated_at BETWEEN requested_at AND requested_at + INTERVAL 168 HOUR"""
+
+STREAM_REQUEST_SESSIONS = f"""
+WITH {INPUTS}, {FEEDS}
+SELECT user_id, first(request_id ORDER BY requested_at, request_id) AS first_request_id,
+  min(requested_at) AS started_at, max(requested_at) AS ended_at,
+  count(*) AS n_requests, count(DISTINCT item_id) AS n_items
+FROM (
+  SELECT *, count(*) FILTER (requested_at > previous + INTERVAL 30 MINUTE) OVER in_order AS pauses
+  FROM (
+    SELECT *, lag(requested_at) OVER (PARTITION BY user_id ORDER BY requested_at, request_id) AS previous
+    FROM requests WHERE requested_at IS NOT NULL
+  )
+  WINDOW in_order AS (PARTITION BY user_id ORDER BY requested_at, request_id)
+)
+GROUP BY user_id, pauses"""
+
+STREAM_ITEM_DRIFT_ALARMS = f"""
+WITH RECURSIVE {INPUTS}, {FEEDS},
+days AS (
+  SELECT item_id, day, d.n, d.mean, d.mean - t.mean AS shift,
+    row_number() OVER (PARTITION BY item_id ORDER BY day) AS place
+  FROM (
+    SELECT item_id, rated_at::DATE AS day, count(*) AS n, sum(stars) / count(*) AS mean
+    FROM updates GROUP BY item_id, day
+  ) d
+  JOIN {means("train", "item")} t USING (item_id)
+),
+replay(item_id, place, rise, fall) AS (
+  SELECT item_id, 0::BIGINT, 0::DOUBLE, 0::DOUBLE FROM days WHERE place = 1
+  UNION ALL
+  SELECT d.item_id, d.place,
+    greatest(0, if(round(greatest(rise, fall), 9) >= 4, 0, rise) + n * (shift - 0.5)),
+    greatest(0, if(round(greatest(rise, fall), 9) >= 4, 0, fall) - n * (shift + 0.5))
+  FROM replay r JOIN days d ON d.item_id = r.item_id AND d.place = r.place + 1
+)
+SELECT item_id, day, n, mean, round(r.rise, 9) AS rise, round(r.fall, 9) AS fall,
+  CASE WHEN round(r.rise, 9) >= 4 THEN 'up' WHEN round(r.fall, 9) >= 4 THEN 'down' ELSE 'none' END AS alarm
+FROM days JOIN replay r USING (item_id, place)"""

@@ -46,6 +46,14 @@ def start_stream(
     )
 
 
+def pin_settings(store: Store, **settings: float) -> None:
+    """Record the settings that a stream's stored results depend on, and refuse others on a restart."""
+    recorded = {name: store.notes.get(name, value) for name, value in settings.items()}
+    if recorded != settings:
+        raise ValueError(f"{store.root} was started with {recorded}; use a new path for {settings}")
+    store.note(**settings)
+
+
 def first_deliveries(rows: DataFrame, delivered: DataFrame, id_column: str) -> DataFrame:
     """The rows whose id is not among those ``delivered`` before.
 

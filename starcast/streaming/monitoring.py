@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starcast.functions.validity import has_ids, is_update
+from starcast.functions.validity import is_timed_request, is_update
 from starcast.operators.evaluation import prediction_errors
 from starcast.operators.fallbacks import mark_known, predict_from_means
 from starcast.operators.joins import fan_out_join, rows_for
@@ -66,7 +66,7 @@ def track_cold_starts(
     known = materialize(known_entities(ratings))
 
     def merge(rows: DataFrame, commit: Commit) -> None:
-        fresh = count_once(rows.where(_is_timed_request()), commit, "request_id")
+        fresh = count_once(rows.where(is_timed_request()), commit, "request_id")
         day = F.to_date("requested_at")
         windows = (
             mark_known(fresh, entities_for(known, fresh))
@@ -95,7 +95,7 @@ def match_outcomes(
     match is written by the batch that brings the later of its two rows, however late that is.
     """
     means = materialize(entity_means(ratings))
-    asked = requests.where(_is_timed_request()).select(
+    asked = requests.where(is_timed_request()).select(
         F.lit(True), "request_id", *PAIR, "requested_at", F.lit(None).cast("double")
     )
     rated = updates.where(is_update()).select(F.lit(False), "update_id", *PAIR, "rated_at", "stars")
@@ -111,10 +111,6 @@ def match_outcomes(
     return start_stream(events, Store(requests.sparkSession, path), merge, every)
 
 
-def _is_timed_request() -> Column:
-    return has_ids() & F.col("requested_at").isNotNull()
-
-
 def _logged_near(log: DataFrame, events: DataFrame) -> DataFrame:
     """The logged events that ``events`` could match or repeat. The time range prunes the scan."""
     reach = F.lit(timedelta(days=OUTCOME_DAYS))

@@ -25,6 +25,8 @@ STREAMS = {
     streams.stream_score_item_cf: streams_sql.STREAM_SCORE_ITEM_CF,
     streams.stream_daily_accuracy: streams_sql.STREAM_DAILY_ACCURACY,
     streams.stream_request_outcomes: streams_sql.STREAM_REQUEST_OUTCOMES,
+    streams.stream_request_sessions: streams_sql.STREAM_REQUEST_SESSIONS,
+    streams.stream_item_drift_alarms: streams_sql.STREAM_ITEM_DRIFT_ALARMS,
     streams.stream_running_means: streams_sql.STREAM_RUNNING_MEANS,
     streams.stream_latest_ratings: streams_sql.STREAM_LATEST_RATINGS,
     streams.stream_cold_start_rates: streams_sql.STREAM_COLD_START_RATES,
