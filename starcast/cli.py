@@ -9,9 +9,12 @@ from pyspark.sql import SparkSession
 from starcast.functions.validity import has_ids
 from starcast.functions.weights import MODES
 from starcast.jobs import ingestion, preparation, rating_jobs
+from starcast.jobs.erasure import MaintainedStatistics
+from starcast.jobs.recommendation import LISTS, run_implicit_job
 from starcast.jobs.saved_models import load_model, save_model
 from starcast.operators.als import AlsSettings, als_fit, predict_als
 from starcast.operators.fallbacks import DEFAULT_STARS
+from starcast.operators.implicit import ImplicitSettings
 from starcast.operators.neighbors import NEIGHBORS
 from starcast.operators.ratings import distinct_pairs, latest_ratings
 from starcast.session import build_session
@@ -53,7 +56,17 @@ def _parser() -> argparse.ArgumentParser:
     item_cf = command("item-cf", _item_cf, reading, writing, **job_paths)
     item_cf.add_argument("--neighbors", type=int, default=NEIGHBORS)
     item_cf.add_argument("--mode", choices=MODES, default=MODES[0], help="how two items are weighed")
+    user_cf = command("user-cf", _user_cf, reading, writing, **job_paths)
+    user_cf.add_argument("--neighbors", type=int, default=NEIGHBORS)
     command("als", _als, reading, writing, fitting, **job_paths)
+    recommend = command("recommend", _recommend, reading, fitting, **job_paths)
+    recommend.add_argument("--confidence", type=float, default=ImplicitSettings.confidence)
+    recommend.add_argument("--items", type=int, default=10, help="length of each list")
+
+    stored = "folder of the stored ratings, means and item weights"
+    command("index", _index, reading, train=csv_files, store=stored)
+    erase = command("erase", _erase, store=stored, users="Parquet table with user_id")
+    erase.add_argument("--purge", action="store_true", help="rewrite the files and list those to expire")
 
     prepare = command("prepare", _prepare, reviews="Parquet review dump", output=results)
     prepare.add_argument("--users", type=int, default=preparation.SUBSET_SIZE)
@@ -72,11 +85,39 @@ def _item_cf(spark: SparkSession, options: argparse.Namespace) -> None:
     _run_job(rating_jobs.run_item_cf_job, spark, options, k=options.neighbors, mode=options.mode)
 
 
+def _user_cf(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Predict a test file with the user-neighborhood model and report its accuracy."""
+    _run_job(rating_jobs.run_user_cf_job, spark, options, k=options.neighbors)
+
+
 def _als(spark: SparkSession, options: argparse.Namespace) -> None:
     """Predict a test file with the factor model and report its accuracy."""
     _run_job(rating_jobs.run_als_job, spark, options, settings=_settings(options))
 
 
+def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List new items for every user from who rated what, and compare the lists with popularity."""
+    train, test = (read_ratings(spark, path, options.strict) for path in (options.train, options.test))
+    settings = _settings(options, ImplicitSettings)
+    print(run_implicit_job(train, test, options.output, settings, options.items).summary())
+    if (store := Store(spark, options.output)).holds(LISTS):
+        print(f"lists: {store.folder(LISTS.name)}")
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store ratings with their means and item weights, unless that was done before."""
+    ratings = latest_ratings(read_ratings(spark, options.train, options.strict))
+    print(f"version: {MaintainedStatistics(spark, options.store).initialize(ratings).store.version}")
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take users out of the stored ratings, means and item weights, as if they had never rated."""
+    stored = MaintainedStatistics(spark, options.store).erase(spark.read.parquet(options.users))
+    for folder in stored.purge() if options.purge else ():
+        print(f"expire: {folder}")
+    print(f"version: {stored.store.version}")
+
+
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Cut a review dump down and split it into train and test files."""
     reviews = spark.read.schema(REVIEWS).parquet(options.reviews)
@@ -116,5 +157,5 @@ def _run_job(job, spark: SparkSession, options: argparse.Namespace, **model_opti
     print(f"predictions: {result.predictions_path}")
 
 
-def _settings(options: argparse.Namespace) -> AlsSettings:
-    return AlsSettings(**{setting.name: getattr(options, setting.name) for setting in fields(AlsSettings)})
+def _settings(options: argparse.Namespace, kind: type[AlsSettings] = AlsSettings) -> AlsSettings:
+    return kind(**{setting.name: getattr(options, setting.name) for setting in fields(kind)})

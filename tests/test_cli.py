@@ -1,4 +1,4 @@
-"""The commands, chained as a user would: prepare, validate, predict, train, score."""
+"""The commands, chained as a user would: prepare, validate, predict, train, score, recommend, erase."""
 
 import pytest
 
@@ -39,6 +39,22 @@ def test_from_a_review_dump_to_predictions(spark, run, odd_dir, tmp_path):
     assert sorted(row[:2] for row in scored) == sorted(sql_rows(pairs, odd_dir))
 
 
+def test_predicting_by_users_recommending_and_erasing(spark, run, tmp_path):
+    train, test, users = (tmp_path / name for name in ("train.csv", "test.csv", "users"))
+    train.write_text("user,item,stars\na,x,1\na,y,3\nb,x,2\nb,y,4\nb,z,6\n")
+    test.write_text("user,item,stars\na,z,5\n")
+    assert dict(run("user-cf", train, test, tmp_path / "stars", "--neighbors", 1))["RMSE"] == "1.0"
+
+    printed = dict(run("recommend", train, test, tmp_path / "lists", "--iterations", 1, "--confidence", 5))
+    assert printed["implicit"] == printed["popularity"] == "recall 1.0 (1 of 1)"
+    assert [row[:3] for row in spark.read.parquet(printed["lists"]).collect()] == [("a", 1, "z")]
+
+    spark.createDataFrame([("b",)], "user_id string").write.parquet(str(users))
+    assert run("index", train, tmp_path / "stored") == [("version", "1")]
+    printed = run("erase", tmp_path / "stored", users, "--purge")
+    assert sum(name == "expire" and "v0000000001" in folder for name, folder in printed) == 4
+
+
 def test_strict_validation_exits_with_the_file_and_line(run, tmp_path):
     (tmp_path / "ratings.csv").write_text("user,item,stars\nu1,A,five\n")
     with pytest.raises(SystemExit, match="ratings.csv, line 2: bad_stars"):
