@@ -39,6 +39,8 @@ TOKEN_ID = np.dtype("<u4")
 
 Encoder = Callable[[str], Sequence[int]]
 
+# The same matches, but the branches without a lookahead run as one step that never backtracks.
+_SPLIT_PATTERN = "(?>{}){}{}".format(*SPLIT_PATTERN.partition(r"|\s+"))
 _PIECE = pa.struct({"start": pa.int64(), "length": pa.int64(), "tokens": pa.binary()})
 # The bytes that a byte-level vocabulary spells as themselves. The others follow from code point 256.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -59,13 +61,13 @@ def load_encoder(path: str) -> Encoder:
 
     hidden = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
     spelling = dict(enumerate(hidden, start=256))
-    special = {token["id"] for token in spec["added_tokens"]}
+    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
     ranks = {
         token.translate(spelling).encode("latin-1"): rank
         for token, rank in spec["model"]["vocab"].items()
-        if rank not in special
+        if token not in special
     }
-    encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(path, pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
     return partial(encoding.encode_to_numpy, disallowed_special=())
 
 
