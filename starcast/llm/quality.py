@@ -2,23 +2,26 @@
 
 Each document gives two histograms: of its character classes, and of a language's most common words
 against all other words. Both are compared with that language's usual histograms by the
-Jensen-Shannon distance, which runs from 0 to 1. Only built-in expressions are used, and judging
-shuffles nothing.
+Jensen-Shannon distance, which runs from 0 to 1. Only built-in expressions are used.
+
+Whether a language tag gets a profile depends on what its texts look like, never on how many they
+are. Profiles stay in a table, and a text meets other languages only if its own does not fit.
 """
 
 import json
 import string
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.columns import NOT_SPACE, SPACE, let, or_empty, pack, unpack, words_of
+from starcast.operators.joins import lookup
 from starcast.operators.ordering import top_per_group
+from starcast.sources.scratch import materialize, materialize_and_measure
 
 # The character classes that prose has few of. The other classes are white space, letters that are
 # not capitals, and all remaining characters.
@@ -31,6 +34,14 @@ RARE_CLASSES = {
 CLASSES = ("spaces", "letters", *RARE_CLASSES, "remaining")
 _SPACES_AND_LETTERS = r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 
+# Rough figures for prose in any language that spaces its words: the share of each of CLASSES, and
+# that of the commonest word. By Zipf's law the word of rank n has an nth of the latter.
+PROSE_CLASS_SHARES = (0.155, 0.785, 0.025, 0.004, 0.0, 0.03, 0.001)
+PROSE_TOP_WORD_SHARE = 0.1
+
+# A text that does not fit its tag is tried against the languages with this share of all words.
+WIDESPREAD_SHARE = 0.01
+
 _WINDOW_LEVELS = 3
 REPEAT_WINDOW = 2**_WINDOW_LEVELS
 
@@ -39,19 +50,12 @@ _BUCKETS = 2_048
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _NEAREST = ("nearest_language", "char_distance", "word_distance")
-_PROFILE = (
-    "language string, class_shares array<double>, common_words array<string>, word_shares array<double>"
-)
-
-
-@dataclass(frozen=True)
-class LanguageProfile:
-    """A language's usual share of each of ``CLASSES``, and of each common word and then the rest."""
-
-    language: str
-    class_shares: Sequence[float]
-    common_words: Sequence[str]
-    word_shares: Sequence[float]
+_PROFILE = {
+    "language": "string",
+    "class_shares": "array<double>",
+    "common_words": "array<string>",
+    "word_shares": "array<double>",
+}
 
 
 @dataclass(frozen=True)
@@ -59,7 +63,7 @@ class QualityLimits:
     """What a document must meet.
 
     The histograms of a short text stray by chance, so a document of ``n`` words may have a squared
-    distance of up to ``distance ** 2 + noise / n``.
+    distance of up to ``distance ** 2 + noise / n``. A language must be as near to prose in general.
     """
 
     min_words: int = 20
@@ -69,84 +73,90 @@ class QualityLimits:
     word_distance: float = 0.3
     word_noise: float = 10.0
 
+    def diverges(self, by_characters: Column, by_words: Column, n_words: Column) -> Column:
+        """Whether either distance is beyond its limit for so many words."""
+
+        def beyond(distance: Column, limit: float, noise: float) -> Column:
+            return distance**2 > limit**2 + F.try_divide(F.lit(noise), n_words)
+
+        too_far = beyond(by_characters, self.char_distance, self.char_noise)
+        return too_far | beyond(by_words, self.word_distance, self.word_noise)
+
 
 def fit_language_profiles(
-    docs: DataFrame,
-    n_common_words: int = 24,
-    min_words: int = QualityLimits.min_words,
-    min_documents: int = 20,
-) -> list[LanguageProfile]:
-    """Learn a profile for each ``lang`` from all its documents of at least ``min_words`` words.
-
-    Class shares are medians over the documents, so junk among them does not move the profile. A
-    language needs ``min_documents`` such documents, or a little junk under a tag of its own would
-    become a profile and vouch for itself. Rows without a language or a text teach nothing.
+    docs: DataFrame, n_common_words: int = 24, limits: QualityLimits = QualityLimits()
+) -> DataFrame:
+    """Learn a profile for each ``lang`` from all its documents of at least ``limits.min_words`` words.
+
+    A row has the ``language``, its ``n_words``, its usual ``class_shares``, its ``common_words``, and
+    as ``word_shares`` the share of each and then of the rest. Class shares are medians over the
+    documents, so junk among them does not move the profile. A tag whose characters or word frequencies
+    are unlike those of prose gets none, so junk cannot vouch for itself however much of it there is.
+    One good document is enough. Rows without a language or a text teach nothing.
     """
-    long_enough = F.col("text").rlike(f"^(?:{SPACE}*+{NOT_SPACE}++){{{max(min_words, 1)}}}")
+    long_enough = F.col("text").rlike(f"^(?:{SPACE}*+{NOT_SPACE}++){{{max(limits.min_words, 1)}}}")
     texts = docs.where(F.col("lang").isNotNull() & long_enough).select("lang", "text")
 
     # Rounded shares take few values, so their exact median needs little memory.
     medians = (F.median(F.rint(F.col("col")[n] * 1e4)) for n in range(len(CLASSES)))
     shares = texts.select("lang", F.explode(F.array(let(_class_counts(F.col("text")), _class_shares))))
-    languages = shares.groupBy("lang").agg(F.count("*").alias("n"), F.array(*medians).alias("medians"))
-    medians = {row.lang: row.medians for row in languages.where(F.col("n") >= min_documents).collect()}
-
-    words = texts.where(F.col("lang").isin(list(medians)))
-    words = words.select("lang", F.explode(words_of("text")).alias("word"))
-    # Common words tend to be short. Long ones are told apart only if a whole bucket of them is common.
-    leading = _leading_words(words, F.octet_length("word") <= _SHORT_WORD_BYTES, n_common_words)
-    if any(row.word.startswith("#") for row in leading):
-        leading = _leading_words(words, F.lit(True), n_common_words)
-    by_language = defaultdict(list)
-    for row in leading:
-        by_language[row.lang].append(row)
-
-    def profile(language: str) -> LanguageProfile:
-        total, *common = sorted(by_language[language], key=lambda row: row.rank)
-        word_counts = [*(row.n for row in common), total.n - sum(row.n for row in common)]
-        return LanguageProfile(
-            language,
-            [median / (sum(medians[language]) or 1) for median in medians[language]],
-            [row.word for row in common],
-            [n / total.n for n in word_counts],
-        )
-
-    return [profile(language) for language in sorted(medians)]
-
-
-def judge_quality(
-    docs: DataFrame, profiles: Sequence[LanguageProfile], limits: QualityLimits = QualityLimits()
-) -> DataFrame:
+    languages = shares.groupBy("lang").agg(F.array(*medians).alias("medians"))
+
+    words = texts.select("lang", F.explode(words_of("text")).alias("word"))
+    # Common words tend to be short. Long ones are told apart only where a whole bucket of them is common.
+    has_bucket = F.exists("common_words", lambda word: word.startswith("#"))
+    leading, found = materialize_and_measure(
+        _leading_words(words, F.octet_length("word") <= _SHORT_WORD_BYTES, n_common_words),
+        with_buckets=F.count_if(has_bucket),
+    )
+    if found["with_buckets"]:
+        again = lookup(texts, leading.where(has_bucket).select("lang"), "lang", "left_semi")
+        words = again.select("lang", F.explode(words_of("text")).alias("word"))
+        leading = leading.where(~has_bucket).union(_leading_words(words, F.lit(True), n_common_words))
+
+    all_classes = F.greatest(_total(F.col("medians")), F.lit(1))
+    profiles = languages.join(leading, "lang").select(
+        F.col("lang").alias("language"),
+        "n_words",
+        F.transform("medians", lambda n: n / all_classes).alias("class_shares"),
+        "common_words",
+        _with_rest(F.col("counts"), F.col("n_words")).alias("word_shares"),
+    )
+    by_rank = F.transform("common_words", lambda _, n: PROSE_TOP_WORD_SHARE / (n + 1))
+    by_characters = jensen_shannon_distance(F.col("class_shares"), F.lit(list(PROSE_CLASS_SHARES)))
+    by_words = jensen_shannon_distance(F.col("word_shares"), _with_rest(by_rank, F.lit(1)))
+    is_prose = ~limits.diverges(by_characters, by_words, F.col("n_words"))
+    return materialize(profiles).where(is_prose)
+
+
+def judge_quality(docs: DataFrame, profiles: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Add measures of each whole ``text``, and the verdict ``kept``.
 
     - ``n_words``, ``word_chars`` (their code points) and ``n_symbols`` (any of ``#*$%&|<>``).
     - ``n_dup_lines``: lines with a word that equal an earlier line.
     - ``n_repeat_words``: words within a run of eight that occurs more than once.
     - ``base_failed``: the text is too short to judge, or too much of it is such repeats.
-    - ``nearest_language``, ``char_distance``, ``word_distance``: the profile with the least sum of
-      distances, ties to the smaller name.
+    - ``nearest_language``, ``char_distance``, ``word_distance``: the profile of its ``lang`` if that
+      fits. Else, of that and the widespread ones, the one with the least sum of distances, ties to
+      the smaller name.
     - ``kept``: the base rules hold and neither distance is beyond its limit.
 
-    The verdict does not depend on ``lang``, so a wrong, rare or null tag neither harms nor shields a
-    text. Prose unlike every profile is rejected too, so each wanted language needs one. Without any
-    profiles the base rules decide alone. A null text is an empty one: it has no distances and fails.
-    Repeated rows stay and are judged alike, and no rows give no rows.
+    So no tag shields junk, and a wrong or null tag does not harm prose of a widespread language. Without
+    any profile to try, the characters of prose in general decide and the language is null. A null text
+    is an empty one: it has no distances and fails. Repeated rows stay and are judged alike, and no rows
+    give no rows. Texts are shuffled only if the profiles are too many for Spark to broadcast.
     """
-    text = or_empty("text")
-    measures = let(words_of(text), lambda words: _measures(text, words, profiles))
+    own = profiles.select(F.col("language").alias("lang"), F.struct(*_PROFILE).alias("own"))
+    tagged = lookup(pack(docs, text=F.col("text"), lang=F.col("lang")), own, "lang")
+    text, widespread = or_empty("text"), _widespread(profiles)
+    measures = let(words_of(text), lambda words: _measures(text, words, widespread, limits))
     # A filter cannot be pushed through the generator, so it does not compute the measures again.
-    measured = pack(docs, text=F.col("text")).select("row", F.inline(F.array(measures)))
+    measured = tagged.select("row", F.inline(F.array(measures)))
 
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < max(limits.min_words, 1)) | repetitive
-
-    def beyond(distance: str, limit: float, noise: float) -> Column:
-        return F.col(distance) ** 2 > limit**2 + F.try_divide(F.lit(noise), n_words)
-
-    diverges = beyond("char_distance", limits.char_distance, limits.char_noise)
-    diverges |= beyond("word_distance", limits.word_distance, limits.word_noise)
-    kept = ~base_failed & ~F.coalesce(diverges, F.lit(False))
+    kept = ~base_failed & ~limits.diverges(F.col("char_distance"), F.col("word_distance"), n_words)
     judged = measured.withColumns({"base_failed": base_failed, "kept": kept})
     return unpack(judged, *_COUNTS, "base_failed", "kept", *_NEAREST)
 
@@ -158,11 +168,11 @@ def jensen_shannon_distance(shares: Column, other_shares: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
     terms = F.zip_with(shares, other_shares, lambda p, q: part(p, q) + part(q, p))
-    return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)) / 2)
+    return F.sqrt(F.abs(_total(terms)) / 2)
 
 
-def _leading_words(words: DataFrame, told_apart: Column, n: int) -> list[Row]:
-    """``lang, word, n, rank``: each language's total as the empty word, then its ``n`` commonest words.
+def _leading_words(words: DataFrame, told_apart: Column, n: int) -> DataFrame:
+    """``lang, n_words, common_words, counts`` with each language's ``n`` commonest words of letters.
 
     Words that are not ``told_apart`` compete in buckets named ``#<number>``, which bound their counts.
     """
@@ -173,10 +183,34 @@ def _leading_words(words: DataFrame, told_apart: Column, n: int) -> list[Row]:
     name = name.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("word"))
     counts = counts.withColumn("word", F.explode(F.array_compact(F.array(F.lit(""), name))))
     counts = counts.groupBy("lang", "word").agg(F.sum("count").alias("n"))
-    return top_per_group(counts, ["lang"], [F.desc("n"), "word"], n + 1).collect()
+    # The empty word stands for the total, and comes first.
+    leading = top_per_group(counts, ["lang"], [F.desc("n"), "word"], n + 1).groupBy("lang")
+    return leading.agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("top")).selectExpr(
+        "lang",
+        "top[0].n AS n_words",
+        f"slice(top.word, 2, {n}) AS common_words",
+        f"slice(top.n, 2, {n}) AS counts",
+    )
+
+
+def _widespread(profiles: DataFrame) -> list[dict]:
+    """The profiles that have ``WIDESPREAD_SHARE`` of all words, of which there can be only so many."""
+    least = WIDESPREAD_SHARE * (profiles.agg(F.sum("n_words")).first()[0] or 0)
+    widespread = profiles.where(F.col("n_words") >= least).select(*_PROFILE)
+    return [row.asDict() for row in widespread.collect()]
+
 
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
-def _measures(text: Column, words: Column, profiles: Sequence[LanguageProfile]) -> Column:
+
+def _with_rest(counts: Column, whole: Column) -> Column:
+    """Each count's share of ``whole``, followed by the share that is left."""
+    parts = F.array_append(counts.cast("array<double>"), whole - _total(counts))
+    return F.transform(parts, lambda part: part / whole)
+
+
+def _measures(text: Column, words: Column, widespread: list[dict], limits: QualityLimits) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
 
     def with_classes(classes: Column) -> Column:
@@ -188,7 +222,7 @@ def _measures(text: Column, words: Column, profiles: Sequence[LanguageProfile])
             _repeated_words(words),
         )
         counts = [count.cast("long").alias(name) for name, count in zip(_COUNTS, counts)]
-        nearest = F.when(F.size(words) > 0, _nearest(_class_shares(classes), words, profiles))
+        nearest = F.when(F.size(words) > 0, _nearest(_class_shares(classes), words, widespread, limits))
         return let(nearest, lambda nearest: F.struct(*counts, *(nearest[n].alias(n) for n in _NEAREST)))
 
     return let(_class_counts(text), with_classes)
@@ -256,33 +290,51 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > REPEAT_WINDOW, let(hashes, count)).otherwise(0)
 
 
-def _nearest(class_shares: Column, words: Column, profiles: Sequence[LanguageProfile]) -> Column:
-    """A struct with the fields in ``_NEAREST``, or null without profiles."""
-    if not profiles:
-        return F.lit(None).cast("struct<nearest_language string, char_distance double, word_distance double>")
-    # One literal, parsed while planning, keeps the expression small however many profiles there are.
-    as_json = json.dumps([asdict(profile) for profile in profiles], default=list)
-    known = F.from_json(F.lit(as_json), f"array<struct<{_PROFILE}>>")
+def _nearest(class_shares: Column, words: Column, widespread: list[dict], limits: QualityLimits) -> Column:
+    """A struct with the fields in ``_NEAREST``, for the row's ``own`` profile or a ``widespread`` one."""
+    # One literal, parsed while planning, keeps the expression small.
+    fields = ", ".join(f"{name} {kind}" for name, kind in _PROFILE.items())
+    others = F.from_json(F.lit(json.dumps(widespread)), f"array<struct<{fields}>>")
+    vocabulary, own = sorted({word for other in widespread for word in other["common_words"]}), F.col("own")
+
+    def with_own(common: Column) -> Column:
+        return _best_match(class_shares, words, F.array(own), lambda word: F.array_contains(common, word))
 
-    def word_shares(counts: Column) -> Column:
-        rest = F.aggregate(counts, F.size(words), lambda left, n: left - n)
-        return F.transform(F.concat(counts, F.array(rest)), lambda n: n / F.size(words))
+    def or_better(match: Column) -> Column:
+        fits = ~limits.diverges(match.found.char_distance, match.found.word_distance, F.size(words))
+        elsewhere = _best_match(class_shares, words, others, lambda word: word.isin(vocabulary))
+        return F.when(fits, match).otherwise(F.least(match, elsewhere))
+
+    nearest = let(F.when(own.isNotNull(), let(own["common_words"], with_own)), or_better)
+    from_prose = jensen_shannon_distance(class_shares, F.lit(list(PROSE_CLASS_SHARES)))
+    return F.coalesce(nearest, _match(F.lit(None).cast("string"), from_prose, F.lit(0.0)))["found"]
+
+
+def _best_match(
+    class_shares: Column, words: Column, profiles: Column, is_common: Callable[[Column], Column]
+) -> Column:
+    """The least :func:`_match` with an array of ``profiles``, whose words are those that are common."""
 
     def compare(tally: Column, profile: Column) -> Column:
         counts = F.transform(profile["common_words"], lambda word: F.coalesce(tally[word], F.lit(0)))
-        values = (
+        word_shares = let(counts, lambda counts: _with_rest(counts, F.size(words)))
+        return _match(
             profile["language"],
             jensen_shannon_distance(class_shares, profile["class_shares"]),
-            jensen_shannon_distance(let(counts, word_shares), profile["word_shares"]),
-        )
-        return let(
-            F.struct(*(value.alias(name) for name, value in zip(_NEAREST, values))),
-            lambda found: F.struct(found["char_distance"] + found["word_distance"], found.alias("found")),
+            jensen_shannon_distance(word_shares, profile["word_shares"]),
         )
 
-    vocabulary = sorted({word for profile in profiles for word in profile.common_words})
-    tally = let(F.sort_array(F.filter(words, lambda word: word.isin(vocabulary))), _tally)
-    return let(tally, lambda tally: F.array_min(F.transform(known, lambda one: compare(tally, one))))["found"]
+    tally = let(F.sort_array(F.filter(words, is_common)), _tally)
+    return let(tally, lambda tally: F.array_min(F.transform(profiles, lambda one: compare(tally, one))))
+
+
+def _match(*values: Column) -> Column:
+    """The values of ``_NEAREST`` as the field ``found``, after the sum of the distances to sort by."""
+
+    def ranked(found: Column) -> Column:
+        return F.struct((found.char_distance + found.word_distance).alias("sum"), found.alias("found"))
+
+    return let(F.struct(*(value.alias(name) for name, value in zip(_NEAREST, values))), ranked)
 
 
 def _tally(values: Column) -> Column:

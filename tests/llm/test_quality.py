@@ -51,13 +51,13 @@ def profiles(spark):
     rng = random.Random(3)
     clean = [(prose(rng, 150, lang), lang) for lang in COMMON_WORDS for _ in range(30)]
     junk = [(prose(rng, 150).upper().replace(" ", " $$$ "), "en") for _ in range(3)]
-    useless = [(None, "en"), (prose(rng, 150), None), (prose(rng, 150), "rare")]
+    useless = [(None, "en"), (prose(rng, 150), None), (prose(rng, 19), "rare")]
     return fit_language_profiles(spark.createDataFrame(clean + junk + useless, SCHEMA), n_common_words=10)
 
 
 def test_profiles_hold_each_languages_common_words_and_ignore_junk(profiles):
-    assert [profile.language for profile in profiles] == ["en", "fr"]
-    for profile in profiles:
+    assert sorted(profile.language for profile in profiles.collect()) == ["en", "fr"]
+    for profile in profiles.collect():
         assert profile.common_words[:2] == COMMON_WORDS[profile.language][:2]
         assert sum(profile.word_shares) == pytest.approx(1) == sum(profile.class_shares)
         assert profile.class_shares[CLASSES.index("symbols")] == 0
@@ -66,22 +66,49 @@ def test_profiles_hold_each_languages_common_words_and_ignore_junk(profiles):
 def test_each_of_hundreds_of_languages_gets_a_profile_and_is_judged(spark):
     # Languages and corrupted text made up for the test. Each language has one common word of its own.
     languages = ["".join(letters) for letters in product("abcdefé", repeat=3)]
-    texts = {lang: " ".join(f"{lang} w{n}" for n in range(60)) for lang in languages}
-    docs = spark.createDataFrame([(text, lang) for lang, text in texts.items()] * 20, SCHEMA)
+    texts = {lang: " ".join(f"{lang} w{word}rd," for word in languages[:60]) for lang in languages}
+    docs = spark.createDataFrame([(text, lang) for lang, text in texts.items()], SCHEMA)
     profiles = fit_language_profiles(docs)
-    assert [profile.language for profile in profiles] == languages
+    assert sorted(profile.language for profile in profiles.collect()) == languages
     last = languages[-1]
     cases = spark.createDataFrame([(texts[last], last), (texts[last].replace(" ", "### "), last)], SCHEMA)
     judged = judge_quality(cases, profiles)
     good, junk = judged.collect()
     assert good.kept and good.nearest_language == last and not junk.kept and not junk.base_failed
     assert "JsonToStructs" not in judged._jdf.queryExecution().optimizedPlan().toJSON()
+    assert languages[100] not in judged._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+
+
+@pytest.mark.parametrize("n", [1, 19, 20, 600])
+def test_no_number_of_documents_makes_junk_a_language_or_prose_none(spark, n):
+    rng = random.Random(n)
+    # A language of reversed words, and deliberately corrupted texts, all made up for the test.
+    kinds = {
+        "reversed": lambda: prose(rng, 400)[::-1],
+        "symbols": lambda: prose(rng, 100).replace(" ", "### "),
+        "keywords": lambda: " ".join(word for word in prose(rng, 2_000 // n + 300).split() if len(word) > 4),
+    }
+    cases = [(prose(rng, 150), "en", True) for _ in range(30)]
+    cases += [(text(), lang, lang == "reversed") for lang, text in kinds.items() for _ in range(n)]
+    cases += [(kinds[kind](), lang, False) for kind in ("symbols", "keywords") for lang in ("en", None)]
+    docs = spark.createDataFrame(cases, f"{SCHEMA}, good boolean")
+    profiles = fit_language_profiles(docs)
+    assert sorted(profile.language for profile in profiles.collect()) == ["en", "reversed"]
+    assert judge_quality(docs, profiles).where("base_failed OR kept != good").drop("text").collect() == []
+
+
+def test_of_equally_near_languages_a_text_gets_its_own_or_else_the_smaller_name(spark):
+    text = prose(random.Random(25), 200)
+    docs = spark.createDataFrame([(text, lang) for lang in ("b", "a", None)], SCHEMA)
+    nearest = judge_quality(docs, fit_language_profiles(docs)).select("lang", "nearest_language")
+    assert dict(nearest.collect()) == {"b": "b", "a": "a", None: "a"}
 
 
 def test_long_common_words_are_counted_exactly_too(spark):
     rng = random.Random(23)
     texts = [prose(rng, 60).replace(" the ", " notwithstanding ") for _ in range(25)]
-    (profile,) = fit_language_profiles(spark.createDataFrame([(text, "en") for text in texts], SCHEMA))
+    docs = spark.createDataFrame([(text, "en") for text in texts], SCHEMA)
+    (profile,) = fit_language_profiles(docs).collect()
     counts = Counter(word for text in texts for word in words(text) if word.isalpha())
     assert profile.common_words == sorted(counts, key=lambda word: (-counts[word], word))[:24]
     assert profile.word_shares[0] == counts["notwithstanding"] / (25 * 60)
@@ -95,7 +122,7 @@ def test_measures_of_odd_long_and_repeated_texts_match_brute_force(spark, profil
     texts = [*ODD_TEXTS, *few_words, *at_the_limit, "a " * 8, "a " * 9, "x\n \n \nx\nx \n#<>", "x", "x"]
     texts.append(f"{passage} {prose(rng, 100_000)} {passage}")
     docs = with_clashing_columns(spark.createDataFrame([(text, "en") for text in texts], SCHEMA), "kept")
-    rows = judge_quality(docs, profiles).collect()
+    rows, known = judge_quality(docs, profiles).collect(), {row.language: row for row in profiles.collect()}
     assert [row.text for row in rows] == texts
     for row in rows:
         assert [row[name] for name in BASE] == base_measures(row.text)
@@ -103,7 +130,7 @@ def test_measures_of_odd_long_and_repeated_texts_match_brute_force(spark, profil
         if not row.n_words:
             assert row.nearest_language is row.char_distance is row.word_distance is None
             continue
-        profile = next(profile for profile in profiles if profile.language == row.nearest_language)
+        profile = known[row.nearest_language]
         classes, counts = Counter(map(class_of, row.text)), Counter(words(row.text))
         common = [counts[word] for word in profile.common_words]
         by_characters = distance([classes[name] for name in CLASSES], profile.class_shares)
@@ -124,17 +151,21 @@ def test_divergence_rejects_what_the_base_rules_let_through(spark, profiles):
     assert judged.where("base_failed OR kept != good").collect() == []
 
 
-def test_without_rows_there_are_no_profiles_and_the_base_rules_decide(spark):
+def test_without_rows_there_are_no_profiles_and_prose_in_general_decides(spark):
     nothing = spark.createDataFrame([], SCHEMA)
-    assert fit_language_profiles(nothing) == [] == judge_quality(nothing, []).collect()
-    docs = spark.createDataFrame([(prose(random.Random(6), n), None) for n in (19, 20)], SCHEMA)
-    assert [row.kept for row in judge_quality(docs, []).collect()] == [False, True]
+    profiles = fit_language_profiles(nothing)
+    assert profiles.collect() == [] == judge_quality(nothing, profiles).collect()
+    texts = [*(prose(random.Random(6), n) for n in (19, 20)), prose(random.Random(6), 100).upper()]
+    docs = spark.createDataFrame([(text, None) for text in texts], SCHEMA)
+    assert [row.kept for row in judge_quality(docs, profiles).collect()] == [False, True, False]
 
 
 def test_filtering_runs_in_the_jvm_and_measures_once(spark, small_dir, profiles):
     kept = judge_quality(read_table(spark, small_dir, "documents"), profiles).where("kept")
     plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "Exchange" not in plan and plan.count("map_from_entries") == 1
+    assert "Python" not in plan and " Exchange" not in plan
+    # One tally of words for the text's own language, and one for the others.
+    assert plan.count("map_from_entries") == 2
 
 
 def test_the_query_agrees_with_the_labels(spark, medium_dir):
