@@ -55,15 +55,14 @@ def fit_classifier_chain(
     labels: DataFrame,
     categories: Sequence[str],
     max_examples: int = 20_000,
-    max_cues: int = 20_000,
     folds: int = 3,
     penalty: float = 1.0,
 ) -> ClassifierChain:
     """Train a chain that predicts ``categories`` in the given order.
 
     ``labels`` has ``doc_id`` and a column of 0, 1 or null for each category. The chain is fitted on
-    at most ``max_examples`` labelled documents, chosen by hash and read whole, and keeps at most
-    ``max_cues`` cues. A null label leaves a document out for that category alone. Of repeated labels
+    at most ``max_examples`` labelled documents, chosen by hash and read whole, and keeps every cue that
+    they give evidence for. A null label leaves a document out for that category alone. Of repeated labels
     the greatest counts, and of texts under one id the least. A category without positive examples,
     as with no labels at all, is never predicted.
     """
@@ -75,7 +74,7 @@ def fit_classifier_chain(
     examples = examples.groupBy("doc_id", "marks").agg(F.make_valid_utf8(F.min("text")).alias("text"))
     examples = materialize(examples.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(folds))))
 
-    cues, strengths = _find_cues(examples, len(categories), folds, max_cues)
+    cues, strengths = _find_cues(examples, len(categories), folds)
     found = batch_udf(partial(_listed_features, cues, _prominence), _LISTED)("text")
     table = examples.select("doc_id", "fold", "marks", found.alias("cues")).toArrow()
     table = table.sort_by("doc_id").flatten()
@@ -99,7 +98,7 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     return unpack(scored.withColumns(columns), *columns)
 
 
-def _find_cues(examples: DataFrame, n_categories: int, folds: int, limit: int) -> tuple[np.ndarray, ...]:
+def _find_cues(examples: DataFrame, n_categories: int, folds: int) -> tuple[np.ndarray, ...]:
     """The cues, and their strengths by category and by fold left out; the last leaves none out."""
     cells = {
         (category, mark, fold): f"n_{category}_{mark}_{fold}"
@@ -124,8 +123,7 @@ def _find_cues(examples: DataFrame, n_categories: int, folds: int, limit: int) -
     )
     tests = F.array(*(judged(*model) for model in np.ndindex(n_categories, folds + 1)))
     tested = occurrences.groupBy("feature").agg(*counts).select("feature", tests.alias("tests"))
-    best = F.array_max("tests.evidence")
-    cues = tested.where(best >= MIN_EVIDENCE).orderBy(best.desc(), "feature").limit(limit)
+    cues = tested.where(F.array_max("tests.evidence") >= MIN_EVIDENCE)
     cues = cues.select("feature", "tests.strength").toArrow().sort_by("feature")
     strengths = to_matrix(cues["strength"], n_categories * (folds + 1))
     return np.asarray(cues["feature"]), strengths.T.reshape(n_categories, folds + 1, len(cues))
