@@ -3,40 +3,52 @@
 Each stage takes ``(spark, docs, data_dir)``, where ``docs`` is all that the stage before it kept.
 All but the last return the columns that they were given, with ``n_chars`` brought up to date where
 a text changed. Every stage accepts nulls, repeated rows, further columns and an empty table.
-The stages that run Python set the session's Arrow batches to ``ARROW_BATCH_BYTES``.
+Texts of any length are read whole. The stages that run Python set the session's Arrow batches to
+``ARROW_BATCH_BYTES``, and :func:`run` puts the setting back when it ends.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.byte_bpe import BytePairVocabulary, decode, encode
-from starcast.llm.columns import NOT_SPACE, or_empty, pack, unpack
+from starcast.llm.columns import let, or_empty, pack, unpack, word_count
 from starcast.llm.jaccard_join import drop_near_duplicates
 from starcast.llm.line_dedup import deduplicate_lines
 from starcast.llm.mixing import mix_sources, taken_copies
-from starcast.llm.quality import fit_language_profiles, judge_quality
+from starcast.llm.quality import QualityLimits, fit_language_profiles, judge_quality
 from starcast.llm.queries import BYTE_BPE_FILE, MIX, tokenizer_file
 from starcast.llm.tables import read_documents
 from starcast.sources.scratch import discard, materialize
 
 # Spark's default would have each task hold several copies of 10,000 texts outside the heap.
 ARROW_BATCH_BYTES = 8 * 2**20
+# A text that loses this share of its words as repeated lines was a near copy of earlier ones.
+COPIED_SHARE = 0.8
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Repeated rows stay."""
-    judged = judge_quality(_only(docs), fit_language_profiles(docs))
+    judged = judge_quality(_only(docs, "lang"), fit_language_profiles(docs))
     return unpack(judged.where("kept"), "text")
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents that this leaves without a word.
+    """Delete later copies of runs of lines, and drop the documents of which only a remnant is left.
 
-    Texts that were null or empty before stay, as do all repeats of a row that stays.
+    A remnant has lost ``COPIED_SHARE`` of its words, or has fallen below the quality rules' minimum.
+    Texts that lose no line stay, even null or empty ones, as do all repeats of a row that stays.
     """
     _use_small_batches(spark)
-    edited = deduplicate_lines(_only(docs, "doc_id"))
-    return _with_new_text(edited.where((F.col("n_deleted_lines") == 0) | F.col("text").rlike(NOT_SPACE)))
+    edited = deduplicate_lines(_only(docs, "doc_id").withColumn("n_words", word_count("text")))
+    before, least = F.col("n_words"), QualityLimits.min_words
+
+    def is_remnant(after: Column) -> Column:
+        return (before - after >= COPIED_SHARE * before) | ((before >= least) & (after < least))
+
+    stays = (F.col("n_deleted_lines") == 0) | ~let(word_count("text"), is_remnant)
+    return _with_new_text(edited.where(stays))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -78,15 +90,18 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the corpus's documents. Each result is written as Parquet and read again."""
-    docs = read_documents(spark, data_dir)
-    for _, stage in STAGES:
-        before, docs = docs, materialize(stage(spark, docs, data_dir))
-        discard(before)
+    docs, batch_bytes = read_documents(spark, data_dir), spark.conf.get(_BATCH_SETTING)
+    try:
+        for _, stage in STAGES:
+            before, docs = docs, materialize(stage(spark, docs, data_dir))
+            discard(before)
+    finally:
+        spark.conf.set(_BATCH_SETTING, batch_bytes)
     return docs
 
 
 def _use_small_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 def _only(docs: DataFrame, *names: str) -> DataFrame:
