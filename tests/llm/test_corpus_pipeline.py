@@ -46,6 +46,15 @@ def test_a_short_footer_goes_and_so_does_a_document_of_nothing_else(spark):
     assert [row.text for row in rows] == [texts[0], *(f"body {n}" for n in range(1, 12))]
 
 
+def test_a_copy_with_few_edited_lines_goes_whole_and_so_does_a_short_remnant(spark):
+    rng = random.Random(26)
+    lines = [prose(rng, 30) for _ in range(20)]
+    near_copy, quoting = [*lines[:7], prose(rng, 30), *lines[8:]], [lines[0], prose(rng, 20)]
+    texts = ["\n".join(parts) for parts in (lines, near_copy, [lines[0], prose(rng, 19)], quoting)]
+    rows = STAGES["line_dedup"](spark, documents(spark, texts), "").orderBy("doc_id").collect()
+    assert [row[:2] for row in rows] == [(0, texts[0]), (3, quoting[1])]
+
+
 @pytest.mark.parametrize(("name", "n_rows"), list(zip(STAGES, [3, 12, 11, None, 12])))
 def test_every_stage_takes_odd_rows_further_columns_and_no_rows(spark, name, n_rows):
     rng = random.Random(22)
@@ -61,6 +70,8 @@ def test_every_stage_takes_odd_rows_further_columns_and_no_rows(spark, name, n_r
     assert STAGES[name](spark, docs.limit(0), "").collect() == []
 
 
-def test_the_whole_pipeline_encodes_a_corpus(spark, small_dir):
+def test_the_whole_pipeline_encodes_a_corpus(spark, small_dir, sql_settings):
+    sql_settings({"spark.sql.execution.arrow.maxBytesPerBatch": "50000000"})
     rows = corpus_pipeline.run(spark, small_dir).collect()
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "50000000"
     assert rows and all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in rows)
