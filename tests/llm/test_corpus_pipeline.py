@@ -64,7 +64,11 @@ def test_every_stage_takes_odd_rows_further_columns_and_no_rows(spark, name, n_r
     docs = with_clashing_columns(docs, "kept", "taken", "epoch", "n_words", "n_deleted_lines", "decoded")
     result = STAGES[name](spark, docs, "")
     rows = result.collect()
-    assert len(rows) == n_rows if n_rows else all(words(row.text) for row in rows)
+    if name == "source_mixing":
+        sizes = [len(words(row.text)) for row in rows]
+        assert min(sizes) > 0 and sum(sizes) == pytest.approx(1.5 * sum(map(len, map(words, texts))), abs=1)
+    else:
+        assert len(rows) == n_rows
     if name != "byte_bpe":
         assert result.dtypes == docs.dtypes and {row[5:] for row in rows} == {tuple(docs.columns[5:])}
     assert STAGES[name](spark, docs.limit(0), "").collect() == []

@@ -120,6 +120,10 @@ def test_the_fast_transform_is_the_hadamard_matrix():
     np.testing.assert_allclose(hadamard(np.eye(16)), np.array(signs) / 4)
 
 
-def test_the_query_matches_all_pairs(spark, small_dir):
-    rows = read_table(spark, small_dir, "embeddings").collect()
-    assert bag(queries.embedding_groups(spark, small_dir)) == bag(all_pairs(rows))
+def test_the_query_matches_all_pairs_and_finds_planted_links(spark, small_dir, tmp_path):
+    rows = list(map(tuple, read_table(spark, small_dir, "embeddings").collect()))
+    copies = turned(np.random.default_rng(28), unit_rows(np.array([row[1] for row in rows[:40]])), 0.97)
+    rows += [(-1 - n, vector, rows[n][2]) for n, vector in enumerate(copies.tolist())]
+    spark.createDataFrame(rows, SCHEMAS["embeddings"]).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.embedding_groups(spark, str(tmp_path)).collect()
+    assert bag(found) == bag(all_pairs(rows)) and sum(not row.kept for row in found) >= 40

@@ -79,6 +79,13 @@ def test_a_short_header_and_footer_stay_only_in_the_first_document(spark):
     assert [row.n_deleted_lines for row in rows] == [0, *[2] * 29, 1]
 
 
+def test_a_very_long_document_that_recurs_within_another_goes_from_there(spark):
+    lines = [f"line {n}" for n in range(20_000)]
+    texts = ["\n".join(lines), "\n".join(["before", *lines[5:], lines[0], "after"])]
+    rows = deduplicate_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [texts[0], "before\nafter"]
+
+
 @pytest.mark.parametrize("texts", [[], ["nothing", "repeats"]])
 def test_without_repeats_nothing_changes(spark, texts):
     assert sorted(row.text for row in deduplicate_lines(documents(spark, texts)).collect()) == texts

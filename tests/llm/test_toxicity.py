@@ -1,16 +1,20 @@
 """The offensive words here are invented for the tests."""
 
+import math
 import os
 import random
+import string
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from starcast.llm import queries, toxicity
 from starcast.llm.logistic import SparseRows, fit_logistic, probabilities
 from starcast.llm.tables import read_table
 from starcast.llm.toxicity import fit_classifier_chain, score_toxicity
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words
 
 CATEGORIES = ["insult", "threat", "toxic"]
 LABELS = "doc_id long, insult int, threat int, toxic int"
@@ -90,6 +94,26 @@ def test_without_labels_nothing_is_flagged(spark, corpus):
     assert score_toxicity(documents(spark, []), untrained).collect() == []
 
 
+def test_the_query_scores_as_plain_python_does_with_its_chain(spark, medium_dir, monkeypatch):
+    chains, fit = [], fit_classifier_chain
+    monkeypatch.setattr(queries, fit.__name__, lambda *given: chains.append(fit(*given)) or chains[0])
+    scored = {row.doc_id: row for row in queries.toxicity_scores(spark, medium_dir).collect()}
+    (chain,) = chains
+
+    for doc in read_table(spark, medium_dir, "documents").collect():
+        counts, n_words = Counter(), len(words(doc.text))
+        for word, n in Counter(words(doc.text)).items():
+            bare = word.lower().strip(string.punctuation)
+            for seed, view in enumerate((bare, bare[:4], bare[:6], word[-2:])):
+                counts[xxhash.xxh3_64_intdigest(view.encode(), seed) >> 24] += n
+        inputs = [math.sqrt(counts[cue] / math.sqrt(n_words)) for cue in chain.cues.tolist()]
+        for weights in chain.weights:
+            inputs.append(1 / (1 + math.exp(-np.dot(weights, [*inputs, 1]))))
+        row = scored[doc.doc_id]
+        assert [row.junk_probability, row.toxic_probability] == pytest.approx(inputs[-2:], abs=1e-5)
+    assert any(row.toxic for row in scored.values())
+
+
 def test_the_query_agrees_with_the_labels(spark):
     # The smaller corpora label too few toxic documents per language to show most of their cues twice.
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"

@@ -3,9 +3,10 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
-from starcast.llm.transcripts import fit_transcript_model, parse_transcripts
+from starcast.llm.transcripts import TranscriptModel, fit_transcript_model, parse_transcripts
 from tests.llm.corpora import prose, with_clashing_columns
 
 SCHEMA = "transcript string, turn_starts array<struct<line int, role string>>, truth array<array<string>>"
@@ -60,6 +61,11 @@ def test_viterbi_finds_the_best_of_all_paths(model):
         assert score(model.likeliest_states(features), features) == pytest.approx(best)
 
 
+def test_of_equally_likely_paths_the_smaller_states_win(model):
+    indifferent = TranscriptModel(np.zeros_like(model.transitions), (np.zeros_like(model.emissions[0]),))
+    assert indifferent.likeliest_states([(3,), (0,), (1,)]) == [0, 0, 0]
+
+
 def test_odd_long_and_repeated_transcripts(spark, model):
     code = "Like this:\n```\nUser: not a turn\n\nprint()\n```\nNote: that is all."
     cases = {

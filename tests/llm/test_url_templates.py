@@ -1,12 +1,14 @@
 import itertools
+import random
+import re
 import string
 
 import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm import queries
-from starcast.llm.tables import read_table
-from starcast.llm.url_templates import extend_templates, judge_urls, learn_templates
+from starcast.llm.tables import SCHEMAS, read_table
+from starcast.llm.url_templates import Rule, extend_templates, judge_urls, learn_templates
 from tests.llm.corpora import bag, with_clashing_columns
 
 SCHEMA = "url string, bad boolean"
@@ -101,6 +103,34 @@ def test_the_longest_fitting_rule_decides(spark, templates):
     assert bag(judge_urls(urls, templates, queries.URL_RULES).drop("template", "purity")) == bag(cases)
 
 
+def test_of_equally_long_rules_the_earlier_decides(spark, templates):
+    urls = spark.createDataFrame([("http://a.org/b/c",)], "url string")
+    rules = [Rule("block", "a.org", "/"), Rule("allow", "org", "/b/")]
+    assert judge_urls(urls, templates, rules).first().verdict == "block"
+    assert judge_urls(urls, templates, rules[::-1]).first().verdict == "allow"
+
+
+def test_the_query_matches_plain_python_and_blocks_a_planted_junk_template(spark, tmp_path):
+    def expected(page_id, url):
+        host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+        host = host.lower()
+        within = (rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}"))
+        fitting = {rule.host + rule.path: rule.verdict for rule in within if path.startswith(rule.path)}
+        rule = max(fitting, key=len, default=None)
+        return page_id, host, path, rule, fitting.get(rule, "block" if "/junk/" in path else "allow")
+
+    # Sites made up for the test. Only their junk pages are labelled bad, and a third have no label.
+    rng, hosts = random.Random(27), ["Example.net", "a.example.com", "b.org", "c.net", "shop.test"]
+    parts = (["https://", "https://", ""], hosts, ["/en", "/de", "/fr"], ["/news/", "/junk/"])
+    urls = [None, *("".join(map(rng.choice, parts)) + f"{n}?p=0" for n in range(1, 2_000))]
+    labels = [(n, int("/junk/" not in url), 0) for n, url in enumerate(urls) if n % 3]
+    for name, rows in {"pages": [(*page, "") for page in enumerate(urls)], "labels": labels}.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = queries.url_verdicts(spark, str(tmp_path)).collect()
+    assert bag(row[:5] for row in rows) == bag(expected(*page) for page in enumerate(urls))
+    assert any(row.verdict == "block" and row.rule is None for row in rows)
+
+
 def test_no_rows_give_no_rows(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert judge_urls(nothing, learn_templates(nothing, F.col("bad")), queries.URL_RULES).collect() == []
