@@ -10,7 +10,6 @@ are. Profiles stay in a table, and a text meets other languages only if its own
 
 import json
 import string
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
@@ -297,35 +296,33 @@ def _nearest(class_shares: Column, words: Column, widespread: list[dict], limits
     others = F.from_json(F.lit(json.dumps(widespread)), f"array<struct<{fields}>>")
     vocabulary, own = sorted({word for other in widespread for word in other["common_words"]}), F.col("own")
 
-    def with_own(common: Column) -> Column:
-        return _best_match(class_shares, words, F.array(own), lambda word: F.array_contains(common, word))
+    def tallied(own_only: Column) -> Column:
+        common = F.filter(words, lambda word: word.isin(vocabulary) | F.array_contains(own_only, word))
+        return let(F.sort_array(common), _tally)
 
-    def or_better(match: Column) -> Column:
-        fits = ~limits.diverges(match.found.char_distance, match.found.word_distance, F.size(words))
-        elsewhere = _best_match(class_shares, words, others, lambda word: word.isin(vocabulary))
-        return F.when(fits, match).otherwise(F.least(match, elsewhere))
+    def search(tally: Column) -> Column:
+        def or_better(match: Column) -> Column:
+            fits = ~limits.diverges(match.found.char_distance, match.found.word_distance, F.size(words))
+            elsewhere = F.transform(others, lambda other: _compare(class_shares, words, tally, other))
+            return F.when(fits, match).otherwise(F.least(match, F.array_min(elsewhere)))
 
-    nearest = let(F.when(own.isNotNull(), let(own["common_words"], with_own)), or_better)
+        return let(F.when(own.isNotNull(), _compare(class_shares, words, tally, own)), or_better)
+
+    # Words are looked up in one hashed set, and searched only among those that it lacks.
+    own_only = F.filter(own["common_words"], lambda word: ~word.isin(vocabulary))
+    nearest = let(let(own_only, tallied), search)
     from_prose = jensen_shannon_distance(class_shares, F.lit(list(PROSE_CLASS_SHARES)))
     return F.coalesce(nearest, _match(F.lit(None).cast("string"), from_prose, F.lit(0.0)))["found"]
 
 
-def _best_match(
-    class_shares: Column, words: Column, profiles: Column, is_common: Callable[[Column], Column]
-) -> Column:
-    """The least :func:`_match` with an array of ``profiles``, whose words are those that are common."""
-
-    def compare(tally: Column, profile: Column) -> Column:
-        counts = F.transform(profile["common_words"], lambda word: F.coalesce(tally[word], F.lit(0)))
-        word_shares = let(counts, lambda counts: _with_rest(counts, F.size(words)))
-        return _match(
-            profile["language"],
-            jensen_shannon_distance(class_shares, profile["class_shares"]),
-            jensen_shannon_distance(word_shares, profile["word_shares"]),
-        )
-
-    tally = let(F.sort_array(F.filter(words, is_common)), _tally)
-    return let(tally, lambda tally: F.array_min(F.transform(profiles, lambda one: compare(tally, one))))
+def _compare(class_shares: Column, words: Column, tally: Column, profile: Column) -> Column:
+    counts = F.transform(profile["common_words"], lambda word: F.coalesce(tally[word], F.lit(0)))
+    word_shares = let(counts, lambda counts: _with_rest(counts, F.size(words)))
+    return _match(
+        profile["language"],
+        jensen_shannon_distance(class_shares, profile["class_shares"]),
+        jensen_shannon_distance(word_shares, profile["word_shares"]),
+    )
 
 
 def _match(*values: Column) -> Column:

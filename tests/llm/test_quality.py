@@ -163,9 +163,7 @@ def test_without_rows_there_are_no_profiles_and_prose_in_general_decides(spark):
 def test_filtering_runs_in_the_jvm_and_measures_once(spark, small_dir, profiles):
     kept = judge_quality(read_table(spark, small_dir, "documents"), profiles).where("kept")
     plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and " Exchange" not in plan
-    # One tally of words for the text's own language, and one for the others.
-    assert plan.count("map_from_entries") == 2
+    assert "Python" not in plan and " Exchange" not in plan and plan.count("map_from_entries") == 1
 
 
 def test_the_query_agrees_with_the_labels(spark, medium_dir):
