@@ -5,7 +5,6 @@ This module is shipped by value, so executors need numpy and pyarrow but not thi
 
 import sys
 from collections.abc import Callable
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +13,10 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SCORE_NOISE = 1e-9
+
 _QUERIES_AT_ONCE = 512
 _SCORES_AT_ONCE = 2**22
-_SCORE_NOISE = 1e-9
 
 
 def to_matrix(vectors: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
@@ -36,7 +36,7 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
 
 def nearest_centers(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The index of the center closest to each point."""
-    half_squares, step = np.square(centers).sum(axis=1) / 2, _rows_at_once(len(centers))
+    half_squares, step = np.square(centers).sum(axis=1) / 2, rows_at_once(len(centers))
     batches = np.split(points, range(step, len(points), step))
     return np.concatenate([(batch @ centers.T - half_squares).argmax(axis=1) for batch in batches])
 
@@ -52,54 +52,11 @@ def cell_totals(points: np.ndarray, weights: np.ndarray, cells: np.ndarray, n_ce
     return np.column_stack([np.bincount(cells, weights * values, n_cells) for values in (*points.T, 1.0)])
 
 
-def _rows_at_once(n_columns: int) -> int:
+def rows_at_once(n_columns: int) -> int:
+    """How many rows a matrix of scores may have, so that its size is bounded."""
     return max(min(_QUERIES_AT_ONCE, _SCORES_AT_ONCE // max(n_columns, 1)), 1)
 
 
-@dataclass(frozen=True)
-class CellBounds:
-    """For each cell of vectors, a ball that holds them all and the greatest norm among them."""
-
-    cells: np.ndarray
-    centers: np.ndarray
-    radii: np.ndarray
-    norms: np.ndarray
-
-    def ceilings(self, at_centers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The most that queries of the given ``lengths`` and scores ``at_centers`` can score inside.
-
-        The last bound holds because no vector is nearer than the ball. For vectors of equal length
-        it limits their angle to the query.
-        """
-        squared_distances = lengths**2 + np.square(self.centers).sum(axis=1) - 2 * at_centers
-        gaps = np.maximum(np.sqrt(np.maximum(squared_distances, 0)) - self.radii, 0)
-        by_ball_and_norm = np.minimum(at_centers + lengths * self.radii, lengths * self.norms)
-        return np.minimum(by_ball_and_norm, (lengths**2 + self.norms**2 - gaps**2) / 2)
-
-    def worth_visiting(self, queries: np.ndarray, floors: np.ndarray, only_best: bool = False) -> pa.Array:
-        """Per query, the cells in which a score could reach its floor, or the most promising of them."""
-        if len(queries) > _rows_at_once(len(self.cells)):
-            halves = zip(np.array_split(queries, 2), np.array_split(floors, 2))
-            return pa.concat_arrays([self.worth_visiting(*half, only_best) for half in halves])
-        at_centers = queries @ self.centers.T
-        ceilings = self.ceilings(at_centers, np.linalg.norm(queries, axis=1, keepdims=True))
-        worthwhile = ceilings >= floors[:, None] - _SCORE_NOISE
-        if only_best and len(self.cells):
-            best, has_any = np.where(worthwhile, at_centers, -np.inf).argmax(axis=1), worthwhile.any(axis=1)
-            return to_lists(self.cells[best[has_any]], has_any)
-        return to_lists(self.cells[np.nonzero(worthwhile)[1]], worthwhile.sum(axis=1))
-
-    def shrunk_to_keep(self, share: float, queries: np.ndarray, floors: np.ndarray, cells: np.ndarray):
-        """These bounds with the smallest balls that leave ``share`` of the given visits worthwhile."""
-        visited = CellBounds(*(values[np.searchsorted(self.cells, cells)] for values in vars(self).values()))
-        at_centers, lengths = (queries * visited.centers).sum(axis=1), np.linalg.norm(queries, axis=1)
-        for scale in np.linspace(0, 1, 51):
-            ceilings = replace(visited, radii=scale * visited.radii).ceilings(at_centers, lengths)
-            if np.mean(ceilings >= floors - _SCORE_NOISE) >= share:
-                return replace(self, radii=scale * self.radii)
-        return self
-
-
 def scan_page(queries: pa.Table, page: pa.Table, rank: int, k: int, next_cells: Callable | None):
     """Score ``queries`` (``query, features, floor, excluded``) against a page of ``id, features``.
 
@@ -118,7 +75,7 @@ def scan_page(queries: pa.Table, page: pa.Table, rank: int, k: int, next_cells:
 
         # A matrix product can score equal vectors a last bit apart; row-wise sums keep ties tied.
         exact = (vectors[rows] * corpus[columns]).sum(axis=1)
-        best = _best_per_row(rows, columns, exact, k)
+        best = best_per_row(rows, columns, exact, k)
         found = np.bincount(rows[best], minlength=len(batch))
 
         cells = next_cells(vectors, floors) if next_cells else to_lists(np.zeros(0, np.int32), 0 * found)
@@ -135,15 +92,15 @@ def scan_page(queries: pa.Table, page: pa.Table, rank: int, k: int, next_cells:
 
 def _reaching_floor(scores: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Raise each row's floor to its k-th best score if it can; return the entries that reach it."""
-    reached = scores >= floors[:, None] - _SCORE_NOISE
+    reached = scores >= floors[:, None] - SCORE_NOISE
     full = np.flatnonzero(reached.view(np.uint8).sum(axis=1, dtype=np.int32) >= k)
     if len(full):
         floors[full] = np.partition(scores[full], -k, axis=1)[:, -k]
-        reached[full] = scores[full] >= floors[full, None] - _SCORE_NOISE
+        reached[full] = scores[full] >= floors[full, None] - SCORE_NOISE
     return *np.divmod(np.flatnonzero(reached), max(scores.shape[1], 1)), floors
 
 
-def _best_per_row(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
+def best_per_row(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
     """Indices of each row's ``k`` greatest entries, best first, ties to the smaller column."""
     order = np.lexsort((columns, -values, rows))
-    return order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
