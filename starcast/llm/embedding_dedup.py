@@ -8,7 +8,8 @@ Those visits are first made by a sketch of 32 bytes. The vector itself follows o
 where its sketch met a close one, so a vector without a near copy is as a rule sent to none.
 
 Large buckets are cut into tiles. A tile returns a link count and a group for each vector, never
-pairs, and a pair counts only where it first meets.
+pairs, and a pair counts only where it first meets. The members of a tight crowd are known to link,
+so they meet only the vectors outside it, and a crowd costs in proportion to its size.
 """
 
 from collections.abc import Mapping
@@ -24,6 +25,7 @@ from starcast.functions.linear_algebra import to_lists, to_matrix, to_vectors
 from starcast.llm.arrays import batch_udf
 from starcast.llm.columns import pack, unpack
 from starcast.llm.cross_polytope import CrossPolytopeHash, padded_width, unit_rows, visits
+from starcast.llm.crowds import find_crowds, in_large_buckets
 from starcast.llm.groups import in_tiles, with_component_ids
 from starcast.llm.sign_sketch import SKETCH_WORDS, SignSketch
 from starcast.operators.components import component_labels, relabeled
@@ -40,7 +42,7 @@ SKETCHES_AT_ONCE = 4_000
 _SKETCH_MISSES = 0.01
 
 _BUCKET = ["label", "dimensions", "table", "key"]
-_VISIT = {"node": "long", "bucket": "long", "table": "int", "probe": "int"}
+_VISIT = {"node": "long", "crowd": "long", "bucket": "long", "table": "int", "probe": "int"}
 
 
 def deduplicate_embeddings(
@@ -103,40 +105,76 @@ def _search(nodes: DataFrame, min_cosine: float, recall: float, seed: int) -> Da
     hashing = batch_udf(partial(_hash, hashes, sketch), "probes array<array<long>>, sketch array<long>")
     hashed = nodes.withColumn("hashed", hashing("vector")).select("node", "label", "dimensions", "hashed.*")
     hashed, counted = materialize_and_measure(hashed, visits=F.sum(F.size(F.flatten("probes"))))
-    promising = materialize(_promising_visits(hashed, counted["visits"] or 0, sketch))
+    visitors, members = _visitors_and_crowds(hashed, nodes, min_cosine)
+    promising = materialize(_promising_visits(visitors, counted["visits"] or 0, sketch))
 
-    visitors = _striped(promising).join(hashed, "node").join(nodes.select("node", "copies", "vector"), "node")
-    tiles = in_tiles(visitors.withColumn("key", F.expr("probes[table][probe]")), F.col("n_stripes"))
-    tiles = tiles.drop("bucket", "sketch", "n_stripes").groupBy(*_BUCKET, "low", "high")
+    visitors = _striped(promising, None if members is None else promising)
+    visitors = visitors.join(hashed, "node").join(nodes.select("node", "copies", "vector"), "node")
+    tiles = in_tiles(visitors.withColumn("key", F.expr("probes[table][probe]")), F.col("n_partners"))
+    tiles = tiles.drop("bucket", "sketch", "n_partners").groupBy(*_BUCKET, "low", "high")
     found = tiles.applyInArrow(lambda tile: _verify(tile, min_cosine), "node long, other long, n_links long")
     found = materialize(found)
     for table in (hashed, promising):
         discard(table)
-    return found
+    return found if members is None else found.union(members)
 
 
-def _promising_visits(hashed: DataFrame, n_visits: int, sketch: SignSketch) -> DataFrame:
-    """The ``_VISIT`` rows on which a node meets a candidate whose sketch is close to its own."""
-    visitors = (
+def _visitors_and_crowds(
+    hashed: DataFrame, nodes: DataFrame, min_cosine: float
+) -> tuple[DataFrame, DataFrame | None]:
+    """Every visit, :func:`_striped`, and the members of crowds; None for those if no bucket is large."""
+    packed = in_large_buckets(_visits(hashed).select("node", "bucket", "probe"), VECTORS_PER_STRIPE)
+    if packed is None:
+        return _striped(_visits(hashed).withColumn("crowd", F.lit(None).cast("long")), None), None
+    members = find_crowds(packed, nodes, min_cosine, VECTORS_PER_STRIPE)
+    hashed, packed = (rows.join(members.drop("n_links"), "node", "left") for rows in (hashed, packed))
+    return _striped(_visits(hashed), packed), members
+
+
+def _visits(hashed: DataFrame) -> DataFrame:
+    return (
         hashed.select("*", F.posexplode("probes").alias("table", "keys"))
         .select("*", F.posexplode("keys").alias("probe", "key"))
         .withColumn("bucket", F.xxhash64(*_BUCKET))
-        .select(*_VISIT, "sketch")
+        .drop("probes", "keys")
     )
+
+
+def _promising_visits(visitors: DataFrame, n_visits: int, sketch: SignSketch) -> DataFrame:
+    """The ``_VISIT`` rows on which a node meets a candidate whose sketch is close to its own."""
     batch = F.pmod("bucket", F.lit(n_visits // SKETCHES_AT_ONCE + 1)).alias("batch")
-    tiles = in_tiles(_striped(visitors), F.col("n_stripes")).select(*_VISIT, "sketch", batch, "low", "high")
+    tiles = in_tiles(visitors, F.col("n_partners")).select(*_VISIT, "sketch", batch, "low", "high")
     schema = ", ".join(map(" ".join, _VISIT.items()))
     return tiles.groupBy("batch", "low", "high").applyInArrow(lambda t: _screen(t, sketch), schema).distinct()
 
 
-def _striped(visitors: DataFrame) -> DataFrame:
-    """Add each visitor's ``stripe`` among its bucket's ``n_stripes``."""
-    n_stripes = F.ceil(F.count("*") / VECTORS_PER_STRIPE) * F.bool_or(F.col("probe") == 0).cast("int")
-    sizes = visitors.groupBy("bucket").agg(F.count("*").alias("size"), n_stripes.alias("n_stripes"))
-    # A large bucket that has only guests gets no stripes at all.
-    large = materialize(sizes.where(F.col("size") > VECTORS_PER_STRIPE).drop("size"))
-    striped = lookup(visitors, large, "bucket").fillna({"n_stripes": 1}).where("n_stripes > 0")
-    return striped.withColumn("stripe", F.pmod(F.xxhash64("node"), "n_stripes"))
+def _striped(visitors: DataFrame, packed: DataFrame | None) -> DataFrame:
+    """Add each visitor's ``stripe``, which has to meet the first ``n_partners`` stripes of its bucket.
+
+    ``packed`` includes all visitors of large buckets, if there are any. The largest crowd of such a
+    bucket takes the last stripes, which do not meet each other.
+    """
+    if packed is None:
+        return visitors.withColumns({"stripe": F.lit(0), "n_partners": F.lit(1)})
+    parts = packed.groupBy("bucket", "crowd").agg(F.count("*").alias("n"), F.min("probe").alias("probe"))
+    sizes = parts.groupBy("bucket").agg(
+        F.expr("sum(n) AS size"),
+        F.expr("max(if(isnull(crowd), NULL, struct(n, crowd))) AS main"),
+        F.expr("min(probe) > 0 AS only_guests"),
+    )
+    large = sizes.where(F.col("size") > VECTORS_PER_STRIPE).selectExpr(
+        "bucket",
+        "only_guests",
+        "main.crowd AS main",
+        f"ceil(main.n / {VECTORS_PER_STRIPE}) AS n_inner",
+        f"ceil((size - zeroifnull(main.n)) / {VECTORS_PER_STRIPE}) AS n_outer",
+    )
+    sized = lookup(visitors, materialize(large), "bucket").fillna({"n_inner": 0, "n_outer": 1})
+    return sized.where("only_guests IS NOT TRUE").selectExpr(
+        *visitors.columns,
+        "if(crowd = main, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer)) AS stripe",
+        "if(crowd = main, n_outer, n_outer + n_inner) AS n_partners",
+    )
 
 
 def _hash(hashes: Mapping[int, CrossPolytopeHash], sketch: SignSketch, vectors: pa.Array) -> pa.Array:
@@ -153,7 +191,7 @@ def _hash(hashes: Mapping[int, CrossPolytopeHash], sketch: SignSketch, vectors:
 
 def _screen(visitors: pa.Table, sketch: SignSketch) -> pa.Table:
     visitors = visitors.sort_by([("bucket", "ascending"), ("probe", "ascending")])
-    sketches = to_matrix(visitors["sketch"], SKETCH_WORDS)
+    sketches, crowd = to_matrix(visitors["sketch"], SKETCH_WORDS), _crowd_or_node(visitors)
     _, starts, sizes = np.unique(visitors["bucket"], return_index=True, return_counts=True)
     n_hosts = np.add.reduceat(np.asarray(visitors["probe"]) == 0, starts, dtype=np.int64)
     bounds = np.column_stack([starts, starts + n_hosts, starts + sizes])
@@ -161,7 +199,7 @@ def _screen(visitors: pa.Table, sketch: SignSketch) -> pa.Table:
     promising = np.zeros(len(visitors), bool)
     for start, first_guest, end in bounds[(n_hosts > 0) & (sizes > 1)].tolist():
         close = sketch.close(sketches[start:first_guest], sketches[start:end])
-        np.fill_diagonal(close, False)
+        close &= crowd[start:first_guest, None] != crowd[start:end]
         promising[start:end] = close.any(axis=0)
         promising[start:first_guest] |= close.any(axis=1)
     return visitors.select(list(_VISIT)).filter(promising)
@@ -175,7 +213,8 @@ def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
     probes = np.asarray(pc.list_flatten(by_table)).reshape(len(tile), len(by_table) // len(tile), -1)
 
     vectors, hosts = unit_rows(to_matrix(tile["vector"], dimensions)), np.flatnonzero(probe == 0)
-    host, guest = np.nonzero(vectors[hosts] @ vectors.T >= min_cosine)
+    crowd = _crowd_or_node(tile)
+    host, guest = np.nonzero((vectors[hosts] @ vectors.T >= min_cosine) & (crowd[hosts, None] != crowd))
     pairs = np.stack([hosts[host], guest])
     if low != high:
         pairs = pairs[:, stripe[pairs[0]] != stripe[pairs[1]]]
@@ -190,6 +229,11 @@ def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"node": node, "other": other, "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
 
 
+def _crowd_or_node(visitors: pa.Table) -> np.ndarray:
+    """Equal for two visitors that are not to be compared."""
+    return np.asarray(pc.coalesce(visitors["crowd"], visitors["node"]))
+
+
 def _least_connected(n: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
     """For each of ``n`` nodes, the least one that the edges connect it with."""
     labels = np.arange(n)

@@ -8,6 +8,7 @@ from starcast.llm.cross_polytope import CrossPolytopeHash, hadamard, unit_rows,
 from starcast.llm.embedding_dedup import deduplicate_embeddings
 from starcast.llm.sign_sketch import SignSketch
 from starcast.llm.tables import SCHEMAS, read_table
+from tests.comparing import measuring
 from tests.llm.corpora import bag, least_reachable, with_clashing_columns
 
 RESULT = ["vec_id", "n_links", "component_id", "kept"]
@@ -51,6 +52,36 @@ def test_crowds_chains_and_copies_match_all_pairs_across_tiles(spark, monkeypatc
     assert bag(found.select(RESULT)) == bag(all_pairs(rows))
 
 
+def test_tight_crowds_with_copies_and_borderline_outsiders_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_STRIPE", 25)
+    rng = np.random.default_rng(31)
+    center = unit_rows(rng.normal(size=(1, 48)))
+    # Two tight crowds that link in part, a rim at half the linking angle, and a shell at the whole.
+    layers = [(center, 200, 0.998), (turned(rng, center, 0.934), 70, 0.998)]
+    layers += [(center, 30, 0.9823), (center, 30, 0.932), (center, 30, 0.2)]
+    vectors = np.vstack([turned(rng, around.repeat(n, axis=0), cosine) for around, n, cosine in layers])
+    vectors = np.vstack([vectors, vectors[:9], 1e30 * vectors[:3]])
+    ids = rng.permutation(len(vectors)).tolist()
+    rows = [(n, vector, int(n % 6 == 0)) for n, vector in zip(ids, vectors.tolist())]
+    found = deduplicate_embeddings(spark.createDataFrame(rows, SCHEMAS["embeddings"]), recall=1 - 1e-7)
+    assert bag(found.select(RESULT)) == bag(all_pairs(rows))
+
+
+def test_twice_the_crowd_shuffles_about_twice_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_STRIPE", 50)
+    rng, shuffled = np.random.default_rng(32), []
+    center = unit_rows(rng.normal(size=(1, 32)))
+    others = turned(rng, center.repeat(20, axis=0), 0.8)
+    for size in (1_500, 3_000):
+        vectors = np.vstack([turned(rng, center.repeat(size, axis=0), 0.995), others])
+        rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+        with measuring(spark) as totals:
+            found = deduplicate_embeddings(spark.createDataFrame(rows, SCHEMAS["embeddings"])).collect()
+        assert {(row.n_links, row.component_id) for row in found if row.vec_id < size} == {(size - 1, 0)}
+        shuffled.append(totals["shuffleWriteRecords"])
+    assert shuffled[1] < 2.2 * shuffled[0]
+
+
 def test_odd_and_repeated_rows(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0], [1.0, 1.0, 0.0]]
     rows = [(2 * n + copy, vector, 0) for n, vector in enumerate(odd) for copy in range(2)]
