@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.ridge import Ridge, lay_out, to_parcels
+from starcast.functions.workers import freeze_loaded_modules
 from starcast.operators.joins import lookup, task_count
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import OTHER_ROLE, PAIR
@@ -114,9 +115,11 @@ class RidgeProblems:
         """
 
         def solve_whole(layout: pa.Table, parcels: pa.Table) -> pa.Table:
+            freeze_loaded_modules()
             return present(ridge.solve_block(layout, parcels))
 
         def solve_in_part(layout: pa.Table, parcels: pa.Table) -> pa.Table:
+            freeze_loaded_modules()
             return ridge.solve_block_in_part(layout, parcels)
 
         def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
