@@ -5,12 +5,12 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.jobs.maintenance import RATINGS, MaintainedRatings
+from starcast.jobs.maintenance import RATINGS_BY_ITEM, MaintainedRatings, ratings_of, update_by_item
 from starcast.jobs.saved_models import VECTORS, stored_model
 from starcast.operators.als import DEFAULT_SETTINGS, AlsSettings, FactorModel, als_fit
 from starcast.operators.changes import changed_means, moved_ratings
 from starcast.operators.least_squares import RidgeProblems, random_features
-from starcast.operators.ratings import PAIR, by_role, of_role
+from starcast.operators.ratings import by_role, of_role
 from starcast.sources.scratch import materialize
 from starcast.store import Commit
 
@@ -30,7 +30,7 @@ class MaintainedFactors(MaintainedRatings):
     to other vectors fades only with the next full training.
     """
 
-    _derived = (_TRACKED,)
+    _derived = (_TRACKED, RATINGS_BY_ITEM)
 
     def __init__(self, spark: SparkSession, path: str, settings: AlsSettings = DEFAULT_SETTINGS):
         super().__init__(spark, path)
@@ -45,12 +45,14 @@ class MaintainedFactors(MaintainedRatings):
         return self.model().vectors
 
     def _derive(self, commit: Commit, ratings: DataFrame) -> None:
+        commit.replace(RATINGS_BY_ITEM, ratings)
         model = als_fit(ratings, self._settings)
         commit.replace(_TRACKED, model.vectors.selectExpr("*", "mean * n_ratings AS total"))
         average = model.side("item").agg(*(F.avg(F.col("features")[n]) for n in range(self._settings.rank)))
         commit.notes.update(settings=asdict(self._settings), average_item=list(average.first()))
 
     def _propagate(self, commit: Commit, changes: DataFrame) -> None:
+        update_by_item(commit, changes)
         settings, average = stored_model(commit).settings, commit.notes["average_item"]
         touched = materialize(_with_changes(commit, moved_ratings(changes)))
 
@@ -72,7 +74,7 @@ def _with_changes(commit: Commit, changes: DataFrame) -> DataFrame:
 
 
 def _ratings_of(commit: Commit, ids: DataFrame, role: str) -> DataFrame:
-    return materialize(commit.read_for(RATINGS, of_role(ids, role), f"{role}_id").select(*PAIR, "stars"))
+    return materialize(ratings_of(commit, of_role(ids, role), f"{role}_id"))
 
 
 def _stored(commit: Commit, role: str, ratings: DataFrame) -> DataFrame:
