@@ -43,6 +43,7 @@ class Table:
     """A stored table. With a ``key``, a row replaces the earlier row that has the same key.
 
     Files hold ranges of ``sorted_by``, so a read for a few values of its first column skips most.
+    So does a read by a later column, if that follows the first in long runs.
     """
 
     name: str
@@ -83,8 +84,8 @@ class Snapshot:
         Each layer is narrowed before the layers are combined, so a small batch costs at most a scan.
         """
         keys, layers = list(on or table.key), self._layers(table.name)
-        can_skip = layers and table.sorted_by and table.sorted_by[0] in keys
-        nearby = pushed_filter(few, table.sorted_by[0]) if can_skip else F.lit(True)
+        ordered = [name for name in table.sorted_by if name in keys]
+        nearby = pushed_filter(few, ordered[0]) if layers and ordered else F.lit(True)
         return _present(self._overlay(table, layers, lambda rows: rows_for(rows.where(nearby), few, keys)))
 
     def holds(self, table: Table) -> bool:
