@@ -39,8 +39,9 @@ TOKEN_ID = np.dtype("<u4")
 
 Encoder = Callable[[str], Sequence[int]]
 
-# The same matches, but the branches without a lookahead run as one step that never backtracks.
-_SPLIT_PATTERN = "(?>{}){}{}".format(*SPLIT_PATTERN.partition(r"|\s+"))
+# The same matches, but the branches without a lookahead run as one step that never backtracks. White
+# space is taken in blocks first, since tiktoken fails beyond a million places to backtrack to.
+_SPLIT_PATTERN = r"(?>{})|(?:\s{{2048}})*\s+{}".format(*SPLIT_PATTERN.split(r"|\s+", 1))
 _PIECE = pa.struct({"start": pa.int64(), "length": pa.int64(), "tokens": pa.binary()})
 # The bytes that a byte-level vocabulary spells as themselves. The others follow from code point 256.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))

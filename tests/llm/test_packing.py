@@ -63,6 +63,19 @@ def test_the_fullest_bin_closes_first():
     assert [bins.place(*item) for item in enumerate([6, 8, 7, 2])] == [(0, 0), (1, 0), (2, 0), (2, 7)]
 
 
+@pytest.mark.parametrize("length", [1, 2, 2_047, 2_048, 2_049, 2_050, 4_096, 4_097, 1_200_000])
+def test_white_space_of_any_length_gets_the_librarys_ids(encoder, library_ids, length):
+    mixed = "".join(random.Random(length).choices(" \n\t\u00a0\u3000", k=min(length, 5_000)))
+    for text in (" " * length + "word", "word" + "\n" * length, f"a{mixed}'s{mixed}7"):
+        assert [*encoder(text).tolist(), 0] == library_ids(text)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.text(st.sampled_from(" \n\r\x1c\x85'stdl7.") | st.characters(codec="utf-8", max_codepoint=0x52F)))
+def test_any_text_gets_the_librarys_ids(encoder, library_ids, text):
+    assert [*encoder(text).tolist(), 0] == library_ids(text)
+
+
 def test_only_documents_beyond_the_capacity_are_cut_and_the_first_piece_is_the_short_one(spark):
     docs = documents(spark, ["abc", "abcd", "abcdefg", None])
     pieces = cut_into_pieces(docs, lambda text: list(text.encode()), end_id=0, capacity=4)
