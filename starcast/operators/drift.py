@@ -6,25 +6,17 @@ most rated item is no longer than any other.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.numbers import BILLION, to_nine_decimals
+from starcast.functions.cumulative_sums import DriftLimits, Evidence
+from starcast.functions.numbers import to_nine_decimals
 
 ITEM_DAY = ["item_id", "day"]
 
 
-@dataclass(frozen=True)
-class DriftLimits:
-    """The stars by which each rating may stray for free, and the sum of the excess that is an alarm."""
-
-    slack: float = 0.5
-    threshold: float = 4.0
-
-
 def daily_stars(updates: DataFrame) -> DataFrame:
     """``item_id, day, n, total`` by the UTC day of ``rated_at``."""
     days = updates.groupBy("item_id", F.to_date("rated_at").alias("day"))
@@ -40,19 +32,15 @@ def drift_alarms(days: DataFrame, limits: DriftLimits = DriftLimits()) -> DataFr
     An alarm's row shows the sums reached, and then both restart. That restart is why this is a scan
     and not a window.
     """
-    slack, threshold = limits.slack, round(limits.threshold * BILLION)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        watched, rise, fall = None, 0.0, 0.0
+        watched, evidence = None, Evidence(limits)
         for batch in batches:
             figures = []
             for item, n, shift in zip(*(batch[name].to_pylist() for name in ("item_id", "n", "shift"))):
                 if item != watched:
-                    rise = fall = 0.0
-                rise, fall = max(0.0, rise + n * (shift - slack)), max(0.0, fall - n * (shift + slack))
-                is_up, is_down = (total * BILLION + 0.5 >= threshold for total in (rise, fall))
-                figures.append((rise, fall, "up" if is_up else "down" if is_down else "none"))
-                watched = None if is_up or is_down else item
+                    watched, evidence = item, Evidence(limits)
+                figures.append(evidence.add(n, shift))
             for name, values in zip(("rise", "fall", "alarm"), zip(*figures)):
                 batch = batch.append_column(name, pa.array(values))
             yield batch

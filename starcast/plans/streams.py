@@ -4,6 +4,7 @@ Called again with the same ``work_dir``, a query takes up only what has arrived
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.jobs.ingestion import restore_new_files
 from starcast.jobs.maintenance import MaintainedMeans, MaintainedRatings
@@ -11,7 +12,7 @@ from starcast.jobs.online_factors import MaintainedFactors
 from starcast.plans.inputs import train_ratings, train_rows, work_folder
 from starcast.sources.tables import read_table, stream_table
 from starcast.store import Store
-from starcast.streaming import drift, monitoring, ratings, scoring, sessions
+from starcast.streaming import drift, final_alarms, monitoring, ratings, scoring, session_windows, sessions
 
 
 def stream_ingest_rating_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -94,6 +95,21 @@ def stream_item_drift_alarms(spark: SparkSession, data_dir: str, work_dir: str |
     return Store(spark, path).read(drift.ITEM_DAYS).drop("total", "baseline")
 
 
+def stream_session_windows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The sessions of the requests that come within a day: those closed for good, and those still open."""
+    requests, path = stream_table(spark, data_dir, "score_requests"), work_folder(spark, work_dir)
+    session_windows.close_sessions(requests, path).awaitTermination()
+    closed = Store(spark, path).read(session_windows.CLOSED_SESSIONS).withColumn("is_closed", F.lit(True))
+    return closed.union(session_windows.open_sessions(spark, path).withColumn("is_closed", F.lit(False)))
+
+
+def stream_final_drift_alarms(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each train item's days that ended a day before the newest update, with alarms that never change."""
+    updates, path = stream_table(spark, data_dir, "rating_updates"), work_folder(spark, work_dir)
+    final_alarms.raise_final_alarms(updates, train_ratings(spark, data_dir), path).awaitTermination()
+    return Store(spark, path).read(final_alarms.SETTLED_DAYS)
+
+
 def _followed(maintained: MaintainedRatings, data_dir: str) -> DataFrame:
     updates = stream_table(maintained.store.spark, data_dir, "rating_updates")
     ratings.follow_updates(updates, maintained).awaitTermination()

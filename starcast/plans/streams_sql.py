@@ -40,8 +40,7 @@ SELECT request_id, update_id, stars, prediction, stars - prediction AS error
 FROM {mean_baseline("requests")} JOIN updates USING (user_id, item_id)
 WHERE rated_at BETWEEN requested_at AND requested_at + INTERVAL 168 HOUR"""
 
-STREAM_REQUEST_SESSIONS = f"""
-WITH {INPUTS}, {FEEDS}
+_SESSIONS = """
 SELECT user_id, first(request_id ORDER BY requested_at, request_id) AS first_request_id,
   min(requested_at) AS started_at, max(requested_at) AS ended_at,
   count(*) AS n_requests, count(DISTINCT item_id) AS n_items
@@ -49,20 +48,34 @@ FROM (
   SELECT *, count(*) FILTER (requested_at > previous + INTERVAL 30 MINUTE) OVER in_order AS pauses
   FROM (
     SELECT *, lag(requested_at) OVER (PARTITION BY user_id ORDER BY requested_at, request_id) AS previous
-    FROM requests WHERE requested_at IS NOT NULL
+    FROM requests WHERE {counted}
   )
   WINDOW in_order AS (PARTITION BY user_id ORDER BY requested_at, request_id)
 )
 GROUP BY user_id, pauses"""
 
-STREAM_ITEM_DRIFT_ALARMS = f"""
+STREAM_REQUEST_SESSIONS = f"WITH {INPUTS}, {FEEDS} {_SESSIONS.format(counted='requested_at IS NOT NULL')}"
+
+# What is in time, and where the watermark ends, if the whole feed arrives as one batch.
+_IN_TIME = "{0} > TIMESTAMP '1970-01-01' AND {0} <= received_at"
+_WATERMARK = f"(SELECT date_trunc('millisecond', max({{0}})) - INTERVAL 1 DAY FROM {{1}} WHERE {_IN_TIME})"
+
+STREAM_SESSION_WINDOWS = f"""
+WITH {INPUTS}, {FEEDS}
+SELECT * EXCLUDE (n_items),
+  ended_at + INTERVAL 30 MINUTE <= {_WATERMARK.format("requested_at", "requests")} AS is_closed
+FROM ({_SESSIONS.format(counted=_IN_TIME.format("requested_at"))})"""
+
+
+def _drift_alarms(counted: str) -> str:
+    return f"""
 WITH RECURSIVE {INPUTS}, {FEEDS},
 days AS (
   SELECT item_id, day, d.n, d.mean, d.mean - t.mean AS shift,
     row_number() OVER (PARTITION BY item_id ORDER BY day) AS place
   FROM (
     SELECT item_id, rated_at::DATE AS day, count(*) AS n, sum(stars) / count(*) AS mean
-    FROM updates GROUP BY item_id, day
+    FROM updates WHERE {counted} GROUP BY item_id, day
   ) d
   JOIN {means("train", "item")} t USING (item_id)
 ),
@@ -77,3 +90,10 @@ replay(item_id, place, rise, fall) AS (
 SELECT item_id, day, n, mean, round(r.rise, 9) AS rise, round(r.fall, 9) AS fall,
   CASE WHEN round(r.rise, 9) >= 4 THEN 'up' WHEN round(r.fall, 9) >= 4 THEN 'down' ELSE 'none' END AS alarm
 FROM days JOIN replay r USING (item_id, place)"""
+
+
+STREAM_ITEM_DRIFT_ALARMS = _drift_alarms("true")
+
+STREAM_FINAL_DRIFT_ALARMS = _drift_alarms(
+    f"{_IN_TIME.format('rated_at')} AND rated_at::DATE < {_WATERMARK.format('rated_at', 'updates')}::DATE"
+)

@@ -20,7 +20,7 @@ ITEM_DAYS = Table(
     key=tuple(ITEM_DAY),
     sorted_by=tuple(ITEM_DAY),
 )
-_BASELINES = Table("baselines", "item_id string, baseline double", key=("item_id",), sorted_by=("item_id",))
+BASELINES = Table("baselines", "item_id string, baseline double", key=("item_id",), sorted_by=("item_id",))
 
 
 def track_drift(
@@ -38,14 +38,11 @@ def track_drift(
     again and must use the same ``limits``.
     """
     store = Store(updates.sparkSession, path)
-    if not store.version:
-        with store.commit(**asdict(limits)) as commit:
-            commit.replace(_BASELINES, item_means(ratings).withColumnRenamed("mean", "baseline"))
-    pin_settings(store, **asdict(limits))
+    save_baselines(store, ratings, limits)
 
     def merge(rows: DataFrame, commit: Commit) -> None:
         fresh = count_once(rows.where(is_update()), commit, "update_id")
-        arrived = materialize(daily_stars(fresh).join(commit.read_for(_BASELINES, fresh), "item_id"))
+        arrived = materialize(daily_stars(fresh).join(commit.read_for(BASELINES, fresh), "item_id"))
         stored = commit.read_for(ITEM_DAYS, arrived, "item_id").select(arrived.columns)
         days = (
             arrived.withColumn("changed", F.col("day"))
@@ -58,3 +55,11 @@ def track_drift(
         commit.merge(ITEM_DAYS, materialize(drift_alarms(days, limits).where("day >= changed")))
 
     return start_stream(updates, store, merge, every)
+
+
+def save_baselines(store: Store, ratings: DataFrame, limits: DriftLimits) -> None:
+    """Store the items' means as ``BASELINES`` at the first start, and refuse other ``limits`` later."""
+    if not store.version:
+        with store.commit(**asdict(limits)) as commit:
+            commit.replace(BASELINES, item_means(ratings).withColumnRenamed("mean", "baseline"))
+    pin_settings(store, **asdict(limits))

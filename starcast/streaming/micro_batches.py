@@ -40,12 +40,17 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{store.root}/_checkpoint")
+        .option("checkpointLocation", checkpoint_folder(store))
         .trigger(**trigger)
         .start()
     )
 
 
+def checkpoint_folder(store: Store) -> str:
+    """Where Spark keeps the offsets and the state of the stream that feeds ``store``."""
+    return f"{store.root}/_checkpoint"
+
+
 def pin_settings(store: Store, **settings: float) -> None:
     """Record the settings that a stream's stored results depend on, and refuse others on a restart."""
     recorded = {name: store.notes.get(name, value) for name, value in settings.items()}
@@ -64,9 +69,14 @@ def first_deliveries(rows: DataFrame, delivered: DataFrame, id_column: str) -> D
     return materialize(rows.join(rows_for(nearby, rows, id_column), id_column, "left_anti"))
 
 
+def ledger_of(id_column: str) -> Table:
+    """The table of the ids that a stream has taken in."""
+    return Table("delivered", f"{id_column} bigint")
+
+
 def count_once(rows: DataFrame, commit: Commit, id_column: str) -> DataFrame:
     """:func:`first_deliveries` against a ledger of ids that is kept in the store for this purpose."""
-    ledger = Table("delivered", f"{id_column} bigint")
+    ledger = ledger_of(id_column)
     fresh = first_deliveries(rows, commit.read(ledger), id_column)
     commit.merge(ledger, fresh)
     return fresh
