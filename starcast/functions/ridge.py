@@ -71,15 +71,17 @@ class Ridge:
         features, with_stars = np.empty((len(counts), self.rank)), np.empty((len(counts), self.rank + 1))
         squares = np.empty(len(counts))
         for rows, stacked in self._design_matrices(problems, parcels):
-            vectors, stars, n = stacked[:, :, :-1], stacked[:, :, -1:], stacked.shape[1]
-            products = stacked.mT @ stars
+            vectors, stars, n = stacked[:, :, :-1], stacked[:, :, -1:], counts[rows, None, None]
             # With fewer ratings than dimensions, the same solution comes from a smaller system.
-            if n < self.rank and self.background is None:
-                solved = vectors.mT @ np.linalg.solve(vectors @ vectors.mT + self.reg * n * np.eye(n), stars)
+            if stacked.shape[1] < self.rank and self.background is None:
+                gram, products = vectors @ vectors.mT, stars.mT @ stacked
+                solved = vectors.mT @ np.linalg.solve(gram + self.reg * n * np.eye(stacked.shape[1]), stars)
             else:
-                solved = np.linalg.solve(vectors.mT @ vectors + self._prior(n), products[:, :-1])
-            features[rows], with_stars[rows] = solved[:, :, 0], products[:, :, 0]
-            squares[rows] = np.einsum("ijk,ijk->i", vectors, vectors)
+                sums = stacked.mT @ stacked
+                gram, products = sums[:, :-1, :-1], sums[:, -1:]
+                solved = np.linalg.solve(gram + self._prior(n), sums[:, :-1, -1:])
+            features[rows], with_stars[rows] = solved[:, :, 0], products[:, 0]
+            squares[rows] = np.trace(gram, axis1=1, axis2=2)
         return self._solutions(problems, counts, features, with_stars, squares)
 
     def solve_block_in_part(self, layout: pa.Table, parcels: pa.Table) -> pa.Table:
@@ -117,25 +119,33 @@ class Ridge:
             yield self._solutions(named, n, solved[:, :, 0], with_stars, np.trace(square, axis1=1, axis2=2))
 
     def _design_matrices(self, problems: pa.Table, parcels: pa.Table):
-        """Yield ``(rows, stacked)`` for batches of the problems that have equally many ratings.
+        """Yield ``(rows, stacked)`` for batches of the problems that have about equally many ratings.
 
-        A problem's matrix holds the vectors of its ``other_ids``, each extended by its target.
+        A problem's matrix holds the vectors of its ``other_ids``, each extended by its target. Rows
+        of zeros, which change no sum, fill it up to the size of its batch.
         """
         delivered = pc.list_flatten(parcels["ids"]).combine_chunks()
         places = np.asarray(pc.index_in(pc.list_flatten(problems["other_ids"]), delivered))
-        stars = np.asarray(pc.list_flatten(problems["stars"]))
-        vectors = to_matrix(parcels["vectors"], self.rank)
+        stars, scales = np.asarray(pc.list_flatten(problems["stars"])), None
+        if self.background is not None:
+            stars, scales = (1 + stars) / np.sqrt(stars), np.append(np.sqrt(stars), 0)
+        # The last entry and the last vector are the filling.
+        places, stars = np.append(places, len(delivered)), np.append(stars, 0)
+        vectors = np.zeros((len(delivered) + 1, self.rank + 1))
+        vectors[:-1, :-1] = to_matrix(parcels["vectors"], self.rank)
+
         counts = np.asarray(pc.list_value_length(problems["stars"]))
-        starts = np.cumsum(counts) - counts
-        for n in np.unique(counts):
-            alike = np.flatnonzero(counts == n)
+        starts, sizes = np.cumsum(counts) - counts, _rounded_up(counts)
+        for size in np.unique(sizes):
+            alike, slots = np.flatnonzero(sizes == size), np.arange(size)
             for first in range(0, len(alike), _PROBLEMS_AT_ONCE):
                 rows = alike[first : first + _PROBLEMS_AT_ONCE]
-                entries = starts[rows, None] + np.arange(n)
-                design, targets = vectors[places[entries]], stars[entries, None]
-                if self.background is not None:
-                    design, targets = design * np.sqrt(targets), (1 + targets) / np.sqrt(targets)
-                yield rows, np.concatenate([design, targets], axis=2)
+                entries = np.where(slots < counts[rows, None], starts[rows, None] + slots, -1)
+                stacked = vectors.take(places[entries], axis=0)
+                if scales is not None:
+                    stacked *= scales[entries, None]
+                stacked[:, :, -1] = stars[entries]
+                yield rows, stacked
 
     def _prior(self, n: np.ndarray | int) -> np.ndarray:
         return self.reg * n * np.eye(self.rank) + (0 if self.background is None else self.background)
@@ -162,6 +172,12 @@ class Ridge:
         return pa.table(columns).combine_chunks()
 
 
+def _rounded_up(counts: np.ndarray) -> np.ndarray:
+    """Each count raised, by under a quarter, to the next number with three significant bits."""
+    step = 1 << np.maximum(np.frexp(counts)[1] - 3, 0)
+    return -(-counts // step) * step
+
+
 def _problems(layout: pa.Table, sliced: bool) -> pa.Table:
     problems = pa.ipc.open_stream(layout["problems"][0].as_buffer()).read_all()
     wanted = np.asarray(problems["is_slice"]) == sliced

@@ -10,6 +10,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Fewer objects are walked within a millisecond or two. Counting the frozen ones would take longer.
+_MANY_OBJECTS = 20_000
+
 
 def freeze_loaded_modules() -> None:
     """Exempt what a worker has loaded from garbage collection. Call it from within a task.
@@ -18,5 +21,5 @@ def freeze_loaded_modules() -> None:
     takes some 45 ms, which a loop of short stages pays each time. Frozen objects are still freed when
     their last reference goes, and later ones are collected as usual.
     """
-    if gc.get_freeze_count() < len(gc.get_objects()):
+    if len(gc.get_objects()) > _MANY_OBJECTS:
         gc.freeze()
