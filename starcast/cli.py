@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from starcast.functions.validity import has_ids
 from starcast.functions.weights import MODES
-from starcast.jobs import ingestion, preparation, rating_jobs
+from starcast.jobs import ingestion, preparation, rating_jobs, segmentation
 from starcast.jobs.erasure import MaintainedStatistics
 from starcast.jobs.recommendation import LISTS, run_implicit_job
 from starcast.jobs.saved_models import load_model, save_model
@@ -58,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     item_cf.add_argument("--mode", choices=MODES, default=MODES[0], help="how two items are weighed")
     user_cf = command("user-cf", _user_cf, reading, writing, **job_paths)
     user_cf.add_argument("--neighbors", type=int, default=NEIGHBORS)
+    user_cf.add_argument("--damping", type=float, default=0.0, help="weight that pulls to the user's mean")
     command("als", _als, reading, writing, fitting, **job_paths)
     recommend = command("recommend", _recommend, reading, fitting, **job_paths)
     recommend.add_argument("--confidence", type=float, default=ImplicitSettings.confidence)
@@ -75,8 +76,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("validate", _validate, reading, files=csv_files)
     command("train", _train, reading, fitting, train=csv_files, model="folder to save the model in")
-    pairs = "Parquet table with user_id and item_id"
-    command("score", _score, writing, model="folder of a saved model", pairs=pairs, output=results)
+    saved, pairs = "folder of a saved model", "Parquet table with user_id and item_id"
+    command("score", _score, writing, model=saved, pairs=pairs, output=results)
+    segment = command("segment", _segment, reading, model=saved, train=csv_files, output=results)
+    segment.add_argument("--segments", type=int, default=segmentation.SEGMENTS)
     return parser
 
 
@@ -87,7 +90,7 @@ def _item_cf(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _user_cf(spark: SparkSession, options: argparse.Namespace) -> None:
     """Predict a test file with the user-neighborhood model and report its accuracy."""
-    _run_job(rating_jobs.run_user_cf_job, spark, options, k=options.neighbors)
+    _run_job(rating_jobs.run_user_cf_job, spark, options, k=options.neighbors, damping=options.damping)
 
 
 def _als(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -149,6 +152,15 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"predictions: {rating_jobs.export_predictions(predictions, options.output, options.single_file)}")
 
 
+def _segment(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Divide the users of a saved factor model into segments of similar taste, with their favorite items."""
+    ratings = latest_ratings(read_ratings(spark, options.train, options.strict))
+    model = load_model(spark, options.model)
+    store = segmentation.run_segmentation_job(model, ratings, options.output, options.segments)
+    for table in filter(store.holds, (segmentation.MEMBERS, segmentation.FAVORITE_ITEMS)):
+        print(f"{table.name}: {store.folder(table.name)}")
+
+
 def _run_job(job, spark: SparkSession, options: argparse.Namespace, **model_options) -> None:
     shared = {name: getattr(options, name) for name in ("default", "strict", "single_file")}
     result = job(spark, options.train, options.test, options.output, **shared, **model_options)

@@ -73,6 +73,7 @@ def run_user_cf_job(
     default: float = DEFAULT_STARS,
     strict: bool = False,
     single_file: bool = False,
+    damping: float = 0.0,
 ) -> JobResult:
     """Predict every test line with the user-neighborhood model.
 
@@ -80,7 +81,7 @@ def run_user_cf_job(
     """
 
     def predict(test: DataFrame, ratings: DataFrame) -> DataFrame:
-        return attach_truth(test, predict_user_cf(test, RatingMatrix.build(ratings), k, default))
+        return attach_truth(test, predict_user_cf(test, RatingMatrix.build(ratings), k, default, damping))
 
     return _run(spark, predict, train_path, test_path, output_path, strict, single_file)
 

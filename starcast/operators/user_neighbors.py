@@ -3,9 +3,13 @@
 See Resnick et al., "GroupLens: An Open Architecture for Collaborative Filtering of Netnews", CSCW 1994.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.evaluation import attach_truth, summary_rows
 from starcast.operators.fallbacks import DEFAULT_STARS, first_available
 from starcast.operators.joins import lookup
 from starcast.operators.like_minded import like_minded_raters
@@ -16,15 +20,21 @@ from starcast.operators.ratings import PAIR
 
 
 def predict_user_cf(
-    pairs: DataFrame, matrix: RatingMatrix, k: int = NEIGHBORS, default: float = DEFAULT_STARS
+    pairs: DataFrame,
+    matrix: RatingMatrix,
+    k: int = NEIGHBORS,
+    default: float = DEFAULT_STARS,
+    damping: float = 0.0,
 ) -> DataFrame:
     """``user_id, item_id, prediction, source`` for each distinct pair. Not clamped.
 
     The prediction is the user's mean plus the weighted average ``deviation`` of the pair's
     :func:`user_neighborhoods`. Without any it is the user's mean, the item's mean or ``default``.
+
+    Two users with just two common items correlate fully or not at all, so a small neighborhood is mostly
+    noise. ``damping`` is the weight of an imagined further neighbor whose deviation is 0.
     """
-    requests = matrix.requests(pairs)
-    shift = F.expr("sum(weight * deviation) / sum(weight) AS shift")
+    shift, requests = _shift(k, damping).alias("shift"), matrix.requests(pairs)
     shifts = _coded_neighborhoods(requests, matrix, k).groupBy(PAIR).agg(shift)
     means = {name: F.col(name) for name in ("user_mean", "item_mean")}
     prediction = first_available(default, neighbors=F.col("user_mean") + F.col("shift"), **means)
@@ -43,5 +53,45 @@ def user_neighborhoods(pairs: DataFrame, matrix: RatingMatrix, k: int = NEIGHBOR
     return matrix.decode(neighbors.select("asked.*", "rank", "rater_id", "weight", "deviation"), "rater_id")
 
 
+def user_neighborhood_sweep(
+    test: DataFrame,
+    matrix: RatingMatrix,
+    sizes: Sequence[int],
+    dampings: Sequence[float],
+    default: float = DEFAULT_STARS,
+) -> DataFrame:
+    """``k, damping, n, n_fallback, rmse, mae`` on the test rows for every size and damping.
+
+    Neither setting changes how raters rank, so one search for the largest neighborhoods serves all.
+    """
+    variants, requests = list(product(sizes, dampings)), matrix.requests(test)
+    shifts = F.array(*(_shift(*variant) for variant in variants)).alias("shifts")
+    shifted = _coded_neighborhoods(requests, matrix, max(sizes)).groupBy(PAIR).agg(shifts)
+    answers = requests.join(shifted, PAIR, "left").select("asked.*", "shifts", "user_mean", "item_mean")
+
+    def summary(index: int, k: int, damping: float) -> Column:
+        score = F.col("user_mean") + F.col("shifts")[index]
+        error = F.col("stars") - F.coalesce(score, "user_mean", "item_mean", F.lit(default))
+        return F.struct(
+            F.lit(k).alias("k"),
+            F.lit(float(damping)).alias("damping"),
+            F.count("*").alias("n"),
+            F.count_if(score.isNull()).alias("n_fallback"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(F.abs(error)).alias("mae"),
+        )
+
+    summaries = [summary(index, *variant) for index, variant in enumerate(variants)]
+    return summary_rows(attach_truth(test, answers), summaries)
+
+
+def _shift(k: int, damping: float) -> Column:
+    """An aggregate: how far a request's first ``k`` neighbors move it from the user's mean."""
+    if k < 1 or not damping >= 0:
+        raise ValueError(f"k must be positive and damping at least 0, not {k} and {damping}")
+    weight = F.when(F.col("rank") <= k, F.col("weight"))
+    return F.sum(weight * F.col("deviation")) / (F.sum(weight) + damping)
+
+
 def _coded_neighborhoods(requests: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
     return top_per_group(like_minded_raters(requests, matrix, k), PAIR, [F.desc("weight"), "rater_id"], k)

@@ -13,3 +13,16 @@ QUALIFY rank <= 10"""
 NEW_PAIRS_OF_KNOWN_USERS = f"""
 WITH {INPUTS}
 FROM test_pairs ANTI JOIN train USING (user_id, item_id) WHERE user_id IN (SELECT user_id FROM train)"""
+
+# Its parameter is the pattern of the Parquet files that hold the segments' members.
+FAVORITES_OF_SAVED_SEGMENTS = f"""
+WITH {INPUTS}
+SELECT segment, row_number() OVER (PARTITION BY segment ORDER BY lift DESC, item_id)::INT AS rank,
+  item_id, n_ratings, mean, lift
+FROM (
+  SELECT segment, item_id, count(*) AS n_ratings, avg(stars) AS mean,
+    round(sum(stars - i.mean) / (count(*) + 5), 9) AS lift
+  FROM train JOIN read_parquet(?) USING (user_id) JOIN {means("train", "item")} i USING (item_id)
+  GROUP BY segment, item_id
+)
+WHERE lift > 0 QUALIFY rank <= 10"""

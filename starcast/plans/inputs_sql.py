@@ -153,7 +153,7 @@ def like_minded(pairs: str, ratings: str = "train", k: int = 25) -> str:
 )"""
 
 
-def user_cf(rows: str, ratings: str = "train") -> str:
+def user_cf(rows: str, ratings: str = "train", k: int = 25, damping: float = 0) -> str:
     """A subquery with ``rows`` and their user-neighborhood prediction."""
     return f"""(
   SELECT r.*, coalesce(u.mean + s.shift, u.mean, i.mean, 3.0) AS prediction,
@@ -161,8 +161,8 @@ def user_cf(rows: str, ratings: str = "train") -> str:
          WHEN i.n > 0 THEN 'item_mean' ELSE 'default' END AS source
   FROM {rows} r
   LEFT JOIN (
-    SELECT user_id, item_id, sum(weight * deviation) / sum(weight) AS shift
-    FROM {like_minded(rows, ratings)} GROUP BY user_id, item_id
+    SELECT user_id, item_id, sum(weight * deviation) / (sum(weight) + {damping}) AS shift
+    FROM {like_minded(rows, ratings, k=k)} GROUP BY user_id, item_id
   ) s USING (user_id, item_id)
   LEFT JOIN {means(ratings, "user")} u USING (user_id)
   LEFT JOIN {means(ratings, "item")} i USING (item_id)

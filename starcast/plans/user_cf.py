@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators import user_neighbors
 from starcast.plans.inputs import held_out_rows, train_matrix
 
+SWEEP_SIZES = (5, 10, 25, 50)
+SWEEP_DAMPINGS = (0.0, 1.0, 4.0)
+
 
 def predict_user_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test pair predicted from its item's 25 most like-minded raters, with means as fallback."""
@@ -14,3 +17,9 @@ def predict_user_cf(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those raters for each test pair, with their weights and how far they strayed from their means."""
     return user_neighbors.user_neighborhoods(held_out_rows(spark, data_dir), train_matrix(spark, data_dir))
+
+
+def user_neighborhood_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy for four neighborhood sizes and three dampings, from one search for neighbors."""
+    test, matrix = held_out_rows(spark, data_dir), train_matrix(spark, data_dir)
+    return user_neighbors.user_neighborhood_sweep(test, matrix, SWEEP_SIZES, SWEEP_DAMPINGS)

@@ -5,3 +5,13 @@ from starcast.plans.inputs_sql import INPUTS, like_minded, user_cf
 PREDICT_USER_CF = f"WITH {INPUTS} FROM {user_cf('test_pairs')}"
 
 USER_NEIGHBORHOODS = f"WITH {INPUTS} FROM {like_minded('test_pairs')}"
+
+USER_NEIGHBORHOOD_SWEEP = f"WITH {INPUTS}" + "\nUNION ALL".join(
+    f"""
+SELECT {k} AS k, {damping}::DOUBLE AS damping, count(*) AS n,
+  count(*) FILTER (source <> 'neighbors') AS n_fallback,
+  sqrt(avg((stars - prediction) ** 2)) AS rmse, avg(abs(stars - prediction)) AS mae
+FROM {user_cf("test", k=k, damping=damping)}"""
+    for k in (5, 10, 25, 50)
+    for damping in (0, 1, 4)
+)

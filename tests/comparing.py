@@ -12,11 +12,11 @@ import pyarrow as pa
 from starcast.sources.tables import SCHEMAS
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, *parameters):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return pa.table(connection.sql(sql))
+        return pa.table(connection.sql(sql, params=parameters or None))
 
 
 def sql_rows(sql, data_dir):

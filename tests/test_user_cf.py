@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from starcast import cli
 from starcast.jobs.rating_jobs import run_user_cf_job
 from starcast.operators import like_minded
 from starcast.operators.matrix import RatingMatrix
@@ -107,3 +108,13 @@ def test_the_job_publishes_sorted_predictions_a_report_and_bad_lines(spark, tmp_
     assert list(csv.reader(written.read_text().splitlines())) == lines
     assert result.summary() == f">=0 and <1: 1\n>=1 and <2: 2\nRMSE: {math.sqrt(2 / 3)}"
     assert result.rejected.select("file_name", "reason").collect() == [("train.csv", "short_row")]
+
+
+def test_damping_weighs_like_a_neighbor_who_keeps_to_their_mean(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    paths = [str(tmp_path / name) for name in ("train.csv", "test.csv", "out")]
+    Path(paths[0]).write_text("user,item,stars\nann,x,1\nann,y,3\nbob,x,2\nbob,y,4\nbob,z,9\n")
+    # The one neighbor has weight 1 and lies 4 above their mean, so 2 + 4 / (1 + 3) is predicted.
+    Path(paths[1]).write_text("user,item,stars\nann,z,3\n")
+    cli.main(["user-cf", *paths, "--damping", "3"])
+    assert "RMSE: 0.0\n" in capsys.readouterr().out
