@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import CENTERED_MOMENTS, MOMENTS, moment_terms
-from starcast.operators.joins import fan_out_join, lookup, stripes, tiled_join
-from starcast.operators.matrix import RatingMatrix
+from starcast.operators.joins import fan_out_join, hashed_if_it_fits, lookup, stripes, tiled_join
+from starcast.operators.matrix import RatingMatrix, is_busy
 from starcast.operators.ratings import PAIR
 from starcast.sources.scratch import materialize
 
 ITEM_PAIR = ["item_id", "neighbor_id"]
 SIZED_PAIR = [*ITEM_PAIR, "item_n", "neighbor_n"]
 
+_CO_RATER = [*ITEM_PAIR, "user_id", "stars", "neighbor_stars"]
 _NEIGHBOR_NAMES = {
     "item_id": "neighbor_id",
     "item_n": "neighbor_n",
@@ -38,12 +39,15 @@ def co_raters(matrix: RatingMatrix, needed: DataFrame | None = None) -> DataFram
     Covers every pair of different items, or only the ``needed`` pairs. The smaller id comes first.
     """
     if needed is None:
-        rows = all_co_ratings(matrix)
+        rows = all_co_ratings(matrix).select(_CO_RATER)
     else:
         pairs = distinct_sized_pairs(matrix.encode(needed, *ITEM_PAIR), matrix)
-        rows = probe(pairs, matrix.ratings)
-    rows = rows.select(*ITEM_PAIR, "user_id", "stars", "neighbor_stars")
-    return matrix.decode(rows, *ITEM_PAIR, "user_id")
+        if matrix.is_lopsided:
+            rows = _by_cheaper_way(pairs, matrix.ratings.where(~is_busy()), matrix.ordinary_cost)
+            rows = rows.union(_by_cheaper_way(pairs, matrix.ratings.where(is_busy()), matrix.busy_cost))
+        else:
+            rows = _by_cheaper_way(pairs, matrix.ratings, matrix.cost)
+    return matrix.decode_many(rows, "user_id", *ITEM_PAIR)
 
 
 def all_co_ratings(matrix: RatingMatrix) -> DataFrame:
@@ -116,6 +120,16 @@ def in_id_order(pairs: DataFrame) -> DataFrame:
     return _swapped(pairs, F.expr("item_id > neighbor_id"))
 
 
+def _by_cheaper_way(sized_pairs: DataFrame, ratings: DataFrame, pairing_cost: float) -> DataFrame:
+    """The common raters of :func:`distinct_sized_pairs` among ``ratings``, which hold whole histories."""
+    if probe_cost(sized_pairs, ratings) < pairing_cost:
+        return probe(sized_pairs, ratings).select(_CO_RATER)
+    ratings = essentials(ratings)
+    paired = pair_up(ratings, as_neighbor(ratings), pairing_cost).where("item_id <= neighbor_id")
+    wanted = hashed_if_it_fits(sized_pairs.select(ITEM_PAIR), sized_pairs.count())
+    return lookup(paired, wanted, ITEM_PAIR, "left_semi").select(_CO_RATER)
+
+
 def _last_rater(user: str, a: str, b: str) -> list[Column]:
     return [
         F.max(user).alias("last_rater"),

@@ -18,6 +18,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 MAX_PUSHED_VALUES = 500
 
 _HASHED_ROW_BYTES = 128
+_ID_BYTES_PER_ROW = 16
 
 
 def task_count(spark: SparkSession, rows: float, rows_per_task: int = ROWS_PER_TASK) -> int:
@@ -68,6 +69,12 @@ def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
 
 
+def broadcast_if_short(table: DataFrame, id_column: str) -> DataFrame:
+    """:func:`broadcast_if_few` for a stored table with a string id, which counts by its length."""
+    size = table.agg(F.sum(F.ceil(F.octet_length(id_column) / _ID_BYTES_PER_ROW))).first()[0]
+    return broadcast_if_few(table, size or 0)
+
+
 def rows_for(table: DataFrame, few: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The part of a large ``table`` whose keys occur in ``few``.
 

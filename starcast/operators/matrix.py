@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.fallbacks import with_entities
-from starcast.operators.joins import lookup
+from starcast.operators.joins import broadcast_if_short, lookup
 from starcast.operators.means import entity_means
 from starcast.operators.ordering import numbered
 from starcast.operators.ratings import PAIR, distinct_pairs
@@ -114,9 +114,20 @@ class RatingMatrix:
         """Replace the codes in ``columns`` by their ids."""
         return self._translate(rows, columns, "code", "id")
 
-    def _translate(self, rows: DataFrame, columns: tuple[str, ...], old: str, new: str) -> DataFrame:
+    def decode_many(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """:meth:`decode` for far more rows than ids, which then need no shuffle with a string in them.
+
+        Rows are gathered by the first column, so that Parquet stores each of its ids once. The ids of
+        the other columns are broadcast if their measured size allows.
+        """
+        return self._translate(self.decode(rows, columns[0]), columns[1:], "code", "id", broadcasting=True)
+
+    def _translate(
+        self, rows: DataFrame, columns: tuple[str, ...], old: str, new: str, broadcasting: bool = False
+    ) -> DataFrame:
         for column in columns:
             entries = self.entities.where(F.col("role") == _ROLE_OF[column])
+            entries = broadcast_if_short(entries, "id") if broadcasting else entries
             joined = lookup(rows, entries.select(old, new).toDF(column, "_new"), column)
             rows = joined.withColumn(column, F.col("_new")).select(rows.columns)
         return rows

@@ -62,6 +62,7 @@ def measuring(spark):
     for stage in {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}:
         figures = engine.statusStore().lastStageAttempt(stage)
         totals.update(inputRecords=figures.inputRecords(), shuffleWriteRecords=figures.shuffleWriteRecords())
+        totals["largestShuffle"] = max(totals["largestShuffle"], figures.shuffleWriteRecords())
 
 
 def _sorted(table):
