@@ -45,14 +45,13 @@ def weigh(pairs: DataFrame, matrix: RatingMatrix, scope: DataFrame, **modes: str
     cover the pairs; no rating outside it is shuffled. Weights are exact, over all common raters,
     and yet the co-ratings of users who dominate are never listed in full.
     """
-    scope = materialize(scope)
+    scope, wanted = materialize(scope), _wanted(pairs)
     if matrix.is_lopsided:
         needed = distinct_sized_pairs(pairs, matrix)
-        found = _paired(matrix.ratings.where(~is_busy()), scope)
-        found = found.unionByName(_busy_moments(needed, matrix, scope))
-        found = summed_moments(found.join(needed, ITEM_PAIR, "left_semi"))
+        found = _paired(matrix.ratings.where(~is_busy()), scope, wanted)
+        found = summed_moments(found.unionByName(_busy_moments(needed, matrix, scope, wanted)))
     else:
-        found = _paired(matrix.ratings, scope)
+        found = _paired(matrix.ratings, scope, wanted)
     weights = hashed_if_it_fits(with_weights(found, **modes), matrix.most_item_pairs)
     return look_up_pairs(pairs, weights, ["n_corated", *modes])
 
@@ -69,17 +68,27 @@ def scope_of_requests(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
     return scope_of(requests, as_neighbor(rows_for(matrix.ratings, requests, "user_id")))
 
 
-def _busy_moments(needed: DataFrame, matrix: RatingMatrix, scope: DataFrame) -> DataFrame:
-    """The busy users' moments of at least the ``needed`` pairs, by the cheaper way."""
+def _wanted(pairs: DataFrame) -> DataFrame:
+    """Each pair once, smaller id first, as a table to look co-ratings up in."""
+    wanted, size = materialize_and_measure(in_id_order(pairs.select(ITEM_PAIR)).distinct(), rows=F.count("*"))
+    return hashed_if_it_fits(wanted, size["rows"])
+
+
+def _busy_moments(needed: DataFrame, matrix: RatingMatrix, scope: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The busy users' moments of the ``needed`` pairs, by the cheaper way."""
     items = needed.select(F.explode(F.array(*ITEM_PAIR)).alias("item_id"))
     busy = materialize(rows_for(matrix.ratings.where(is_busy()), items, "item_id"))
     if probe_cost(needed, busy) < matrix.busy_cost:
         return moments(probe(needed, busy))
-    return _paired(busy, scope)
+    return _paired(busy, scope, wanted)
 
 
-def _paired(ratings: DataFrame, scope: DataFrame) -> DataFrame:
-    """The moments between the targets' ratings and their raters' ratings of the neighbors."""
+def _paired(ratings: DataFrame, scope: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The moments of the ``wanted`` pairs, from the targets' ratings and their raters' other ones.
+
+    Most co-ratings in the scope belong to no wanted pair. They leave while they are still narrow rows,
+    before anything is summed or weighed.
+    """
 
     def side(role: str, other_role: str) -> DataFrame:
         items = scope.where(role).select("item_id", other_role)
@@ -91,7 +100,8 @@ def _paired(ratings: DataFrame, scope: DataFrame) -> DataFrame:
     neighbors = as_neighbor(rows_for(side("is_neighbor", "is_target"), targets, "user_id"))
     # Two items that each have both roles meet from both sides, and count from one.
     once = "item_id <= neighbor_id OR NOT (is_neighbor AND is_target)"
-    return moments(in_id_order(pair_up(targets, neighbors, most["cost"] or 0).where(once)))
+    co_ratings = in_id_order(pair_up(targets, neighbors, most["cost"] or 0).where(once))
+    return moments(lookup(co_ratings, wanted, ITEM_PAIR, "left_semi"))
 
 
 def item_similarity(
