@@ -28,7 +28,7 @@ MODES = ("diluted", "pearson", "as_coded")
 MOMENTS = ("n_corated", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
 CENTERED_MOMENTS = tuple(f"centered_{name}" for name in MOMENTS[1:])
 
-_CANCELLATION_NOISE = 1e-13
+CANCELLATION_NOISE = 1e-13
 
 
 def moment_terms(a: str, b: str) -> dict[str, Column]:
@@ -67,4 +67,4 @@ def settled(weight: Column) -> Column:
 
 def _difference(left: str, right: str) -> str:
     """SQL for ``left - right``, but exactly 0 if the two differ only by floating-point error."""
-    return f"if(abs({left} - {right}) > {_CANCELLATION_NOISE} * abs({left}), {left} - {right}, 0D)"
+    return f"if(abs({left} - {right}) > {CANCELLATION_NOISE} * abs({left}), {left} - {right}, 0D)"

@@ -4,7 +4,8 @@ Two users' weight is the Pearson correlation of their stars, which takes two com
 most rated items, the *hubs*, would pair up a large share of all users, so they form no pairs:
 
 * Users are *linked* if they meet at another item. Their sums over the hubs are then added from a
-  short list of hub stars that each user has.
+  short list of hub stars that each user has. Links far outnumber the ratings, so they are never
+  shuffled: items' lists of raters travel to the users who ask, and only the best raters leave.
 * Users who share nothing but hubs have a weight that depends on those two lists alone. It is worked
   out once per list, and since ties go to the smaller id, only the first raters with a list matter.
 
@@ -12,11 +13,15 @@ The result is exact, and every rater is a candidate. What counts as a hub change
 Requests are those of ``RatingMatrix.requests``, and all ids are coded.
 """
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.rater_weights import LINKED, weigh_tile
 from starcast.functions.weights import CENTERED_MOMENTS, moment_terms
-from starcast.operators.joins import fan_out_join, lookup, rows_for, stripes, tiled_join
+from starcast.operators.joins import fan_out_join, join_task_count, lookup, rows_for, stripes
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import PAIR
@@ -25,10 +30,11 @@ from starcast.sources.scratch import materialize, materialize_and_measure
 
 HUB_RATERS = 1_000
 MAX_HUBS = 8
+MEETINGS_PER_TILE = 500_000
 
 RATER = [*PAIR, "rater_id", "weight", "deviation"]
 
-_USERS = ["user_id", "rater_id"]
+_TILE = ["block", "n_stripes", "stripe"]
 _SUMS = ("n_corated", *CENTERED_MOMENTS)
 _RUN_LENGTH = 32
 
@@ -43,78 +49,101 @@ def like_minded_raters(requests: DataFrame, matrix: RatingMatrix, k: int) -> Dat
     hubs = [row.item_id for row in most_rated.take(MAX_HUBS)]
 
     users = materialize(_users_with_varied_stars(matrix, hubs))
-    ratings = lookup(matrix.ratings, users.drop("hub_stars"), "user_id", "inner")
+    ratings = lookup(matrix.ratings, users, "user_id", "inner")
     relative = ("stars - origin AS centered", "stars - mean AS deviation")
-    ratings = materialize(ratings.selectExpr(*PAIR, "item_n", "hub_bits", *relative))
+    ratings = materialize(ratings.selectExpr(*PAIR, "item_n", "hub_stars", *relative))
     lists = users.select("user_id", "hub_stars")
     asked = lookup(lookup(requests.select(PAIR), lists, "user_id", "inner"), items, "item_id", "inner")
     asked = materialize(asked)
 
-    raters = _as_rater(rows_for(ratings, asked, "item_id").select(*PAIR, "deviation"))
-    linked = _linked_raters(asked, _links(asked, ratings, users, hubs), raters)
+    def raters(rows: DataFrame, *columns: str) -> DataFrame:
+        return _as_rater(rows_for(rows.select(*PAIR, "deviation", *columns), asked, "item_id"))
+
+    linked = materialize(_linked_raters(asked, ratings, hubs, k))
+    liked = lookup(linked.where("weight > 0"), raters(ratings), ["rater_id", "item_id"]).select(RATER)
     if len(hubs) < 2:
-        return linked.select(RATER)
-    linked = materialize(linked)
-    raters = lookup(raters, _as_rater(lists.where(_varies_on_hubs())), "rater_id", "inner")
-    unlinked = _through_hubs_alone(asked, linked.where("n_hubs >= 2"), raters, len(hubs), k)
-    return linked.where("weight > 0").select(RATER).union(unlinked)
+        return liked
+    at_hubs = raters(ratings.where(_varies_on_hubs()), "hub_stars")
+    return liked.union(_through_hubs_alone(asked, linked.where("n_hubs >= 2"), at_hubs, len(hubs), k))
 
 
 def _users_with_varied_stars(matrix: RatingMatrix, hubs: list[int]) -> DataFrame:
-    """``user_id, mean, origin, hub_stars, hub_bits``. Constant stars correlate with nothing.
+    """``user_id, mean, origin, hub_stars``. Constant stars correlate with nothing.
 
     A correlation ignores a shift, so stars are measured from one of the user's own, if possible for a
     hub. That keeps the sums exact on any scale and makes more of the lists equal.
     """
     at_hubs = [F.max(F.when(F.col("item_id") == hub, F.col("stars"))) for hub in hubs]
-    bits = (F.nvl2(stars, F.lit(2**n), F.lit(0)) for n, stars in enumerate(at_hubs))
     users = matrix.ratings.groupBy("user_id").agg(
         F.expr("sum(stars) / count(*) AS mean"),
         F.expr("min(stars) < max(stars) AS varies"),
         F.min_by("stars", F.when(F.col("item_id").isin(hubs), F.abs("stars"))).alias("least_at_hubs"),
         F.min_by("stars", F.abs("stars")).alias("least"),
         F.array(*at_hubs).cast("array<double>").alias("hub_stars"),
-        sum(bits, F.lit(0)).alias("hub_bits"),
     )
     users = users.where("varies").withColumn("origin", F.coalesce("least_at_hubs", "least"))
     shifted = F.transform("hub_stars", lambda stars: stars - F.col("origin")).alias("hub_stars")
-    return users.select("user_id", "mean", "origin", shifted, "hub_bits")
+    return users.select("user_id", "mean", "origin", shifted)
+
+
+def _linked_raters(asked: DataFrame, ratings: DataFrame, hubs: list[int], k: int) -> DataFrame:
+    """``LINKED`` rows: each request's ``k`` best among the linked users who rated its item.
+
+    Any other of those is kept only where the hubs alone might suggest a weight for it.
+    """
+    is_hub = F.col("item_id").isin(hubs)
+    ordinary = ratings.where(~is_hub)
+    own = rows_for(ordinary.select(*PAIR, "item_n", "centered"), asked, "user_id")
+    requests = asked.withColumn("item_n", F.when(is_hub, 0).otherwise(F.col("item_n")))
+    asks, n_meetings = _in_tiles(own.unionByName(requests, allowMissingColumns=True))
+
+    def weigh(asks: pa.Table, pages: pa.Table) -> pa.Table:
+        return weigh_tile(asks, pages, hubs, k)
+
+    tasks = join_task_count(asks.sparkSession, n_meetings)
+    # Renaming tells these columns from those of the same table on the other side.
+    sides = (asks.toDF(*asks.columns), _pages_for(asks, ordinary))
+    asks, pages = (side.repartition(tasks, *_TILE).groupBy(_TILE) for side in sides)
+    return asks.cogroup(pages).applyInArrow(weigh, LINKED)
 
 
-def _links(asked: DataFrame, ratings: DataFrame, users: DataFrame, hubs: list[int]) -> DataFrame:
-    """``user_id, rater_id, weight, n_hubs`` for the users linked to those who ask.
+def _in_tiles(asks: DataFrame) -> tuple[DataFrame, float]:
+    """The asking users' ratings and requests, each in all tiles of its user, and how many raters they meet.
 
-    A link without a positive weight is kept only where the hubs alone might suggest one.
+    Users with the same most rated item tend to need the same lists, so they share a block if it can hold
+    them. One who alone meets too many raters gets a tile for each stripe of those.
     """
-    ordinary = ratings.where(~F.col("item_id").isin(hubs)).drop("deviation")
-    own, most = materialize_and_measure(
-        rows_for(ordinary, asked, "user_id"), cost=F.sum(F.col("item_n").cast("double"))
+    askers = asks.groupBy("user_id").agg(
+        F.expr("sum(double(item_n + 1)) AS reach"),
+        F.expr("max(item_n + 1) AS anchor_n"),
+        F.expr("max_by(item_id, item_n) AS anchor"),
     )
-    others, per_side = _as_rater(rows_for(ordinary, own, "item_id")), stripes(F.col("item_n"))
-    met = tiled_join(own, others, ["item_id", "item_n"], per_side, per_side, most["cost"] or 0)
-
-    terms = moment_terms("centered", "rater_centered").values()
-    sums = (
-        met.where("user_id != rater_id")
-        .groupBy(*_USERS, F.expr("bit_count(hub_bits & rater_hub_bits) AS n_hubs"))
-        .agg(*(F.sum(term).alias(name) for name, term in zip(_SUMS, terms)))
-        .where("n_corated + n_hubs >= 2")
+    askers, total = materialize_and_measure(askers, reach=F.sum("reach"))
+    n_meetings = total["reach"] or 1
+    crowd = F.when(F.col("anchor_n") > 1, F.ceil(F.col("reach") * F.col("anchor_n") / MEETINGS_PER_TILE))
+    # A user with nothing but hubs meets no one, and may go anywhere.
+    group = F.xxhash64("anchor", F.coalesce(F.pmod(F.hash("user_id"), crowd), "user_id"))
+    places = askers.select(
+        "user_id",
+        F.pmod(group, F.lit(math.ceil(n_meetings / MEETINGS_PER_TILE))).alias("block"),
+        stripes(F.col("reach"), MEETINGS_PER_TILE).alias("n_stripes"),
     )
-    if hubs:
-        lists = users.where("hub_bits != 0").select("user_id", "hub_stars")
-        sums = lookup(lookup(sums, lists, "user_id"), _as_rater(lists), "rater_id")
-    links = materialize(_weighed(sums, len(hubs)).select(*_USERS, "weight", "n_hubs"))
-    return links.where("weight > 0 OR n_hubs >= 2")
+    tiled = lookup(asks, places, "user_id").selectExpr("*", "explode(sequence(0, n_stripes - 1)) AS stripe")
+    return materialize(tiled), n_meetings
 
 
-def _linked_raters(asked: DataFrame, links: DataFrame, raters: DataFrame) -> DataFrame:
-    """Each request's linked users who rated its item, by walking the shorter of the two lists."""
-    sized = lookup(asked, links.groupBy("user_id").count(), "user_id", "inner")
-    sized = materialize(sized.selectExpr(*PAIR, "count <= item_n AS has_fewer_links"))
-    by_link = fan_out_join(sized.where("has_fewer_links").select(PAIR), links, "user_id")
-    by_rater = fan_out_join(sized.where("NOT has_fewer_links").select(PAIR), raters, "item_id")
-    by_link = lookup(by_link, raters, ["rater_id", "item_id"], "inner")
-    return by_link.unionByName(lookup(by_rater, links, _USERS, "inner"))
+def _pages_for(asks: DataFrame, ratings: DataFrame) -> DataFrame:
+    """For each tile, its stripe of the raters of its items, packed in pages of bounded size."""
+    n_pages = stripes(F.col("item_n"))
+    entries = rows_for(ratings.drop("deviation"), asks, "item_id")
+    pages = entries.groupBy("item_id", F.pmod(F.hash("user_id"), n_pages).alias("page"))
+    pages = pages.agg(F.collect_list(F.struct("user_id", "centered", "hub_stars")).alias("raters"))
+    needs = asks.where("item_n > 0").select(*_TILE, "item_id", "item_n").distinct()
+    needs = needs.withColumn("page", F.explode(F.sequence(F.lit(0), n_pages - 1)))
+    in_stripe = F.expr("if(n_stripes = 1, raters, filter(raters, r -> pmod(r.user_id, n_stripes) = stripe))")
+    sent = lookup(needs, pages, ["item_id", "page"], "inner").withColumn("raters", in_stripe)
+    lists = ("raters.user_id AS rater_ids", "raters.centered", "flatten(raters.hub_stars) AS hub_stars")
+    return sent.selectExpr(*_TILE, "item_id", *lists)
 
 
 def _through_hubs_alone(
@@ -131,8 +160,9 @@ def _through_hubs_alone(
     deepest, kind = measured["deepest"] or 1, ["item_id", "hub_stars"]
 
     first = materialize(top_per_group(raters, ["item_id", "rater_hub_stars"], ["rater_id"], deepest))
-    met = fan_out_join(depths.select(kind).distinct(), first, "item_id")
-    weighed = _weighed(met.withColumns(dict.fromkeys(_SUMS, F.lit(0))), n_hubs)
+    kinds = depths.groupBy(kind).agg(F.max("depth").alias("depth"))
+    met = fan_out_join(kinds, first, "item_id").where("rank <= depth").drop("rank", "depth")
+    weighed = _weighed(met, n_hubs)
     rankings = top_per_group(weighed, kind, [F.desc("weight"), "rater_id"], deepest)
     run = F.ceil(F.col("rank") / _RUN_LENGTH).alias("run")
     rankings = materialize(rankings.select(*kind, run, "rater_id", "weight", "deviation")).where("weight > 0")
@@ -142,19 +172,19 @@ def _through_hubs_alone(
     return read.where("user_id != rater_id").join(linked, [*PAIR, "rater_id"], "left_anti").select(RATER)
 
 
-def _weighed(sums: DataFrame, n_hubs: int) -> DataFrame:
-    """Add the terms of the hubs that both users rated to their sums, and the ``weight`` of those.
+def _weighed(pairs: DataFrame, n_hubs: int) -> DataFrame:
+    """Add the ``weight`` over the hubs that both users rated.
 
     Filter on the weight only after a write or a window. Spark would copy the whole formula into the
     filter many times over, and the code for that is too long for the JVM to compile.
     """
-    totals = {name: F.col(name) for name in _SUMS}
+    totals = dict.fromkeys(_SUMS, F.lit(0))
     for n in range(n_hubs):
         own, other = f"hub_stars[{n}]", f"rater_hub_stars[{n}]"
         is_common = F.expr(f"{own} + {other} IS NOT NULL")
         for name, term in zip(_SUMS, moment_terms(own, other).values()):
             totals[name] += F.when(is_common, term).otherwise(0)
-    return with_weights(sums.withColumns(totals), weight="pearson")
+    return with_weights(pairs.withColumns(totals), weight="pearson")
 
 
 def _varies_on_hubs() -> Column:
@@ -162,5 +192,4 @@ def _varies_on_hubs() -> Column:
 
 
 def _as_rater(rows: DataFrame) -> DataFrame:
-    names = {name: f"rater_{name}" for name in ("centered", "hub_bits", "hub_stars")}
-    return rows.withColumnsRenamed({"user_id": "rater_id", **names})
+    return rows.withColumnsRenamed({"user_id": "rater_id", "hub_stars": "rater_hub_stars"})

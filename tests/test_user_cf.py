@@ -118,3 +118,18 @@ def test_damping_weighs_like_a_neighbor_who_keeps_to_their_mean(spark, tmp_path,
     Path(paths[1]).write_text("user,item,stars\nann,z,3\n")
     cli.main(["user-cf", *paths, "--damping", "3"])
     assert "RMSE: 0.0\n" in capsys.readouterr().out
+
+
+def test_users_who_all_meet_are_not_shuffled_in_pairs(spark):
+    ratings = random_ratings(8, n_users=400, n_items=8, n_ratings=1_600)
+    with measuring(spark) as totals:
+        assert_neighbors_match(spark, ratings, [(f"u{user}", "i0") for user in range(400)], 3)
+    assert totals["shuffleWriteRecords"] < 400**2 / 4
+
+
+def test_small_tiles_and_striped_users_change_no_neighborhood(spark, monkeypatch, low_limits):
+    for name, value in {"HUB_RATERS": 0, "MAX_HUBS": 2, "MEETINGS_PER_TILE": 60}.items():
+        monkeypatch.setattr(like_minded, name, value)
+    ratings = around_hubs(9, 120, (0.9, 0.7, 0.3), n_other_items=15, n_other_ratings=260)
+    pairs = [(f"u{n}", item) for n in range(0, 120, 3) for item in ("hub0", "hub2", "i1")[: 1 + n % 4]]
+    assert_neighbors_match(spark, ratings, pairs, 4)
