@@ -114,7 +114,7 @@ def item_similarity(
     """
     if needed is None:
         weights = with_weights(moments(all_co_ratings(matrix)), weight=mode)
-        return matrix.decode(weights.select(*ITEM_PAIR, "n_corated", "weight"), *ITEM_PAIR)
+        return matrix.decode_many(weights.select(*ITEM_PAIR, "n_corated", "weight"), *ITEM_PAIR)
     asked = needed.select(*ITEM_PAIR, F.struct(*ITEM_PAIR).alias("asked"))
     coded = materialize(matrix.encode(asked, *ITEM_PAIR).fillna(-1, ITEM_PAIR))
     return weigh(coded, matrix, scope_of(coded, coded), weight=mode).select("asked.*", "n_corated", "weight")

@@ -1,4 +1,4 @@
-"""Weights of given item pairs, when those are few among the pairs of their items."""
+"""Item weights, for given pairs and for all, shuffle no more than they must."""
 
 from starcast.operators import similarity
 from starcast.operators.matrix import RatingMatrix
@@ -18,3 +18,13 @@ def test_pairs_that_nobody_asked_for_are_shuffled_at_most_once(spark, sql_settin
         found = similarity.item_similarity(matrix, needed, "as_coded").collect()
     assert {row[:2]: row.weight for row in found} == {pair: exact.weight(*pair, "as_coded") for pair in pairs}
     assert totals["shuffleWriteRecords"] < 1.2 * matrix.most_item_pairs
+
+
+def test_the_whole_table_is_shuffled_once_to_sum_and_once_to_decode(spark, sql_settings):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ratings = random_ratings(3, n_users=12, n_items=800, n_ratings=1_200)
+    matrix = RatingMatrix.build(frame(spark, ratings, RATING))
+    with measuring(spark) as totals:
+        n_pairs = len(similarity.item_similarity(matrix).toArrow())
+    assert n_pairs == len({(a[1], b[1]) for a in ratings for b in ratings if a[0] == b[0] and a[1] < b[1]})
+    assert totals["shuffleWriteRecords"] < 2.5 * n_pairs
