@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from starcast.functions.linear_algebra import best_per_row
+from starcast.functions.linear_algebra import best_per_row, within
 from starcast.functions.numbers import BILLION
 from starcast.functions.weights import CANCELLATION_NOISE
 
@@ -37,7 +37,7 @@ def weigh_tile(asks: pa.Table, pages: pa.Table, hubs: list[int], k: int) -> pa.T
 
     def meetings(rows: pa.Table) -> tuple[np.ndarray, ...]:
         """Each row with each entry for its item, and one number for that user and rater."""
-        row, entry = _within(items, np.asarray(rows["item_id"]), 1)
+        row, entry = within(items, np.asarray(rows["item_id"]), 1)
         return row, entry, np.asarray(rows["user_id"])[row] * width + raters[entry]
 
     row, entry, keys = meetings(rated)
@@ -45,11 +45,11 @@ def weigh_tile(asks: pa.Table, pages: pa.Table, hubs: list[int], k: int) -> pa.T
     sums = _moments(link, np.asarray(rated["centered"])[row], _flat(pages["centered"])[entry], len(links))
 
     request, _, keys = meetings(requests)
-    row, link = _within(links, keys, 1)
+    row, link = within(links, keys, 1)
     candidates = [(request[row], link)]
     for n, hub in enumerate(hubs):
         asking = np.flatnonzero(targets == hub)
-        row, link = _within(links, users[asking] * width, width)
+        row, link = within(links, users[asking] * width, width)
         has_rated = their_has[links[link] % width, n]
         candidates.append((asking[row[has_rated]], link[has_rated]))
     request, link = map(np.concatenate, zip(*candidates))
@@ -74,14 +74,6 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists))
 
 
-def _within(ascending: np.ndarray, lows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of each of ``lows`` with every value that lies less than ``width`` above it."""
-    starts = ascending.searchsorted(lows)
-    counts = ascending.searchsorted(lows + width) - starts
-    rows = np.repeat(np.arange(len(lows)), counts)
-    return rows, np.arange(len(rows)) + (starts - np.cumsum(counts) + counts)[rows]
-
-
 def _moments(groups: np.ndarray, a: np.ndarray, b: np.ndarray, n_groups: int) -> np.ndarray:
     terms = (None, a, b, a * a, b * b, a * b)
     return np.array([np.bincount(groups, term, n_groups) for term in terms], float)
