@@ -49,7 +49,7 @@ def in_threads(steps):
 
 @contextmanager
 def measuring(spark):
-    """After the block, the counter has the rows that its jobs read from files and wrote to shuffles."""
+    """After the block, the counter has what its jobs read from files and wrote to shuffles."""
     context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -62,6 +62,7 @@ def measuring(spark):
     for stage in {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}:
         figures = engine.statusStore().lastStageAttempt(stage)
         totals.update(inputRecords=figures.inputRecords(), shuffleWriteRecords=figures.shuffleWriteRecords())
+        totals.update(shuffleWriteBytes=figures.shuffleWriteBytes())
         totals["largestShuffle"] = max(totals["largestShuffle"], figures.shuffleWriteRecords())
 
 
