@@ -13,6 +13,8 @@ from starcast.operators.ratings import PAIR, distinct_pairs
 from starcast.sources.scratch import discard, materialize, materialize_and_measure
 
 BUSY_USER_RATINGS = 1_000
+# More ratings than this are coded by way of digests of their ids.
+PLAINLY_CODED_RATINGS = 200_000
 
 _ROLE_OF = {"user_id": "user", "rater_id": "user", "item_id": "item", "neighbor_id": "item"}
 
@@ -46,9 +48,10 @@ class RatingMatrix:
     @classmethod
     def build(cls, ratings: DataFrame, *keep: str) -> "RatingMatrix":
         """Index ratings that are unique per pair, carrying the columns ``keep`` along."""
-        plain = materialize(ratings.select(*PAIR, "stars", *keep))
+        plain, size = materialize_and_measure(ratings.select(*PAIR, "stars", *keep), rows=F.count("*"))
         entities = numbered(entity_means(plain), ["role", "id"], "code")
-        coded = with_entities(plain, entities, "code", "n", "mean").selectExpr(
+        sides = _under_digests(plain, entities) if size["rows"] > PLAINLY_CODED_RATINGS else (plain, entities)
+        coded = with_entities(*sides, "code", "n", "mean").selectExpr(
             "user_code AS user_id",
             "item_code AS item_id",
             "stars",
@@ -141,3 +144,15 @@ class RatingMatrix:
             joined = lookup(rows, entries.select(old, new).toDF(column, "_new"), column)
             rows = joined.withColumn(column, F.col("_new")).select(rows.columns)
         return rows
+
+
+def _under_digests(ratings: DataFrame, entities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with eight bytes for each id, to be joined on; unchanged if two ids would share them."""
+    digested = entities.withColumn("id", _digest("id"))
+    if not digested.groupBy("role", "id").count().where("count > 1").isEmpty():
+        return ratings, entities
+    return ratings.withColumns({name: _digest(name) for name in PAIR}), digested
+
+
+def _digest(column: str) -> Column:
+    return F.when(F.isnotnull(column), F.xxhash64(column))
