@@ -1,6 +1,7 @@
 """A factor model that follows new ratings between full retrainings."""
 
 from dataclasses import asdict, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +10,17 @@ from starcast.jobs.maintenance import RATINGS_BY_ITEM, MaintainedRatings, rating
 from starcast.jobs.saved_models import VECTORS, stored_model
 from starcast.operators.als import DEFAULT_SETTINGS, AlsSettings, FactorModel, als_fit
 from starcast.operators.changes import changed_means, moved_ratings
+from starcast.operators.joins import pass_count, shares
 from starcast.operators.least_squares import RidgeProblems, random_features
 from starcast.operators.ratings import by_role, of_role
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import materialize, scratch_scope
 from starcast.store import Commit
 
 # The saved model's table with one more column, so ``load_model`` can read a running job's store.
 _TRACKED = replace(VECTORS, schema=f"{VECTORS.schema}, total double")
 _KEY = list(VECTORS.key)
+# A rating travels with its ids and a vector, which take the room of about this many narrow rows.
+_ROWS_PER_RATING = 16
 
 
 class MaintainedFactors(MaintainedRatings):
@@ -84,5 +88,12 @@ def _stored(commit: Commit, role: str, ratings: DataFrame) -> DataFrame:
 
 
 def _solved(role: str, ratings: DataFrame, others: DataFrame, settings: AlsSettings) -> DataFrame:
-    solved = RidgeProblems.build(ratings, role).solve(others, settings.ridge)
-    return materialize(solved.select(F.lit(role).alias("role"), "id", "features"))
+    """The ids of a large batch can hold most of all ratings, and are then solved a share at a time."""
+    n_passes, parts = pass_count(ratings.count() * _ROWS_PER_RATING), []
+    others = others.select("id", F.col("features").cast("array<float>"))
+    with scratch_scope(ratings.sparkSession) as keep:
+        others = materialize(others) if n_passes > 1 else others
+        for share in shares(f"{role}_id", n_passes):
+            solved = RidgeProblems.build(ratings.where(share), role).solve(others, settings.ridge)
+            parts.append(keep(solved.select(F.lit(role).alias("role"), "id", "features")))
+    return reduce(DataFrame.union, parts)
