@@ -4,6 +4,7 @@ This module is shipped by value, so executors need numpy and pyarrow but not thi
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from starcast.functions.weights import CANCELLATION_NOISE
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINKED = "user_id bigint, item_id bigint, rater_id bigint, weight double, n_hubs int"
+LIKED_LIST = "item_id bigint, kind bigint, depth bigint, rater_id bigint, weight double"
 
 
 def weigh_tile(asks: pa.Table, pages: pa.Table, hubs: list[int], k: int) -> pa.Table:
@@ -70,6 +72,16 @@ def weigh_tile(asks: pa.Table, pages: pa.Table, hubs: list[int], k: int) -> pa.T
     return pa.table(columns)
 
 
+def weigh_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``LIKED_LIST`` for the rows whose ``hub_stars`` and ``rater_hub_stars`` correlate positively."""
+    for batch in filter(len, batches):
+        own, theirs = (_flat(batch[f"{side}hub_stars"]).reshape(len(batch), -1) for side in ("", "rater_"))
+        row, hub = np.nonzero(~np.isnan(own) & ~np.isnan(theirs))
+        weights = _correlation(*_moments(row, own[row, hub], theirs[row, hub], len(batch)))
+        named = batch.select(["item_id", "kind", "depth", "rater_id"])
+        yield named.append_column("weight", pa.array(weights)).filter(weights > 0)
+
+
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists))
 

@@ -19,13 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.rater_weights import LINKED, weigh_tile
-from starcast.functions.weights import CENTERED_MOMENTS, moment_terms
+from starcast.functions.rater_weights import LIKED_LIST, LINKED, weigh_lists, weigh_tile
 from starcast.operators.joins import fan_out_join, join_task_count, lookup, rows_for, stripes
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import PAIR
-from starcast.operators.similarity import with_weights
 from starcast.sources.scratch import materialize, materialize_and_measure
 
 HUB_RATERS = 1_000
@@ -35,7 +33,6 @@ MEETINGS_PER_TILE = 500_000
 RATER = [*PAIR, "rater_id", "weight", "deviation"]
 
 _TILE = ["block", "n_stripes", "stripe"]
-_SUMS = ("n_corated", *CENTERED_MOMENTS)
 _RUN_LENGTH = 32
 
 
@@ -64,7 +61,7 @@ def like_minded_raters(requests: DataFrame, matrix: RatingMatrix, k: int) -> Dat
     if len(hubs) < 2:
         return liked
     at_hubs = raters(ratings.where(_varies_on_hubs()), "hub_stars")
-    return liked.union(_through_hubs_alone(asked, linked.where("n_hubs >= 2"), at_hubs, len(hubs), k))
+    return liked.union(_through_hubs_alone(asked, linked.where("n_hubs >= 2"), at_hubs, k))
 
 
 def _users_with_varied_stars(matrix: RatingMatrix, hubs: list[int]) -> DataFrame:
@@ -146,9 +143,7 @@ def _pages_for(asks: DataFrame, ratings: DataFrame) -> DataFrame:
     return sent.selectExpr(*_TILE, "item_id", *lists)
 
 
-def _through_hubs_alone(
-    asked: DataFrame, linked: DataFrame, raters: DataFrame, n_hubs: int, k: int
-) -> DataFrame:
+def _through_hubs_alone(asked: DataFrame, linked: DataFrame, raters: DataFrame, k: int) -> DataFrame:
     """Enough of each request's unlinked raters to fill a neighborhood.
 
     Requests with the same item and hub stars share one ranking by hub weight. Each reads it as deep
@@ -159,32 +154,43 @@ def _through_hubs_alone(
     depths, measured = materialize_and_measure(depths, deepest=F.max("depth"))
     deepest, kind = measured["deepest"] or 1, ["item_id", "hub_stars"]
 
-    first = materialize(top_per_group(raters, ["item_id", "rater_hub_stars"], ["rater_id"], deepest))
-    kinds = depths.groupBy(kind).agg(F.max("depth").alias("depth"))
-    met = fan_out_join(kinds, first, "item_id").where("rank <= depth").drop("rank", "depth")
-    weighed = _weighed(met, n_hubs)
-    rankings = top_per_group(weighed, kind, [F.desc("weight"), "rater_id"], deepest)
+    kinds = depths.groupBy(kind).agg(F.min("user_id").alias("kind"), F.max("depth").alias("depth"))
+    kinds = materialize(kinds)
+    rankings = lookup(_rankings(kinds, raters, deepest), kinds.drop("depth"), ["item_id", "kind"])
     run = F.ceil(F.col("rank") / _RUN_LENGTH).alias("run")
-    rankings = materialize(rankings.select(*kind, run, "rater_id", "weight", "deviation")).where("weight > 0")
+    rankings = materialize(rankings.select(*kind, run, "rater_id", "weight", "deviation"))
 
     runs = F.sequence(F.lit(1).cast("bigint"), F.ceil(F.col("depth") / _RUN_LENGTH))
     read = fan_out_join(depths.withColumn("run", F.explode(runs)), rankings, [*kind, "run"])
     return read.where("user_id != rater_id").join(linked, [*PAIR, "rater_id"], "left_anti").select(RATER)
 
 
-def _weighed(pairs: DataFrame, n_hubs: int) -> DataFrame:
-    """Add the ``weight`` over the hubs that both users rated.
+def _rankings(kinds: DataFrame, raters: DataFrame, deepest: int) -> DataFrame:
+    """For each ``item_id, kind``, its ``depth`` best raters of positive hub weight, with their ``rank``.
 
-    Filter on the weight only after a write or a window. Spark would copy the whole formula into the
-    filter many times over, and the code for that is too long for the JVM to compile.
+    Lists are ranked first, each by its first rater. One that comes after ``n`` others has at least ``n``
+    raters before its own, so a kind meets few raters, however many the item has.
     """
-    totals = dict.fromkeys(_SUMS, F.lit(0))
-    for n in range(n_hubs):
-        own, other = f"hub_stars[{n}]", f"rater_hub_stars[{n}]"
-        is_common = F.expr(f"{own} + {other} IS NOT NULL")
-        for name, term in zip(_SUMS, moment_terms(own, other).values()):
-            totals[name] += F.when(is_common, term).otherwise(0)
-    return with_weights(pairs.withColumns(totals), weight="pearson")
+
+    def best(rows: DataFrame) -> DataFrame:
+        order = [F.desc("weight"), "rater_id"]
+        return top_per_group(materialize(rows), ["item_id", "kind"], order, deepest).where("rank <= depth")
+
+    def tier(place: str) -> Column:
+        return F.floor(F.log(32.0, place))
+
+    same_list = ["item_id", "rater_hub_stars"]
+    first = top_per_group(raters, same_list, ["rater_id"], deepest)
+    first = materialize(first.withColumnRenamed("rank", "place"))
+    leaders = first.where("place = 1").select(*same_list, "rater_id")
+    lists = best(fan_out_join(kinds, leaders, "item_id").mapInArrow(weigh_lists, LIKED_LIST))
+    lists = lists.withColumnRenamed("rater_id", "leader").withColumn("room", F.expr("depth - rank + 1"))
+    lists = materialize(lists.drop("rank")).withColumn("tier", F.explode(F.sequence(F.lit(0), tier("room"))))
+
+    members = lookup(first, leaders.withColumnRenamed("rater_id", "leader"), same_list)
+    members = materialize(members.drop("rater_hub_stars").withColumn("tier", tier("place")))
+    met = fan_out_join(lists, members, ["item_id", "leader", "tier"]).where("place <= room")
+    return best(met.select("item_id", "kind", "depth", "rater_id", "weight", "deviation"))
 
 
 def _varies_on_hubs() -> Column:

@@ -133,3 +133,22 @@ def test_small_tiles_and_striped_users_change_no_neighborhood(spark, monkeypatch
     ratings = around_hubs(9, 120, (0.9, 0.7, 0.3), n_other_items=15, n_other_ratings=260)
     pairs = [(f"u{n}", item) for n in range(0, 120, 3) for item in ("hub0", "hub2", "i1")[: 1 + n % 4]]
     assert_neighbors_match(spark, ratings, pairs, 4)
+
+
+def test_a_request_meets_only_the_raters_of_its_best_lists_of_hub_stars(spark):
+    rng = random.Random(10)
+    ratings = [(f"u{n}", f"hub{hub}", float(rng.randint(1, 5))) for n in range(8_000) for hub in range(4)]
+    pairs = [(f"u{n}", "hub0") for n in range(400)]
+    matrix, model = RatingMatrix.build(frame(spark, ratings, RATING)), LikeMinded(ratings)
+    sizes, join = [], like_minded.fan_out_join
+
+    def counted_join(*arguments):
+        joined = join(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(like_minded, "fan_out_join", counted_join)
+        found = {row[:2]: row[2] for row in predict_user_cf(frame(spark, pairs, PAIRS), matrix).collect()}
+    assert [found[pair] for pair in pairs[:3]] == pytest.approx([model.predict(*pair) for pair in pairs[:3]])
+    assert max(sizes) < 400 * 8_000 / 10
