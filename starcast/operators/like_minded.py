@@ -14,17 +14,26 @@ Requests are those of ``RatingMatrix.requests``, and all ids are coded.
 """
 
 import math
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.rater_weights import LIKED_LIST, LINKED, weigh_lists, weigh_tile
-from starcast.operators.joins import fan_out_join, join_task_count, lookup, rows_for, stripes
+from starcast.operators.joins import (
+    fan_out_join,
+    join_task_count,
+    lookup,
+    pass_count,
+    rows_for,
+    shares,
+    stripes,
+)
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import PAIR
-from starcast.sources.scratch import materialize, materialize_and_measure
+from starcast.sources.scratch import materialize, materialize_and_measure, scratch_scope
 
 HUB_RATERS = 1_000
 MAX_HUBS = 8
@@ -34,6 +43,8 @@ RATER = [*PAIR, "rater_id", "weight", "deviation"]
 
 _TILE = ["block", "n_stripes", "stripe"]
 _RUN_LENGTH = 32
+# In packed pages, about this many raters take the room of one narrow row.
+_RATERS_PER_ROW = 4
 
 
 def like_minded_raters(requests: DataFrame, matrix: RatingMatrix, k: int) -> DataFrame:
@@ -56,7 +67,7 @@ def like_minded_raters(requests: DataFrame, matrix: RatingMatrix, k: int) -> Dat
     def raters(rows: DataFrame, *columns: str) -> DataFrame:
         return _as_rater(rows_for(rows.select(*PAIR, "deviation", *columns), asked, "item_id"))
 
-    linked = materialize(_linked_raters(asked, ratings, hubs, k))
+    linked = _linked_raters(asked, ratings, hubs, k)
     liked = lookup(linked.where("weight > 0"), raters(ratings), ["rater_id", "item_id"]).select(RATER)
     if len(hubs) < 2:
         return liked
@@ -86,22 +97,28 @@ def _users_with_varied_stars(matrix: RatingMatrix, hubs: list[int]) -> DataFrame
 def _linked_raters(asked: DataFrame, ratings: DataFrame, hubs: list[int], k: int) -> DataFrame:
     """``LINKED`` rows: each request's ``k`` best among the linked users who rated its item.
 
-    Any other of those is kept only where the hubs alone might suggest a weight for it.
+    Any other of those is kept only where the hubs alone might suggest a weight for it. Many tiles are
+    weighed in passes, so that only the lists of one pass are on disk at a time.
     """
     is_hub = F.col("item_id").isin(hubs)
     ordinary = ratings.where(~is_hub)
     own = rows_for(ordinary.select(*PAIR, "item_n", "centered"), asked, "user_id")
     requests = asked.withColumn("item_n", F.when(is_hub, 0).otherwise(F.col("item_n")))
-    asks, n_meetings = _in_tiles(own.unionByName(requests, allowMissingColumns=True))
 
     def weigh(asks: pa.Table, pages: pa.Table) -> pa.Table:
         return weigh_tile(asks, pages, hubs, k)
 
-    tasks = join_task_count(asks.sparkSession, n_meetings)
-    # Renaming tells these columns from those of the same table on the other side.
-    sides = (asks.toDF(*asks.columns), _pages_for(asks, ordinary))
-    asks, pages = (side.repartition(tasks, *_TILE).groupBy(_TILE) for side in sides)
-    return asks.cogroup(pages).applyInArrow(weigh, LINKED)
+    with scratch_scope(asked.sparkSession) as keep:
+        asks, n_meetings = _in_tiles(own.unionByName(requests, allowMissingColumns=True))
+        n_passes, pages, parts = pass_count(n_meetings / _RATERS_PER_ROW), _pages(asks, ordinary), []
+        pages = materialize(pages) if n_passes > 1 else pages
+        tasks = join_task_count(asks.sparkSession, n_meetings / n_passes)
+        for share in shares("block", n_passes):
+            # Renaming tells these columns from those of the same table on the other side.
+            sides = (asks.where(share).toDF(*asks.columns), _pages_for(asks.where(share), pages))
+            asking, sent = (side.repartition(tasks, *_TILE).groupBy(_TILE) for side in sides)
+            parts.append(keep(asking.cogroup(sent).applyInArrow(weigh, LINKED)))
+    return reduce(DataFrame.union, parts)
 
 
 def _in_tiles(asks: DataFrame) -> tuple[DataFrame, float]:
@@ -129,14 +146,17 @@ def _in_tiles(asks: DataFrame) -> tuple[DataFrame, float]:
     return materialize(tiled), n_meetings
 
 
-def _pages_for(asks: DataFrame, ratings: DataFrame) -> DataFrame:
-    """For each tile, its stripe of the raters of its items, packed in pages of bounded size."""
-    n_pages = stripes(F.col("item_n"))
+def _pages(asks: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The raters of the items in ``asks``, packed in pages of bounded size."""
     entries = rows_for(ratings.drop("deviation"), asks, "item_id")
-    pages = entries.groupBy("item_id", F.pmod(F.hash("user_id"), n_pages).alias("page"))
-    pages = pages.agg(F.collect_list(F.struct("user_id", "centered", "hub_stars")).alias("raters"))
+    pages = entries.groupBy("item_id", F.pmod(F.hash("user_id"), stripes(F.col("item_n"))).alias("page"))
+    return pages.agg(F.collect_list(F.struct("user_id", "centered", "hub_stars")).alias("raters"))
+
+
+def _pages_for(asks: DataFrame, pages: DataFrame) -> DataFrame:
+    """For each tile, its stripe of the pages of its items."""
     needs = asks.where("item_n > 0").select(*_TILE, "item_id", "item_n").distinct()
-    needs = needs.withColumn("page", F.explode(F.sequence(F.lit(0), n_pages - 1)))
+    needs = needs.withColumn("page", F.explode(F.sequence(F.lit(0), stripes(F.col("item_n")) - 1)))
     in_stripe = F.expr("if(n_stripes = 1, raters, filter(raters, r -> pmod(r.user_id, n_stripes) = stripe))")
     sent = lookup(needs, pages, ["item_id", "page"], "inner").withColumn("raters", in_stripe)
     lists = ("raters.user_id AS rater_ids", "raters.centered", "flatten(raters.hub_stars) AS hub_stars")

@@ -10,7 +10,7 @@ import pytest
 
 from starcast import cli
 from starcast.jobs.rating_jobs import run_user_cf_job
-from starcast.operators import like_minded
+from starcast.operators import joins, like_minded
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.user_neighbors import predict_user_cf, user_neighborhoods
 from starcast.plans import user_cf, user_cf_sql
@@ -152,3 +152,20 @@ def test_a_request_meets_only_the_raters_of_its_best_lists_of_hub_stars(spark):
         found = {row[:2]: row[2] for row in predict_user_cf(frame(spark, pairs, PAIRS), matrix).collect()}
     assert [found[pair] for pair in pairs[:3]] == pytest.approx([model.predict(*pair) for pair in pairs[:3]])
     assert max(sizes) < 400 * 8_000 / 10
+
+
+def test_tiles_that_are_weighed_in_passes_change_no_neighborhood(spark, monkeypatch):
+    for name, value in {"HUB_RATERS": 0, "MAX_HUBS": 3, "MEETINGS_PER_TILE": 200}.items():
+        monkeypatch.setattr(like_minded, name, value)
+    monkeypatch.setattr(joins, "ROWS_PER_PASS", 1)
+    monkeypatch.setattr(joins, "MAX_PASSES", 3)
+    sizes, pages_for = [], like_minded._pages_for
+
+    def counted_pages(asks, pages):
+        sizes.append(asks.count())
+        return pages_for(asks, pages)
+
+    monkeypatch.setattr(like_minded, "_pages_for", counted_pages)
+    ratings = around_hubs(11, 120, (0.9, 0.5, 0.3), n_other_items=15, n_other_ratings=260)
+    assert_neighbors_match(spark, ratings, [(f"u{n}", item) for n in range(90) for item in ("hub1", "i1")], 4)
+    assert max(sizes) < 0.7 * sum(sizes)
