@@ -88,8 +88,13 @@ def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
 
 def broadcast_if_short(table: DataFrame, id_column: str) -> DataFrame:
     """:func:`broadcast_if_few` for a stored table with a string id, which counts by its length."""
+    return F.broadcast(table) if is_short(table, id_column) else table
+
+
+def is_short(table: DataFrame, id_column: str) -> bool:
+    """Whether :func:`broadcast_if_short` would broadcast ``table``."""
     size = table.agg(F.sum(F.ceil(F.octet_length(id_column) / _ID_BYTES_PER_ROW))).first()[0]
-    return broadcast_if_few(table, size or 0)
+    return (size or 0) <= MAX_BROADCAST_ROWS
 
 
 def rows_for(table: DataFrame, few: DataFrame, on: str | Sequence[str]) -> DataFrame:

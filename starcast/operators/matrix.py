@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.fallbacks import with_entities
-from starcast.operators.joins import broadcast_if_short, lookup
+from starcast.operators.joins import broadcast_if_short, is_short, lookup
 from starcast.operators.means import entity_means
 from starcast.operators.ordering import numbered
 from starcast.operators.ratings import PAIR, distinct_pairs
@@ -123,6 +123,20 @@ class RatingMatrix:
         """Replace the codes in ``columns`` by their ids."""
         return self._translate(rows, columns, "code", "id")
 
+    def decode_answers(self, rows: DataFrame, requests: DataFrame, column: str) -> DataFrame:
+        """Give rows about :meth:`requests` the ids that were asked for, and :meth:`decode` their ``column``.
+
+        Rows end up gathered by request, so Parquet stores its ids once and no shuffle repeats them.
+        """
+
+        def as_asked(coded: DataFrame) -> DataFrame:
+            joined = lookup(coded, requests.select(*PAIR, "asked"), PAIR)
+            return joined.withColumns({name: F.col("asked")[name] for name in PAIR}).select(rows.columns)
+
+        if is_short(self.entities.where(F.col("role") == _ROLE_OF[column]), "id"):
+            return self._translate(as_asked(rows), (column,), "code", "id", broadcasting=True)
+        return as_asked(self.decode(rows, column))
+
     def decode_many(self, rows: DataFrame, *columns: str) -> DataFrame:
         """:meth:`decode` for far more rows than ids, which then need no shuffle with a string in them.
 

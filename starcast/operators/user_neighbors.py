@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starcast.operators.evaluation import attach_truth, summary_rows
 from starcast.operators.fallbacks import DEFAULT_STARS, first_available
-from starcast.operators.joins import lookup
 from starcast.operators.like_minded import like_minded_raters
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NEIGHBORS
@@ -49,8 +48,9 @@ def user_neighborhoods(pairs: DataFrame, matrix: RatingMatrix, k: int = NEIGHBOR
     the item, less the mean of all that rater's stars.
     """
     requests = matrix.requests(pairs)
-    neighbors = lookup(_coded_neighborhoods(requests, matrix, k), requests.select(*PAIR, "asked"), PAIR)
-    return matrix.decode(neighbors.select("asked.*", "rank", "rater_id", "weight", "deviation"), "rater_id")
+    neighbors = _coded_neighborhoods(requests, matrix, k)
+    neighbors = neighbors.select(*PAIR, "rank", "rater_id", "weight", "deviation")
+    return matrix.decode_answers(neighbors, requests, "rater_id")
 
 
 def user_neighborhood_sweep(
