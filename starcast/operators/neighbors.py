@@ -124,8 +124,7 @@ def _coded_neighborhoods(requests: DataFrame, matrix: RatingMatrix, k: int, mode
 
 
 def _decoded(rows: DataFrame, requests: DataFrame, matrix: RatingMatrix, *columns: str) -> DataFrame:
-    asked = lookup(rows, requests.select(*PAIR, "asked"), PAIR).select("asked.*", *columns)
-    return matrix.decode(asked, "neighbor_id")
+    return matrix.decode_answers(rows.select(*PAIR, *columns), requests, "neighbor_id")
 
 
 def _best_unrated(ratings: DataFrame, n: int) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from starcast.operators import joins
 from starcast.operators.matrix import RatingMatrix
+from starcast.operators.neighbors import neighbor_candidates
 from starcast.operators.user_neighbors import user_neighborhoods
 from starcast.sources.tables import RATING
-from tests.brute_force import LikeMinded
+from tests.brute_force import LikeMinded, Neighborhoods
 from tests.datasets import frame, random_ratings
 
 RATINGS = random_ratings(1, n_users=40, n_items=12, n_ratings=300)
@@ -34,3 +35,13 @@ def test_like_minded_raters_come_gathered_by_request(gathered):
     model = LikeMinded(RATINGS)
     expected = [(*pair, *entry[:3]) for pair in sorted(ASKED) for entry in model.neighbors(*pair, 25)]
     assert [row[:5] for row in gathered(user_neighborhoods)] == expected
+
+
+def test_candidates_come_gathered_by_request(gathered):
+    model = Neighborhoods(RATINGS)
+    assert gathered(neighbor_candidates) == sorted(
+        (user, item, neighbor, stars, model.weight(item, neighbor))
+        for user, item in ASKED
+        for rater, neighbor, stars in RATINGS
+        if rater == user
+    )
