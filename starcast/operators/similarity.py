@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starcast.functions.weights import raw_weight, settled
 from starcast.operators.co_ratings import (
     ITEM_PAIR,
-    all_co_ratings,
     as_neighbor,
     distinct_sized_pairs,
     essentials,
@@ -20,6 +19,7 @@ from starcast.operators.co_ratings import (
 from starcast.operators.joins import fan_out_join, hashed_if_it_fits, lookup, rows_for
 from starcast.operators.matrix import RatingMatrix, is_busy
 from starcast.operators.ordering import top_per_group
+from starcast.operators.pair_tiles import all_moments
 from starcast.operators.ratings import PAIR
 from starcast.sources.scratch import materialize, materialize_and_measure
 
@@ -113,8 +113,8 @@ def item_similarity(
     tiles spread a busy user's share over many tasks.
     """
     if needed is None:
-        weights = with_weights(moments(all_co_ratings(matrix)), weight=mode)
-        return matrix.decode_many(weights.select(*ITEM_PAIR, "n_corated", "weight"), *ITEM_PAIR)
+        weights = with_weights(*all_moments(matrix, mode), weight=mode)
+        return matrix.decode_gathered(weights.select(*ITEM_PAIR, "n_corated", "weight"))
     asked = needed.select(*ITEM_PAIR, F.struct(*ITEM_PAIR).alias("asked"))
     coded = materialize(matrix.encode(asked, *ITEM_PAIR).fillna(-1, ITEM_PAIR))
     return weigh(coded, matrix, scope_of(coded, coded), weight=mode).select("asked.*", "n_corated", "weight")
@@ -133,7 +133,7 @@ def coded_similar_items(matrix: RatingMatrix, k: int, min_corated: int, mode: st
         pairs = _pairs_that_may_share(matrix, min_corated)
         weights = weigh(pairs, matrix, scope_of(pairs, pairs), weight=mode)
     else:
-        weights = with_weights(moments(all_co_ratings(matrix)), weight=mode)
+        weights = with_weights(*all_moments(matrix, mode), weight=mode)
     mirrored = F.struct(F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("neighbor_id"))
     directions = F.when(F.col("weight") > 0, F.array(F.struct(*ITEM_PAIR), mirrored))
     supported = weights.where(F.col("n_corated") >= min_corated)

@@ -9,6 +9,7 @@ from starcast.functions.weights import MODES
 from starcast.operators import joins, pair_tiles
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import neighbor_candidates, predict_item_cf
+from starcast.operators.similarity import item_similarity
 from starcast.sources.tables import RATING
 from tests.brute_force import Neighborhoods
 from tests.comparing import in_threads, measuring
@@ -62,3 +63,19 @@ def test_predictions_shuffle_no_row_for_each_co_rating(spark, sql_settings):
     expected = {pair: exact.predict(*pair) for pair in asked}
     assert {row[:2]: row.prediction for row in found} == pytest.approx(expected)
     assert totals["shuffleWriteRecords"] < matrix.most_item_pairs / 5
+
+
+@pytest.mark.parametrize("mode", MODES)
+def test_small_tiles_and_shuffled_ids_change_no_weight(spark, uneven, small_tiles, monkeypatch, mode):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    exact, matrix = Neighborhoods(uneven), RatingMatrix.build(frame(spark, uneven, RATING))
+    pairs = {(a[1], b[1]) for a in uneven for b in uneven if a[0] == b[0] and a[1] < b[1]}
+    expected = [(*pair, len(exact.common_raters(*pair)), exact.weight(*pair, mode)) for pair in sorted(pairs)]
+    assert sorted(item_similarity(matrix, mode=mode).collect()) == expected
+
+
+def test_the_whole_table_of_a_short_catalog_is_never_shuffled(spark):
+    matrix = RatingMatrix.build(frame(spark, random_ratings(3, 12, 800, 1_200), RATING))
+    with measuring(spark) as totals:
+        n_pairs = len(item_similarity(matrix, mode="pearson").toArrow())
+    assert totals["shuffleWriteRecords"] < n_pairs / 10
