@@ -6,9 +6,12 @@ take their best community at once, and then all items. Such sweeps alone get stu
 groups. Between them, whole communities therefore join the neighbor with which they gain most.
 
 Every step counts links per node or community before it compares anything, so a hub is one row for
-each community that it touches. Labels are tables of coded ``node, n_links, community``.
+each community that it touches. Links are laid out once and stay in their tasks, where the labels visit
+them. Labels are tables of coded ``node, n_links, community``.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,13 +20,14 @@ from pyspark.sql import functions as F
 
 from starcast.operators.components import component_labels, relabeled
 from starcast.operators.concurrency import side_by_side
-from starcast.operators.joins import lookup
+from starcast.operators.joins import join_task_count, lookup, stripes
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.ratings import OTHER_ROLE, PAIR, ROLES
+from starcast.operators.ratings import OTHER_ROLE, ROLES
 from starcast.sources.scratch import discard, materialize, materialize_and_measure, scratch_scope
 
 LEAST_GAIN = 0.001
 UNSETTLED_SHARE = 0.02
+LINKS_PER_TASK = 1_000_000
 
 _LABEL = ["node", "n_links", "community"]
 
@@ -34,6 +38,25 @@ class _Grouping:
     modularity: float
 
 
+@dataclass(frozen=True)
+class _Links:
+    """For each role, its nodes in ``pages`` of bounded size under the ``other`` end of their links."""
+
+    pages: dict[str, DataFrame]
+    size: int
+
+    def labelled(self, role: str, others: DataFrame) -> DataFrame:
+        """Each link's ``node, n_links`` of ``role``, its ``other`` end, and the ``community`` of that."""
+        page = F.explode(F.sequence(F.lit(0), stripes(F.col("n_links")) - 1))
+        visits = others.select(F.col("node").alias("other"), page.alias("page"), "community")
+        visited = self.pages[role].join(visits, ["other", "page"])
+        return visited.select(F.inline("nodes"), "other", "community")
+
+    def counted(self, role: str, others: DataFrame) -> DataFrame:
+        """Each node of ``role`` with each community that it touches, and as ``n_inside`` how often."""
+        return self.labelled(role, others).groupBy(_LABEL).agg(F.count("*").alias("n_inside"))
+
+
 def rating_communities(
     matrix: RatingMatrix, least_gain: float = LEAST_GAIN, unsettled: float = UNSETTLED_SHARE
 ) -> DataFrame:
@@ -44,21 +67,21 @@ def rating_communities(
     would raise the modularity by moving alone. Community numbers are unique but not consecutive.
     """
     spark = matrix.ratings.sparkSession
-    with scratch_scope(spark) as keep:
+    with scratch_scope(spark) as keep, _laid_out(matrix) as links:
         alone = matrix.side("item", "n").select("item_id", "item_n", "item_id").toDF(*_LABEL)
-        best, gain = _swept(matrix, alone), 1.0
+        best, gain = _swept(links, alone), 1.0
         while gain > least_gain:
-            coarser = _swept(matrix, _merged_items(matrix, best.labels))
+            coarser = _swept(links, _merged_items(links, best.labels))
             gain = coarser.modularity - best.modularity
             best = coarser if gain > 0 else best
 
         # This ends: no split lowers the modularity, and a sweep raises it while any node is unsettled.
         while True:
-            labels = _split(matrix, best.labels)
-            standings = side_by_side(spark, (partial(_standings, matrix, labels, role) for role in ROLES))
+            labels = _split(links, best.labels)
+            standings = side_by_side(spark, (partial(_standings, links, labels, role) for role in ROLES))
             if all(figures["unsettled"] <= unsettled for _, figures in standings):
                 break
-            best = _swept(matrix, labels["item"])
+            best = _swept(links, labels["item"])
 
         (users, figures), (items, _) = standings
         nodes = matrix.entities.withColumnRenamed("code", "node").join(users.union(items), "node")
@@ -66,25 +89,41 @@ def rating_communities(
         return keep(nodes.select("role", "id", "n_links", "community", "n_inside", modularity))
 
 
-def _options(matrix: RatingMatrix, role: str, others: DataFrame) -> DataFrame:
+@contextmanager
+def _laid_out(matrix: RatingMatrix) -> Iterator[_Links]:
+    """The links, cached for the length of the block. A lost part is rebuilt from the matrix."""
+    tasks, pages = join_task_count(matrix.ratings.sparkSession, matrix.n_ratings, LINKS_PER_TASK), {}
+    try:
+        for role, other in OTHER_ROLE.items():
+            page = F.pmod(F.hash(f"{role}_id"), stripes(F.col(f"{other}_n")))
+            ends = matrix.ratings.select(f"{other}_id", page, f"{role}_id", f"{role}_n")
+            ends = ends.toDF("other", "page", "node", "n_links").repartition(tasks, "other", "page")
+            nodes = F.collect_list(F.struct("node", "n_links")).alias("nodes")
+            pages[role] = ends.groupBy("other", "page").agg(nodes).sortWithinPartitions("other", "page")
+            # Only once the cache is filled does Spark rely on its partitioning.
+            pages[role].persist().count()
+        yield _Links(pages, matrix.n_ratings)
+    finally:
+        for cached in pages.values():
+            cached.unpersist()
+
+
+def _options(links: _Links, role: str, others: DataFrame) -> DataFrame:
     """Each node of ``role`` with each community that it touches: ``n_inside``, and the ``score`` it adds.
 
     A node's scores add up to at least 0, so no community that it does not touch can be its best.
     """
-    links = matrix.ratings.select(f"{role}_id", f"{role}_n", f"{OTHER_ROLE[role]}_id")
-    named = others.selectExpr("node AS other", "community")
-    links = lookup(links.toDF("node", "n_links", "other"), named, "other")
     volumes = others.groupBy("community").agg(F.sum("n_links").alias("volume"))
-    counted = lookup(links.groupBy(_LABEL).agg(F.count("*").alias("n_inside")), volumes, "community")
-    m = float(matrix.n_ratings)
+    counted = lookup(links.counted(role, others), volumes, "community")
+    m = float(links.size)
     return counted.withColumn("score", F.expr(f"(n_inside * {m}D - double(n_links) * volume) / {m * m}D"))
 
 
-def _swept(matrix: RatingMatrix, items: DataFrame) -> _Grouping:
+def _swept(links: _Links, items: DataFrame) -> _Grouping:
     """Every user in the community that is best for these items, and then every item likewise."""
     labels = {"item": items}
     for role in ROLES:
-        options = _options(matrix, role, labels[OTHER_ROLE[role]]).groupBy("node", "n_links")
+        options = _options(links, role, labels[OTHER_ROLE[role]]).groupBy("node", "n_links")
         chosen = options.agg(F.max(F.struct("score", "community")).alias("best"))
         labels[role], figures = materialize_and_measure(
             chosen.select("node", "n_links", "best.*"), modularity=F.zeroifnull(F.sum("score"))
@@ -92,19 +131,19 @@ def _swept(matrix: RatingMatrix, items: DataFrame) -> _Grouping:
     return _Grouping(labels, figures["modularity"])
 
 
-def _merged_items(matrix: RatingMatrix, labels: dict[str, DataFrame]) -> DataFrame:
+def _merged_items(links: _Links, labels: dict[str, DataFrame]) -> DataFrame:
     """The items' labels once each community has joined its best partner, if that is larger and stays put."""
     ends = (labels[role].select("community", F.col("n_links").alias(role)) for role in ROLES)
     volumes = DataFrame.unionByName(*ends, allowMissingColumns=True).groupBy("community")
     volumes = volumes.agg(F.struct(*(F.expr(f"double(nvl(sum({role}), 0)) AS {role}s") for role in ROLES)))
 
-    crossing = _labelled_links(matrix, labels).where("user_community != item_community")
-    both_ways = "stack(2, user_community, item_community, item_community, user_community) AS (node, label)"
-    pairs = crossing.selectExpr(both_ways).groupBy("node", "label").count()
+    crossing = _with_own(links.counted("item", labels["user"]), labels["item"]).where("community != own")
+    pairs = crossing.selectExpr("stack(2, community, own, own, community) AS (node, label)", "n_inside")
+    pairs = pairs.groupBy("node", "label").agg(F.sum("n_inside").alias("count"))
     pairs = lookup(lookup(pairs, volumes.toDF("node", "a"), "node"), volumes.toDF("label", "b"), "label")
     offers = pairs.selectExpr(
         "node",
-        f"count * {float(matrix.n_ratings)}D - a.users * b.items - b.users * a.items AS gain",
+        f"count * {float(links.size)}D - a.users * b.items - b.users * a.items AS gain",
         "label",
         "struct(b.users + b.items, label + 0) > struct(a.users + a.items, node + 0) AS is_larger",
     )
@@ -116,19 +155,19 @@ def _merged_items(matrix: RatingMatrix, labels: dict[str, DataFrame]) -> DataFra
     return merged
 
 
-def _split(matrix: RatingMatrix, labels: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _split(links: _Links, labels: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Labels under which each connected part of a community is a community."""
-    inside = _labelled_links(matrix, labels).where("user_community = item_community")
-    parts = component_labels(inside.select(PAIR).toDF("node", "other"))
+    inside = _with_own(links.labelled("item", labels["user"]), labels["item"]).where("community = own")
+    parts = component_labels(inside.select("node", "other"))
     parts = parts and materialize(parts)
     alone = {role: labels[role].select("node", "n_links", "node").toDF(*_LABEL) for role in ROLES}
     return {role: materialize(relabeled(alone[role], "community", parts)) for role in ROLES}
 
 
-def _standings(matrix: RatingMatrix, labels: dict[str, DataFrame], role: str) -> tuple[DataFrame, dict]:
+def _standings(links: _Links, labels: dict[str, DataFrame], role: str) -> tuple[DataFrame, dict]:
     """A role's labels with ``n_inside``; and the ``modularity`` and the share that is ``unsettled``."""
-    options = _options(matrix, role, labels[OTHER_ROLE[role]])
-    nodes = lookup(options, labels[role].selectExpr("node", "community AS own"), "node")
+    options = _options(links, role, labels[OTHER_ROLE[role]])
+    nodes = _with_own(options, labels[role])
     at_home = (F.expr(f"sum(if(community = own, {name}, 0)) AS {name}") for name in ("n_inside", "score"))
     nodes = nodes.groupBy("node", "n_links", "own").agg(*at_home, F.max("score").alias("best_score"))
     return materialize_and_measure(
@@ -138,9 +177,5 @@ def _standings(matrix: RatingMatrix, labels: dict[str, DataFrame], role: str) ->
     )
 
 
-def _labelled_links(matrix: RatingMatrix, labels: dict[str, DataFrame]) -> DataFrame:
-    links = matrix.ratings.select(PAIR)
-    for role in ROLES:
-        named = labels[role].select("node", "community").toDF(f"{role}_id", f"{role}_community")
-        links = lookup(links, named, f"{role}_id")
-    return links
+def _with_own(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return lookup(rows, labels.selectExpr("node", "community AS own"), "node")
