@@ -21,6 +21,7 @@ from starcast.functions.linear_algebra import to_lists, to_matrix, to_vectors
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PROBLEMS_AT_ONCE = 2_048
+_RATINGS_AT_ONCE = 100_000
 
 
 def lay_out(ratings: pa.Table) -> pa.Table:
@@ -29,14 +30,11 @@ def lay_out(ratings: pa.Table) -> pa.Table:
     ``problems`` is an Arrow stream, which the JVM copies without looking inside. Each problem also
     lists the distinct ``onward`` values of its ratings, as the ``blocks`` that need its solution.
     """
-    ratings = ratings.sort_by([("id", "ascending"), ("other_id", "ascending")])
-    lists = [("other_id", "list"), ("stars", "list"), ("onward", "distinct")]
-    problems = ratings.group_by(["id", "is_slice"], use_threads=False).aggregate(lists)
-    problems = problems.rename_columns(["id", "is_slice", "other_ids", "stars", "blocks"])
+    problems = _listed(ratings)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, problems.schema) as stream:
         stream.write_table(problems.combine_chunks())
-    return pa.table({"block": ratings["block"][:1], "problems": [sink.getvalue().to_pybytes()]})
+    return pa.table({"block": ratings["block"].take([0]), "problems": [sink.getvalue().to_pybytes()]})
 
 
 def to_parcels(solved: pa.Table) -> pa.Table:
@@ -85,7 +83,7 @@ class Ridge:
         return self._solutions(problems, counts, features, with_stars, squares)
 
     def solve_block_in_part(self, layout: pa.Table, parcels: pa.Table) -> pa.Table:
-        """:meth:`solve_block`, followed by a row of ``id, n_ratings, gram`` for each slice."""
+        """:meth:`solve_block`, followed by a row of ``id, n_ratings, blocks, gram`` for each slice."""
         slices = _problems(layout, sliced=True)
         grams = np.empty((len(slices), self.rank + 1, self.rank + 1))
         for rows, stacked in self._design_matrices(slices, parcels):
@@ -93,28 +91,27 @@ class Ridge:
         partial = {
             "id": slices["id"],
             "n_ratings": pc.list_value_length(slices["stars"]).cast(pa.int64()),
+            "blocks": slices["blocks"],
             "gram": pa.array([gram.tobytes() for gram in grams], pa.binary()),
         }
         tables = [self.solve_block(layout, parcels), pa.table(partial)]
         return pa.concat_tables(tables, promote_options="default").combine_chunks()
 
     def finish_slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        """Pass solutions on, and add those of the ids whose slices and ``blocks`` come by."""
-        counts, sums, routes = Counter(), defaultdict(float), {}
+        """Pass solutions on, and add those of the ids whose slices come by."""
+        counts, sums, routes = Counter(), defaultdict(float), defaultdict(set)
         for batch in batches:
             yield pa.table(batch.filter(batch["features"].is_valid())).drop_columns("gram")
             for part in batch.filter(batch["features"].is_null()).to_pylist():
-                if part["gram"] is None:
-                    routes[part["id"]] = part["blocks"]
-                else:
-                    counts[part["id"]] += part["n_ratings"]
-                    sums[part["id"]] += np.frombuffer(part["gram"])
+                counts[part["id"]] += part["n_ratings"]
+                sums[part["id"]] += np.frombuffer(part["gram"])
+                routes[part["id"]].update(part["blocks"])
         if counts:
             n = np.array(list(counts.values()))
             grams = np.reshape(list(sums.values()), (len(n), self.rank + 1, self.rank + 1))
             square, with_stars = grams[:, :-1, :-1], grams[:, :, -1]
             solved = np.linalg.solve(square + self._prior(n[:, None, None]), with_stars[:, :-1, None])
-            rows = [{"id": key, "blocks": routes.get(key)} for key in counts]
+            rows = [{"id": key, "blocks": sorted(routes[key])} for key in counts]
             named = pa.Table.from_pylist(rows, batch.schema)
             yield self._solutions(named, n, solved[:, :, 0], with_stars, np.trace(square, axis1=1, axis2=2))
 
@@ -124,6 +121,8 @@ class Ridge:
         A problem's matrix holds the vectors of its ``other_ids``, each extended by its target. Rows
         of zeros, which change no sum, fill it up to the size of its batch.
         """
+        if not len(problems):
+            return
         delivered = pc.list_flatten(parcels["ids"]).combine_chunks()
         places = np.asarray(pc.index_in(pc.list_flatten(problems["other_ids"]), delivered))
         stars, scales = np.asarray(pc.list_flatten(problems["stars"])), None
@@ -138,8 +137,9 @@ class Ridge:
         starts, sizes = np.cumsum(counts) - counts, _rounded_up(counts)
         for size in np.unique(sizes):
             alike, slots = np.flatnonzero(sizes == size), np.arange(size)
-            for first in range(0, len(alike), _PROBLEMS_AT_ONCE):
-                rows = alike[first : first + _PROBLEMS_AT_ONCE]
+            at_once = min(_PROBLEMS_AT_ONCE, _RATINGS_AT_ONCE // size + 1)
+            for first in range(0, len(alike), at_once):
+                rows = alike[first : first + at_once]
                 entries = np.where(slots < counts[rows, None], starts[rows, None] + slots, -1)
                 stacked = vectors.take(places[entries], axis=0)
                 if scales is not None:
@@ -172,6 +172,27 @@ class Ridge:
         return pa.table(columns).combine_chunks()
 
 
+def _listed(ratings: pa.Table) -> pa.Table:
+    """The problems in order of id. Columns are sorted one at a time, which takes little memory."""
+    order = pc.sort_indices(ratings, [("id", "ascending"), ("other_id", "ascending")])
+
+    def column(name: str) -> pa.Array:
+        return ratings[name].take(order).combine_chunks()
+
+    runs = pc.run_end_encode(column("id"))
+    ends = np.asarray(runs.run_ends)
+    counts, onward = np.diff(ends, prepend=0), np.asarray(column("onward").fill_null(-1))
+    routes = np.unique((np.repeat(np.arange(len(ends)) << 32, counts) + onward)[onward >= 0])
+    columns = {
+        "id": runs.values,
+        "is_slice": column("is_slice").take(ends - 1),
+        "other_ids": to_lists(column("other_id"), counts),
+        "stars": to_lists(column("stars"), counts),
+        "blocks": to_lists(routes.astype(np.int32), np.bincount(routes >> 32, minlength=len(ends))),
+    }
+    return pa.table(columns)
+
+
 def _rounded_up(counts: np.ndarray) -> np.ndarray:
     """Each count raised, by under a quarter, to the next number with three significant bits."""
     step = 1 << np.maximum(np.frexp(counts)[1] - 3, 0)

@@ -5,7 +5,10 @@ This module is shipped by value, so executors do not need this package.
 
 import gc
 import sys
+from collections.abc import Callable
+from functools import wraps
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,3 +26,15 @@ def freeze_loaded_modules() -> None:
     """
     if len(gc.get_objects()) > _MANY_OBJECTS:
         gc.freeze()
+
+
+def releasing_memory(step: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    """Have a step return its working memory to the system. Arrow would keep it in every idle worker."""
+
+    @wraps(step)
+    def run(*arguments: object) -> pa.Table:
+        result = step(*arguments)
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return run

@@ -3,6 +3,8 @@
 See Zhou et al., "Large-Scale Parallel Collaborative Filtering for the Netflix Prize", AAIM 2008.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
@@ -13,12 +15,14 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numbers import dot
 from starcast.functions.ridge import Ridge
+from starcast.operators.buckets import bucket_count, packed_join
 from starcast.operators.concurrency import side_by_side
 from starcast.operators.fallbacks import DEFAULT_STARS, first_available, with_entities
 from starcast.operators.joins import lookup
-from starcast.operators.least_squares import RidgeProblems, localized, random_features
+from starcast.operators.least_squares import RidgeProblems, is_large, localized, random_features
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import OTHER_ROLE, ROLES, of_role
+from starcast.operators.resident import ITERATIONS_IN_PLACE, ResidentAlternation
 from starcast.sources.scratch import discard, materialize, scratch_scope
 
 VECTOR = ["role", "id", "n_ratings", "mean", "features"]
@@ -29,6 +33,9 @@ ITERATIONS_PER_WRITE = 4
 # large fit therefore writes sooner, once its iterations have passed over this many ratings.
 RATINGS_PER_WRITE = 4_000_000
 
+# A vector with its id takes about as much memory as this many narrow rows.
+_ROWS_PER_VECTOR = 5
+
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -54,10 +61,14 @@ DEFAULT_SETTINGS = AlsSettings()
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``VECTOR`` rows under their string ids. The means make cold starts answerable without ratings."""
+    """``VECTOR`` rows under their string ids. The means make cold starts answerable without ratings.
+
+    If it ``is_sorted``, each role's rows lie in long runs of ascending ids.
+    """
 
     vectors: DataFrame
     settings: AlsSettings
+    is_sorted: bool = False
 
     def side(self, role: str) -> DataFrame:
         """``id, n_ratings, mean, features`` of the users or of the items."""
@@ -86,8 +97,7 @@ class Alternation:
 
     def start(self) -> DataFrame:
         """Random item vectors."""
-        features = random_features("id", self._settings.rank, self._settings.seed)
-        return self._matrix.side("item").toDF("id").withColumn("features", features)
+        return random_items(self._matrix, self._settings)
 
     def solve(self, role: str, others: DataFrame, background: np.ndarray | None = None) -> DataFrame:
         """The best vectors of ``role`` for these vectors of the other role; see ``Ridge``."""
@@ -113,25 +123,26 @@ def als_fit(ratings: DataFrame | RatingMatrix, settings: AlsSettings = DEFAULT_S
     settings alone, whatever their size and however they are partitioned.
     """
     matrix = ratings if isinstance(ratings, RatingMatrix) else RatingMatrix.build(ratings)
-    spark, iterations = matrix.ratings.sparkSession, settings.iterations if matrix.n_ratings else 1
-    per_write = min(max(RATINGS_PER_WRITE // max(matrix.n_ratings, 1), 1), ITERATIONS_PER_WRITE)
-    with scratch_scope(spark) as keep_model, Alternation(matrix, settings) as alternation:
-        items = alternation.start()
-        while iterations > per_write:
-            earlier, items = items, materialize(alternation.items_after(per_write, items))
-            discard(earlier)
-            iterations -= per_write
-        users = materialize(alternation.users_after(iterations, items))
-        items = alternation.solve("item", users)
-        return FactorModel(keep_model(decoded_vectors(matrix, users, items)), settings)
+    trained = _trained_in_place if is_large(matrix) else _trained_in_chains
+    with scratch_scope(matrix.ratings.sparkSession) as keep_model, trained(matrix, settings) as sides:
+        # Training yields single precision, so the table loses nothing by it.
+        vectors = keep_model(_features_as(decoded_vectors(matrix, *sides), "float"))
+    return FactorModel(_features_as(vectors, "double"), settings, is_sorted=is_large(matrix))
+
+
+def random_items(matrix: RatingMatrix, settings: AlsSettings) -> DataFrame:
+    """The coded ``id, features`` from which training starts."""
+    features = random_features("id", settings.rank, settings.seed)
+    return matrix.side("item").toDF("id").withColumn("features", features)
 
 
 def decoded_vectors(matrix: RatingMatrix, users: DataFrame, items: DataFrame) -> DataFrame:
-    """A model's ``VECTOR`` rows from tables of coded ``id`` and ``features``."""
+    """A model's ``VECTOR`` rows from tables of coded ``id`` and ``features``; sorted for a large matrix."""
     coded = users.select("id", "features").union(items.select("id", "features"))
     coded = coded.selectExpr("bigint(id) AS code", "features")
-    named = matrix.entities.withColumnRenamed("n", "n_ratings").join(coded, "code")
-    return named.withColumn("features", F.col("features").cast("array<double>")).select(VECTOR)
+    names = matrix.entities.selectExpr("code", "role", "id", "n AS n_ratings", "mean")
+    named = _joined_in_order(names, coded) if is_large(matrix) else names.join(coded, "code")
+    return _features_as(named, "double").select(VECTOR)
 
 
 def predict_als(pairs: DataFrame, model: FactorModel, default: float = DEFAULT_STARS) -> DataFrame:
@@ -161,3 +172,47 @@ def fold_in(model: FactorModel, ratings: DataFrame, role: str) -> DataFrame:
     problems = RidgeProblems.build(materialize(usable), role)
     solved = problems.solve(model.side(other), model.settings.ridge)
     return solved.select("id", "n_ratings", F.col("features").cast("array<double>"))
+
+
+def _joined_in_order(names: DataFrame, coded: DataFrame) -> DataFrame:
+    """Joined in ranges of ``code``, which count from 1 in the order of role and id."""
+    n_ids = names.count()
+    n_buckets = bucket_count(names.sparkSession, n_ids * _ROWS_PER_VECTOR)
+    bucket = F.expr(f"int((code - 1) * {n_buckets} DIV {n_ids})")
+    names = names.withColumns({"id": F.col("id").cast("binary"), "bucket": bucket})
+    named = packed_join(names, coded.withColumn("bucket", bucket), "code", n_buckets)
+    return named.withColumn("id", F.col("id").cast("string"))
+
+
+def _features_as(vectors: DataFrame, number_type: str) -> DataFrame:
+    return vectors.withColumn("features", F.col("features").cast(f"array<{number_type}>"))
+
+
+@contextmanager
+def _trained_in_chains(matrix: RatingMatrix, settings: AlsSettings) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The coded user and item vectors, from few jobs that shuffle every vector."""
+    iterations = settings.iterations if matrix.n_ratings else 1
+    per_write = min(max(RATINGS_PER_WRITE // max(matrix.n_ratings, 1), 1), ITERATIONS_PER_WRITE)
+    with Alternation(matrix, settings) as alternation:
+        items = alternation.start()
+        while iterations > per_write:
+            earlier, items = items, materialize(alternation.items_after(per_write, items))
+            discard(earlier)
+            iterations -= per_write
+        users = materialize(alternation.users_after(iterations, items))
+        yield users, alternation.solve("item", users)
+
+
+@contextmanager
+def _trained_in_place(matrix: RatingMatrix, settings: AlsSettings) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The same vectors from more jobs, which shuffle only those that another block needs."""
+    with ResidentAlternation(matrix, settings.ridge) as alternation:
+        items = random_items(matrix, settings)
+        for done in range(0, settings.iterations, ITERATIONS_IN_PLACE):
+            if done:
+                earlier, items = items, materialize(alternation.vectors("item"))
+                discard(earlier)
+            alternation.start_from(items)
+            for _ in range(min(ITERATIONS_IN_PLACE, settings.iterations - done)):
+                alternation.iterate()
+        yield alternation.vectors("user"), alternation.vectors("item")

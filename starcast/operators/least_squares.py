@@ -9,6 +9,7 @@ block that needs them, in single precision. They are solved in double. In a larg
 items that belong together share a block, so that most vectors are needed in few.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -21,7 +22,7 @@ from starcast.functions.workers import freeze_loaded_modules
 from starcast.operators.joins import lookup, task_count
 from starcast.operators.locality import with_homes
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.ratings import OTHER_ROLE, PAIR
+from starcast.operators.ratings import OTHER_ROLE, PAIR, ROLES
 from starcast.sources.scratch import materialize, materialize_and_measure
 
 RATINGS_PER_BLOCK = 400_000
@@ -32,6 +33,8 @@ _PARCEL = "block int, ids array<{}>, vectors array<float>"
 _DRAWS = 2**32
 # The sums of one slice take about as many bytes as this many vectors.
 _VECTORS_PER_SLICE = 40
+# A block that keeps its vectors is this many times as large, so that fewer ratings lead out of it.
+_SHARED_BLOCK_SCALE = 6
 
 
 def random_features(id_column: str, rank: int, seed: int) -> Column:
@@ -40,12 +43,37 @@ def random_features(id_column: str, rank: int, seed: int) -> Column:
     return F.expr(f"transform(sequence(0, {rank - 1}), n -> {draw} / {_DRAWS} * {(3 / rank) ** 0.5}D)")
 
 
+def is_large(matrix: RatingMatrix) -> bool:
+    """Whether the matrix fills enough blocks for a search for good ones to pay."""
+    return matrix.n_ratings > 4 * RATINGS_PER_BLOCK
+
+
+def has_sliced_ids(matrix: RatingMatrix, role: str) -> bool:
+    """Whether an id of ``role`` has too many ratings for a single task."""
+    return (matrix.side(role, "n").agg(F.max(f"{role}_n")).first()[0] or 0) > RATINGS_PER_SLICE
+
+
 def localized(matrix: RatingMatrix) -> RatingMatrix:
-    """The matrix with a home block for every id, if it fills enough blocks for that to pay."""
-    if matrix.n_ratings <= 4 * RATINGS_PER_BLOCK:
+    """The matrix with a home block for every id, if it :func:`is_large`."""
+    if not is_large(matrix):
         return matrix
     _, n_blocks = _tasks_and_blocks(matrix.ratings, matrix.n_ratings)
-    return replace(matrix, ratings=with_homes(matrix, n_blocks, RATINGS_PER_SLICE))
+    return replace(matrix, ratings=materialize(with_homes(matrix, n_blocks, RATINGS_PER_SLICE)))
+
+
+def in_shared_blocks(matrix: RatingMatrix) -> tuple[DataFrame, int]:
+    """The ratings with each role's ``<role>_block`` and ``<role>_is_slice``, and the number of blocks.
+
+    Blocks are few and of equal load, so their number is rounded up to keep every core busy to the end.
+    """
+    spark = matrix.ratings.sparkSession
+    least = task_count(spark, matrix.n_ratings, _SHARED_BLOCK_SCALE * RATINGS_PER_BLOCK)
+    at_once = min(least, spark.sparkContext.defaultParallelism)
+    n_blocks = math.ceil(least / at_once) * at_once
+    blocks = (f"{_block_by_home(role, n_blocks)} AS {role}_block" for role in ROLES)
+    slices = (f"{role}_n > {RATINGS_PER_SLICE} AS {role}_is_slice" for role in ROLES)
+    ratings = with_homes(matrix, n_blocks, RATINGS_PER_SLICE)
+    return ratings.selectExpr(*PAIR, "stars", *blocks, *slices), n_blocks
 
 
 @dataclass(frozen=True)
@@ -59,8 +87,6 @@ class RidgeProblems:
     layout: DataFrame
     tasks: int
     has_slices: bool
-    # Once pinned: the ``blocks`` that need each sliced ``id``, which no single slice knows.
-    sliced_routes: DataFrame | None = None
 
     @classmethod
     def build(cls, ratings: DataFrame, role: str) -> "RidgeProblems":
@@ -69,7 +95,8 @@ class RidgeProblems:
         counts = ratings.groupBy(key).agg(F.count("*").alias(size))
         counts, sizes = materialize_and_measure(counts, total=F.sum(size), most=F.max(size))
         sized = lookup(ratings.select(*PAIR, "stars"), counts.where(F.col(size) > RATINGS_PER_SLICE), key)
-        return cls._of(sized.fillna(1, [size]), role, sizes["total"] or 0, sizes["most"] or 0, routed=False)
+        has_slices = (sizes["most"] or 0) > RATINGS_PER_SLICE
+        return cls._of(sized.fillna(1, [size]), role, sizes["total"] or 0, has_slices, routed=False)
 
     @classmethod
     def pinned(cls, matrix: RatingMatrix, role: str) -> "RidgeProblems":
@@ -78,18 +105,13 @@ class RidgeProblems:
         Each solution then lists the ``blocks`` that need it next, so half a pass needs no join. A
         lost part of the cache is rebuilt from the matrix. Unpersist ``layout`` when done.
         """
-        most = matrix.side(role, "n").agg(F.max(f"{role}_n")).first()[0]
-        problems = cls._of(matrix.ratings, role, matrix.n_ratings, most or 0, routed=True)
+        problems = cls._of(matrix.ratings, role, matrix.n_ratings, has_sliced_ids(matrix, role), routed=True)
         # Only once the cache is filled does Spark rely on its partitioning.
         problems.layout.persist().count()
-        if not problems.has_slices:
-            return problems
-        routes = problems.placed.where("is_slice").select("id", "onward").distinct()
-        routes = routes.groupBy("id").agg(F.collect_list("onward").alias("blocks"))
-        return replace(problems, sliced_routes=materialize(routes))
+        return problems
 
     @classmethod
-    def _of(cls, sized: DataFrame, role: str, n_ratings: int, most: int, routed: bool) -> "RidgeProblems":
+    def _of(cls, sized: DataFrame, role: str, n_ratings: int, sliced: bool, routed: bool) -> "RidgeProblems":
         tasks, n_blocks = _tasks_and_blocks(sized, n_ratings)
         other, block_of = OTHER_ROLE[role], _block_by_home if "user_home" in sized.columns else _block_by_hash
         placed = sized.selectExpr(
@@ -103,7 +125,7 @@ class RidgeProblems:
         blocks = placed.repartitionById(tasks, "block").groupBy("block")
         layout = blocks.applyInArrow(lay_out, "block int, problems binary")
         layout = layout.repartitionById(tasks, "block").sortWithinPartitions("block")
-        return cls(placed, layout, tasks, most > RATINGS_PER_SLICE)
+        return cls(placed, layout, tasks, sliced)
 
     def solve(self, others: DataFrame, ridge: Ridge) -> DataFrame:
         """``id, n_ratings, features``, and the ``sq_error`` and ``penalty`` summed over its ratings.
@@ -145,8 +167,6 @@ class RidgeProblems:
         if not self.has_slices:
             return blocks.applyInArrow(solve_whole, columns.format(id_type))
         parts = blocks.applyInArrow(solve_in_part, f"{_SOLUTION.format(id_type)}, gram binary")
-        if self.sliced_routes is not None:
-            parts = parts.unionByName(self.sliced_routes, allowMissingColumns=True)
         return parts.repartition(self.tasks, "id").mapInArrow(finish, columns.format(id_type))
 
     def _parcels(self, others: DataFrame) -> DataFrame:

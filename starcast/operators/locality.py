@@ -10,14 +10,17 @@ The placement changes only the cost. Where there are no such groups, it is as go
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.parcels import PARCEL
+from starcast.functions.votes import answered, elected
+from starcast.operators.buckets import bucket_count, bucket_of, delivered, in_parcels, packed_lookup
 from starcast.operators.joins import lookup
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ordering import running_sums
-from starcast.operators.ratings import OTHER_ROLE, PAIR, ROLES
-from starcast.sources.scratch import materialize, materialize_and_measure, scratch_scope
+from starcast.operators.ratings import PAIR, ROLES
+from starcast.sources.scratch import materialize_and_measure, scratch_scope
 
 SWEEPS = 2
 # An id with more ratings takes a label but passes none on, as it would draw all groups into one.
@@ -25,46 +28,50 @@ MOST_VOTES = 1_000
 
 
 def with_homes(matrix: RatingMatrix, n_blocks: int, heaviest: int) -> DataFrame:
-    """The matrix's ratings as a table with ``user_home`` and ``item_home``, the blocks of their two ids.
+    """The matrix's ratings with ``user_home`` and ``item_home``, the blocks of their two ids.
 
     An id weighs on its block by its ratings, of which those beyond ``heaviest`` are taken to lie elsewhere.
     """
-    with scratch_scope(matrix.ratings.sparkSession) as keep:
-        homes = _homes(matrix, n_blocks, heaviest)
-        ratings = matrix.ratings.select(*PAIR, "stars", "user_n", "item_n")
-        for role in ROLES:
-            side = homes.where(F.col("role") == role).select("code", "home")
-            ratings = lookup(ratings, side.toDF(f"{role}_id", f"{role}_home"), f"{role}_id")
-        return keep(ratings)
+    spark = matrix.ratings.sparkSession
+    with scratch_scope(spark) as keep:
+        homes = keep(_homes(matrix, n_blocks, heaviest))
+    ratings, n_buckets = matrix.ratings.select(*PAIR, "stars"), bucket_count(spark, matrix.n_ratings)
+    for role in reversed(ROLES):
+        key, size = f"{role}_id", f"{role}_n"
+        side = homes.where(F.col("role") == role).drop("role").toDF(key, size, f"{role}_home")
+        ratings = packed_lookup(ratings, side, key, size, n_buckets)
+    return ratings
 
 
 def _homes(matrix: RatingMatrix, n_blocks: int, heaviest: int) -> DataFrame:
-    """``role, code, home``. Groups are laid end to end and cut evenly, so a large one spans many blocks."""
-    members = matrix.entities.join(_labels(matrix), "code", "left").selectExpr(
-        "role", "code", "coalesce(label, code) AS label", f"least(n, {heaviest}) AS load"
+    """``role, code, n, home``. Groups are laid end to end and cut evenly, so a large one spans blocks."""
+    members = matrix.entities.join(_labels(matrix, heaviest), "code", "left").selectExpr(
+        "role", "code", "n", "coalesce(label, code) AS label", f"least(n, {heaviest}) AS load"
     )
     members, total = materialize_and_measure(members, load=F.sum("load"))
     groups = members.groupBy("label").agg(F.sum("load").alias("load")).withColumn("line", F.lit(0))
     groups = running_sums(groups, ["line"], [F.xxhash64("label"), "label"], reached=F.col("load"))
     home = f"int((reached - 1 - pmod(xxhash64(code), load)) DIV {math.ceil(total['load'] / n_blocks)})"
     placed = lookup(members.drop("load"), groups, "label")
-    return materialize(placed.selectExpr("role", "code", f"{home} AS home"))
+    return placed.selectExpr("role", "code", "n", f"{home} AS home")
 
 
-def _labels(matrix: RatingMatrix) -> DataFrame:
-    """``code, label``. Users start from their most rated item; then each id follows most of its partners."""
+def _labels(matrix: RatingMatrix, heaviest: int) -> DataFrame:
+    """``code, label``. Users start from their most rated item; then each id follows most of its partners.
 
-    def voting(role: str) -> DataFrame:
-        return matrix.ratings.where(F.col(f"{role}_n") <= MOST_VOTES)
-
-    labels = {"user": materialize(voting("item").groupBy("user_id").agg(_winner("item_id", "item_n")))}
-    for role in ("item", "user") * SWEEPS:
-        key, other = f"{role}_id", OTHER_ROLE[role]
-        votes = lookup(voting(other).select(PAIR), labels[other], f"{other}_id", "inner")
-        labels[role] = materialize(votes.groupBy(key, "label").count().groupBy(key).agg(_winner()))
-    return labels["user"].union(labels["item"]).toDF("code", "label")
+    The ratings go back and forth as ballots between the buckets of their two ids. An id with more than
+    ``heaviest`` ratings takes no part, so buckets are of bounded size.
+    """
+    n_buckets, most_votes = bucket_count(matrix.ratings.sparkSession, matrix.n_ratings), MOST_VOTES
 
+    def returned(parcels: DataFrame, is_final: bool) -> DataFrame:
+        buckets = delivered(parcels, n_buckets)
+        return buckets.applyInArrow(lambda bucket: answered(bucket, n_buckets, most_votes, is_final), PARCEL)
 
-def _winner(label: str = "label", votes: str = "count") -> Column:
-    """Aggregate: the label with the most votes. All groups break their ties the same way."""
-    return F.max_by(label, F.col(votes) + F.hash(label) / 2**32).alias("label")
+    ballots = matrix.ratings.where(F.greatest("user_n", "item_n") <= heaviest).selectExpr(
+        "user_id AS id", "item_id AS partner", f"if(item_n <= {most_votes}, item_n, 0) AS votes"
+    )
+    parcels = in_parcels(ballots.withColumn("bucket", bucket_of(n_buckets, "id")))
+    for sweep in range(1, SWEEPS + 1):
+        parcels = returned(returned(parcels, is_final=False), is_final=sweep == SWEEPS)
+    return delivered(parcels, n_buckets).applyInArrow(elected, "code bigint, label bigint")

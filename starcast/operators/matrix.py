@@ -5,16 +5,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.parcels import last_of_each
+from starcast.operators import buckets
 from starcast.operators.fallbacks import with_entities
 from starcast.operators.joins import broadcast_if_short, is_short, lookup
-from starcast.operators.means import entity_means
+from starcast.operators.means import entity_means, known_entities
 from starcast.operators.ordering import numbered
-from starcast.operators.ratings import PAIR, distinct_pairs
+from starcast.operators.ratings import (
+    PAIR,
+    distinct_pairs,
+    last_per_pair,
+    latest_ratings,
+    of_role,
+    usable_ratings,
+)
 from starcast.sources.scratch import discard, materialize, materialize_and_measure
 
 BUSY_USER_RATINGS = 1_000
 # More ratings than this are coded by way of digests of their ids.
 PLAINLY_CODED_RATINGS = 200_000
+# More ratings than this are also packed for their shuffles.
+UNPACKED_RATINGS = 1_000_000
 
 _ROLE_OF = {"user_id": "user", "rater_id": "user", "item_id": "item", "neighbor_id": "item"}
 
@@ -50,8 +61,38 @@ class RatingMatrix:
         """Index ratings that are unique per pair, carrying the columns ``keep`` along."""
         plain, size = materialize_and_measure(ratings.select(*PAIR, "stars", *keep), rows=F.count("*"))
         entities = numbered(entity_means(plain), ["role", "id"], "code")
-        sides = _under_digests(plain, entities) if size["rows"] > PLAINLY_CODED_RATINGS else (plain, entities)
-        coded = with_entities(*sides, "code", "n", "mean").selectExpr(
+        if size["rows"] > PLAINLY_CODED_RATINGS and _digests_differ(entities):
+            joined = _joined_by_digest(_with_digests(plain), entities, size["rows"])
+        else:
+            joined = with_entities(plain, entities, "code", "n", "mean")
+        matrix = cls._of(joined, entities, *keep)
+        discard(plain)
+        return matrix
+
+    @classmethod
+    def of_log(cls, log: DataFrame) -> "RatingMatrix":
+        """:meth:`build` for the ``latest_ratings`` of a stored log, which is scanned several times.
+
+        A long log is reduced under digests of its ids, so no rating is shuffled or written with a string.
+        """
+        if (n_rows := log.count()) <= UNPACKED_RATINGS:
+            return cls.build(latest_ratings(log))
+        rows = usable_ratings(log).select(*PAIR, "stars", "seq")
+        plain, size = materialize_and_measure(_latest_by_digest(rows, n_rows), rows=F.count("*"))
+        names = known_entities(rows).withColumn("digest", _digest("id"))
+        named = names.join(entity_means(plain).withColumnRenamed("id", "digest"), ["role", "digest"])
+        entities = numbered(named.drop("digest"), ["role", "id"], "code")
+        # Two ids with one digest would each count the ratings of both.
+        if entities.agg(F.sum("n")).first()[0] == 2 * size["rows"]:
+            matrix = cls._of(_joined_by_digest(plain, entities, size["rows"]), entities)
+        else:
+            matrix = cls.build(latest_ratings(log))
+        discard(plain)
+        return matrix
+
+    @classmethod
+    def _of(cls, joined: DataFrame, entities: DataFrame, *keep: str) -> "RatingMatrix":
+        coded = joined.selectExpr(
             "user_code AS user_id",
             "item_code AS item_id",
             "stars",
@@ -69,7 +110,6 @@ class RatingMatrix:
             ordinary_cost=F.sum(F.when(~is_busy(), cost)),
             busy_cost=F.sum(F.when(is_busy(), cost)),
         )
-        discard(plain)
         return cls(coded, entities, **{name: figure or 0 for name, figure in figures.items()})
 
     @property
@@ -160,12 +200,35 @@ class RatingMatrix:
         return rows
 
 
-def _under_digests(ratings: DataFrame, entities: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both tables with eight bytes for each id, to be joined on; unchanged if two ids would share them."""
-    digested = entities.withColumn("id", _digest("id"))
-    if not digested.groupBy("role", "id").count().where("count > 1").isEmpty():
-        return ratings, entities
-    return ratings.withColumns({name: _digest(name) for name in PAIR}), digested
+def _latest_by_digest(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The latest of usable ``rows`` under digests. A user's ratings lie together, unless they are heavy."""
+    rows, n_buckets = _with_digests(rows), buckets.bucket_count(rows.sparkSession, n_rows)
+    heavy = buckets.heavy_keys(rows, "user_id")
+    spread = last_per_pair(rows.join(heavy, "user_id", "left_semi"), "seq").select(*PAIR, "stars")
+    light = rows.join(heavy, "user_id", "left_anti")
+    parcels = buckets.in_parcels(light.withColumn("bucket", buckets.bucket_of(n_buckets, "user_id")))
+    users = buckets.delivered(parcels, n_buckets)
+    return users.applyInArrow(lambda bucket: last_of_each(bucket, PAIR, "seq"), spread.schema).union(spread)
+
+
+def _joined_by_digest(ratings: DataFrame, entities: DataFrame, n_ratings: int) -> DataFrame:
+    """Ratings under digests with the ``code`` and ``n`` of both their ids, and the ``item_mean``."""
+    entities = entities.withColumn("id", _digest("id"))
+    if n_ratings <= UNPACKED_RATINGS:
+        return with_entities(ratings, entities, "code", "n", "mean")
+    n_buckets = buckets.bucket_count(ratings.sparkSession, n_ratings)
+    users, items = of_role(entities, "user", "code", "n"), of_role(entities, "item", "code", "n", "mean")
+    ratings = buckets.packed_lookup(ratings, users, "user_id", "user_n", n_buckets).drop("user_id")
+    return buckets.packed_lookup(ratings, items, "item_id", "item_n", n_buckets)
+
+
+def _digests_differ(entities: DataFrame) -> bool:
+    return entities.groupBy("role", _digest("id")).count().where("count > 1").isEmpty()
+
+
+def _with_digests(ratings: DataFrame) -> DataFrame:
+    """Eight bytes in place of each id."""
+    return ratings.withColumns({name: _digest(name) for name in PAIR})
 
 
 def _digest(column: str) -> Column:

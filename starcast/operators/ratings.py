@@ -21,15 +21,16 @@ def usable_ratings(log: DataFrame) -> DataFrame:
 
 def latest_ratings(log: DataFrame, order: str = "seq") -> DataFrame:
     """Each pair's usable row with the greatest ``order``, and ``n_rows``, how many it had."""
-    others = [name for name in log.columns if name not in (*PAIR, order)]
-    return (
-        usable_ratings(log)
-        .groupBy(PAIR)
-        .agg(
-            *(F.max_by(name, order).alias(name) for name in others),
-            F.max(order).alias(order),
-            F.count("*").alias("n_rows"),
-        )
+    return last_per_pair(usable_ratings(log), order)
+
+
+def last_per_pair(rows: DataFrame, order: str) -> DataFrame:
+    """:func:`latest_ratings` of rows that are all usable, under ids of any type."""
+    others = [name for name in rows.columns if name not in (*PAIR, order)]
+    return rows.groupBy(PAIR).agg(
+        *(F.max_by(name, order).alias(name) for name in others),
+        F.max(order).alias(order),
+        F.count("*").alias("n_rows"),
     )
 
 

@@ -11,7 +11,7 @@ from starcast.jobs.training import ModelRegistry, train_with_trace
 from starcast.operators import als, evaluation, factor_lists, fallbacks, model_selection
 from starcast.operators.concurrency import side_by_side_if_small
 from starcast.operators.ratings import PAIR, distinct_pairs, latest_updates, overlay_updates
-from starcast.plans.inputs import held_out_rows, train_ratings, train_rows, work_folder
+from starcast.plans.inputs import held_out_rows, train_matrix, train_ratings, train_rows, work_folder
 from starcast.sources.scratch import materialize, materialize_and_measure
 from starcast.sources.tables import read_table
 
@@ -168,7 +168,7 @@ def compare_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, data_dir: str) -> als.FactorModel:
-    return als.als_fit(train_ratings(spark, data_dir))
+    return als.als_fit(train_matrix(spark, data_dir))
 
 
 def _saved_model_and_ratings(

@@ -19,8 +19,8 @@ def train_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
-    """The train ratings, ready for neighborhood work."""
-    return RatingMatrix.build(train_ratings(spark, data_dir))
+    """The train ratings, ready for the models."""
+    return RatingMatrix.of_log(read_table(spark, data_dir, "train_ratings"))
 
 
 def held_out_rows(spark: SparkSession, data_dir: str) -> DataFrame:
