@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.functions.linear_algebra import to_matrix
 from starcast.operators.als import FactorModel, fold_in
 from starcast.operators.favorites import segment_favorites
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.segmentation import SEGMENTS, Segments, fit_segments
 from starcast.sources.scratch import scratch_scope
 from starcast.store import Store, Table
@@ -18,15 +19,17 @@ FAVORITE_ITEMS = Table(
 )
 
 
-def run_segmentation_job(model: FactorModel, ratings: DataFrame, path: str, k: int = SEGMENTS) -> Store:
+def run_segmentation_job(
+    model: FactorModel, ratings: DataFrame | RatingMatrix, path: str, k: int = SEGMENTS
+) -> Store:
     """Publish ``MEMBERS``, ``CENTERS`` and ``FAVORITE_ITEMS`` together, in place of any earlier ones."""
-    store, users, settings = Store(ratings.sparkSession, path), model.side("user"), model.settings
+    store, users, settings = Store(model.vectors.sparkSession, path), model.side("user"), model.settings
     with scratch_scope(store.spark), store.commit(settings=asdict(settings)) as commit:
         segments = fit_segments(users, settings.rank, k, settings.seed)
         points = enumerate(zip(segments.anchors.tolist(), segments.centers.tolist()), start=1)
         commit.replace(CENTERS, store.spark.createDataFrame([(n, *two) for n, two in points], CENTERS.schema))
         commit.replace(MEMBERS, _members(segments, users))
-        commit.replace(FAVORITE_ITEMS, segment_favorites(ratings, commit.read(MEMBERS)))
+        commit.replace(FAVORITE_ITEMS, _favorites(ratings, commit.read(MEMBERS)))
     return store
 
 
@@ -47,6 +50,13 @@ def place_newcomers(model: FactorModel, ratings: DataFrame, path: str) -> DataFr
     return _members(load_segments(ratings.sparkSession, path), fold_in(model, ratings, "user"))
 
 
+def _favorites(ratings: DataFrame | RatingMatrix, members: DataFrame) -> DataFrame:
+    """A matrix's ratings are summed under its codes, which break ties as the ids would."""
+    if not isinstance(ratings, RatingMatrix):
+        return segment_favorites(ratings, members)
+    return ratings.decode(segment_favorites(ratings.ratings, ratings.encode(members, "user_id")), "item_id")
+
+
 def _members(segments: Segments, vectors: DataFrame) -> DataFrame:
     placed = segments.assign(vectors.selectExpr("id AS user_id", "n_ratings", "features"))
     return placed.select(MEMBERS.columns)
