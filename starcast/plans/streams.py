@@ -54,7 +54,8 @@ def stream_score_item_cf(spark: SparkSession, data_dir: str, work_dir: str | Non
 def stream_score_als(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One answer per request from a saved factor model of train."""
     requests, path = stream_table(spark, data_dir, "score_requests"), work_folder(spark, work_dir)
-    scoring.answer_with_als(requests, train_ratings(spark, data_dir), path).awaitTermination()
+    log = read_table(spark, data_dir, "train_ratings")
+    scoring.answer_with_als(requests, log, path, is_log=True).awaitTermination()
     return Store(spark, path).read(scoring.ANSWERS)
 
 

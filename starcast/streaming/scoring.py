@@ -51,15 +51,18 @@ def answer_with_als(
     path: str,
     settings: AlsSettings = DEFAULT_SETTINGS,
     every: str | None = None,
+    is_log: bool = False,
 ) -> StreamingQuery:
     """Append ``ANSWERS`` at ``path`` from a factor model of ``ratings``.
 
-    The model is saved there before the first request, and every restart uses that same one.
+    The model is saved there before the first request, and every restart uses that same one. With
+    ``is_log``, the ratings are those of ``RatingMatrix.of_log``.
     """
     store = Store(requests.sparkSession, path)
     if not has_model(store):
         with scratch_scope(store.spark), store.commit() as commit:
-            put_model(commit, als_fit(ratings, settings))
+            matrix = RatingMatrix.of_log(ratings) if is_log else RatingMatrix.build(ratings)
+            put_model(commit, als_fit(matrix, settings))
     return _answer(requests, lambda rows: predict_als(rows, model_for(store, rows)), store, every)
 
 
