@@ -28,6 +28,6 @@ def to_nine_decimals(value: Column) -> Column:
     return billionths(value) / BILLION
 
 
-def dot(left: Column, right: Column, size: int) -> Column:
+def dot(left: Column | list[Column], right: Column | list[Column], size: int) -> Column:
     """Dot product of two arrays of a known size, unrolled so that it stays in generated code."""
     return sum((left[i] * right[i] for i in range(1, size)), left[0] * right[0])

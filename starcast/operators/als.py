@@ -147,13 +147,22 @@ def decoded_vectors(matrix: RatingMatrix, users: DataFrame, items: DataFrame) ->
 
 def predict_als(pairs: DataFrame, model: FactorModel, default: float = DEFAULT_STARS) -> DataFrame:
     """Add ``prediction`` and ``source``: the dot product, the known side's mean, or ``default``."""
+    # A vector is shuffled in single precision wherever that holds it exactly, as it does a trained one.
+    single = F.col("features").cast("array<float>")
+    fits = single.cast("array<double>") == F.col("features")
+    forms = {"single": F.when(fits, single), "features": F.when(~fits, F.col("features"))}
+    joined = with_entities(pairs, model.vectors.withColumns(forms), "mean", *forms)
+    rank = model.settings.rank
+    user, item = (
+        [F.expr(f"coalesce({role}_features[{n}], {role}_single[{n}])") for n in range(rank)] for role in ROLES
+    )
     prediction = first_available(
         default,
-        als=dot(F.col("user_features"), F.col("item_features"), model.settings.rank),
+        als=dot(user, item, rank),
         user_mean=F.col("user_mean"),
         item_mean=F.col("item_mean"),
     )
-    return with_entities(pairs, model.vectors, "mean", "features").select(*pairs.columns, *prediction)
+    return joined.select(*pairs.columns, *prediction)
 
 
 def als_score(pairs: DataFrame, model: FactorModel) -> DataFrame:
