@@ -74,4 +74,5 @@ def _labels(matrix: RatingMatrix, heaviest: int) -> DataFrame:
     parcels = in_parcels(ballots.withColumn("bucket", bucket_of(n_buckets, "id")))
     for sweep in range(1, SWEEPS + 1):
         parcels = returned(returned(parcels, is_final=False), is_final=sweep == SWEEPS)
-    return delivered(parcels, n_buckets).applyInArrow(elected, "code bigint, label bigint")
+    last_count = delivered(parcels, n_buckets)
+    return last_count.applyInArrow(lambda bucket: elected(bucket), "code bigint, label bigint")
