@@ -90,7 +90,8 @@ class PairSums:
         first, pairs = _distinct(*np.hstack([asked, terms[:2]]))
         wanted, present = np.split(pairs, [asked.shape[1]])
         totals = self._totals(terms[2:], present, len(first)).take(wanted, axis=1)
-        return _packed(totals, *(np.asarray(questions[name]) for name in ("tile", "block", "length")))
+        addresses = (np.asarray(questions[name]) for name in ("tile", "block", "length"))
+        return _packed(totals, *addresses, has_pairs=False)
 
     def candidates(self, asks: pa.Table, answers: pa.Table) -> pa.Table:
         """Each request with each rating of its user. Sizes and sums put the smaller item id first.
@@ -99,7 +100,8 @@ class PairSums:
         """
         rows, request, rating, pairs, pair = _candidates(asks)
         sent = np.argsort(self._tiles(pairs), kind="stable")
-        totals = _opened(answers.sort_by("tile"), len(self.sums) + 1).take(np.argsort(sent)[pair], axis=1)
+        totals = _opened(answers.sort_by("tile"), len(self.sums) + 1, has_pairs=False)
+        totals = totals.take(np.argsort(sent)[pair], axis=1)
         columns = {
             "user_id": rows["user_id"][request],
             "item_id": rows["item_id"][request],
@@ -151,7 +153,7 @@ class PairSums:
     def _for_tiles(self, entries: np.ndarray, block: int) -> pa.Table:
         tiles = self._tiles(entries)
         numbers, lengths = np.unique(tiles, return_counts=True)
-        in_order = entries.take(np.argsort(tiles, kind="stable"), axis=1)
+        in_order = entries.take(np.lexsort((entries[0], tiles)), axis=1)
         return _packed(in_order, numbers, np.full(len(numbers), block), lengths)
 
 
@@ -184,8 +186,18 @@ def _distinct(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return examples, places
 
 
-def _packed(entries: np.ndarray, tiles: np.ndarray, blocks: np.ndarray, lengths: np.ndarray) -> pa.Table:
-    """Consecutive runs of entries as parcels. Bytes of equal significance, mostly alike, lie together."""
+def _packed(
+    entries: np.ndarray, tiles: np.ndarray, blocks: np.ndarray, lengths: np.ndarray, has_pairs: bool = True
+) -> pa.Table:
+    """Consecutive runs of entries as parcels. Bytes of equal significance, mostly alike, lie together.
+
+    A pair is stored as integers, the first as its gap to the one before, which is small in a sorted run.
+    """
+    if has_pairs:
+        pairs, starts = entries[:2].astype(np.int64), np.cumsum(lengths) - lengths
+        pairs[0] = np.diff(pairs[0], prepend=0)
+        pairs[0, starts] = entries[0, starts]
+        entries = np.vstack([pairs, entries[2:].view(np.int64)])
     planes = np.ascontiguousarray(entries).view(np.uint8).reshape(*entries.shape, 8).mT
     codec, ends = pa.Codec("zstd"), np.cumsum(lengths)
     packed = [codec.compress(planes[..., a:b].tobytes(), asbytes=True) for a, b in zip(ends - lengths, ends)]
@@ -194,11 +206,16 @@ def _packed(entries: np.ndarray, tiles: np.ndarray, blocks: np.ndarray, lengths:
     return pa.table(numbers | {"entries": pa.array(packed, pa.binary())})
 
 
-def _opened(parcels: pa.Table, width: int) -> np.ndarray:
+def _opened(parcels: pa.Table, width: int, has_pairs: bool = True) -> np.ndarray:
     """The entries of the parcels of one kind, which their ``width`` tells."""
     parcels = parcels.filter(np.asarray(parcels["width"]) == width)
     codec, planes = pa.Codec("zstd"), [np.empty((width, 8, 0), np.uint8)]
     for length, packed in zip(parcels["length"].to_pylist(), parcels["entries"].to_pylist()):
         plain = codec.decompress(packed, width * 8 * length)
         planes.append(np.frombuffer(plain, np.uint8).reshape(width, 8, length))
-    return np.ascontiguousarray(np.concatenate(planes, axis=2).mT).view(float)[..., 0]
+    entries = np.ascontiguousarray(np.concatenate(planes, axis=2).mT).view(float)[..., 0]
+    if has_pairs:
+        (gaps, high), lengths = entries[:2].view(np.int64).copy(), np.asarray(parcels["length"])
+        reached = np.append(0, np.cumsum(gaps))
+        entries[:2] = reached[1:] - np.repeat(reached[np.cumsum(lengths) - lengths], lengths), high
+    return entries
