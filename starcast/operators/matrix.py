@@ -163,14 +163,18 @@ class RatingMatrix:
         """Replace the codes in ``columns`` by their ids."""
         return self._translate(rows, columns, "code", "id")
 
-    def decode_answers(self, rows: DataFrame, requests: DataFrame, column: str) -> DataFrame:
+    def decode_answers(
+        self, rows: DataFrame, requests: DataFrame, column: str, are_ranked: bool = False
+    ) -> DataFrame:
         """Give rows about :meth:`requests` the ids that were asked for, and :meth:`decode` their ``column``.
 
-        Rows end up gathered by request, so Parquet stores its ids once and no shuffle repeats them.
+        Rows end up gathered by request, so Parquet stores its ids once and no shuffle repeats them. Rows
+        that ``are_ranked`` within their request lie together already, and are joined where they are.
         """
 
         def as_asked(coded: DataFrame) -> DataFrame:
-            joined = lookup(coded, requests.select(*PAIR, "asked"), PAIR)
+            asked = requests.select(*PAIR, "asked")
+            joined = coded.join(asked, PAIR, "left") if are_ranked else lookup(coded, asked, PAIR)
             return joined.withColumns({name: F.col("asked")[name] for name in PAIR}).select(rows.columns)
 
         if is_short(self.entities.where(F.col("role") == _ROLE_OF[column]), "id"):

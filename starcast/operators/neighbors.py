@@ -25,7 +25,7 @@ def neighbor_candidates(pairs: DataFrame, matrix: RatingMatrix, mode: str = "dil
     """Every item the user rated, for each distinct pair, with its ``weight`` toward the target."""
     requests = matrix.requests(pairs)
     weighed = weighed_candidates(requests, matrix, None, weight=mode)
-    return _decoded(weighed, requests, matrix, "neighbor_id", "neighbor_stars", "weight")
+    return matrix.decode_answers(weighed, requests, "neighbor_id")
 
 
 def weighed_candidates(requests: DataFrame, matrix: RatingMatrix, k: int | None, **modes: str) -> DataFrame:
@@ -79,7 +79,8 @@ def neighborhoods(
     """``user_id, item_id, rank, neighbor_id, neighbor_stars, weight`` for each distinct pair."""
     requests = matrix.requests(pairs)
     neighbors = _coded_neighborhoods(requests, matrix, k, mode)
-    return _decoded(neighbors, requests, matrix, "rank", "neighbor_id", "neighbor_stars", "weight")
+    neighbors = neighbors.select(*PAIR, "rank", "neighbor_id", "neighbor_stars", "weight")
+    return matrix.decode_answers(neighbors, requests, "neighbor_id", are_ranked=k <= GATHERED_HISTORY)
 
 
 def predict_item_cf(
@@ -123,10 +124,6 @@ def _coded_neighborhoods(requests: DataFrame, matrix: RatingMatrix, k: int, mode
     return top_k_neighbors(by_request(weighed_candidates(requests, matrix, k, weight=mode), matrix), k)
 
 
-def _decoded(rows: DataFrame, requests: DataFrame, matrix: RatingMatrix, *columns: str) -> DataFrame:
-    return matrix.decode_answers(rows.select(*PAIR, *columns), requests, "neighbor_id")
-
-
 def _best_unrated(ratings: DataFrame, n: int) -> DataFrame:
     # Each rating also casts a weightless vote for its own item, which marks that item as rated.
     own = F.array(F.struct("item_id", F.lit(None).cast("double").alias("weight")))
