@@ -1,4 +1,4 @@
-"""Blocks of equal load in which users lie with the items that they rate.
+"""Blocks of about equal load in which users lie with the items that they rate.
 
 A vector travels to every block that has one of its ratings. Placed at random, nearly every rating of a
 large matrix costs a copy. People mostly rate within a market, though, so a few sweeps of label
@@ -25,6 +25,8 @@ from starcast.sources.scratch import materialize_and_measure, scratch_scope
 SWEEPS = 2
 # An id with more ratings takes a label but passes none on, as it would draw all groups into one.
 MOST_VOTES = 1_000
+# A group of up to this share of a block's load is never cut, so a block can outgrow its load by as much.
+_WHOLE_GROUP_SHARE = 0.25
 
 
 def with_homes(matrix: RatingMatrix, n_blocks: int, heaviest: int) -> DataFrame:
@@ -44,14 +46,19 @@ def with_homes(matrix: RatingMatrix, n_blocks: int, heaviest: int) -> DataFrame:
 
 
 def _homes(matrix: RatingMatrix, n_blocks: int, heaviest: int) -> DataFrame:
-    """``role, code, n, home``. Groups are laid end to end and cut evenly, so a large one spans blocks."""
+    """``role, code, n, home``. Groups are laid end to end and cut evenly, so a large one spans blocks.
+
+    Up to half the ratings of a group that is cut in two cross over, so a small one goes where its middle is.
+    """
     members = matrix.entities.join(_labels(matrix, heaviest), "code", "left").selectExpr(
         "role", "code", "n", "coalesce(label, code) AS label", f"least(n, {heaviest}) AS load"
     )
     members, total = materialize_and_measure(members, load=F.sum("load"))
     groups = members.groupBy("label").agg(F.sum("load").alias("load")).withColumn("line", F.lit(0))
     groups = running_sums(groups, ["line"], [F.xxhash64("label"), "label"], reached=F.col("load"))
-    home = f"int((reached - 1 - pmod(xxhash64(code), load)) DIV {math.ceil(total['load'] / n_blocks)})"
+    per_block = math.ceil(total["load"] / n_blocks)
+    place = f"if(load <= {int(_WHOLE_GROUP_SHARE * per_block)}, load DIV 2, pmod(xxhash64(code), load))"
+    home = f"int((reached - 1 - {place}) DIV {per_block})"
     placed = lookup(members.drop("load"), groups, "label")
     return placed.selectExpr("role", "code", "n", f"{home} AS home")
 

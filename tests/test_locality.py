@@ -51,3 +51,12 @@ def test_ratings_that_form_one_group_are_still_spread_evenly(spark):
         loads = dict(placed.groupBy(home).count().collect())
         assert sorted(loads) == [0, 1, 2, 3] and sum(loads.values()) == len(ratings)
         assert max(loads.values()) < 0.4 * len(ratings)
+
+
+def test_no_small_group_is_cut_at_the_end_of_a_block(spark):
+    """Fifty towns, whose twenty users each rate its four items, do not divide evenly into seven blocks."""
+    ids = ("string(id DIV 4) AS user_id", "string(id % 200) AS item_id")
+    matrix = RatingMatrix.build(spark.range(4_000).selectExpr(*ids, "3D AS stars"))
+    loads = locality.with_homes(matrix, 7, 1_000).groupBy("user_home", "item_home").count().collect()
+    assert sorted(row[:2] for row in loads) == [(block, block) for block in range(7)]
+    assert max(row["count"] for row in loads) <= 1.25 * 4_000 / 7
