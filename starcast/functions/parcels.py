@@ -7,7 +7,7 @@ This module is shipped by value, so executors need numpy and pyarrow but not thi
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PARCEL = "bucket int, rows binary"
 
 _ROWS_AT_ONCE = 1_000_000
+# A wider row counts as several.
+_BYTES_PER_ROW = 128
 _LARGEST_NARROW_NUMBER = 2**48
 
 
@@ -61,17 +63,24 @@ def dealt(rows: pa.Table) -> pa.Table:
     return pa.table({"bucket": buckets.astype(np.int32), "rows": packed})
 
 
-def deal_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """:func:`dealt` for any number of rows, of which a bounded number is held at a time."""
+def dealt_sums(rows: pa.Table, terms: list[str]) -> pa.Table:
+    """:func:`dealt` after merging the rows that differ only in ``terms``, which are summed."""
+    return dealt(_summed(rows, terms))
+
+
+def deal_batches(
+    batches: Iterator[pa.RecordBatch], deal: Callable[[pa.Table], pa.Table] = dealt
+) -> Iterator[pa.RecordBatch]:
+    """``deal`` for any number of rows, of which a bounded number is held at a time."""
     held, n_held = [], 0
     for batch in batches:
         held.append(batch)
-        n_held += len(batch)
+        n_held += max(len(batch), batch.nbytes // _BYTES_PER_ROW)
         if n_held >= _ROWS_AT_ONCE:
-            yield from dealt(pa.Table.from_batches(held)).to_batches()
+            yield from deal(pa.Table.from_batches(held)).to_batches()
             held, n_held = [], 0
     if n_held:
-        yield from dealt(pa.Table.from_batches(held)).to_batches()
+        yield from deal(pa.Table.from_batches(held)).to_batches()
 
 
 @releasing_memory
@@ -86,6 +95,16 @@ def looked_up(rows: pa.Table, entries: pa.Table, key: str, schema: pa.Schema) ->
     return pa.table(columns, schema=schema)
 
 
+@releasing_memory
+def joined_sums(rows: pa.Table, sums: pa.Table, terms: list[str], schema: pa.Schema) -> pa.Table:
+    """The distinct ``rows`` with the totals of the ``sums`` that agree with them in all but the ``terms``."""
+    if not len(rows) or not len(sums):
+        return schema.empty_table()
+    rows, sums = _summed(opened(rows), []), _summed(opened(sums), terms)
+    joined = rows.join(sums, sums.drop_columns(terms).column_names, join_type="inner", use_threads=False)
+    return joined.select(schema.names).cast(schema).combine_chunks()
+
+
 @releasing_memory
 def last_of_each(parcels: pa.Table, keys: list[str], order: str) -> pa.Table:
     """Of the rows that share their integer ``keys``, the one with the greatest ``order``, without it."""
@@ -95,6 +114,12 @@ def last_of_each(parcels: pa.Table, keys: list[str], order: str) -> pa.Table:
     return rows.drop_columns(order).filter(np.append(True, is_new))
 
 
+def _summed(rows: pa.Table, terms: list[str]) -> pa.Table:
+    keys = rows.drop_columns(terms).column_names
+    sums = rows.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in terms])
+    return sums.select(keys + [f"{name}_sum" for name in terms]).rename_columns(keys + terms)
+
+
 def _is_narrow(values: pa.ChunkedArray) -> bool:
     if not pa.types.is_integer(values.type):
         return False

@@ -1,10 +1,12 @@
 """Shuffles and joins of very many narrow rows, which travel packed to *buckets* of bounded size."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from starcast.functions.parcels import PARCEL, deal_batches, looked_up
+from starcast.functions.parcels import PARCEL, deal_batches, dealt_sums, joined_sums, looked_up
 from starcast.operators.joins import task_count
 from starcast.sources.scratch import materialize
 
@@ -58,3 +60,20 @@ def packed_lookup(rows: DataFrame, table: DataFrame, key: str, size: str, n_buck
     asking = rows.join(marks, key, "left").withColumn("bucket", bucket).drop("_is_heavy")
     buckets = F.when(is_heavy, F.sequence(F.lit(0), F.lit(n_buckets - 1))).otherwise(F.array(own))
     return packed_join(asking, table.withColumn("bucket", F.explode(buckets)), key, n_buckets)
+
+
+def packed_sums(rows: DataFrame, values: DataFrame, keys: list[str], n_buckets: int) -> DataFrame:
+    """Inner join of the distinct ``rows`` to the other columns of ``values``, summed by ``keys``.
+
+    Each task merges its repeats before the shuffle, so a heavy key weighs little on its bucket.
+    """
+
+    def merged(side: DataFrame, terms: list[str]) -> GroupedData:
+        deal = partial(deal_batches, deal=partial(dealt_sums, terms=terms))
+        parcels = side.withColumn("bucket", bucket_of(n_buckets, *keys)).mapInArrow(deal, PARCEL)
+        return delivered(parcels, n_buckets)
+
+    terms, columns = values.drop(*keys).columns, rows.join(values, keys).schema.toNullable()
+    schema = to_arrow_schema(columns)
+    both = merged(rows, []).cogroup(merged(values, terms))
+    return both.applyInArrow(lambda named, sums: joined_sums(named, sums, terms, schema), columns)

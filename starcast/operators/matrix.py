@@ -9,10 +9,11 @@ from starcast.functions.parcels import last_of_each
 from starcast.operators import buckets
 from starcast.operators.fallbacks import with_entities
 from starcast.operators.joins import broadcast_if_short, is_short, lookup
-from starcast.operators.means import entity_means, known_entities
+from starcast.operators.means import entity_means
 from starcast.operators.ordering import numbered
 from starcast.operators.ratings import (
     PAIR,
+    by_role,
     distinct_pairs,
     last_per_pair,
     latest_ratings,
@@ -79,9 +80,7 @@ class RatingMatrix:
             return cls.build(latest_ratings(log))
         rows = usable_ratings(log).select(*PAIR, "stars", "seq")
         plain, size = materialize_and_measure(_latest_by_digest(rows, n_rows), rows=F.count("*"))
-        names = known_entities(rows).withColumn("digest", _digest("id"))
-        named = names.join(entity_means(plain).withColumnRenamed("id", "digest"), ["role", "digest"])
-        entities = numbered(named.drop("digest"), ["role", "id"], "code")
+        entities = numbered(_means_by_digest(rows, plain, n_rows), ["role", "id"], "code")
         # Two ids with one digest would each count the ratings of both.
         if entities.agg(F.sum("n")).first()[0] == 2 * size["rows"]:
             matrix = cls._of(_joined_by_digest(plain, entities, size["rows"]), entities)
@@ -215,6 +214,15 @@ def _latest_by_digest(rows: DataFrame, n_rows: int) -> DataFrame:
     return users.applyInArrow(lambda bucket: last_of_each(bucket, PAIR, "seq"), spread.schema).union(spread)
 
 
+def _means_by_digest(rows: DataFrame, ratings: DataFrame, n_rows: int) -> DataFrame:
+    """The ``entity_means`` of ratings under digests, with the ids that those stand for in ``rows``."""
+    names = by_role(rows).select(_digest("id").alias("digest"), "role", F.col("id").cast("binary"))
+    stars = by_role(ratings, "stars").selectExpr("id AS digest", "role", "1L AS n", "stars AS total")
+    n_buckets = buckets.bucket_count(rows.sparkSession, 2 * n_rows)
+    named = buckets.packed_sums(names, stars, ["digest", "role"], n_buckets)
+    return named.selectExpr("role", "string(id) AS id", "n", "total", "total / n AS mean")
+
+
 def _joined_by_digest(ratings: DataFrame, entities: DataFrame, n_ratings: int) -> DataFrame:
     """Ratings under digests with the ``code`` and ``n`` of both their ids, and the ``item_mean``."""
     entities = entities.withColumn("id", _digest("id"))
