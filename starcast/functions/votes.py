@@ -31,16 +31,18 @@ def elected(parcels: pa.Table) -> pa.Table:
 def answered(parcels: pa.Table, n_buckets: int, most_votes: int, is_final: bool) -> pa.Table:
     """The ballots that the ids return to their partners, in parcels.
 
-    If their labels are final, the ids also vote for themselves, so the next count lists them too.
+    If their labels are final, the ids also vote for themselves, so the next count lists them too. Nobody
+    answers those last ballots, so they name no ``partner`` and blank ones are not sent.
     """
     ballots = opened(parcels)
     codes, labels, voter = _winners(ballots)
     passed_on = np.where(np.bincount(voter) <= most_votes, labels, 0)
-    answers = np.array([ballots["partner"], codes[voter], passed_on[voter]])
     if is_final:
-        answers = np.hstack([answers, [codes, codes, labels]])
-    buckets = (_mixed(answers[0]) >> 32) % n_buckets
-    return dealt(pa.table([*answers, buckets], ["id", "partner", "label", "bucket"]))
+        ids, votes = np.append(ballots["partner"], codes), np.append(passed_on[voter], labels)
+        answers = {"label": votes[votes > 0], "id": ids[votes > 0]}
+    else:
+        answers = {"id": np.asarray(ballots["partner"]), "partner": codes[voter], "label": passed_on[voter]}
+    return dealt(pa.table(answers | {"bucket": (_mixed(answers["id"]) >> 32) % n_buckets}))
 
 
 def _winners(ballots: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -172,7 +172,8 @@ class RidgeProblems:
     def _parcels(self, others: DataFrame) -> DataFrame:
         if "vectors" in others.columns:
             return others
-        content = ("array(id) AS ids", "CAST(features AS array<float>) AS vectors")
+        others = others.withColumn("features", F.col("features").cast("array<float>"))
+        content = ("array(id) AS ids", "features AS vectors")
         if "blocks" in others.columns:
             return others.selectExpr("explode_outer(blocks) AS block", *content)
         needs = self.placed.selectExpr("block", "other_id AS id").distinct()

@@ -33,6 +33,7 @@ def with_homes(matrix: RatingMatrix, n_blocks: int, heaviest: int) -> DataFrame:
     """The matrix's ratings with ``user_home`` and ``item_home``, the blocks of their two ids.
 
     An id weighs on its block by its ratings, of which those beyond ``heaviest`` are taken to lie elsewhere.
+    Only such an id carries its count along in ``user_n`` or ``item_n``; all others have 1 there.
     """
     spark = matrix.ratings.sparkSession
     with scratch_scope(spark) as keep:
@@ -60,7 +61,7 @@ def _homes(matrix: RatingMatrix, n_blocks: int, heaviest: int) -> DataFrame:
     place = f"if(load <= {int(_WHOLE_GROUP_SHARE * per_block)}, load DIV 2, pmod(xxhash64(code), load))"
     home = f"int((reached - 1 - {place}) DIV {per_block})"
     placed = lookup(members.drop("load"), groups, "label")
-    return placed.selectExpr("role", "code", "n", f"{home} AS home")
+    return placed.selectExpr("role", "code", f"if(n > {heaviest}, n, 1) AS n", f"{home} AS home")
 
 
 def _labels(matrix: RatingMatrix, heaviest: int) -> DataFrame:
