@@ -61,7 +61,7 @@ def answer_with_als(
     store = Store(requests.sparkSession, path)
     if not has_model(store):
         with scratch_scope(store.spark), store.commit() as commit:
-            matrix = RatingMatrix.of_log(ratings) if is_log else RatingMatrix.build(ratings)
+            matrix = RatingMatrix.of_log(ratings, compact=True) if is_log else RatingMatrix.build(ratings)
             put_model(commit, als_fit(matrix, settings))
     return _answer(requests, lambda rows: predict_als(rows, model_for(store, rows)), store, every)
 
